@@ -82,7 +82,7 @@ def revenue_by_platform(inits: DataFrame, purchases: DataFrame) -> DataFrame:
     init = F.struct(upper_case(F.col("platform")).alias("platform"))
     bought = once(having(purchases, "event_time"), "user_id", "event_time", "purchase_value")
     return (
-        as_of(bought, opened.withColumn("init", init), "user_id", "event_time", "init")
+        as_of(bought, opened.withColumn("init", init), "user_id", "init")
         .groupBy(
             times.day_of(F.col("event_time")).alias("date"),
             F.col("init").isNotNull().alias("attributed"),
@@ -104,7 +104,7 @@ def purchases_after_match(
     timed = having(purchases, "user_id", "event_time")
     bought = once(timed, "user_id", "event_time", "purchase_value")
     credited = (
-        as_of(bought, results(played).withColumn("result", result), "user_id", "event_time", "result")
+        as_of(bought, results(played).withColumn("result", result), "user_id", "result")
         .where(F.col("event_time") <= times.plus_seconds(F.col("result.event_time"), within_seconds))
         .groupBy("result.game_tier", "result.outcome")
         .agg(

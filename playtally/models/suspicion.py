@@ -2,46 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions import money, times
 from playtally.operators.history import each_player, having, once, stack
-from playtally.storage.scratch import materialize_measuring
+from playtally.storage.scratch import materialize
 
 _QUICK_MATCH_SECONDS = 30
+_LEVELS_PER_UNIT = 100
 # Shares are taken of this many more events than a player has, so one odd event is no pattern.
 _BENEFIT_OF_DOUBT = 10
 
 
 def suspicious_players(inits: DataFrame, matches: DataFrame, purchases: DataFrame) -> DataFrame:
-    """A ``score`` per player, the ``main_signal`` behind it, and each signal's own excess.
+    """A ``score`` per player, the ``main_signal`` behind it, and each signal's own rarity.
 
-    A signal's excess is how many standard deviations it lies above the median player's, or 0. The
-    score is the length of the vector of excesses. It ranks accounts for a closer look, and is no
-    proof of cheating.
+    A signal's rarity is -log10 of the share of players who have it at least as high, so 2 means
+    the top hundredth. The score adds the rarities up, which favours accounts that are odd in
+    several ways. It ranks accounts for a closer look, and is no proof of cheating.
     """
     signals = _signals()
-    norms = F.struct(
-        *(
-            F.array(F.percentile_approx(name, 0.5), F.stddev_pop(name)).alias(name)
-            for name in signals
-        )
-    )
-    measured = _player_totals(inits, matches, purchases).withColumns(signals)
-    players, usual = materialize_measuring(measured.select("user_id", *signals), norms)
+    levels = {name: F.floor(signal * _LEVELS_PER_UNIT) for name, signal in signals.items()}
+    totals = _player_totals(inits, matches, purchases)
+    players = materialize(totals.withColumns(levels).select("user_id", *signals))
+    readings = players.unpivot("user_id", list(signals), "signal", "level")
 
-    def excess(name: str) -> Column:
-        median, spread = usual[name]
-        return F.greatest((F.col(name) - median) / spread, F.lit(0.0)) if spread else F.lit(0.0)
-
-    score = F.sqrt(sum(F.col(name) ** 2 for name in signals))
-    strongest = F.greatest(*(F.struct(F.col(n).alias("by"), F.lit(n).alias("name")) for n in signals))
-    return players.withColumns({name: excess(name) for name in signals}).select(
-        "user_id",
-        score.alias("score"),
-        F.when(score > 0, strongest["name"]).alias("main_signal"),
-        *signals,
+    # A signal is a share or the logarithm of a 64-bit number, so it has under 5,000 levels.
+    by_signal, count = Window.partitionBy("signal"), F.count("*")
+    as_high = F.sum(count).over(by_signal.orderBy(F.desc("level")))
+    rarities = readings.groupBy("signal", "level").agg(
+        F.log10(F.sum(count).over(by_signal) / as_high).alias("rarity")
+    )
+    rarity = F.col("rarity")
+    return (
+        readings.join(F.broadcast(rarities), ["signal", "level"])
+        .groupBy("user_id")
+        .agg(
+            F.sum(rarity).alias("score"),
+            F.max(F.struct(rarity, "signal"))["signal"].alias("main_signal"),
+            *(F.max(F.when(F.col("signal") == name, rarity)).alias(name) for name in signals),
+        )
     )
 
 

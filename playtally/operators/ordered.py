@@ -109,15 +109,22 @@ class Ordering:
         )
 
 
-def as_of(probes: DataFrame, facts: DataFrame, key: str, time: str, fact: str) -> DataFrame:
-    """Give each probe the column ``fact`` of its key's latest fact at or before its time.
-
-    Both sides need a ``record_id`` that is unique per key; among facts of one moment the greatest
-    wins. ``fact`` must not be null in ``facts``, so wrap nullable values in a struct.
+def as_of(
+    probes: DataFrame,
+    facts: DataFrame,
+    key: str,
+    fact: str,
+    time: Sequence[str] = ("event_time",),
+    tie_break: Sequence[str] = ("record_id",),
+) -> DataFrame:
+    """Give each probe the column ``fact`` of its key's latest fact at or before its ``time``.
+
+    Among facts of one time the last by ``tie_break`` wins; together the two must tell each side's
+    rows apart. ``fact`` must not be null in ``facts``, so wrap nullable values in a struct.
     """
-    timeline = facts.select(key, time, "record_id", fact, F.lit(False).alias("_is_probe"))
+    timeline = facts.select(key, *time, *tie_break, fact, F.lit(False).alias("_is_probe"))
     timeline = timeline.unionByName(probes.withColumn("_is_probe", F.lit(True)), True)
-    ordering = Ordering([key], [time, "_is_probe", "record_id"])
+    ordering = Ordering([key], [*time, "_is_probe", *tie_break])
     scanned = ordering.scan(timeline, _latest=last_before(F.col(fact)))
     return scanned.where("_is_probe").select(*probes.columns, F.col("_latest").alias(fact))
 

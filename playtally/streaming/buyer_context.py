@@ -20,6 +20,7 @@ from playtally.storage.scratch import cached
 from playtally.storage.versioned import VersionedTable, hash_bucket
 from playtally.streaming.runner import Flow
 
+_LOG_ORDER = ("arrived_at", "record_id")
 _LAST_INITS = (
     "user_id string,"
     " init struct<arrived_at: timestamp_ntz, record_id: bigint, country: string, platform: string>,"
@@ -45,7 +46,7 @@ class BuyerContext:
 
     def flow(self, raw: DataFrame) -> Flow:
         events = events_of_type(raw, (INIT, PURCHASE), INIT_SCHEMA)
-        needed = ["arrived_at", "record_id", "event_type", "user_id", "country", "platform"]
+        needed = [*_LOG_ORDER, "event_type", "user_id", "country", "platform"]
         return Flow("Buyer Context", events.select(needed), self._stamp)
 
     def purchases(self) -> DataFrame:
@@ -54,14 +55,16 @@ class BuyerContext:
     def _stamp(self, events: DataFrame, batch_id: int) -> None:
         with cached(events):
             is_init = F.col("event_type") == INIT
-            init = F.struct("arrived_at", "record_id", "country", "platform").alias("init")
+            init = F.struct(*_LOG_ORDER, "country", "platform").alias("init")
             inits = having(events, "user_id").where(is_init)
             inits = inits.select("user_id", init, hash_bucket("user_id"))
-            purchases = events.where(~is_init).select("user_id", "arrived_at", "record_id")
+            purchases = events.where(~is_init).select("user_id", *_LOG_ORDER)
 
             buyers = purchases.select("user_id").distinct()
             known = self._last_inits.read().join(buyers, "user_id", "left_semi").unionByName(inits)
-            stamped = as_of(purchases, known.select("*", "init.*"), "user_id", "arrived_at", "init")
+            stamped = as_of(
+                purchases, known.select("*", "init.*"), "user_id", "init", _LOG_ORDER, tie_break=()
+            )
             context = F.col("init.record_id").alias("init_record_id"), "init.country", "init.platform"
             # The purchases go first: they need the table as it was before this batch.
             self._stamped.append(stamped.select("record_id", "user_id", *context), batch_id)

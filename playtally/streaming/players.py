@@ -101,7 +101,8 @@ def sender_sketches(records: DataFrame, share: float = 1 / 500) -> DataFrame:
 def heavy_hitters(sketches: DataFrame, share: float = 1 / 500) -> DataFrame:
     """Every sender of at least ``share`` of the events, and none of less than half that."""
     tracked = F.lit(_tracked(share))
-    merged = sketches.agg(
+    # Without a grouping key Spark would try to combine the sketches of empty partitions, and fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("events").alias("total_events"),
     )
