@@ -20,13 +20,14 @@ JSON null is SQL null. Everything in this module works on such marked values, in
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MARK = " "
 _MEMBERS = "map<string,string>"
+_END = '{"end":""}'
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
@@ -45,67 +46,67 @@ def mark_payload(payload: Column) -> Column:
     return F.when(F.is_valid_utf8(text), _replace(plain, '"', '"' + _MARK))
 
 
+def escapes_ascii(payload: Column) -> Column:
+    """Whether a payload may spell an ASCII character with a backslash.
+
+    If not, its keys and words can be found by a byte search, and none of its strings needs
+    escaping when it is written again.
+    """
+    text = payload.cast("string")
+    return text.contains("\\") & text.rlike(r"\\([^u]|u00[0-7])")
+
+
 def unmark_json(text: Column) -> Column:
     """Ordinary JSON text from compact marked JSON text."""
     bare_numbers = F.regexp_replace(text, '"(NaN|-?Infinity)"', "$1")
     return _replace(bare_numbers, '"' + _MARK, '"')
 
 
-def parse_document(text: Column, keys: Iterable[str] | None = None) -> Column:
-    """Parse marked text that should be one JSON object; ``document_object`` unpacks the result.
-
-    Spark stops reading after the first value and would overlook trailing text. So the text is
-    read as the first item of a list, and is whole only if the end marker comes second. No payload
-    can imitate that marker, because its key is not marked.
-    """
-    item = _MEMBERS if keys is None else _struct_of([*map(marked, keys), "end"])
-    return _parse_with_end(text, item)
+def parse_fields(text: Column, keys: Iterable[str]) -> Column:
+    """A struct of some keys' values, indexed by ``marked(key)``; null unless text is one object."""
+    document = _parse_with_end(text, _struct_of([*map(marked, keys), "end"]))
+    return _using(document, _whole_object)
 
 
-def document_object(document: Column) -> Column:
-    """The object in a parsed document, or null if the text was anything else.
-
-    It is a struct of the requested keys, or a map of all members if none were named. Either is
-    indexed with ``marked(key)``; pass a map through ``last_value_per_key`` first.
-    """
-    items = document["items"]
-    whole = document["corrupt"].isNull() & F.get(items, 1)["end"].isNotNull()
-    return F.when(whole, F.get(items, 0))
+def parse_members(text: Column) -> Column:
+    """A map of all marked keys and values; null unless the text is one object."""
+    members = _using(_parse_with_end(text, _MEMBERS), _whole_object)
+    return _using(members, _last_value_per_key)
 
 
 def is_json(text: Column) -> Column:
     """Whether marked text is exactly one JSON value of any type."""
     document = _parse_with_end(text, "string")
-    return document["corrupt"].isNull() & F.get(document["items"], 1).eqNullSafe('{"end":""}')
-
+    return document["corrupt"].isNull() & F.get(document["items"], 1).eqNullSafe(_END)
 
-def as_object(value: Column, keys: Iterable[str] | None = None) -> Column:
-    """A nested object, shaped like the result of ``document_object``; null for other values."""
-    shape = _MEMBERS if keys is None else _struct_of(map(marked, keys))
-    return F.from_json(F.when(is_object(value), value), shape)
 
+def as_fields(value: Column, keys: Iterable[str]) -> Column:
+    """A nested object in the shape of ``parse_fields``; null for other values."""
+    return F.from_json(F.when(is_object(value), value), _struct_of(map(marked, keys)))
 
-def last_value_per_key(members: Column) -> Column:
-    """A map of members in which a repeated key keeps only its last value."""
-    keys = F.map_keys(members)
-    count = F.size(keys)
-    last_entries = F.filter(
-        F.map_entries(members),
-        lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, count), entry["key"]),
-    )
-    has_repeats = F.size(F.array_distinct(keys)) < count
-    return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(members)
 
+def as_members(value: Column) -> Column:
+    """A nested object in the shape of ``parse_members``; null for other values."""
+    return F.when(is_object(value), _using(F.from_json(value, _MEMBERS), _last_value_per_key))
 
-def render_object(members: Column) -> Column:
-    """Compact marked JSON text from a map of members."""
 
-    def render(entry: Column) -> Column:
-        value = entry["value"]
-        literal = F.when(is_string(value), _quote(value)).otherwise(F.ifnull(value, F.lit("null")))
-        return F.concat(_quote(entry["key"]), F.lit(":"), literal)
+def render_object(members: Column, needs_escaping: Column) -> Column:
+    """Compact marked JSON text from a map of members.
 
-    rendered = F.array_join(F.transform(F.map_entries(members), render), ",")
+    Escaping a string costs far more than copying it, so it is done only for the rows that need it.
+    """
+    quote = F.lit('"')
+
+    def render(key: Column, value: Column) -> Column:
+        other = F.ifnull(value, F.lit("null"))
+        escaped = F.when(is_string(value), _escaped(value)).otherwise(other)
+        return (
+            F.when(needs_escaping, F.concat(_escaped(key), F.lit(":"), escaped))
+            .when(is_string(value), F.concat(quote, key, F.lit('":"'), value, quote))
+            .otherwise(F.concat(quote, key, F.lit('":'), other))
+        )
+
+    rendered = F.array_join(F.map_values(F.transform_values(members, render)), ",")
     return F.concat(F.lit("{"), rendered, F.lit("}"))
 
 
@@ -169,15 +170,41 @@ def as_array(value: Column) -> Column:
 
 
 def _parse_with_end(text: Column, item_type: str) -> Column:
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"end":""}]}'))
+    """Read text as the first item of a list whose second item is an end marker.
+
+    Spark stops after the first value and would overlook trailing text. Here the text is whole only
+    if the marker does come second. No payload can imitate it, because its key is not marked.
+    """
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f",{_END}]}}"))
     return F.from_json(wrapped, f"items array<{item_type}>, corrupt string", _STRICT)
 
 
+def _whole_object(document: Column) -> Column:
+    items = document["items"]
+    is_whole = document["corrupt"].isNull() & F.get(items, 1)["end"].isNotNull()
+    return F.when(is_whole, F.get(items, 0))
+
+
+def _last_value_per_key(members: Column) -> Column:
+    keys, count = F.map_keys(members), F.size(members)
+    last_entries = F.filter(
+        F.map_entries(members),
+        lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, count), entry["key"]),
+    )
+    has_repeats = F.size(F.array_distinct(keys)) < count
+    return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(members)
+
+
+def _using(costly: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(costly)``, computing ``costly`` once however often the body refers to it."""
+    return F.transform(F.array(costly), body)[0]
+
+
 def _struct_of(names: Iterable[str]) -> str:
     return "struct<" + ",".join(f"`{name}`:string" for name in names) + ">"
 
 
-def _quote(string: Column) -> Column:
+def _escaped(string: Column) -> Column:
     return F.btrim(F.to_json(F.array(string)), F.lit("[]"))
 
 

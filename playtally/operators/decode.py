@@ -20,13 +20,13 @@ from playtally.schemas import UNIFIED_SCHEMA, Field, Kind, Schema
 
 Edit = Callable[[Column], Column]
 
+_READERS = {Kind.INTEGER: js.as_integer, Kind.NUMBER: js.as_number}
+
 
 def decode_events(records: DataFrame, schema: Schema = UNIFIED_SCHEMA) -> DataFrame:
-    """Add one column per schema field, and ``is_event``, to every record."""
-    event = F.col("_event")
-    return with_object(records, "_event", schema).select(
-        *records.columns, event.isNotNull().alias("is_event"), *typed_fields(event, schema)
-    )
+    """Add ``is_event`` and one column per schema field to every record."""
+    parsed = with_fields(records, schema).withColumn("is_event", F.col("event").isNotNull())
+    return to_columns(parsed, schema)
 
 
 def events_of_type(
@@ -34,28 +34,56 @@ def events_of_type(
 ) -> DataFrame:
     """Decode the events of one or several of the declared types.
 
-    Such a payload either spells the type's name out or escapes one of its ASCII letters, so a byte
+    Such a payload either spells the type's name out or escapes one of its letters, so a byte
     search spares most of the others from being parsed at all.
     """
     wanted = [event_types] if isinstance(event_types, str) else list(event_types)
     text = F.col("payload").cast("string")
-    candidates = records.where(reduce(or_, map(text.contains, [*wanted, "\\u00"])))
+    names_type = reduce(or_, (text.contains(f'{name}"') for name in wanted))
+    candidates = records.where(names_type | js.escapes_ascii(text))
     return decode_events(candidates, schema).where(F.col("event_type").isin(wanted))
 
 
-def with_object(records: DataFrame, name: str, schema: Schema) -> DataFrame:
-    """Add a struct of the marked values of the schema's keys; it is null for non-events."""
-    document = js.parse_document(js.mark_payload(F.col("payload")), _keys(schema))
-    return evaluate_once(records, name, document).withColumn(name, js.document_object(F.col(name)))
+def with_fields(records: DataFrame, schema: Schema) -> DataFrame:
+    """Add ``event``, a struct of the marked values of the schema's keys; null for non-events."""
+    text = js.mark_payload(F.col("payload"))
+    return evaluate_once(records, "event", js.parse_fields(text, _keys(schema)))
 
 
 def with_members(records: DataFrame) -> DataFrame:
-    """Add ``members``, the map of all an event's marked keys and values; null for non-events."""
-    document = js.parse_document(js.mark_payload(F.col("payload")))
-    members = F.col("members")
-    parsed = records.withColumn("members", document)
-    unpacked = parsed.withColumn("members", js.document_object(members))
-    return evaluate_once(unpacked, "members", js.last_value_per_key(members))
+    """Add ``event``, a map of all marked keys and values; null for non-events."""
+    return evaluate_once(records, "event", js.parse_members(js.mark_payload(F.col("payload"))))
+
+
+def marked_value(field: Field) -> Column:
+    """A root field of ``event``, in either of its shapes."""
+    return F.col("event")[js.marked(field.key)]
+
+
+def to_columns(
+    parsed: DataFrame, schema: Schema, edits: Mapping[str, Edit] | None = None
+) -> DataFrame:
+    """Replace ``event`` by the schema's columns. ``edits`` first change marked values, by key."""
+    edits = edits or {}
+
+    def typed(holder: Column, field: Field) -> Column:
+        if field.kind is Kind.OBJECT:
+            nested = F.col(field.column)
+            children = (typed(nested, child) for child in field.children)
+            return F.when(nested.isNotNull(), F.struct(*children)).alias(field.column)
+        value = holder[js.marked(field.key)]
+        if field.key in edits:
+            value = edits[field.key](value)
+        return _READERS.get(field.kind, js.as_text)(value).alias(field.column)
+
+    nested_objects = {
+        field.column: js.as_fields(marked_value(field), _keys(field.children))
+        for field in schema
+        if field.kind is Kind.OBJECT
+    }
+    others = [name for name in parsed.columns if name != "event"]
+    fields = (typed(F.col("event"), field) for field in schema)
+    return parsed.withColumns(nested_objects).select(*others, *fields)
 
 
 def with_event_time(events: DataFrame) -> DataFrame:
@@ -69,36 +97,13 @@ def has_usable_time() -> Column:
     return F.col("time_seconds").between(0, times.LAST_SECOND)
 
 
-def typed_fields(
-    json_object: Column, schema: Schema, edits: Mapping[str, Edit] | None = None
-) -> list[Column]:
-    """The schema's columns from a parsed object. ``edits`` first change marked values, by key."""
-    return [_typed(json_object, field, edits or {}).alias(field.column) for field in schema]
-
-
 def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Like ``withColumn``, but later filters use the column and do not compute it again.
 
     Catalyst pushes a filter below a projection by copying the expressions it needs, which would
     parse each payload once per condition. It cannot do that with the output of a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(costly)))
-
-
-def _typed(json_object: Column, field: Field, edits: Mapping[str, Edit]) -> Column:
-    value = json_object[js.marked(field.key)]
-    if field.key in edits:
-        value = edits[field.key](value)
-    if field.kind is Kind.INTEGER:
-        return js.as_integer(value)
-    if field.kind is Kind.NUMBER:
-        return js.as_number(value)
-    if field.kind is Kind.OBJECT:
-        # The one-element array gives the parsed object a name, so its fields share one parse.
-        parsed = F.array(js.as_object(value, _keys(field.children)))
-        typed = F.transform(parsed, lambda it: F.struct(*typed_fields(it, field.children, edits)))
-        return F.when(js.is_object(value), typed[0])
-    return js.as_text(value)
+    return rows.withColumn(name, costly).withColumn(name, F.explode(F.array(name)))
 
 
 def _keys(schema: Schema) -> list[str]:

@@ -1,4 +1,8 @@
-"""Enrichment: upper-case platforms and named countries, for JSON payloads and for typed events."""
+"""Enrichment: upper-case platforms and named countries, for JSON payloads and for typed events.
+
+A record is rejected only for a fault in a part that enrichment touches. An unknown event type, a
+wrong time or a missing field is no reason to hold an event back.
+"""
 
 from __future__ import annotations
 
@@ -13,12 +17,13 @@ from playtally.operators.decode import (
     Edit,
     evaluate_once,
     has_usable_time,
-    typed_fields,
+    marked_value,
+    to_columns,
     with_event_time,
+    with_fields,
     with_members,
-    with_object,
 )
-from playtally.schemas import COUNTRY, FULL_SCHEMA, PLATFORM, POSTMATCH_FIELDS, Field
+from playtally.schemas import COUNTRY, FULL_SCHEMA, PLATFORM, POSTMATCH_FIELDS, Field, Schema
 
 MALFORMED_JSON = "malformed_json"
 NOT_AN_OBJECT = "not_an_object"
@@ -26,82 +31,63 @@ NESTED_NOT_OBJECT = "nested_not_object"
 COUNTRY_NOT_SCALAR = "country_not_scalar"
 TIME_OUT_OF_RANGE = "time_out_of_range"
 
-
-def screen_records(records: DataFrame) -> DataFrame:
-    """Add ``members`` and ``reason``, which says why a record cannot be enriched, or is null.
-
-    Only the parts that enrichment touches are looked at. An unknown event type, a wrong time or a
-    missing field is no reason to hold an event back.
-    """
-    members = F.col("members")
-    country = members[js.marked(COUNTRY.key)]
-    broken_a, broken_b = (_is_broken_info(members, field) for field in POSTMATCH_FIELDS)
-    reason = (
-        F.when(members.isNull(), unreadable_reason())
-        .when(broken_a | broken_b, NESTED_NOT_OBJECT)
-        .when(js.is_object(country) | js.is_array(country), COUNTRY_NOT_SCALAR)
-    )
-    return with_members(records).withColumn("reason", reason)
-
-
-def rejects(records: DataFrame) -> DataFrame:
-    """The records that cannot be enriched, with their ``reason``."""
-    screened = evaluate_once(screen_records(records).drop("members"), "reason", F.col("reason"))
-    return screened.where(F.col("reason").isNotNull())
-
-
-def unreadable_reason() -> Column:
-    """Why a ``payload`` that is known to be no event is none."""
-    is_json = js.is_json(js.mark_payload(F.col("payload")))
-    return F.when(is_json, NOT_AN_OBJECT).otherwise(MALFORMED_JSON)
+_TOUCHED: Schema = (COUNTRY, PLATFORM, *POSTMATCH_FIELDS)
 
 
 def enrich_payloads(records: DataFrame, names: Mapping[str, str] = COUNTRY_NAMES) -> DataFrame:
-    """Rewrite each accepted ``payload`` as enriched JSON, and add ``reason``.
+    """Rewrite each accepted ``payload`` as enriched JSON, and add the ``reason`` of the others.
 
     Every other value survives, unknown keys and nulls included, and ``5.0`` does not become the
     integer ``5``. A rejected record keeps its original bytes.
     """
-    edits = _edits(names)
-    info_keys = [js.marked(field.key) for field in POSTMATCH_FIELDS]
-
-    def enrich_member(key: Column, value: Column) -> Column:
-        edited = F.when(key.isin(info_keys) & js.is_object(value), _enrich_info(value))
-        for name, edit in edits.items():
-            edited = edited.when(key == js.marked(name), edit(value))
-        return edited.otherwise(value)
+    event, payload = F.col("event"), F.col("payload")
 
-    enriched = js.unmark_json(js.render_object(F.transform_values("members", enrich_member)))
-    payload = F.when(F.col("reason").isNull(), enriched.cast("binary")).otherwise(F.col("payload"))
-    return screen_records(records).withColumn("payload", payload).drop("members")
+    def enrich_info(info: Column) -> Column:
+        rewritten = _rewrite(js.as_members(info), {PLATFORM.key: _upper_if_string})
+        return F.coalesce(rewritten, info)
 
-
-def enriched_values(records: DataFrame) -> DataFrame:
-    """Each payload as text, beside the four values that enrichment changes where they are strings."""
-    event = F.col("event")
-    holders = {"platform": event} | {
-        f"platform_{seat}": js.as_object(event[js.marked(field.key)], [PLATFORM.key])
-        for seat, field in zip("ab", POSTMATCH_FIELDS)
-    }
-    return with_object(records, "event", (COUNTRY, PLATFORM, *POSTMATCH_FIELDS)).select(
-        "record_id",
-        F.col("payload").cast("string"),
-        js.as_string(event[js.marked(COUNTRY.key)]).alias("country"),
-        *(holder[js.marked(PLATFORM.key)].alias(name) for name, holder in holders.items()),
-    ).withColumns({name: js.as_string(F.col(name)) for name in holders})
+    edits = _value_edits(names) | {field.key: enrich_info for field in POSTMATCH_FIELDS}
+    enriched = js.unmark_json(_rewrite(event, edits)).cast("binary")
+    return (
+        with_members(records)
+        .withColumns({"reason": _reject_reason(event), "has_escapes": js.escapes_ascii(payload)})
+        .withColumn("payload", F.when(F.col("reason").isNull(), enriched).otherwise(payload))
+        .drop("event", "has_escapes")
+    )
 
 
 def enrich_to_columns(records: DataFrame, names: Mapping[str, str] = COUNTRY_NAMES) -> DataFrame:
-    """Add the enriched, typed fields of all three schemas, event time and date, and ``reason``.
+    """Add ``reason``, the enriched and typed fields of all three schemas, and event time and date.
 
     Typed events are filed by day, so here an event without a usable time is rejected too.
     """
-    fields = typed_fields(F.col("members"), FULL_SCHEMA, _edits(names))
-    typed = screen_records(records).select(*records.columns, "reason", *fields)
+    typed = to_columns(_screened(records, FULL_SCHEMA), FULL_SCHEMA, _value_edits(names))
     untimed = F.when(has_usable_time(), None).otherwise(TIME_OUT_OF_RANGE)
     return with_event_time(typed).withColumn("reason", F.coalesce("reason", untimed))
 
 
+def rejects(records: DataFrame) -> DataFrame:
+    """The records that cannot be enriched, with their ``reason``."""
+    return _screened(records, _TOUCHED).drop("event").where(F.col("reason").isNotNull())
+
+
+def unreadable_reason() -> Column:
+    """Why a ``payload`` that is known to be no event is none."""
+    is_json = js.is_json(js.mark_payload(F.col("payload")))
+    return F.when(is_json, NOT_AN_OBJECT).otherwise(MALFORMED_JSON)
+
+
+def enriched_values(records: DataFrame) -> DataFrame:
+    """Each payload as text, beside the four values that enrichment changes if they are strings."""
+    values = {"country": marked_value(COUNTRY), "platform": marked_value(PLATFORM)}
+    for seat, field in zip("ab", POSTMATCH_FIELDS):
+        info = js.as_fields(marked_value(field), [PLATFORM.key])
+        values[f"platform_{seat}"] = info[js.marked(PLATFORM.key)]
+    strings = (js.as_string(F.col(name)).alias(name) for name in values)
+    parsed = with_fields(records, _TOUCHED).withColumns(values)
+    return parsed.select("record_id", F.col("payload").cast("string"), *strings)
+
+
 def upper_case_platforms(events: DataFrame) -> DataFrame:
     """Upper-case whichever platforms typed events have: their own and the post-match ones."""
     changes = {"platform": upper_case(F.col("platform"))}
@@ -120,31 +106,52 @@ def name_countries(events: DataFrame, country_names: DataFrame) -> DataFrame:
     return named.withColumn("country", F.coalesce("country_name", "country")).select(events.columns)
 
 
-def _is_broken_info(members: Column, field: Field) -> Column:
+def _screened(records: DataFrame, schema: Schema) -> DataFrame:
+    """``with_fields`` and ``reason``.
+
+    A struct cannot tell a null from a missing key, so the few payloads with a null are read again
+    as a map.
+    """
+    payload = F.col("payload")
+    has_null = payload.cast("string").contains("null")
+    members = F.when(has_null, js.parse_members(js.mark_payload(payload)))
+    return evaluate_once(with_fields(records, schema), "reason", _reject_reason(members))
+
+
+def _reject_reason(members: Column) -> Column:
+    country = marked_value(COUNTRY)
+    broken_a, broken_b = (_is_broken_info(field, members) for field in POSTMATCH_FIELDS)
+    return (
+        F.when(F.col("event").isNull(), unreadable_reason())
+        .when(broken_a | broken_b, NESTED_NOT_OBJECT)
+        .when(js.is_object(country) | js.is_array(country), COUNTRY_NOT_SCALAR)
+    )
+
+
+def _is_broken_info(field: Field, members: Column) -> Column:
     """Whether post-match info is a bare scalar, or names a platform without being an object."""
-    key = js.marked(field.key)
-    info = members[key]
+    info = marked_value(field)
     return (
-        F.when(js.is_object(info), False)
+        F.when(info.isNull(), F.map_contains_key(members, js.marked(field.key)))
         .when(js.is_string(info), info.contains(PLATFORM.key))
         .when(js.is_array(info), F.array_contains(js.as_array(info), js.marked(PLATFORM.key)))
-        .otherwise(F.map_contains_key(members, key))
+        .otherwise(~js.is_object(info))
     )
 
 
-def _enrich_info(info: Column) -> Column:
-    def rewrite(members: Column) -> Column:
-        unique = js.last_value_per_key(members)
-        return js.render_object(F.transform_values(unique, _upper_if_platform))
-
-    return F.transform(F.array(js.as_object(info)), rewrite)[0]
+def _rewrite(members: Column, edits: Mapping[str, Edit]) -> Column:
+    """An object as marked JSON text, with the values of some keys edited."""
 
+    def edited(key: Column, value: Column) -> Column:
+        result = value
+        for name, edit in edits.items():
+            result = F.when(key == js.marked(name), edit(value)).otherwise(result)
+        return result
 
-def _upper_if_platform(key: Column, value: Column) -> Column:
-    return F.when(key == js.marked(PLATFORM.key), _upper_if_string(value)).otherwise(value)
+    return js.render_object(F.transform_values(members, edited), F.col("has_escapes"))
 
 
-def _edits(names: Mapping[str, str]) -> dict[str, Edit]:
+def _value_edits(names: Mapping[str, str]) -> dict[str, Edit]:
     marked_names = {js.marked(code): js.marked(name) for code, name in names.items()}
     return {
         PLATFORM.key: _upper_if_string,

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions import json_values as js
-from playtally.operators.decode import with_members
+from playtally.operators.decode import marked_value, with_members
 from playtally.operators.history import having
 from playtally.operators.joins import join_with_nulls
 from playtally.schemas import EVENT_TYPE
@@ -19,49 +19,50 @@ def schema_drift(records: DataFrame) -> DataFrame:
     A field is a root key, or parent.child for a key directly inside a root key's object. New,
     misspelt and retyped fields stand out by a small ``share`` or a late ``first_arrival``.
     """
-    members = F.col("members")
-    fields = F.flatten(F.transform(F.map_entries(members), _with_children))
-    # Only a root key with a dot can be spelled like a nested one; such a field still counts once.
-    may_repeat = F.array_join(F.map_keys(members), "").contains(".")
-    unique = F.when(may_repeat, F.array_distinct(fields)).otherwise(fields)
-    # A nameless extra entry counts the events themselves in the same pass.
-    nothing = F.lit(None).cast("string")
-    sightings = having(with_members(records), "members").select(
-        js.as_string(members[js.marked(EVENT_TYPE.key)]).alias("event_type"),
-        "arrived_at",
-        F.array_append(unique, _sighting(nothing, nothing)).alias("sightings"),
-    )
     counts = materialize(
-        sightings.select("event_type", "arrived_at", F.inline_outer("sightings"))
-        .groupBy("event_type", "key", "json_type")
+        _fields(records)
+        .groupBy("event_type", "key", js.type_name(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("event_count"),
+            F.count_if("is_first").alias("first_fields"),
             F.min("arrived_at").alias("first_arrival"),
             F.max("arrived_at").alias("last_arrival"),
         )
     )
-    count = F.col("event_count")
-    totals = counts.where(F.col("key").isNull()).select("event_type", count.alias("events"))
+    totals = counts.groupBy("event_type").agg(F.sum("first_fields").alias("events"))
     return join_with_nulls(having(counts, "key"), totals, ["event_type"], "inner").select(
         "event_type",
         js.as_string(F.col("key")).alias("field"),
         "json_type",
-        count,
-        (count / F.col("events")).alias("share"),
+        "event_count",
+        (F.col("event_count") / F.col("events")).alias("share"),
         "first_arrival",
         "last_arrival",
     )
 
 
-def _with_children(member: Column) -> Column:
-    key, value = member["key"], member["value"]
-    nested = F.transform(F.array(js.as_object(value)), js.last_value_per_key)[0]
-    children = F.transform(
-        F.map_entries(nested), lambda child: _sighting(js.child_key(key, child["key"]), child["value"])
-    )
-    own = F.array(_sighting(key, value))
-    return F.when(js.is_object(value), F.concat(own, children)).otherwise(own)
+def _fields(records: DataFrame) -> DataFrame:
+    """One row per event and field, with its marked ``key`` and ``value``.
 
-
-def _sighting(key: Column, value: Column) -> Column:
-    return F.struct(key.alias("key"), js.type_name(value).alias("json_type"))
+    ``is_first`` holds in one row of each event; an empty event has one with a null key.
+    """
+    event, key, child = F.col("event"), F.col("key"), F.col("child")
+    roots = (
+        having(with_members(records), "event")
+        .withColumn("event_type", js.as_string(marked_value(EVENT_TYPE)))
+        .withColumn("dotted", F.map_filter(event, lambda name, _: name.contains(".")))
+        .select("*", F.posexplode_outer(event))
+        .withColumn("children", F.map_entries(js.as_members(F.col("value"))))
+    )
+    # The null that is appended to the children stands for the parent itself.
+    is_root, nested_key = child.isNull(), js.child_key(key, child["key"])
+    fields = roots.withColumn("child", F.explode_outer(F.array_append("children", None)))
+    # A root key can be spelled like a nested one; with the same type, the field counts once.
+    same_type = js.type_name(F.col("dotted")[nested_key]) == js.type_name(child["value"])
+    return fields.where(is_root | ~(F.map_contains_key("dotted", nested_key) & same_type)).select(
+        "event_type",
+        "arrived_at",
+        F.when(is_root, key).otherwise(nested_key).alias("key"),
+        F.when(is_root, F.col("value")).otherwise(child["value"]).alias("value"),
+        (is_root & (F.zeroifnull("pos") == 0)).alias("is_first"),
+    )

@@ -1,15 +1,18 @@
-"""Check events against their declared schemas."""
+"""Check events against their declared schemas.
+
+Each event is taken apart into one row per field, and those rows are joined to the schemas, which
+are two broadcast tables with a row per declared object and field. Nothing is shuffled.
+"""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions import json_values as js
-from playtally.operators.decode import evaluate_once, with_members
+from playtally.operators.decode import evaluate_once, marked_value, with_members
 from playtally.operators.history import having
 from playtally.schemas import (
     CONTRACT_PROFILES,
@@ -20,12 +23,16 @@ from playtally.schemas import (
     Kind,
     Schema,
 )
+from playtally.sources.constants import constant_table
 
+_ROOT = ""
+_OBJECT_RULES = (
+    "object_no int, profile string, event_type string, parent string, required array<string>"
+)
 _FIELD_RULES = (
-    "struct<key: string, name: string, kind: string, required: boolean, minimum: bigint,"
-    " max_length: int>"
+    "object_no int, key string, minimum double, max_length int, takes_string boolean,"
+    " takes_integer boolean, takes_number boolean, takes_object boolean, takes_any boolean"
 )
-_OBJECT_RULES = f"struct<parent: string, fields: array<{_FIELD_RULES}>>"
 
 
 def violations(records: DataFrame, contract: Contract = DOCUMENTED) -> DataFrame:
@@ -41,105 +48,107 @@ def violation_counts(
     records: DataFrame, profiles: Mapping[str, Contract] = CONTRACT_PROFILES
 ) -> DataFrame:
     """Violations per profile, event type, field and rule, from one pass over the records."""
-    found = _violations(records, profiles)
-    return found.groupBy("profile", "event_type", "field", "rule").agg(
-        F.count("*").alias("violations")
-    )
+    groups = _violations(records, profiles).groupBy("profile", "event_type", "field", "rule")
+    return groups.agg(F.count("*").alias("violations"))
 
 
 def _violations(records: DataFrame, profiles: Mapping[str, Contract]) -> DataFrame:
-    """Pair each event with the rules for its type, and each of its objects with those for it."""
-    members, event_type, parent = F.col("members"), F.col("event_type"), F.col("parent")
-    events = having(with_members(records), "members").select(
-        "record_id",
-        members,
-        js.as_string(members[js.marked(EVENT_TYPE.key)]).alias("event_type"),
-        F.explode(F.lit(list(profiles))).alias("profile"),
-    )
-    rules = _rule_book(profiles)[F.col("profile")][event_type]
-    nested = F.transform(F.array(js.as_object(members[parent])), js.last_value_per_key)[0]
-    objects = evaluate_once(
-        events.select("*", F.inline_outer(rules)),
-        "object",
-        F.when(parent.isNull(), members).otherwise(nested),
+    object_rules, field_rules = _rule_tables(records.sparkSession, profiles)
+    parent, key = F.col("parent"), F.col("key")
+    is_root, is_known = parent == _ROOT, F.col("object_no").isNotNull()
+
+    # An object's own keys come first, so a position beyond them is a missing key.
+    keys = F.array_union(F.map_keys("members"), "required")
+    checked = F.when(is_known, keys).otherwise(F.lit([js.marked(EVENT_TYPE.key)]))
+    fields = (
+        _objects(records, profiles)
+        .withColumn("profile", F.explode(F.lit(list(profiles))))
+        .join(F.broadcast(object_rules), ["profile", "event_type", "parent"], "left")
+        .where(is_root | is_known)
+        .select("*", F.posexplode(checked).alias("position", "key"))
+        .withColumn("value", F.get(F.map_values("members"), "position"))
+        .join(F.broadcast(field_rules), ["object_no", "key"], "left")
     )
-
-    is_known = F.col("fields").isNotNull()
-    listed = F.transform("fields", lambda field: _finding(field["name"], _broken_rule(field)))
-    unlisted = F.transform(_unlisted_names(), lambda name: _finding(name, F.lit("extra")))
-    unknown = F.array(_finding(F.lit(EVENT_TYPE.key), F.lit("enum")))
-    findings = having(objects, "object").select(
+    rule = F.when(is_known, _broken_rule()).otherwise("enum")
+    broken = having(evaluate_once(fields, "rule", rule), "rule")
+    named = evaluate_once(broken, "key", F.when(is_root, key).otherwise(js.child_key(parent, key)))
+    # A root key that is spelled like parent.child is reported for the root, and not a second time.
+    is_echo = ~is_root & (F.col("rule") == "extra") & F.map_contains_key("event", key)
+    return named.where(~is_echo).select(
         "profile",
         "record_id",
-        F.when(is_known, event_type).alias("event_type"),
-        F.inline(F.when(is_known, F.concat(listed, unlisted)).otherwise(unknown)),
+        F.when(is_known, F.col("event_type")).alias("event_type"),
+        js.as_string(key).alias("field"),
+        "rule",
     )
-    return having(findings, "rule")
 
 
-def _broken_rule(field: Column) -> Column:
-    """The rule that ``object`` breaks in one listed field, or null."""
-    value = F.col("object")[field["key"]]
+def _objects(records: DataFrame, profiles: Mapping[str, Contract]) -> DataFrame:
+    """The ``members`` of each event, and of each declared ``parent`` in it that is an object."""
+    event = F.col("event")
+    parents = sorted({parent for _, _, parent, _ in _declared_objects(profiles)} - {_ROOT})
+    members = {_ROOT: event} | {parent: js.as_members(event[parent]) for parent in parents}
+    objects = F.create_map(*(item for name, it in members.items() for item in (F.lit(name), it)))
+    events = having(with_members(records), "event").select(
+        "record_id",
+        event,
+        js.as_string(marked_value(EVENT_TYPE)).alias("event_type"),
+        objects.alias("objects"),
+    )
+    opened = events.select("*", F.explode_outer("objects").alias("parent", "members"))
+    return having(opened, "members")
 
-    def allows(*kinds: Kind) -> Column:
-        return field["kind"].isin([kind.value for kind in kinds])
 
-    length = F.length(js.as_string(value))
-    bad_length = F.when(~length.between(1, field["max_length"]), "length")
-    bad_range = F.when(js.as_number(value) < field["minimum"], "range")
+def _broken_rule() -> Column:
+    """The rule that a field's ``value`` breaks, or null."""
+    value, takes_any = F.col("value"), F.col("takes_any")
+    number = js.as_number(value)
+    fits_number = F.when(F.col("takes_integer"), js.is_integer(value)).when(
+        F.col("takes_number"), number.isNotNull()
+    )
+    bad_length = ~F.length(js.as_string(value)).between(1, F.col("max_length"))
     return (
-        F.when(~F.map_contains_key("object", field["key"]), F.when(field["required"], "missing"))
-        .when(allows(Kind.STRING, Kind.STRING_OR_INTEGER) & js.is_string(value), bad_length)
-        .when(allows(Kind.INTEGER, Kind.STRING_OR_INTEGER) & js.is_integer(value), bad_range)
-        .when(allows(Kind.NUMBER) & (js.type_name(value) == "number"), bad_range)
-        .when(allows(Kind.ANY) | (allows(Kind.OBJECT) & js.is_object(value)), None)
+        F.when(F.col("position") >= F.size("members"), "missing")
+        .when(takes_any.isNull(), "extra")
+        .when(F.col("takes_string") & js.is_string(value), F.when(bad_length, "length"))
+        .when(fits_number, F.when(number < F.col("minimum"), "range"))
+        .when(takes_any | (F.col("takes_object") & js.is_object(value)), None)
         .otherwise("type")
     )
 
 
-def _unlisted_names() -> Column:
-    """The full names of the keys of ``object`` that its rules do not list.
+def _rule_tables(
+    spark: SparkSession, profiles: Mapping[str, Contract]
+) -> tuple[DataFrame, DataFrame]:
+    objects, fields = [], []
+    for number, (profile, event_type, parent, schema) in enumerate(_declared_objects(profiles)):
+        required = [js.marked(field.key) for field in schema if field.required]
+        objects.append((number, profile, event_type, parent, required))
+        fields += [(number, *_field_rule(field)) for field in schema]
+    return (
+        constant_table(spark, objects, _OBJECT_RULES),
+        constant_table(spark, fields, _FIELD_RULES),
+    )
 
-    A root key that is spelled like parent.child is reported for the root, and not a second time.
-    """
-    parent = F.col("parent")
-    keys = F.array_except(F.map_keys("object"), F.col("fields.key"))
-    nested = F.transform(keys, lambda key: js.child_key(parent, key))
-    unique = F.when(parent.isNull(), keys).otherwise(F.array_except(nested, F.map_keys("members")))
-    return F.transform(unique, js.as_string)
-
-
-def _finding(field: Column, rule: Column) -> Column:
-    return F.struct(field.alias("field"), rule.alias("rule"))
-
-
-def _rule_book(profiles: Mapping[str, Contract]) -> Column:
-    """A constant that gives, by profile and event type, the rules for each object in an event."""
-    book = {
-        profile: {event_type: _object_rules(schema) for event_type, schema in contract.items()}
-        for profile, contract in profiles.items()
-    }
-    return F.from_json(F.lit(json.dumps(book)), f"map<string, map<string, array<{_OBJECT_RULES}>>>")
-
-
-def _object_rules(schema: Schema) -> list[dict]:
-    nested = [
-        {
-            "parent": js.marked(parent.key),
-            "fields": [_field_rules(child, f"{parent.key}.") for child in parent.children],
-        }
-        for parent in schema
-        if parent.kind is Kind.OBJECT
-    ]
-    return [{"parent": None, "fields": [_field_rules(field) for field in schema]}, *nested]
-
-
-def _field_rules(field: Field, prefix: str = "") -> dict:
-    return {
-        "key": js.marked(field.key),
-        "name": prefix + field.key,
-        "kind": field.kind.value,
-        "required": field.required,
-        "minimum": field.minimum,
-        "max_length": field.max_length,
-    }
+
+def _field_rule(field: Field) -> tuple:
+    return (
+        js.marked(field.key),
+        field.minimum,
+        field.max_length,
+        field.kind in (Kind.STRING, Kind.STRING_OR_INTEGER),
+        field.kind in (Kind.INTEGER, Kind.STRING_OR_INTEGER),
+        field.kind is Kind.NUMBER,
+        field.kind is Kind.OBJECT,
+        field.kind is Kind.ANY,
+    )
+
+
+def _declared_objects(profiles: Mapping[str, Contract]) -> Iterator[tuple[str, str, str, Schema]]:
+    """Profile, event type, marked parent key and schema of every root and nested object."""
+    for profile, contract in profiles.items():
+        for event_type, schema in contract.items():
+            yield profile, event_type, _ROOT, schema
+            for field in schema:
+                if field.kind is Kind.OBJECT:
+                    yield profile, event_type, js.marked(field.key), field.children

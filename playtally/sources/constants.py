@@ -1,0 +1,17 @@
+"""Small tables that are declared in code."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+
+def constant_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """Rows as a constant in the plan. Unlike ``createDataFrame``, this starts no Python workers."""
+    schema = StructType.fromDDL(columns)
+    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    return spark.tvf.inline(F.from_json(F.lit(text), ArrayType(schema)))
