@@ -155,7 +155,7 @@ def attribute_history(inits: DataFrame) -> DataFrame:
         .groupBy("user_id", F.col("event_time").alias("valid_from"))
         .agg(F.max_by(attributes, "record_id").alias("now"))
     )
-    timeline = Ordering(["user_id"], ["valid_from"])
+    timeline = Ordering.of(sightings, ["user_id"], ["valid_from"])
     compared = timeline.scan(sightings, before=last_before(F.col("now")))
     versions = timeline.scan(
         compared.where(~F.col("now").eqNullSafe(F.col("before"))),

@@ -21,24 +21,23 @@ def overlapping_matches(matches: DataFrame) -> DataFrame:
     A sweep over each player's starts and ends finds them without comparing matches in pairs.
     Resends are the same players and times under a new record, and count as one match.
     """
-    spans = timed_matches(matches).select("user_a", "user_b", "start", "end").distinct()
-    seats = spans.select("start", "end", each_player("user_a", "user_b"))
-    moments = (
-        seats.unpivot("user_id", ["start", "end"], "edge", "at")
-        .groupBy("user_id", "at")
-        .agg(*(F.count_if(F.col("edge") == edge).alias(f"{edge}s") for edge in ("start", "end")))
-    )
-    starts, change = F.col("starts"), F.col("starts") - F.col("ends")
-    swept = Ordering(["user_id"], ["at"]).scan(
-        moments, before=sum_before(change), next_ends=next_value(F.col("ends"))
-    )
-    running = F.col("before") + change
+    spans = timed_matches(matches).select("user_a", "user_b", "start", "end")
+    change = F.col("change")
+
+    def steps(rows: DataFrame) -> DataFrame:
+        seats = rows.select("*", F.hash("*").alias("span"), each_player("user_a", "user_b"))
+        edges = F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("at", "change")
+        return seats.select("user_id", "span", edges)
+
+    # At one instant, ends come before starts. Steps that still tie are interchangeable.
+    sweep = Ordering.of(steps(spans), ["user_id"], ["at", "change", "span"], sample_by=["span"])
+    swept = sweep.scan(steps(spans.distinct()), before=sum_before(change), then=next_value(change))
     # A match is alone if nothing else runs when it starts, and its own end is what happens next.
-    is_alone = (starts == 1) & (running == 1) & (F.col("next_ends") > 0)
+    is_start, is_alone = change == 1, (F.col("before") == 0) & (F.col("then") == -1)
     players = swept.groupBy("user_id").agg(
-        F.sum(starts).alias("match_count"),
-        (F.sum(starts) - F.count_if(is_alone)).alias("overlapping_count"),
-        F.max(running).alias("peak_running"),
+        F.count_if(is_start).alias("match_count"),
+        F.count_if(is_start & ~is_alone).alias("overlapping_count"),
+        F.max(F.col("before") + change).alias("peak_running"),
     )
     return players.where(F.col("peak_running") > 1)
 

@@ -11,15 +11,13 @@ from playtally.functions import times
 from playtally.functions.names import upper_case
 from playtally.operators.history import decided, each_player, having, once, readings, results
 from playtally.operators.joins import join_with_nulls
-from playtally.operators.ordered import Ordering, last_before, sum_before
+from playtally.operators.ordered import Ordering, Scan, last_before, sum_before
 from playtally.operators.ranking import exact_percentiles, top_per_group
 from playtally.storage.scratch import materialize
 
 LEVEL_MILESTONES = (5, 10, 20, 30, 50)
 LEVEL_GAP_BANDS = (0, 1, 3, 6, 11, 21)
 
-_READING_ORDER = Ordering(["user_id"], ["event_time", "record_id", "seat"])
-
 
 def weekly_leaderboard(matches: DataFrame, size: int = 10) -> DataFrame:
     """The players with the most wins per week and tier; needing fewer matches breaks a tie."""
@@ -40,8 +38,9 @@ def win_streaks(matches: DataFrame) -> DataFrame:
     """Each player's record and longest runs; ``current_streak`` is negative for a run of losses."""
     won, length = F.col("won"), F.col("length")
     played = once(decided(having(matches, "event_time")), "event_time", "winner", "loser")
-    counted = Ordering(["user_id"], ["event_time", "record_id"]).scan(
-        results(played).drop("opponent"),
+    outcomes = results(played).drop("opponent")
+    counted = Ordering.of(outcomes, ["user_id"], ["event_time", "record_id"]).scan(
+        outcomes,
         wins_before=sum_before(won.cast("int")),
         losses_before=sum_before((~won).cast("int")),
     )
@@ -123,8 +122,8 @@ def cross_platform_matchups(matches: DataFrame) -> DataFrame:
 
 def coin_economy_daily(matches: DataFrame) -> DataFrame:
     """Coins gained, lost, brought in by new players and held, from the balances after matches."""
-    balances = _READING_ORDER.scan(
-        readings(matches, "coin_balance_after_match"), previous=last_before(F.col("reading"))
+    balances = _scan_readings(
+        matches, "coin_balance_after_match", previous=last_before(F.col("reading"))
     )
     # Cheated balances are huge, so differences and sums are taken in a type wider than 64 bits.
     balance = F.col("reading").cast("decimal(20,0)")
@@ -146,9 +145,7 @@ def coin_economy_daily(matches: DataFrame) -> DataFrame:
 
 def level_progression(matches: DataFrame, milestones: Sequence[int] = LEVEL_MILESTONES) -> DataFrame:
     """Of the players first seen below each milestone: how many reach it, and the median effort."""
-    numbered = _READING_ORDER.scan(
-        readings(matches, "level_after_match"), position=sum_before(F.lit(1))
-    )
+    numbered = _scan_readings(matches, "level_after_match", position=sum_before(F.lit(1)))
 
     def effort(milestone: int) -> Column:
         there = F.col("reading") >= milestone
@@ -224,3 +221,9 @@ def peak_concurrent_matches(matches: DataFrame) -> DataFrame:
         F.max("running").alias("peak_running"),
         (seconds_played.cast("double") / times.HOUR).alias("mean_running"),
     )
+
+
+def _scan_readings(matches: DataFrame, field: str, **scans: Scan) -> DataFrame:
+    rows = readings(matches, field)
+    order = ["event_time", "record_id", "seat"]
+    return Ordering.of(rows, ["user_id"], order, sample_by=["record_id"]).scan(rows, **scans)

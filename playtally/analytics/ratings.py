@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions import times
+from playtally.functions.constants import empty_table
 from playtally.operators.graph import page_rank
 from playtally.operators.history import decided, once, results
 from playtally.operators.joins import BusyKeys
@@ -31,16 +32,17 @@ def skill_ratings(matches: DataFrame) -> DataFrame:
     """
     spark = matches.sparkSession
     week = times.week_of(F.col("arrived_at")).alias("week")
-    beaten = once(decided(matches), week, "winner", "loser").groupBy("week", "winner", "loser").count()
+    played = once(decided(matches), week, "winner", "loser")
+    beaten = played.groupBy("week", "winner", "loser").count()
     filed = Folder(spark, new_workspace(spark, "weekly-results"))
     beaten.write.partitionBy("week").parquet(filed.path)
     games = results(spark.read.schema(beaten.schema).parquet(filed.path))
     busy = BusyKeys.of(games, "user_id")
 
-    players = spark.createDataFrame([], _PLAYERS).limit(0)
+    players = empty_table(spark, _PLAYERS)
     for name in filed.names():
         monday = date.fromisoformat(name.removeprefix("week="))
-        players = materialize(_rate_week(players, games.where(F.col("week") == monday), monday, busy))
+        players = materialize(_rate_week(players, games.where(F.col("week") == monday), busy))
     return players.drop("last_week")
 
 
@@ -51,9 +53,9 @@ def win_graph_rank(matches: DataFrame, iterations: int = 20) -> DataFrame:
     return page_rank(defeats, iterations).toDF("user_id", "score", "wins", "losses")
 
 
-def _rate_week(players: DataFrame, games: DataFrame, monday: date, busy: BusyKeys) -> DataFrame:
+def _rate_week(players: DataFrame, games: DataFrame, busy: BusyKeys) -> DataFrame:
     """Update everyone who played in one week, all from the values they opened it with."""
-    idle_weeks = F.datediff(F.lit(monday), "last_week") / 7
+    idle_weeks = F.datediff("week", "last_week") / 7
     grown = F.col("deviation") ** 2 + WEEKLY_VARIANCE * idle_weeks
     # Both fall back to the starting values for a player who is not rated yet.
     rating = F.coalesce("rating", F.lit(START_RATING))
@@ -62,13 +64,15 @@ def _rate_week(players: DataFrame, games: DataFrame, monday: date, busy: BusyKey
     count = F.col("count")
     opposed = busy.join(games, players.withColumnRenamed("user_id", "opponent"), "opponent", "left")
     weight = 1 / F.sqrt(1 + 3 * _Q**2 * variance / math.pi**2)
-    opposed = opposed.select("user_id", "won", count, rating.alias("against"), weight.alias("g"))
+    opposed = opposed.select(
+        "user_id", "week", "won", count, rating.alias("against"), weight.alias("g")
+    )
 
     g = F.col("g")
     expected = 1 / (1 + F.pow(10.0, -g * (rating - F.col("against")) / 400))
     evidence = (
         busy.join(opposed, players, "user_id", "left")
-        .groupBy("user_id")
+        .groupBy("user_id", "week")
         .agg(
             F.sum(count * g * g * expected * (1 - expected)).alias("information"),
             F.sum(count * g * (F.col("won").cast("int") - expected)).alias("surprise"),
@@ -83,5 +87,5 @@ def _rate_week(players: DataFrame, games: DataFrame, monday: date, busy: BusyKey
         F.coalesce(rating + _Q * new_variance * F.col("surprise"), rating).alias("rating"),
         F.coalesce(F.sqrt(new_variance), "deviation").alias("deviation"),
         (F.zeroifnull("match_count") + F.zeroifnull(played)).alias("match_count"),
-        F.when(played.isNull(), F.col("last_week")).otherwise(monday).alias("last_week"),
+        F.coalesce("week", "last_week").alias("last_week"),
     )

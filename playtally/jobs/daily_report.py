@@ -56,7 +56,7 @@ class StoredDailyReport:
     def _load(self, records: DataFrame, day: date) -> None:
         load = day.toordinal()
         arrived = visits(records).distinct()
-        dates = self._visitors.append(arrived, load)
+        dates = self._visitors.append(arrived.hint("rebalance", "date"), load)
         seen = self._visitors.read(self._spark, arrived.schema, dates)
         newcomers = join_with_nulls(
             seen.where(F.col(BATCH) == load),

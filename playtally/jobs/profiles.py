@@ -6,10 +6,11 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playtally.functions import money, times
 from playtally.operators.history import each_player, having, once, stack
-from playtally.storage.versioned import VersionedTable, hash_bucket
+from playtally.storage.batches import BatchTable
 
 _MICROSECOND = timedelta(microseconds=1)
 _TOTALS = ("init_count", "match_count", "purchase_count", "revenue")
@@ -18,22 +19,23 @@ _COLUMNS = (
     "user_id string, first_seen timestamp_ntz, last_seen timestamp_ntz, init_count bigint,"
     " match_count bigint, purchase_count bigint, revenue double,"
     f" latest_init struct<{_STAMP}, country: string, platform: string>,"
-    f" latest_level struct<{_STAMP}, level: bigint>, bucket int"
+    f" latest_level struct<{_STAMP}, level: bigint>"
 )
 
 
 class PlayerProfiles:
-    """The stored profile table.
+    """The stored profiles: one snapshot per load, numbered by the arrival time that it reaches.
 
     Each latest fact is kept with the time of its event, so an old event that arrives late never
     overwrites a newer one, and the result does not depend on where the loads are cut.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, _COLUMNS, split_by="bucket")
+        self._spark = spark
+        self._snapshots = BatchTable(path)
 
     def read(self) -> DataFrame:
-        return self._table.read().select(
+        return self._snapshot(self._last_load()).select(
             "user_id",
             "first_seen",
             "last_seen",
@@ -47,16 +49,22 @@ class PlayerProfiles:
         self, inits: DataFrame, matches: DataFrame, purchases: DataFrame, through: datetime
     ) -> None:
         """Merge the rows that arrived after the previous load, up to and including ``through``."""
-        progress = (through - times.EPOCH) // _MICROSECOND
-        if self._table.has_reached(progress):
+        load, previous = (through - times.EPOCH) // _MICROSECOND, self._last_load()
+        if previous is not None and load <= previous:
             return
         arrival = F.col("arrived_at")
-        is_new = arrival <= times.moment(through)
-        if self._table.progress is not None:
-            is_new &= arrival > times.moment(times.EPOCH + self._table.progress * _MICROSECOND)
-        new_rows = (having(rows.where(is_new), "event_time") for rows in (inits, matches, purchases))
-        changes = _combined(_facts(*new_rows))
-        self._table.merge(changes, lambda stored, new: _combined(stack(stored, new)), progress)
+        is_new = F.col("event_time").isNotNull() & (arrival <= times.moment(through))
+        if previous is not None:
+            is_new &= arrival > times.moment(times.EPOCH + previous * _MICROSECOND)
+        facts = _facts(inits.where(is_new), matches.where(is_new), purchases.where(is_new))
+        self._snapshots.append(_combined(stack(self._snapshot(previous), facts)), load)
+
+    def _last_load(self) -> int | None:
+        return max(self._snapshots.batch_ids(self._spark), default=None)
+
+    def _snapshot(self, load: int | None) -> DataFrame:
+        loads = [] if load is None else [load]
+        return self._snapshots.read_batches(self._spark, StructType.fromDDL(_COLUMNS), loads)
 
 
 def _facts(inits: DataFrame, matches: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -85,11 +93,10 @@ def _facts(inits: DataFrame, matches: DataFrame, purchases: DataFrame) -> DataFr
 
 
 def _combined(profiles: DataFrame) -> DataFrame:
-    players = profiles.groupBy("user_id").agg(
+    return profiles.groupBy("user_id").agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         *(F.zeroifnull(F.sum(name)).alias(name) for name in _TOTALS),
         F.max("latest_init").alias("latest_init"),
         F.max("latest_level").alias("latest_level"),
     )
-    return players.select("*", hash_bucket("user_id"))

@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +35,9 @@ def predict_churn(
     training, current = _split(examples, F.col("churned").cast("double"))
     churn_rate = training.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
     if 0 < churn_rate < 1:
-        model = LogisticRegression(regParam=_REGULARIZATION).fit(training)
-        current, score = model.transform(current), vector_to_array(F.col("probability"))[1]
+        # With so few features, Newton steps need a handful of passes where L-BFGS needs dozens.
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=_REGULARIZATION, tol=1e-3)
+        current, score = logistic.fit(training).transform(current), F.col("prediction")
     else:
         score = F.lit(churn_rate)
     return current.select("user_id", "idle_seconds", "churned", score.alias("churn_score"))

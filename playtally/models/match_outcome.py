@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions import times
+from playtally.functions.constants import empty_table
 from playtally.operators.history import decided, each_player, once
 from playtally.operators.joins import BusyKeys
 from playtally.storage.scratch import materialize, materialize_measuring
 
+_PLAYERS = "user_id string, strength double, variance double"
 _PRIOR_VARIANCE = 1.0
 # Both players of a match move at once, so a full Newton step would overshoot.
 _STEP = 0.8
@@ -38,8 +40,7 @@ class Strengths:
             )
         )
         busy = _busy_players(pairings)
-        nobody = "user_id string, strength double, variance double"
-        model = cls(pairings.sparkSession.createDataFrame([], nobody).limit(0))
+        model = cls(empty_table(pairings.sparkSession, _PLAYERS))
         for _ in range(iterations):
             model = model._improved(pairings, busy)
         return model

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions import times
 from playtally.operators.history import having, once
 from playtally.operators.joins import BusyKeys, salted_join
-from playtally.operators.ordered import SLICE, Ordering, sum_before
+from playtally.operators.ordered import Ordering, sum_before
 from playtally.operators.ranking import top_per_group
 from playtally.storage.scratch import materialize, materialize_measuring
 
@@ -26,62 +26,69 @@ def recommend_products(
     best new ones among the first n + ``size`` of each taste's list, so the result is exact without
     scoring every buyer against the whole catalogue.
     """
-    past = having(purchases, "user_id", "product_id").where(F.col("event_time") < times.moment(cutoff))
-    owned = materialize(once(past, "user_id", "product_id").groupBy("user_id", "product_id").count())
-    products, catalogue = materialize_measuring(_numbered(owned, "product_id", "item"), F.count("*"))
-    if catalogue == 0:
+    owned = materialize(_owned(purchases.where(F.col("event_time") < times.moment(cutoff))))
+    if owned.isEmpty():
         return owned.select("user_id", F.lit(1).alias("place"), "product_id")
-    users = materialize(_numbered(owned, "user_id", "user"))
-    ratings = owned
-    for key, numbers in (("user_id", users), ("product_id", products)):
-        ratings = BusyKeys.of(owned, key).join(ratings, numbers.drop("rows"), key)
-    # The logarithm keeps an account that buys all day from bending the tastes.
-    ratings = materialize(ratings.select("user", "item", F.log2(F.col("count") + 1).alias("rating")))
-
-    blocks = ratings.rdd.getNumPartitions()
-    model = ALS(
-        rank=tastes,
-        implicitPrefs=True,
-        nonnegative=True,
-        alpha=2.0,
-        regParam=0.2,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=0,
-    ).fit(ratings)
-
-    lists = _taste_lists(model.itemFactors.withColumnRenamed("id", "item").join(products, "item"))
+    users = materialize(_numbered(owned, ["user_id"], "user"))
+    items, catalogue = materialize_measuring(
+        _numbered(owned, ["product_id", "shard"], "item"), F.count_distinct("product_id")
+    )
+    numbered = salted_join(owned, users, "user_id").join(items, ["product_id", "shard"])
+    model = _factorise(numbered, tastes)
+
     depth = F.least(F.col("rows") + size, F.lit(catalogue))
     wishes = (
         model.userFactors.withColumnRenamed("id", "user")
         .join(users, "user")
-        .select("user", "user_id", "rows", F.posexplode("features").alias("taste", "liking"))
+        .select("user_id", "rows", F.posexplode("features").alias("taste", "liking"))
         .withColumn("position", F.explode(F.sequence(F.lit(0), depth - 1)))
-        .select("user", "user_id", "liking", F.struct("taste", "position").alias("slot"))
+        .select("user_id", "liking", F.struct("taste", "position").alias("slot"))
     )
     scored = (
-        salted_join(wishes, lists, "slot")
-        .groupBy("user", "user_id", "item", "product_id", "buyers")
-        .agg(F.max(F.col("liking") * F.col("fit")).alias("score"))
-        .join(ratings, ["user", "item"], "left_anti")
+        salted_join(wishes, _taste_lists(model, items), "slot")
+        .groupBy("user_id", "product_id")
+        .agg(F.max(F.col("liking") * F.col("fit")).alias("score"), F.max("buyers").alias("buyers"))
+        .join(owned, ["user_id", "product_id"], "left_anti")
     )
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), F.desc("buyers"), "product_id"], size)
-    return best.select("user_id", "place", "product_id")
+    order = [F.desc("score"), F.desc("buyers"), "product_id"]
+    return top_per_group(scored, ["user_id"], order, size).select("user_id", "place", "product_id")
+
+
+def _owned(purchases: DataFrame) -> DataFrame:
+    """How often each user bought each product, and the product's ``shard`` for that user.
 
+    The factorisation gathers all buyers of an item in one task. So a best-seller enters it as
+    several items, each with a random part of the buyers, and their factors are added up afterwards.
+    """
+    bought = having(purchases, "user_id", "product_id")
+    shard = F.pmod(F.hash("user_id"), BusyKeys.of(bought, "product_id").salt_count("product_id"))
+    counts = once(bought, "user_id", "product_id").groupBy("user_id", "product_id").count()
+    return counts.withColumn("shard", shard)
+
+
+def _numbered(owned: DataFrame, keys: list[str], number: str) -> DataFrame:
+    """Each value of the keys with its ``rows`` and a dense number, as the factorisation needs."""
+    counts = owned.groupBy(*keys).agg(F.count("*").alias("rows"))
+    return Ordering.of(counts, [], keys).scan(counts, **{number: sum_before(F.lit(1))})
 
-def _numbered(owned: DataFrame, key: str, number: str) -> DataFrame:
-    """Each value of ``key`` with its ``rows`` and a dense number, as the factorisation needs."""
-    counts = owned.groupBy(key).agg(F.count("*").alias("rows"))
-    return Ordering([], [key]).scan(counts, **{number: sum_before(F.lit(1))}).drop(SLICE)
+
+def _factorise(owned: DataFrame, tastes: int) -> ALSModel:
+    # The logarithm keeps an account that buys all day from bending the tastes.
+    ratings = materialize(owned.select("user", "item", F.log2(F.col("count") + 1).alias("rating")))
+    als = ALS(rank=tastes, implicitPrefs=True, nonnegative=True, alpha=2.0, regParam=0.2, seed=0)
+    return als.setNumBlocks(ratings.rdd.getNumPartitions()).fit(ratings)
 
 
-def _taste_lists(products: DataFrame) -> DataFrame:
+def _taste_lists(model: ALSModel, items: DataFrame) -> DataFrame:
     """Every product's ``fit`` to each taste, and its ``slot`` in that taste's list."""
-    fits = products.select(
-        "item", "product_id", F.col("rows").alias("buyers"), F.posexplode("features").alias("taste", "fit")
+    fits = materialize(
+        model.itemFactors.withColumnRenamed("id", "item")
+        .join(items, "item")
+        .select("product_id", "rows", F.posexplode("features").alias("taste", "fit"))
+        .groupBy("taste", "product_id")
+        .agg(F.sum("fit").alias("fit"), F.sum("rows").alias("buyers"))
+        .withColumns({"misfit": -F.col("fit"), "rarity": -F.col("buyers")})
     )
-    descending = fits.withColumns({"misfit": -F.col("fit"), "rarity": -F.col("buyers")})
-    ordering = Ordering(["taste"], ["misfit", "rarity", "item"])
-    listed = ordering.scan(descending, position=sum_before(F.lit(1)))
-    slot = F.struct("taste", "position").alias("slot")
-    return listed.select(slot, "item", "product_id", "buyers", "fit")
+    best_first = Ordering.of(fits, ["taste"], ["misfit", "rarity", "product_id"])
+    listed = best_first.scan(fits, position=sum_before(F.lit(1)))
+    return listed.select(F.struct("taste", "position").alias("slot"), "product_id", "buyers", "fit")

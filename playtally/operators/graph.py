@@ -15,6 +15,8 @@ from playtally.operators.history import stack
 from playtally.operators.joins import BusyKeys, salted_join
 from playtally.storage.scratch import materialize, materialize_measuring
 
+_ENDS = ("src", "dst")
+
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank over (``src``, ``dst``, ``weight``), starting from equal scores.
@@ -22,31 +24,24 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     Returns ``id``, ``score``, ``in_weight`` and ``out_weight``. A vertex without outgoing edges
     spreads its score over all vertices, so the scores add up to 1.
     """
-    weight = F.col("weight")
-    ends = stack(
-        edges.select(F.col("dst").alias("id"), weight.alias("in_weight")),
-        edges.select(F.col("src").alias("id"), weight.alias("out_weight")),
-    )
-    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("in_weight", "out_weight"))
-    vertices, count = materialize_measuring(ends.groupBy("id").agg(*totals), F.count("*"))
-
-    hubs = BusyKeys.of(edges, "src")
-    weighed = hubs.join(edges, vertices.withColumnRenamed("id", "src"), "src")
-    links = materialize(weighed.select("src", "dst", (weight / F.col("out_weight")).alias("share")))
+    vertices, count = materialize_measuring(_numbered_vertices(edges), F.count("*"))
+    links = materialize(_numbered_links(edges, vertices))
 
     # A score is the part that all vertices have alike plus the part received over edges. Whatever
     # does not travel over an edge makes up the even part of the next step.
     even_part = 1 / max(count, 1)
-    received = vertices.select("id", F.lit(0.0).alias("received"))
-    for _ in range(iterations):
-        senders = hubs.join(links, received.withColumnRenamed("id", "src"), "src", "left")
-        sent = damping * F.col("share") * (even_part + F.zeroifnull("received"))
-        summed = senders.groupBy(F.col("dst").alias("id")).agg(F.sum(sent).alias("received"))
-        received, travelled = materialize_measuring(summed, F.zeroifnull(F.sum("received")))
-        even_part = (1 - travelled) / max(count, 1)
+    received = vertices.select(F.col("number").alias("dst"), F.lit(0.0).alias("received"))
+    sent = damping * F.col("share") * F.col("score")
+    with BusyKeys.of(links, "src").joining(links, "src") as join_to_links:
+        for _ in range(iterations):
+            scores = received.select("dst", F.col("received") + even_part).toDF("src", "score")
+            summed = join_to_links(scores).groupBy("dst").agg(F.sum(sent).alias("received"))
+            received, travelled = materialize_measuring(summed, F.zeroifnull(F.sum("received")))
+            even_part = (1 - travelled) / max(count, 1)
 
-    score = (even_part + F.zeroifnull("received")).alias("score")
-    return vertices.join(received, "id", "left").select("id", score, "in_weight", "out_weight")
+    score = (F.col("received") + even_part).alias("score")
+    ranked = vertices.join(received.withColumnRenamed("dst", "number"), "number")
+    return ranked.select("id", score, "in_weight", "out_weight")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -61,17 +56,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = edges.select("src", "dst")
     for step in itertools.count():
         links = both_ways(remaining)
-        priorities = (F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("id")) for end in ("src", "dst"))
+        priorities = (
+            F.struct(F.xxhash64(F.lit(f"step {step}"), end), F.col(end).alias("id")) for end in _ENDS
+        )
         leader = F.min(F.least(*priorities))["id"].alias("component")
         merges.append(materialize(links.groupBy(F.col("src").alias("id")).agg(leader)))
 
         hubs = BusyKeys.of(links, "src")
-        for end in ("src", "dst"):
+        for end in _ENDS:
             remaining = hubs.join(remaining, merges[-1].toDF(end, f"new_{end}"), end)
-        merged = remaining.where(F.col("new_src") != F.col("new_dst")).select(
-            F.least("new_src", "new_dst").alias("src"), F.greatest("new_src", "new_dst").alias("dst")
-        )
-        remaining, count = materialize_measuring(merged.distinct(), F.count("*"))
+        across = remaining.where(F.col("new_src") != F.col("new_dst"))
+        merged = across.select(F.least("new_src", "new_dst"), F.greatest("new_src", "new_dst"))
+        remaining, count = materialize_measuring(merged.toDF(*_ENDS).distinct(), F.count("*"))
         if count == 0:
             break
 
@@ -92,7 +88,7 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
     while True:
         degrees = both_ways(edges).groupBy("src").count()
         weak = degrees.where(F.col("count") < k).select("src")
-        for end in ("src", "dst"):
+        for end in _ENDS:
             edges = hubs.join(edges, weak.toDF(end), end, "left_anti")
         before = count
         edges, count = materialize_measuring(edges, F.count("*"))
@@ -107,3 +103,27 @@ def both_ways(edges: DataFrame) -> DataFrame:
         for near, far in (("src", "dst"), ("dst", "src"))
     )
     return edges.select(F.inline(F.array(*ends)), *edges.drop("src", "dst").columns)
+
+
+def _numbered_vertices(edges: DataFrame) -> DataFrame:
+    """Each vertex with its weights and a ``number``, which is cheaper to join on than its id."""
+    weight = F.col("weight")
+    ends = stack(
+        edges.select(F.col("dst").alias("id"), weight.alias("in_weight")),
+        edges.select(F.col("src").alias("id"), weight.alias("out_weight")),
+    )
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("in_weight", "out_weight"))
+    return ends.groupBy("id").agg(*totals).withColumn("number", F.monotonically_increasing_id())
+
+
+def _numbered_links(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The ``share`` of its score that each vertex sends to another.
+
+    An empty link from each vertex to itself keeps those that receive nothing in the iteration.
+    """
+    hubs = BusyKeys.of(both_ways(edges), "src")
+    senders = vertices.select("id", "number", "out_weight").toDF("src", "sender", "out_weight")
+    receivers = vertices.select("id", "number").toDF("dst", "receiver")
+    joined = hubs.join(hubs.join(edges, senders, "src"), receivers, "dst")
+    links = joined.select("sender", "receiver", F.col("weight") / F.col("out_weight"))
+    return links.union(vertices.select("number", "number", F.lit(0.0))).toDF(*_ENDS, "share")

@@ -56,10 +56,14 @@ def results(decided_matches: DataFrame) -> DataFrame:
     return decided_matches.select("*", F.inline(sides)).drop("winner", "loser")
 
 
+def player_ids(*id_columns: str) -> Column:
+    """An array of the different non-null ids in the columns."""
+    return F.array_except(F.array(*id_columns), F.array(F.lit(None).cast("string")))
+
+
 def each_player(*id_columns: str) -> Column:
     """A generator of one ``user_id`` row per different non-null id in the columns."""
-    ids = F.array_except(F.array(*id_columns), F.array(F.lit(None).cast("string")))
-    return F.explode(ids).alias("user_id")
+    return F.explode(player_ids(*id_columns)).alias("user_id")
 
 
 def readings(matches: DataFrame, field: str) -> DataFrame:

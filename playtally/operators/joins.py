@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
-ROWS_PER_SALT_SETTING = "spark.playtally.rowsPerSalt"
-_DEFAULT_ROWS_PER_SALT = "50000"
+from playtally.functions.constants import constant_array
+from playtally.operators import skew
+from playtally.storage.scratch import cached
 
-# A key outside the busiest thousand holds less than a thousandth of the rows and joins unsalted.
-_MAX_BUSY_KEYS = 1_000
+_SALT = "_salt"
+
+# Several salts per task even out where their hashes fall. The same number bounds how many keys are
+# split: any other key has less than an eighth of one task's share of the rows.
+_SALTS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -21,37 +27,63 @@ class BusyKeys:
     """The keys with too many rows for one task: by key hash, into how many salts each is split.
 
     Spark's adaptive skew handling does not apply when one side of a join comes straight out of an
-    aggregation, which is the usual shape of a per-player lookup, so the split is explicit.
+    aggregation, which is the usual shape of a per-player lookup, so the split is explicit. Which
+    keys are taken for busy affects only the balance of a join, never its rows.
     """
 
     salts: Mapping[int, int]
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, rows_per_salt: int | None = None) -> BusyKeys:
-        """Find the busy keys with one pre-aggregated pass over the key column."""
-        setting = rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, _DEFAULT_ROWS_PER_SALT)
-        limit = rows_per_salt or int(setting)
-        counts = rows.groupBy(F.xxhash64(key)).count().where(F.col("count") > limit)
-        busiest = counts.orderBy(F.desc("count")).take(_MAX_BUSY_KEYS)
-        return cls({key_hash: math.ceil(count / limit) for key_hash, count in busiest})
+        """Find the busy keys in a sample of the key column."""
+        limit = rows_per_salt or skew.busy_key_rows(rows.sparkSession)
+        step = skew.sample_step(limit)
+        most = _SALTS_PER_TASK * skew.shuffle_tasks(rows.sparkSession)
+        counts = rows.select(key).sample(1 / step, seed=0).groupBy(F.xxhash64(key)).count()
+        busiest = counts.where(F.col("count") * step > limit).orderBy(F.desc("count")).take(most)
+        return cls({it: min(math.ceil(count * step / limit), most) for it, count in busiest})
 
     def contains(self, key: str) -> Column:
         return F.xxhash64(key).isin(list(self.salts))
 
+    def salt_count(self, key: str) -> Column:
+        """Into how many parts a row's key is split; 1 unless it is busy."""
+        hashes = constant_array(self.salts, LongType())
+        by_hash = F.map_from_arrays(hashes, constant_array(self.salts.values(), IntegerType()))
+        return F.when(self.contains(key), by_hash[F.xxhash64(key)]).otherwise(1)
+
     def join(self, facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join on ``key``, dealing a busy key's facts over its salts and copying its lookup rows.
 
         Inner, left, semi and anti joins give the usual result. A right join can add unmatched
         copies of a busy lookup row, so it suits only aggregations that ignore missing facts.
         """
+        return self._deal(facts, key).join(self._copy(lookup, key), self._on(key), how).drop(_SALT)
+
+    @contextmanager
+    def joining(self, facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """A function for inner joins of the same facts to one lookup after another.
+
+        The facts are shuffled and sorted once and stay in place; each join moves only its lookup.
+        """
+        on = self._on(key)
+        with cached(self._deal(facts, key).repartition(*on).sortWithinPartitions(*on)) as placed:
+            yield lambda lookup: placed.join(self._copy(lookup, key).hint("merge"), on).drop(_SALT)
+
+    def _on(self, key: str) -> list[str]:
+        return [key, _SALT] if self.salts else [key]
+
+    def _deal(self, facts: DataFrame, key: str) -> DataFrame:
         if not self.salts:
-            return facts.join(lookup, key, how)
-        by_hash = F.create_map(*(F.lit(number) for pair in self.salts.items() for number in pair))
-        salts = F.when(self.contains(key), by_hash[F.xxhash64(key)]).otherwise(1)
+            return facts
         # The task number separates identical rows, and is the same when a task is retried.
-        dealt = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), "*"), salts))
-        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+        lot = F.hash(F.spark_partition_id(), "*")
+        return facts.withColumn(_SALT, F.pmod(lot, self.salt_count(key)))
+
+    def _copy(self, lookup: DataFrame, key: str) -> DataFrame:
+        if not self.salts:
+            return lookup
+        return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.salt_count(key) - 1)))
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -1,24 +1,33 @@
 """Window functions over histories of any length.
 
 ``Window.partitionBy("user_id")`` sends all of a player's rows to one task, and the shared guest
-account can hold a third of a table. Here the rows are cut by range into slices of about equal
-size, wherever the cuts fall. The window runs inside each slice, and what a key's other slices add
-is carried over from one summary row per slice. The result equals that of the plain window.
+account can hold a third of a table. Here the history of such a key is cut into slices, at points
+drawn from a sample. The window runs inside each slice, and what the other slices add is carried
+over from one summary row per slice. Wherever the cuts fall, the result equals the plain window's.
 """
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from playtally.functions.constants import constant_array
+from playtally.operators import skew
 from playtally.operators.joins import join_with_nulls
-from playtally.storage.scratch import materialize
 
 SLICE = "_slice"
 
+# These bound all that reaches the driver or is broadcast: one row per draw.
+_DRAWS_PER_TASK = 64
+_MAX_DRAWS = 100_000
+# Any key can be drawn once or twice by chance.
+_MIN_DRAWS_OF_BUSY_KEY = 3
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -67,46 +76,84 @@ def sum_of_others(value: Column) -> Scan:
 
 @dataclass(frozen=True)
 class Ordering:
-    """Rows grouped by ``keys`` (possibly none) and sorted by ``order``, which must have no ties."""
+    """Rows grouped by ``keys`` (possibly none) and sorted by ``order``, which must have no ties.
+
+    ``cuts`` are the positions at which the busy keys are sliced.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
+    cuts: Sequence[dict]
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        sample_by: Sequence[str] = (),
+    ) -> Ordering:
+        """Choose the cuts from ``rows``, which need only resemble those to be scanned.
+
+        The sample is a filter on the hash of ``sample_by``, or else of ``order``. If these are
+        columns of a source table, it is applied at the scan and nothing large is shuffled for it.
+        """
+        limit = skew.busy_key_rows(rows.sparkSession)
+        step = skew.sample_step(limit)
+        draws = min(_DRAWS_PER_TASK * skew.shuffle_tasks(rows.sparkSession), _MAX_DRAWS)
+        position = _position(keys, order)
+        lot = F.xxhash64(position)
+        drawn = (
+            rows.where(F.xxhash64(*(sample_by or order)) % step == 0)
+            .groupBy(F.pmod(lot, draws))
+            .agg(F.to_json(F.min_by(position, lot)).alias("position"), F.count("*").alias("rows"))
+            .collect()
+        )
+        positions = [json.loads(row.position) for row in drawn]
+        rows_per_draw = step * sum(row.rows for row in drawn) / max(len(drawn), 1)
+        busy = {
+            key
+            for key, count in Counter(it["_key"] for it in positions).items()
+            if count >= _MIN_DRAWS_OF_BUSY_KEY and count * rows_per_draw > limit
+        }
+        return cls(keys, order, [it for it in positions if it["_key"] in busy])
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """Add one column per scan.
-
-        The result keeps its slice numbers, so a further scan in the same ordering, even of a
-        filtered part, does not cut the rows again.
-        """
-        sliced = rows if SLICE in rows.columns else self._slice(rows)
-        piece = [*self.keys, SLICE]
+        """Add one column per scan, with a single shuffle of the rows."""
+        sliced, piece = self.slice(rows), [*self.keys, SLICE]
         window = Window.partitionBy(*piece).orderBy(*self.order)
         within = sliced.withColumns({name: s.over(s.value, window) for name, s in scans.items()})
         carried = {name: f"_carried_{name}" for name in scans}
         carries = self._carries(sliced, {carried[name]: s for name, s in scans.items()})
-        # Only a slice's first and last key can continue elsewhere: at most two rows per slice.
         joined = join_with_nulls(within, F.broadcast(carries), piece, "left")
         return joined.withColumns(
             {name: s.combine(F.col(name), F.col(carried[name])) for name, s in scans.items()}
-        ).drop(*carried.values())
+        ).drop(SLICE, *carried.values())
+
+    def slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``SLICE``: for a busy key the number of cuts up to the row, for other keys null."""
+        position = _position(self.keys, self.order)
+        cuts = F.sort_array(constant_array(self.cuts, rows.select(position).schema[0].dataType))
 
-    def _slice(self, rows: DataFrame) -> DataFrame:
-        # The cuts come from a sample. Saving the slices makes every later read see the same ones.
-        ranges = rows.repartitionByRange(*self.keys, *self.order)
-        return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+        def advance(passed: Column, stride: Column) -> Column:
+            return passed + F.when(F.get(cuts, passed + stride - 1) <= position, stride).otherwise(0)
+
+        strides = [1 << bit for bit in reversed(range(len(self.cuts).bit_length() + 1))]
+        binary_search = F.aggregate(F.lit(strides), F.lit(0), advance)
+        return rows.withColumn(SLICE, F.when(self._is_busy(), binary_search))
+
+    def _is_busy(self) -> Column:
+        return _key_hash(self.keys).isin(list({cut["_key"] for cut in self.cuts}))
 
     def _carries(self, sliced: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         position = F.struct(*self.order)
-        summaries = sliced.groupBy(*self.keys, SLICE).agg(
-            *(s.summarize(s.value, position).alias(name) for name, s in scans.items())
+        summaries = (
+            sliced.where(self._is_busy())
+            .groupBy(*self.keys, SLICE)
+            .agg(*(s.summarize(s.value, position).alias(name) for name, s in scans.items()))
         )
         across = Window.partitionBy(*self.keys).orderBy(SLICE)
-        return (
-            summaries.withColumns({name: s.over(F.col(name), across) for name, s in scans.items()})
-            .withColumn("_is_cut", F.count("*").over(_whole(across)) > 1)
-            .where("_is_cut")
-            .drop("_is_cut")
-        )
+        return summaries.withColumns({name: s.over(F.col(name), across) for name, s in scans.items()})
 
 
 def as_of(
@@ -124,11 +171,19 @@ def as_of(
     """
     timeline = facts.select(key, *time, *tie_break, fact, F.lit(False).alias("_is_probe"))
     timeline = timeline.unionByName(probes.withColumn("_is_probe", F.lit(True)), True)
-    ordering = Ordering([key], [*time, "_is_probe", *tie_break])
+    ordering = Ordering.of(timeline, [key], [*time, "_is_probe", *tie_break])
     scanned = ordering.scan(timeline, _latest=last_before(F.col(fact)))
     return scanned.where("_is_probe").select(*probes.columns, F.col("_latest").alias(fact))
 
 
+def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(_key_hash(keys).alias("_key"), *order)
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys) if keys else F.lit(0)
+
+
 def _sum(value: Column, over: Callable[[Column, WindowSpec], Column]) -> Scan:
     return Scan(
         value,

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.operators.ordered import Ordering, sum_before, sum_of_others
+from playtally.storage.scratch import materialize
 
 
 def top_per_group(
@@ -29,8 +30,9 @@ def rank_ranges(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     values are counted before they are ordered, so a popular value is one row.
     """
     count = F.col("count")
-    counts = rows.groupBy(*keys, value).count()
-    ranked = Ordering(keys, [value]).scan(counts, below=sum_before(count), rest=sum_of_others(count))
+    counts = materialize(rows.groupBy(*keys, value).count())
+    ascending = Ordering.of(counts, keys, [value])
+    ranked = ascending.scan(counts, below=sum_before(count), rest=sum_of_others(count))
     return ranked.select(
         *keys,
         value,

@@ -119,8 +119,10 @@ def closed_windows_append_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 def active_players_per_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact users per minute, and exact players counting both sides of a match."""
-    rows = players.active_players(_enriched(spark, data_dir))
-    return _final_rows("Active Players", rows, ["window_start"])
+    workspace = new_workspace(spark, "active-players")
+    counts = players.ActivePlayers(_enriched(spark, data_dir), f"{workspace}/newcomers")
+    run_available([counts.flow()], f"{workspace}/checkpoints")
+    return counts.current()
 
 
 def product_sales_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions import json_values as js
+from playtally.functions.constants import constant_table
 from playtally.operators.decode import evaluate_once, marked_value, with_members
 from playtally.operators.history import having
 from playtally.schemas import (
@@ -23,7 +24,6 @@ from playtally.schemas import (
     Kind,
     Schema,
 )
-from playtally.sources.constants import constant_table
 
 _ROOT = ""
 _OBJECT_RULES = (

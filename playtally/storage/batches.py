@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +52,12 @@ class BatchTable:
         paths = [folder / name for name in subfolders if folder.exists(name)]
         return read_partitions(spark, numbered, folder.path, paths)
 
-    def read_batch(self, spark: SparkSession, schema: StructType, batch_id: int) -> DataFrame:
-        """One batch of a table without ``split_by``, found without listing the others."""
-        return self.read(spark, schema, [batch_name(batch_id)]).drop(BATCH)
+    def read_batches(
+        self, spark: SparkSession, schema: StructType, batch_ids: Iterable[int]
+    ) -> DataFrame:
+        """Some batches of a table without ``split_by``, found without listing the others."""
+        return self.read(spark, schema, list(map(batch_name, batch_ids))).drop(BATCH)
+
+    def batch_ids(self, spark: SparkSession) -> list[int]:
+        """The batches of a table without ``split_by``, in ascending order."""
+        return sorted(int(name.partition("=")[2]) for name in Folder(spark, self.path).names())

@@ -33,6 +33,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._locate(name))
 
+    def is_local(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
+
     def file_size(self) -> int | None:
         """The size in bytes if the path names a single file after all."""
         path = self._locate("")
@@ -45,7 +48,7 @@ class Folder:
         """The sorted entries of a subfolder, without those that Spark treats as hidden."""
         if not self.exists(name):
             return []
-        entries = (entry.getPath().getName() for entry in self._files.listStatus(self._locate(name)))
+        entries = (it.getPath().getName() for it in self._files.listStatus(self._locate(name)))
         return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
 
     def publish(self, draft: str, name: str) -> bool:

@@ -12,8 +12,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playtally.operators.joins import join_with_nulls
@@ -21,12 +20,6 @@ from playtally.storage.folder import Folder, read_partitions
 from playtally.storage.scratch import cached
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_HASH_BUCKETS = 16
-
-
-def hash_bucket(key: str) -> Column:
-    """A ``bucket`` column to split a table by when its rows have no date."""
-    return F.pmod(F.xxhash64(key), _HASH_BUCKETS).cast("int").alias("bucket")
 
 
 @dataclass(frozen=True)
@@ -37,7 +30,7 @@ class _Manifest:
 
 
 class VersionedTable:
-    """A table split by one date or integer column, changed by one writer at a time.
+    """A table split by one date column, changed by one writer at a time.
 
     A change may carry a rising ``progress`` number, such as a stream's batch id. It is saved in
     the same step as the rows, and a change whose number was already reached does nothing.

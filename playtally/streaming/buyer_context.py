@@ -17,15 +17,9 @@ from playtally.operators.ordered import as_of
 from playtally.schemas import INIT, INIT_SCHEMA, PURCHASE
 from playtally.storage.batches import BATCH, BatchTable
 from playtally.storage.scratch import cached
-from playtally.storage.versioned import VersionedTable, hash_bucket
 from playtally.streaming.runner import Flow
 
 _LOG_ORDER = ("arrived_at", "record_id")
-_LAST_INITS = (
-    "user_id string,"
-    " init struct<arrived_at: timestamp_ntz, record_id: bigint, country: string, platform: string>,"
-    " bucket int"
-)
 _STAMPED = (
     StructType()
     .add("record_id", "long")
@@ -37,39 +31,50 @@ _STAMPED = (
 
 
 class BuyerContext:
-    """Keeps both its tables under ``path``. "Last" is by log order, not by the client's clock."""
+    """Keeps both its tables under ``path``. "Last" is by log order, not by the client's clock.
+
+    A batch stores only the inits that it saw. Every ``snapshot_every`` batches one stores those of
+    all users, and earlier batches are not read again. Keep that number fixed for a ``path``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, snapshot_every: int = 60):
         self._spark = spark
         self._stamped = BatchTable(f"{path}/purchases")
-        self._last_inits = VersionedTable(spark, f"{path}/last-inits", _LAST_INITS, "bucket")
+        self._last_inits = BatchTable(f"{path}/last-inits")
+        self._snapshot_every = snapshot_every
 
     def flow(self, raw: DataFrame) -> Flow:
+        """Records need ids, and batches must follow arrival order."""
         events = events_of_type(raw, (INIT, PURCHASE), INIT_SCHEMA)
         needed = [*_LOG_ORDER, "event_type", "user_id", "country", "platform"]
-        return Flow("Buyer Context", events.select(needed), self._stamp)
+        return Flow("Buyer Context", events.select(needed), self._take_batch)
 
     def purchases(self) -> DataFrame:
         return self._stamped.read(self._spark, _STAMPED).drop(BATCH)
 
-    def _stamp(self, events: DataFrame, batch_id: int) -> None:
+    def _take_batch(self, events: DataFrame, batch_id: int) -> None:
+        is_init = F.col("event_type") == INIT
+        init = F.struct(*_LOG_ORDER, "country", "platform").alias("init")
+        last_snapshot = (batch_id - 1) // self._snapshot_every * self._snapshot_every
+        earlier = range(max(last_snapshot, 0), batch_id)
         with cached(events):
-            is_init = F.col("event_type") == INIT
-            init = F.struct(*_LOG_ORDER, "country", "platform").alias("init")
-            inits = having(events, "user_id").where(is_init)
-            inits = inits.select("user_id", init, hash_bucket("user_id"))
+            inits = having(events, "user_id").where(is_init).select("user_id", init)
+            stored = self._last_inits.read_batches(events.sparkSession, inits.schema, earlier)
             purchases = events.where(~is_init).select("user_id", *_LOG_ORDER)
+            of_buyers = stored.join(purchases.select("user_id").distinct(), "user_id", "left_semi")
+            self._stamped.append(_stamp(purchases, inits.union(of_buyers)), batch_id)
 
-            buyers = purchases.select("user_id").distinct()
-            known = self._last_inits.read().join(buyers, "user_id", "left_semi").unionByName(inits)
-            stamped = as_of(
-                purchases, known.select("*", "init.*"), "user_id", "init", _LOG_ORDER, tie_break=()
-            )
-            context = F.col("init.record_id").alias("init_record_id"), "init.country", "init.platform"
-            # The purchases go first: they need the table as it was before this batch.
-            self._stamped.append(stamped.select("record_id", "user_id", *context), batch_id)
-            self._last_inits.merge(inits, _keep_last, batch_id)
+            kept = inits.union(stored) if batch_id % self._snapshot_every == 0 else inits
+            last = kept.groupBy("user_id").agg(F.max("init").alias("init"))
+            self._last_inits.append(last, batch_id)
 
 
-def _keep_last(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return stored.unionByName(new).groupBy("user_id", "bucket").agg(F.max("init").alias("init"))
+def _stamp(purchases: DataFrame, inits: DataFrame) -> DataFrame:
+    timed = inits.select("*", "init.*")
+    return as_of(purchases, timed, "user_id", "init", _LOG_ORDER, tie_break=()).select(
+        "record_id",
+        "user_id",
+        F.col("init.record_id").alias("init_record_id"),
+        "init.country",
+        "init.platform",
+    )

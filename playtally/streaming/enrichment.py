@@ -75,7 +75,10 @@ class TypedLanding:
         return self._table.read(self._screened.sparkSession, schema).drop(BATCH)
 
     def _land(self, events: DataFrame, batch_id: int) -> None:
-        self._table.append(events.drop("payload"), batch_id)
+        # Wrong clocks scatter every task's events over many days, which would mean a tiny file
+        # for each. Ranges of time gather those, and still spread a full day over many tasks.
+        in_time_order = events.drop("payload").repartitionByRange("event_time", "record_id")
+        self._table.append(in_time_order, batch_id)
 
 
 def reconcile(raw: DataFrame, enriched: DataFrame, rejected: DataFrame) -> DataFrame:

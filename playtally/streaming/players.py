@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions import times
 from playtally.operators.decode import decode_events
-from playtally.operators.history import each_player, having
+from playtally.operators.history import each_player, having, player_ids
 from playtally.schemas import EVENT_TYPE, MATCH, PURCHASE, TIME, USER_A, USER_B, USER_ID
 from playtally.storage.batches import BATCH, BatchTable
 from playtally.storage.folder import Folder
@@ -19,26 +20,45 @@ from playtally.streaming.runner import Flow, slug
 _SKETCH_LANES = 64
 
 
-def active_players(records: DataFrame, timing: Timing = Timing()) -> DataFrame:
+class ActivePlayers:
     """Exact counts per window: ``distinct_users`` by ``user-id``, ``active_players`` by any id.
 
-    A stream cannot count distinct values directly, so each id is let through once per window and
-    count. The watermark clears that memory together with the window.
+    A stream cannot count distinct values, and its ``dropDuplicates`` would shuffle every event of
+    the guest account to one task. So an aggregation, which folds repeats before the shuffle,
+    remembers the batch in which each id entered a window, and each batch appends the number of its
+    newcomers under ``path``. The watermark clears that memory together with the window.
     """
-    events = timing.stamp(decode_events(records, (TIME, USER_ID, USER_A, USER_B)))
-    sources = {"distinct_users": ["user_id"], "active_players": ["user_id", "user_a", "user_b"]}
-    mentions = [
-        F.struct(F.lit(count).alias("count"), F.col(column).alias("id"))
-        for count, columns in sources.items()
-        for column in columns
-    ]
-    firsts = (
-        events.withColumn("window", timing.tumble())
-        .select("window", F.inline(F.array(*mentions)))
-        .dropDuplicates()
-    )
-    counts = (F.count(F.when(F.col("count") == name, F.col("id"))).alias(name) for name in sources)
-    return with_window_bounds(firsts.groupBy("window").agg(*counts)).drop("window_end")
+
+    _COUNTS = ("distinct_users", "active_players")
+
+    def __init__(self, records: DataFrame, path: str, timing: Timing = Timing()):
+        events = timing.stamp(decode_events(records, (TIME, USER_ID, USER_A, USER_B)))
+        # In a stream the current time is the start of the batch, also if the batch is repeated.
+        this_batch, player = F.current_timestamp(), F.col("player")
+        ids = F.explode_outer(player_ids("user_id", "user_a", "user_b"))
+        mentions = events.select("event_time", "user_id", ids.alias("player"))
+        is_counted = player == F.col("user_id"), player.isNotNull()
+        is_new = (
+            (F.min(F.when(counts, F.col("batch"))) == this_batch).alias(name)
+            for name, counts in zip(self._COUNTS, is_counted)
+        )
+        stamped = mentions.withColumn("batch", this_batch)
+        entries = stamped.groupBy(timing.tumble(), player).agg(*is_new)
+        self._entries = with_window_bounds(entries).select("window_start", *self._COUNTS)
+        self._table = BatchTable(path)
+
+    def flow(self) -> Flow:
+        def count_newcomers(entries: DataFrame, batch_id: int) -> None:
+            self._table.append(self._per_window(entries, F.count_if), batch_id)
+
+        return Flow("Active Players", self._entries, count_newcomers, "update")
+
+    def current(self) -> DataFrame:
+        schema = self._per_window(self._entries, F.count_if).schema
+        return self._per_window(self._table.read(self._entries.sparkSession, schema), F.sum)
+
+    def _per_window(self, rows: DataFrame, total: Callable[[str], Column]) -> DataFrame:
+        return rows.groupBy("window_start").agg(*(total(it).alias(it) for it in self._COUNTS))
 
 
 class PlaySessions:
@@ -53,9 +73,9 @@ class PlaySessions:
         self, records: DataFrame, path: str, gap: str = "30 minutes", lateness: str = "1 hour"
     ):
         events = decode_events(records, (EVENT_TYPE, TIME, USER_ID, USER_A, USER_B))
-        appearances = Timing(lateness=lateness).stamp(events).select(
-            "event_time", "event_type", each_player("user_id", "user_a", "user_b")
-        )
+        timed = Timing(lateness=lateness).stamp(events)
+        player = each_player("user_id", "user_a", "user_b")
+        appearances = timed.select("event_time", "event_type", player)
         self._sessions = appearances.groupBy(F.session_window("event_time", gap), "user_id").agg(
             F.max("event_time").alias("last_event"),
             F.count("*").alias("event_count"),

@@ -44,9 +44,9 @@ class ResendFilter:
         def keep_firsts(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
             with cached(batch):
-                earlier = table.read_batch(spark, _CHAIN, batch_id - 1)
+                earlier = table.read_batches(spark, _CHAIN, [batch_id - 1])
                 table.append(self._extend(earlier, batch), batch_id)
-                firsts = table.read_batch(spark, _CHAIN, batch_id).select("first.record_id")
+                firsts = table.read_batches(spark, _CHAIN, [batch_id]).select("first.record_id")
                 kept.append(batch.join(firsts, "record_id", "left_semi"), batch_id)
 
         return Flow("Resend Filter", having(records, "payload"), keep_firsts)

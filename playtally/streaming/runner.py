@@ -4,29 +4,46 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from playtally.storage.folder import Folder
+
 logger = logging.getLogger(__name__)
 
 Sink = Callable[[DataFrame, int], None]
 
 EVERY_MINUTE = "1 minute"
 
+_SETTINGS = "spark.sql.streaming"
+_CLASSES = "org.apache.spark.sql.execution.streaming"
+
 # State lives off the heap and is checkpointed as changes, and a busy player's session fragments are
-# merged before the shuffle. A value set on the session takes precedence.
-_STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# merged before the shuffle.
+_FOR_ALL_STREAMS = {
+    f"{_SETTINGS}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+    f"{_SETTINGS}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_SETTINGS}.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+# Updates never wait for a watermark, so they need no empty batch after each real one to apply it.
+# The next real batch applies it instead, to its own late rows too.
+_FOR_UPDATES = {
+    f"{_SETTINGS}.noDataMicroBatches.enabled": "false",
+    f"{_SETTINGS}.statefulOperator.allowMultiple": "false",
+}
+# A rename on a local disk is atomic as it is; the default manager starts shell commands for each.
+_FOR_LOCAL_DISKS = {
+    f"{_SETTINGS}.checkpointFileManagerClass": (
+        f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+_settings_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Flow:
@@ -76,7 +93,12 @@ def running(
 def _start(flow: Flow, checkpoints: str, every: str | None) -> StreamingQuery:
     logger.info("Starting stream %s", flow.name)
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    with _stream_defaults(flow.rows.sparkSession):
+    spark, settings = flow.rows.sparkSession, dict(_FOR_ALL_STREAMS)
+    if flow.output_mode == "update":
+        settings |= _FOR_UPDATES
+    if Folder(spark, checkpoints).is_local():
+        settings |= _FOR_LOCAL_DISKS
+    with _defaults(spark, settings):
         return (
             flow.rows.writeStream.queryName(flow.name)
             .outputMode(flow.output_mode)
@@ -88,13 +110,14 @@ def _start(flow: Flow, checkpoints: str, every: str | None) -> StreamingQuery:
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they are needed only that long."""
-    unset = [key for key in _STREAM_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STREAM_DEFAULTS[key])
-    try:
-        yield
-    finally:
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves unset, just while a starting query copies them."""
+    with _settings_lock:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from playtally.operators.joins import ROWS_PER_SALT_SETTING
+from playtally.operators.skew import BUSY_KEY_SETTING
 from tests import made_up
 
 
@@ -52,7 +52,7 @@ def as_if_large(spark):
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        ROWS_PER_SALT_SETTING: "10",
+        BUSY_KEY_SETTING: "10",
     }
     for key, value in settings.items():
         spark.conf.set(key, value)

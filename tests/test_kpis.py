@@ -11,7 +11,7 @@ from playtally.sources.logs import ParquetLog
 from playtally.sources.tables import Tables
 from playtally.streaming import kpis
 from playtally.streaming.event_time import Timing
-from playtally.streaming.players import active_players
+from playtally.streaming.players import ActivePlayers
 from playtally.streaming.runner import Flow, run, run_available, running
 from tests import by_hand
 from tests.compare import assert_same_rows
@@ -103,10 +103,33 @@ def test_each_kpi_follows_its_own_watermark(spark, tmp_path):
 
 
 def test_a_minute_closes_exactly_when_the_watermark_reaches_its_end(spark, tmp_path):
-    trigger = Triggers(spark, tmp_path, users=kpis.distinct_users, exact=active_players)
-    assert trigger(init(119)) == {"users": [(1, 1)], "exact": [(1, 1, 1)]}
-    assert trigger(init(0), init(120)) == {"users": [(0, 1), (2, 1)], "exact": [(0, 1, 1), (2, 1, 1)]}
-    assert trigger(init(59, "2"), init(60), match(60)) == {"users": [(1, 1)], "exact": [(1, 1, 2)]}
+    trigger = Triggers(spark, tmp_path, users=kpis.distinct_users)
+    assert trigger(init(119)) == {"users": [(1, 1)]}
+    assert trigger(init(0), init(120)) == {"users": [(0, 1), (2, 1)]}
+    assert trigger(init(59, "2"), init(60), match(60)) == {"users": [(1, 1)]}
+
+
+def test_exact_players_count_once_per_minute_until_it_closes(spark, tmp_path):
+    inbox = Inbox(tmp_path / "inbox")
+    players = ActivePlayers(ParquetLog(inbox.path).read_stream(spark), str(tmp_path / "counts"))
+    steps = [
+        ([init(119)], {60: (1, 1)}),
+        ([init(0), init(120)], {0: (1, 1), 60: (1, 1), 120: (1, 1)}),
+        ([init(59, "2"), init(60), match(60)], {0: (1, 1), 60: (1, 2), 120: (1, 1)}),
+        ([init(61, "2"), init(180, None)], {0: (1, 1), 60: (2, 2), 120: (1, 1), 180: (0, 0)}),
+    ]
+    for events, counts in steps:
+        inbox.deliver(*events)
+        run_available([players.flow()], str(tmp_path / "checkpoints"))
+        assert_same_rows(players.current(), [(at(start), *it) for start, it in counts.items()])
+
+
+def test_closed_minutes_leave_the_state(spark, tmp_path):
+    trigger = Triggers(spark, tmp_path, money=kpis.financials)
+    trigger(*(purchase(60 * minute) for minute in range(10)))
+    trigger(purchase(541))
+    state = spark.read.format("statestore").load(str(tmp_path / "checkpoints" / "money"))
+    assert state.count() == 2
 
 
 def test_wrong_clocks_and_junk_do_not_silence_the_stream(spark, tmp_path):

@@ -35,7 +35,9 @@ def skewed(spark):
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["keyed", "global"])
 def test_scans_equal_plain_windows(skewed, keys):
-    scanned = Ordering(keys, ["time", "id"]).scan(
+    ordering = Ordering.of(skewed, keys, ["time", "id"])
+    assert len(ordering.cuts) > 100
+    scanned = ordering.scan(
         skewed,
         last=last_before(F.col("sparse")),
         following=next_value(F.col("id")),
@@ -51,12 +53,15 @@ def test_scans_equal_plain_windows(skewed, keys):
         F.zeroifnull(F.sum("sparse").over(earlier)),
         F.sum("id").over(Window.partitionBy(*keys)) - F.col("id"),
     )
-    assert_same_rows(scanned.drop(SLICE), plain)
+    assert_same_rows(scanned, plain)
 
 
 def test_no_slice_holds_a_hot_key_whole(skewed):
-    scanned = Ordering(["key"], ["time", "id"]).scan(skewed, before=sum_before(F.lit(1)))
-    assert max(row["count"] for row in scanned.groupBy(SLICE).count().collect()) < 200
+    ordering = Ordering.of(skewed, ["key"], ["time", "id"])
+    slices = ordering.slice(skewed).groupBy("key", SLICE)
+    tasks = ordering.scan(skewed, before=sum_before(F.lit(1))).groupBy(F.spark_partition_id())
+    assert max(row["count"] for row in slices.count().collect()) < 200
+    assert max(rows for _, rows in tasks.agg(F.count(F.nullif("before", F.lit(-1)))).collect()) < 200
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

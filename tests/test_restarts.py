@@ -13,7 +13,7 @@ from playtally.streaming import kpis
 from playtally.streaming.buyer_context import BuyerContext
 from playtally.streaming.enrichment import Quarantine, TypedLanding, enrichment_flow, reconcile
 from playtally.streaming.ingest import LineTally
-from playtally.streaming.players import PlaySessions, heavy_hitters, sender_sketches
+from playtally.streaming.players import ActivePlayers, PlaySessions, heavy_hitters, sender_sketches
 from playtally.streaming.resends import ResendFilter
 from playtally.streaming.runner import Flow, run_available, slug
 from playtally.streaming.sales import purchase_bursts
@@ -174,6 +174,32 @@ def test_a_repeated_batch_does_not_see_its_own_later_inits(spark, tmp_path, inbo
     )
 
 
+def test_inits_are_remembered_across_snapshots(spark, tmp_path, inbox, stream, run):
+    context = BuyerContext(spark, str(tmp_path / "context"), snapshot_every=2)
+    deliveries = [
+        [init(0, "a", country="PT"), init(0, "b", country="BR")],
+        [init(0, "b", country="DE")],
+        [purchase(0, user="b")],
+        [purchase(0, user="a"), purchase(0, user="b")],
+    ]
+    for minute, payloads in enumerate(deliveries):
+        inbox.deliver(*payloads, arrived_at=at(60 * minute))
+        run(context.flow(stream))
+    stamped = context.purchases().select("record_id", "country")
+    assert_same_rows(stamped, [(3, "DE"), (4, "PT"), (5, "DE")])
+
+
+def test_a_repeated_batch_counts_its_new_players_once(tmp_path, inbox, stream, run):
+    players = ActivePlayers(stream, str(tmp_path / "counts"))
+    inbox.deliver(init(0, "a"))
+    run(players.flow())
+    inbox.deliver(init(1, "a"), match(2, "a", "b"))
+    run(players.flow(), crash=True)
+    inbox.deliver(init(3, "b"))
+    run(players.flow())
+    assert_same_rows(players.current(), [(at(0), 2, 2)])
+
+
 def test_open_sessions_go_on_after_a_restart(tmp_path, inbox, stream, run):
     sessions = PlaySessions(stream, str(tmp_path / "sessions"))
     checkpoints = str(tmp_path / "checkpoints")
