@@ -6,12 +6,11 @@ SIGTERM, and go on from their workspace when started again. Any failure gives ex
 
 from __future__ import annotations
 
-import argparse
 import logging
 import os
 import signal
 import threading
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
@@ -21,6 +20,7 @@ from pyspark.sql import SparkSession
 from playtally.analytics.daily_users import PAGE_ROWS
 from playtally.jobs.daily_report import StoredDailyReport, print_daily_report
 from playtally.jobs.kpi_history import KpiHistory
+from playtally.jobs.live_views import ENRICHED_VIEWS, RAW_VIEWS
 from playtally.jobs.profiles import PlayerProfiles
 from playtally.jobs.system import TelemetrySystem
 from playtally.plans import catalog
@@ -32,6 +32,7 @@ from playtally.streaming.event_time import Timing
 from playtally.streaming.kpis import KpiBoard
 from playtally.streaming.resends import ResendFilter
 from playtally.streaming.serving import ServingTable
+from playtally.streaming.sinks import LiveView
 
 logger = logging.getLogger("playtally")
 
@@ -90,14 +91,14 @@ def run_all(spark: SparkSession, args: Namespace) -> None:
 
 def land(spark: SparkSession, args: Namespace) -> None:
     """Stream the raw log into an enriched, typed table split by day."""
-    landing = TypedLanding(open_log(args.raw, args).read_stream(spark), args.table)
-    _stream([landing.flow(_quarantine(args, "landing-quarantine"))], args)
+    raw = open_log(args.raw, args).read_stream(spark)
+    _stream([TypedLanding(raw, args.table, _quarantine(args, "landing-quarantine")).flow()], args)
 
 
 def drop_resends(spark: SparkSession, args: Namespace) -> None:
     """Copy the raw log without the records that clients sent again."""
     raw, kept = open_log(args.raw, args).read_stream(spark), open_log(args.kept, args)
-    _stream([ResendFilter(f"{args.workspace}/resend-chains").flow(raw, kept)], args)
+    _stream([ResendFilter(raw, f"{args.workspace}/resend-chains", kept).flow()], args)
 
 
 def serve_kpis(spark: SparkSession, args: Namespace) -> None:
@@ -106,6 +107,16 @@ def serve_kpis(spark: SparkSession, args: Namespace) -> None:
     _stream([ServingTable(spark, args.table).flow(enriched)], args)
 
 
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Keep one or more live views current in the workspace."""
+    _stream([_view(spark, name, args).flow() for name in args.views], args)
+
+
+def show(spark: SparkSession, args: Namespace) -> None:
+    """Print a live view as it stands in the workspace."""
+    _view(spark, args.view, args).read().show(args.rows, truncate=False)
+
+
 def refresh_report(spark: SparkSession, args: Namespace) -> None:
     """Merge the days of raw records that the stored daily report has not seen yet."""
     StoredDailyReport(spark, args.table).refresh(open_log(args.raw, args).read(spark), args.through)
@@ -151,16 +162,16 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="playtally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(job: Callable, *option_sets: Callable, **settings) -> ArgumentParser:
+    def command(job: Callable, *option_sets: Callable) -> ArgumentParser:
         name, summary = job.__name__.replace("_", "-"), job.__doc__
-        options = commands.add_parser(name, help=summary, description=summary, **settings)
+        options = commands.add_parser(name, help=summary, description=summary)
         options.set_defaults(job=job)
         options.add_argument("--master", default=os.getenv("SPARK_MASTER"), help="Spark master URL")
         for add_options in option_sets:
             add_options(options)
         return options
 
-    command(daily_report, _log_options).add_argument("--rows", type=int, default=PAGE_ROWS)
+    command(daily_report, _log_options, _rows_option)
     command(enrich, _log_options, _stream_options)
     for job in (kpis, dashboard, run_all):
         command(job, _log_options, _stream_options, _window_options)
@@ -170,6 +181,11 @@ def build_parser() -> ArgumentParser:
     options = command(drop_resends, _log_options, _stream_options)
     options.add_argument("--kept", required=True, metavar="LOG", help="the log to write")
 
+    views = sorted(RAW_VIEWS | ENRICHED_VIEWS)
+    command(watch, _log_options, _stream_options).add_argument("views", nargs="+", choices=views)
+    options = command(show, _log_options, _workspace_option, _rows_option)
+    options.add_argument("view", choices=views)
+
     options = command(refresh_report, _log_options, _table_option)
     yesterday = datetime.now(timezone.utc).date() - timedelta(days=1)
     options.add_argument(
@@ -188,12 +204,12 @@ def build_parser() -> ArgumentParser:
         help="UTC time up to which all arrivals are in the tables",
     )
 
-    listing = "\n".join(f"  {n:33}{q.__doc__.splitlines()[0]}" for n, q in sorted(catalog().items()))
-    layout = argparse.RawDescriptionHelpFormatter
-    options = command(query, _data_option, epilog=f"queries:\n{listing}", formatter_class=layout)
+    options = command(query, _data_option, _rows_option)
+    summaries = (f"  {name:33}{it.__doc__.splitlines()[0]}" for name, it in catalog().items())
+    options.epilog = "\n".join(["queries:", *sorted(summaries)])
+    options.formatter_class = RawDescriptionHelpFormatter
     options.add_argument("name", choices=catalog(), metavar="NAME")
     options.add_argument("--output", metavar="PATH", help="write a new Parquet table, do not print")
-    options.add_argument("--rows", type=int, default=PAGE_ROWS)
     return parser
 
 
@@ -213,10 +229,18 @@ def _log_options(options: ArgumentParser) -> None:
     )
 
 
-def _stream_options(options: ArgumentParser) -> None:
+def _workspace_option(options: ArgumentParser) -> None:
     options.add_argument(
         "--workspace", required=True, metavar="PATH", help="shared folder for progress and state"
     )
+
+
+def _rows_option(options: ArgumentParser) -> None:
+    options.add_argument("--rows", type=int, default=PAGE_ROWS, help="how many rows to print")
+
+
+def _stream_options(options: ArgumentParser) -> None:
+    _workspace_option(options)
     options.add_argument("--every", default=runner.EVERY_MINUTE, help="time between triggers")
     options.add_argument(
         "--once",
@@ -248,6 +272,11 @@ def _quarantine(args: Namespace, name: str = "quarantine") -> Quarantine:
     return Quarantine(f"{args.workspace}/{name}")
 
 
+def _view(spark: SparkSession, name: str, args: Namespace) -> LiveView:
+    log, views = (args.raw, RAW_VIEWS) if name in RAW_VIEWS else (args.enriched, ENRICHED_VIEWS)
+    return views[name](open_log(log, args).read_stream(spark), f"{args.workspace}/{name}")
+
+
 def _system(spark: SparkSession, args: Namespace) -> TelemetrySystem:
     raw, enriched = open_log(args.raw, args), open_log(args.enriched, args)
     return TelemetrySystem(spark, raw, enriched, args.workspace, _timing(args), show=True)

@@ -16,11 +16,22 @@ from pyspark.sql import functions as F
 
 from playtally.functions import json_values as js
 from playtally.functions import times
-from playtally.schemas import UNIFIED_SCHEMA, Field, Kind, Schema
+from playtally.schemas import (
+    COUNTRY,
+    INIT,
+    INIT_SCHEMA,
+    PURCHASE,
+    PURCHASE_SCHEMA,
+    UNIFIED_SCHEMA,
+    Field,
+    Kind,
+    Schema,
+)
 
 Edit = Callable[[Column], Column]
 
 _READERS = {Kind.INTEGER: js.as_integer, Kind.NUMBER: js.as_number}
+_HISTORY_COLUMNS = ("record_id", "arrived_at", "event_time", "user_id", "country")
 
 
 def decode_events(records: DataFrame, schema: Schema = UNIFIED_SCHEMA) -> DataFrame:
@@ -44,6 +55,18 @@ def events_of_type(
     return decode_events(candidates, schema).where(F.col("event_type").isin(wanted))
 
 
+def typed_inits(records: DataFrame) -> DataFrame:
+    """A log's init events in the shape of the typed history, so that its reports apply."""
+    inits = with_event_time(events_of_type(records, INIT, INIT_SCHEMA))
+    return inits.select(*_HISTORY_COLUMNS, "platform")
+
+
+def typed_purchases(records: DataFrame) -> DataFrame:
+    """A log's purchase events in the shape of the typed history, so that its reports apply."""
+    purchases = with_event_time(events_of_type(records, PURCHASE, (*PURCHASE_SCHEMA, COUNTRY)))
+    return purchases.select(*_HISTORY_COLUMNS, "product_id", "purchase_value")
+
+
 def with_fields(records: DataFrame, schema: Schema) -> DataFrame:
     """Add ``event``, a struct of the marked values of the schema's keys; null for non-events."""
     text = js.mark_payload(F.col("payload"))

@@ -29,6 +29,9 @@ MALFORMED_JSON = "malformed_json"
 NOT_AN_OBJECT = "not_an_object"
 NESTED_NOT_OBJECT = "nested_not_object"
 COUNTRY_NOT_SCALAR = "country_not_scalar"
+REJECT_REASONS = (MALFORMED_JSON, NOT_AN_OBJECT, NESTED_NOT_OBJECT, COUNTRY_NOT_SCALAR)
+
+# A further reason, only for events that are to be filed by day.
 TIME_OUT_OF_RANGE = "time_out_of_range"
 
 _TOUCHED: Schema = (COUNTRY, PLATFORM, *POSTMATCH_FIELDS)
@@ -66,9 +69,9 @@ def enrich_to_columns(records: DataFrame, names: Mapping[str, str] = COUNTRY_NAM
     return with_event_time(typed).withColumn("reason", F.coalesce("reason", untimed))
 
 
-def rejects(records: DataFrame) -> DataFrame:
-    """The records that cannot be enriched, with their ``reason``."""
-    return _screened(records, _TOUCHED).drop("event").where(F.col("reason").isNotNull())
+def with_reject_reason(records: DataFrame) -> DataFrame:
+    """Add ``reason``, which says why a record cannot be enriched, or is null."""
+    return _screened(records, _TOUCHED).drop("event")
 
 
 def unreadable_reason() -> Column:

@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators import enrich
-from playtally.operators.decode import decode_events, events_of_type, with_event_time
-from playtally.schemas import COUNTRY, INIT, INIT_SCHEMA, MATCH, MATCH_SCHEMA, UNIFIED_SCHEMA
+from playtally.operators.decode import (
+    decode_events,
+    events_of_type,
+    typed_inits,
+    typed_purchases,
+    with_event_time,
+)
+from playtally.schemas import COUNTRY, MATCH, MATCH_SCHEMA, UNIFIED_SCHEMA
 from playtally.sources.logs import ParquetLog
 from playtally.sources.tables import Tables
 from playtally.storage.scratch import new_workspace
@@ -26,10 +32,7 @@ def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_init_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw init events by their own schema, shaped like the typed init history."""
-    inits = events_of_type(Tables(spark, data_dir).raw_log.read(spark), INIT, INIT_SCHEMA)
-    return with_event_time(inits).select(
-        "record_id", "arrived_at", "event_time", "user_id", "country", "platform"
-    )
+    return typed_inits(Tables(spark, data_dir).raw_log.read(spark))
 
 
 def parse_match_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +44,16 @@ def parse_match_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.select("record_id", *(field.column for field in fields))
 
 
+def parse_purchase_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw purchase events by their own schema, shaped like the typed purchase history."""
+    return typed_purchases(Tables(spark, data_dir).raw_log.read(spark))
+
+
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quarantine of the raw log, and list its records with reason and size."""
     quarantine = Quarantine(new_workspace(spark, "quarantine"))
-    quarantine.append(enrich.rejects(Tables(spark, data_dir).raw_log.read(spark)), batch_id=0)
+    raw = Tables(spark, data_dir).raw_log.read(spark)
+    quarantine.append(enrich.with_reject_reason(raw), batch_id=0)
     size = F.length("payload").cast("bigint").alias("payload_bytes")
     return quarantine.read(spark).select("record_id", "arrived_at", "reason", size)
 
@@ -62,52 +71,50 @@ def enrich_match_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the raw log through enrichment, and return the enriched log with the changed values."""
+    """Stream the raw log through enrichment, and return the enriched log and its changed values."""
     workspace = new_workspace(spark, "enrichment")
-    enriched, quarantine = ParquetLog(f"{workspace}/enriched"), Quarantine(f"{workspace}/quarantine")
+    enriched = ParquetLog(f"{workspace}/enriched")
     raw = Tables(spark, data_dir).raw_log.read_stream(spark)
-    run_available([enrichment_flow(raw, enriched, quarantine)], f"{workspace}/checkpoints")
+    flow = enrichment_flow(raw, enriched, Quarantine(f"{workspace}/quarantine"))
+    run_available([flow], f"{workspace}/checkpoints")
     return enrich.enriched_values(enriched.read(spark))
 
 
 def land_typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log into a typed table split by day, and count what landed."""
     workspace = new_workspace(spark, "landing")
-    landing = TypedLanding(Tables(spark, data_dir).raw_log.read_stream(spark), f"{workspace}/events")
-    run_available([landing.flow(Quarantine(f"{workspace}/quarantine"))], f"{workspace}/checkpoints")
-    groups = landing.events().groupBy("event_date", "event_type", "country", "platform")
+    raw = Tables(spark, data_dir).raw_log.read_stream(spark)
+    landing = TypedLanding(raw, f"{workspace}/events", Quarantine(f"{workspace}/quarantine"))
+    run_available([landing.flow()], f"{workspace}/checkpoints")
+    groups = landing.read().groupBy("event_date", "event_type", "country", "platform")
     return groups.agg(F.count("*").alias("event_count"))
 
 
 def enrichment_restart_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the raw log with a stop half-way, and reconcile the outputs with it."""
     workspace = new_workspace(spark, "ledger")
-    enriched, quarantine = ParquetLog(f"{workspace}/enriched"), Quarantine(f"{workspace}/quarantine")
+    enriched = ParquetLog(f"{workspace}/enriched")
+    quarantine = Quarantine(f"{workspace}/quarantine")
     raw = Tables(spark, data_dir).raw_log.read(spark)
     replay = Replay.in_parts(raw, 2, f"{workspace}/replay")
-    flow = enrichment_flow(replay.log.read_stream(spark), enriched, quarantine)
-    for _ in replay:
-        run_available([flow], f"{workspace}/checkpoints")
+    replay.play(enrichment_flow(replay.log.read_stream(spark), enriched, quarantine))
     return reconcile(raw, enriched.read(spark), quarantine.read(spark))
 
 
 def dedup_resent_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove resends from the raw log, with a stop half-way, and count each kept record's copies."""
+    """Remove resends from the raw log, with a stop half-way, and count each record's copies."""
     workspace = new_workspace(spark, "resends")
     replay = Replay.in_parts(Tables(spark, data_dir).raw_log.read(spark), 2, f"{workspace}/replay")
-    resends = ResendFilter(f"{workspace}/chains")
-    flow = resends.flow(replay.log.read_stream(spark), ParquetLog(f"{workspace}/kept"))
-    for _ in replay:
-        run_available([flow], f"{workspace}/checkpoints")
-    return resends.copies(spark)
+    kept = ParquetLog(f"{workspace}/kept")
+    resends = ResendFilter(replay.log.read_stream(spark), f"{workspace}/chains", kept)
+    replay.play(resends.flow())
+    return resends.read()
 
 
 def country_from_init_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp the raw purchases with the buyer's last init, with a stop half-way."""
     workspace = new_workspace(spark, "buyer-context")
     replay = Replay.in_parts(Tables(spark, data_dir).raw_log.read(spark), 2, f"{workspace}/replay")
-    context = BuyerContext(spark, f"{workspace}/context")
-    flow = context.flow(replay.log.read_stream(spark))
-    for _ in replay:
-        run_available([flow], f"{workspace}/checkpoints")
-    return context.purchases()
+    context = BuyerContext(replay.log.read_stream(spark), f"{workspace}/context")
+    replay.play(context.flow())
+    return context.read()

@@ -2,46 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions import times
+from playtally.jobs.live_views import ViewBuilder
 from playtally.jobs.system import TelemetrySystem
 from playtally.sources.logs import ParquetLog
 from playtally.sources.tables import Tables
-from playtally.storage.batches import BATCH, BatchTable
+from playtally.storage.batches import BATCH
 from playtally.storage.scratch import new_workspace
 from playtally.streaming import kpis, players, sales
 from playtally.streaming.event_time import Timing
 from playtally.streaming.replay import Replay
-from playtally.streaming.runner import Flow, run_available, running
+from playtally.streaming.runner import run_available, running
 from playtally.streaming.serving import ServingTable
 from playtally.streaming.sinks import ChangeFeed
 
 
 def financials_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of purchases and their revenue per minute."""
-    return _final_rows("Financials", kpis.financials(_enriched(spark, data_dir)), ["window_start"])
+    return _caught_up(partial(kpis.kpi_feed, "Financials"), _enriched(spark, data_dir))
 
 
 def distinct_users_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of different users per minute."""
-    rows = kpis.distinct_users(_enriched(spark, data_dir))
-    return _final_rows("Distinct Users", rows, ["window_start"])
+    return _caught_up(partial(kpis.kpi_feed, "Distinct Users"), _enriched(spark, data_dir))
 
 
 def revenue_by_country_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per minute and country."""
-    rows = kpis.revenue_by_country(_enriched(spark, data_dir))
-    return _final_rows("Revenue by Country", rows, ["window_start", "country"])
+    return _caught_up(partial(kpis.kpi_feed, "Revenue by Country"), _enriched(spark, data_dir))
 
 
 def matches_by_country_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of matches per minute and country."""
-    rows = kpis.matches_by_country(_enriched(spark, data_dir))
-    return _final_rows("Matches by Country", rows, ["window_start", "country"])
+    return _caught_up(partial(kpis.kpi_feed, "Matches by Country"), _enriched(spark, data_dir))
 
 
 def realtime_kpis_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,7 @@ def realtime_kpis_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark, "kpis")
     board = kpis.KpiBoard(_enriched(spark, data_dir), f"{workspace}/kpis")
     run_available(board.flows(), f"{workspace}/checkpoints")
-    return board.current()
+    return board.read()
 
 
 def raw_to_kpis_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +57,7 @@ def raw_to_kpis_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched = ParquetLog(f"{workspace}/enriched")
     system = TelemetrySystem(spark, Tables(spark, data_dir).raw_log, enriched, workspace)
     system.run_all(every=None)
-    return system.kpis.current()
+    return system.kpis.read()
 
 
 def live_topic_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +83,7 @@ def kpi_upsert_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     records = Tables(spark, data_dir).enriched_log.read(spark)
     replay = Replay.in_parts(records, 3, f"{workspace}/replay")
     table = ServingTable(spark, f"{workspace}/table")
-    flow = table.flow(replay.log.read_stream(spark))
-    for _ in replay:
-        run_available([flow], f"{workspace}/checkpoints")
+    replay.play(table.flow(replay.log.read_stream(spark)))
     return table.read()
 
 
@@ -94,47 +91,40 @@ def late_data_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes of the financial KPI that each hour's delivery changes; late purchases drop."""
     workspace = new_workspace(spark, "updates")
     replay = Replay.hourly(Tables(spark, data_dir).enriched_log.read(spark), f"{workspace}/replay")
-    minutes = kpis.financials(replay.log.read_stream(spark), Timing(drop_clocks_ahead=True))
+    timing = Timing(drop_clocks_ahead=True)
+    feed = kpis.kpi_feed("Financials", replay.log.read_stream(spark), f"{workspace}/feed", timing)
 
-    def feed(hour: int) -> ChangeFeed:
+    def stamped(hour: int) -> ChangeFeed:
         delivery_hour = times.from_unix_seconds(F.lit(hour)).alias("delivery_hour")
-        rows = minutes.drop("window_end").select(delivery_hour, "*")
-        return ChangeFeed(rows, ["window_start"], f"{workspace}/feed")
+        return replace(feed, rows=feed.rows.select(delivery_hour, "*").drop("window_end"))
 
     for hour in replay:
-        run_available([feed(hour).flow("Financials")], f"{workspace}/checkpoints")
-    return feed(0).changes().drop(BATCH)
+        run_available([stamped(hour).flow()], replay.checkpoints)
+    return stamped(0).changes().drop(BATCH)
 
 
 def closed_windows_append_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive matches per minute and country, each minute once the watermark has closed it."""
     workspace = new_workspace(spark, "archive")
     replay = Replay.hourly(Tables(spark, data_dir).enriched_log.read(spark), f"{workspace}/replay")
-    minutes = kpis.matches_by_country(replay.log.read_stream(spark), Timing(drop_clocks_ahead=True))
-    archive = BatchTable(f"{workspace}/archive")
-    for _ in replay:
-        run_available([Flow("Match Archive", minutes, archive.append)], f"{workspace}/checkpoints")
-    return archive.read(spark, minutes.schema).drop(BATCH)
+    archive = kpis.match_archive(replay.log.read_stream(spark), f"{workspace}/archive")
+    replay.play(archive.flow())
+    return archive.read()
 
 
 def active_players_per_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact users per minute, and exact players counting both sides of a match."""
-    workspace = new_workspace(spark, "active-players")
-    counts = players.ActivePlayers(_enriched(spark, data_dir), f"{workspace}/newcomers")
-    run_available([counts.flow()], f"{workspace}/checkpoints")
-    return counts.current()
+    return _caught_up(players.ActivePlayers, _enriched(spark, data_dir))
 
 
 def product_sales_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per product over a quarter hour, every five minutes."""
-    rows = sales.product_sales(_enriched(spark, data_dir))
-    return _final_rows("Product Sales", rows, ["window_start", "product_id"])
+    return _caught_up(sales.product_sales, _enriched(spark, data_dir))
 
 
 def purchase_burst_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that buy five or more times within two minutes."""
-    rows = sales.purchase_bursts(Tables(spark, data_dir).stream("purchase_events"))
-    return _final_rows("Purchase Bursts", rows, ["user_id", "window_start"])
+    return _caught_up(sales.purchase_bursts, Tables(spark, data_dir).stream("purchase_events"))
 
 
 def player_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,21 +133,21 @@ def player_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = Tables(spark, data_dir).raw_log.read_stream(spark)
     sessions = players.PlaySessions(raw, f"{workspace}/sessions")
     run_available([sessions.flow()], f"{workspace}/checkpoints")
-    return sessions.closed().unionByName(sessions.still_open(f"{workspace}/checkpoints"))
+    return sessions.read().unionByName(sessions.still_open(f"{workspace}/checkpoints"))
 
 
 def heavy_hitter_players_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that send at least one in 500 raw events, found with state of fixed size."""
-    rows = players.sender_sketches(Tables(spark, data_dir).raw_log.read_stream(spark))
-    return players.heavy_hitters(_final_rows("Heavy Hitters", rows, ["lane"]))
+    return _caught_up(players.HeavyHitters, Tables(spark, data_dir).raw_log.read_stream(spark))
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).enriched_log.read_stream(spark)
 
 
-def _final_rows(name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    workspace = new_workspace(rows.sparkSession, "stream")
-    feed = ChangeFeed(rows, keys, f"{workspace}/feed")
-    run_available([feed.flow(name)], f"{workspace}/checkpoints")
-    return feed.current()
+def _caught_up(build: ViewBuilder, stream: DataFrame) -> DataFrame:
+    """A new live view after it has taken all that the stream holds, in one delivery."""
+    workspace = new_workspace(stream.sparkSession, "view")
+    view = build(stream, f"{workspace}/view")
+    run_available([view.flow()], f"{workspace}/checkpoints")
+    return view.read()

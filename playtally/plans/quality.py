@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.quality import audits, drift, timeliness, validation
+from playtally.quality import audits, drift, log_health, timeliness, validation
 from playtally.sources.tables import Tables
 
 
@@ -51,3 +51,13 @@ def watermark_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes whose purchase count breaks from the last half hour."""
     return timeliness.purchase_rate_anomalies(Tables(spark, data_dir).enriched_log.read(spark))
+
+
+def broker_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the raw log fell silent, and whether that was a stall or a quiet spell."""
+    return log_health.broker_silences(Tables(spark, data_dir).raw_log.read(spark))
+
+
+def reject_rates_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw records enrichment rejects in each hour, by reason."""
+    return log_health.reject_rates(Tables(spark, data_dir).raw_log.read(spark))

@@ -35,22 +35,22 @@ class BuyerContext:
 
     A batch stores only the inits that it saw. Every ``snapshot_every`` batches one stores those of
     all users, and earlier batches are not read again. Keep that number fixed for a ``path``.
+    Records need ids, and batches must follow arrival order.
     """
 
-    def __init__(self, spark: SparkSession, path: str, snapshot_every: int = 60):
-        self._spark = spark
+    def __init__(self, records: DataFrame, path: str, snapshot_every: int = 60):
+        events = events_of_type(records, (INIT, PURCHASE), INIT_SCHEMA)
+        self._events = events.select(*_LOG_ORDER, "event_type", "user_id", "country", "platform")
         self._stamped = BatchTable(f"{path}/purchases")
         self._last_inits = BatchTable(f"{path}/last-inits")
         self._snapshot_every = snapshot_every
 
-    def flow(self, raw: DataFrame) -> Flow:
-        """Records need ids, and batches must follow arrival order."""
-        events = events_of_type(raw, (INIT, PURCHASE), INIT_SCHEMA)
-        needed = [*_LOG_ORDER, "event_type", "user_id", "country", "platform"]
-        return Flow("Buyer Context", events.select(needed), self._take_batch)
+    def flow(self) -> Flow:
+        return Flow("Buyer Context", self._events, self._take_batch)
 
-    def purchases(self) -> DataFrame:
-        return self._stamped.read(self._spark, _STAMPED).drop(BATCH)
+    def read(self) -> DataFrame:
+        """Every purchase so far, with its ``init_record_id``, ``country`` and ``platform``."""
+        return self._stamped.read(self._events.sparkSession, _STAMPED).drop(BATCH)
 
     def _take_batch(self, events: DataFrame, batch_id: int) -> None:
         is_init = F.col("event_type") == INIT

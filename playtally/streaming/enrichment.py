@@ -60,17 +60,24 @@ def enrichment_flow(
 class TypedLanding:
     """A raw stream landed as an enriched, typed table split by ``event_date``."""
 
-    def __init__(self, raw: DataFrame, path: str, names: Mapping[str, str] = COUNTRY_NAMES):
+    def __init__(
+        self,
+        raw: DataFrame,
+        path: str,
+        quarantine: Quarantine,
+        names: Mapping[str, str] = COUNTRY_NAMES,
+    ):
         self._screened = enrich_to_columns(raw, names)
         self._table = BatchTable(path, split_by="event_date")
+        self._quarantine = quarantine
 
-    def flow(self, quarantine: Quarantine) -> Flow:
+    def flow(self) -> Flow:
         # Only the quarantine needs the original bytes.
         payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
         rows = self._screened.withColumn("payload", payload)
-        return Flow("Typed Landing", rows, quarantine.guarding(self._land))
+        return Flow("Typed Landing", rows, self._quarantine.guarding(self._land))
 
-    def events(self) -> DataFrame:
+    def read(self) -> DataFrame:
         schema = self._screened.drop("payload", "reason").schema
         return self._table.read(self._screened.sparkSession, schema).drop(BATCH)
 

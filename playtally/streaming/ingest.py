@@ -15,7 +15,10 @@ from playtally.streaming.runner import Flow
 
 
 class LineTally:
-    """Line counts and time spans by ``kind``: a known event type, other or unreadable."""
+    """Line counts and time spans by ``kind``: a known event type, other or unreadable.
+
+    The counts and the ``quarantine`` of unreadable lines are kept under ``path``.
+    """
 
     def __init__(self, records: DataFrame, path: str):
         event_type, unreadable = F.col("event_type"), ~F.col("is_event")
@@ -26,17 +29,18 @@ class LineTally:
             F.when(has_usable_time(), F.col("event_time")).alias("event_time"),
             F.when(unreadable, unreadable_reason()).alias("reason"),
         )
-        self._batches = BatchTable(path)
+        self._batches = BatchTable(f"{path}/counts")
+        self.quarantine = Quarantine(f"{path}/quarantine")
 
-    def flow(self, quarantine: Quarantine) -> Flow:
+    def flow(self) -> Flow:
         def account(lines: DataFrame, batch_id: int) -> None:
             with cached(lines):
-                quarantine.append(lines, batch_id)
+                self.quarantine.append(lines, batch_id)
                 self._batches.append(_tally(lines), batch_id)
 
         return Flow("Line Tally", self._lines, account)
 
-    def totals(self) -> DataFrame:
+    def read(self) -> DataFrame:
         batches = self._batches.read(self._lines.sparkSession, _tally(self._lines).schema)
         return batches.groupBy("kind").agg(
             F.sum("line_count").alias("line_count"),

@@ -19,7 +19,7 @@ from playtally.schemas import MATCH, PURCHASE, UNIFIED_SCHEMA
 from playtally.storage.batches import BATCH
 from playtally.streaming.event_time import Timing, with_window_bounds
 from playtally.streaming.runner import Flow, slug
-from playtally.streaming.sinks import ChangeFeed, console
+from playtally.streaming.sinks import Archive, ChangeFeed, console
 
 # 2**12 HyperLogLog registers: a standard error of 1.6% from at most 4 kB of state per window.
 _USER_SKETCH_PRECISION = 12
@@ -73,33 +73,39 @@ _SHARED_NAMES = {
 _BOARD_COLUMNS = ("kpi", *_KEYS, "total", "revenue", "distinct_users")
 
 
-def kpi_feed(rows: DataFrame, path: str) -> ChangeFeed:
-    return ChangeFeed(rows, [key for key in _KEYS if key in rows.columns], path)
+def kpi_feed(name: str, records: DataFrame, path: str, timing: Timing = Timing()) -> ChangeFeed:
+    """One of the ``KPIS``, stored as the rows that each trigger changes."""
+    rows = KPIS[name](records, timing)
+    return ChangeFeed(name, rows, [key for key in _KEYS if key in rows.columns], path)
+
+
+def match_archive(records: DataFrame, path: str) -> Archive:
+    """Matches per minute and country, each minute written once it can no longer change."""
+    minutes = matches_by_country(records, Timing(drop_clocks_ahead=True))
+    return Archive("Match Archive", minutes, path)
 
 
 class KpiBoard:
     """The four KPIs over one stream of records, each stored as a change feed under ``path``."""
 
     def __init__(self, records: DataFrame, path: str, timing: Timing = Timing()):
-        self._feeds = {
-            name: kpi_feed(kpi(records, timing), f"{path}/{slug(name)}") for name, kpi in KPIS.items()
-        }
+        self._feeds = [kpi_feed(name, records, f"{path}/{slug(name)}", timing) for name in KPIS]
 
     def flows(self, show: bool = False) -> list[Flow]:
         """One flow per KPI, under its name; with ``show`` they also print their changed rows."""
-        flows = [feed.flow(name) for name, feed in self._feeds.items()]
+        flows = [feed.flow() for feed in self._feeds]
         if show:
             return [replace(flow, sink=console(flow.name, also=flow.sink)) for flow in flows]
         return flows
 
-    def current(self) -> DataFrame:
-        """The latest rows of all KPIs in one table; columns that a ``kpi`` does not use are null."""
-        parts = (_labelled(feed.current(), name) for name, feed in self._feeds.items())
+    def read(self) -> DataFrame:
+        """The latest rows of all KPIs; columns that a ``kpi`` does not use are null."""
+        parts = (_labelled(feed.read(), feed.name) for feed in self._feeds)
         return stack(*parts).select(*_BOARD_COLUMNS)
 
     def changes(self) -> DataFrame:
         """Every row that any KPI has emitted, with the ``batch`` that did."""
-        parts = (_labelled(feed.changes(), name) for name, feed in self._feeds.items())
+        parts = (_labelled(feed.changes(), feed.name) for feed in self._feeds)
         return stack(*parts).select(BATCH, *_BOARD_COLUMNS)
 
 

@@ -12,10 +12,11 @@ from playtally.functions import times
 from playtally.operators.decode import decode_events
 from playtally.operators.history import each_player, having, player_ids
 from playtally.schemas import EVENT_TYPE, MATCH, PURCHASE, TIME, USER_A, USER_B, USER_ID
-from playtally.storage.batches import BATCH, BatchTable
+from playtally.storage.batches import BatchTable
 from playtally.storage.folder import Folder
 from playtally.streaming.event_time import Timing, with_window_bounds
 from playtally.streaming.runner import Flow, slug
+from playtally.streaming.sinks import Archive, ChangeFeed
 
 _SKETCH_LANES = 64
 
@@ -53,7 +54,7 @@ class ActivePlayers:
 
         return Flow("Active Players", self._entries, count_newcomers, "update")
 
-    def current(self) -> DataFrame:
+    def read(self) -> DataFrame:
         schema = self._per_window(self._entries, F.count_if).schema
         return self._per_window(self._table.read(self._entries.sparkSession, schema), F.sum)
 
@@ -67,8 +68,6 @@ class PlaySessions:
     A session is appended under ``path`` once the watermark has closed it, and leaves the state.
     """
 
-    NAME = "Play Sessions"
-
     def __init__(
         self, records: DataFrame, path: str, gap: str = "30 minutes", lateness: str = "1 hour"
     ):
@@ -82,58 +81,61 @@ class PlaySessions:
             F.count_if(F.col("event_type") == MATCH).alias("match_count"),
             F.count_if(F.col("event_type") == PURCHASE).alias("purchase_count"),
         )
-        self._spark = records.sparkSession
-        self._table = BatchTable(path)
+        self._closed = Archive("Play Sessions", _described(self._sessions), path)
 
     def flow(self) -> Flow:
-        return Flow(self.NAME, _described(self._sessions), self._table.append)
+        return self._closed.flow()
 
-    def closed(self) -> DataFrame:
-        return self._table.read(self._spark, _described(self._sessions).schema).drop(BATCH)
+    def read(self) -> DataFrame:
+        """The closed sessions."""
+        return self._closed.read()
 
     def still_open(self, checkpoints: str) -> DataFrame:
         """The sessions in the stream's last saved state."""
-        checkpoint = f"{checkpoints}/{slug(self.NAME)}"
-        if not Folder(self._spark, checkpoint).names("commits"):
-            return self.closed().limit(0)
-        state = self._spark.read.format("statestore").load(checkpoint)
+        spark, checkpoint = self._sessions.sparkSession, f"{checkpoints}/{slug(self._closed.name)}"
+        if not Folder(spark, checkpoint).names("commits"):
+            return self.read().limit(0)
+        state = spark.read.format("statestore").load(checkpoint)
         # The state has the aggregation's columns in order, but not under their names.
         named = F.col("value").cast(self._sessions.schema.simpleString())
         return _described(state.select(F.inline(F.array(named))))
 
 
-def sender_sketches(records: DataFrame, share: float = 1 / 500) -> DataFrame:
-    """Frequent-item sketches of who sends the events, sized to find senders of at least ``share``.
+class HeavyHitters:
+    """Every sender of at least ``share`` of the events, and none of less than half that.
 
-    Each task folds its records into one of a fixed number of lanes, so neither the state nor the
-    work of any one task grows with the number of players.
+    Each task folds its records into the frequent-item sketch of one of a fixed number of lanes, so
+    neither the state nor the work of any one task grows with the number of players.
     """
-    events = decode_events(records, (USER_ID, USER_A))
-    senders = having(events.select(F.coalesce("user_id", "user_a").alias("sender")), "sender")
-    sketch = F.call_function("approx_top_k_accumulate", F.col("sender"), F.lit(_tracked(share)))
-    return (
-        senders.withColumn("lane", F.spark_partition_id() % _SKETCH_LANES)
-        .groupBy("lane")
-        .agg(sketch.alias("sketch"), F.count("*").alias("events"))
-    )
-
-
-def heavy_hitters(sketches: DataFrame, share: float = 1 / 500) -> DataFrame:
-    """Every sender of at least ``share`` of the events, and none of less than half that."""
-    tracked = F.lit(_tracked(share))
-    # Without a grouping key Spark would try to combine the sketches of empty partitions, and fail.
-    merged = sketches.groupBy(F.lit("all")).agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-        F.sum("events").alias("total_events"),
-    )
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)
-    senders = merged.select(F.inline(top).alias("user_id", "approx_events"), "total_events")
-    return senders.where(F.col("approx_events") >= F.col("total_events") * share * 0.75)
 
+    def __init__(self, records: DataFrame, path: str, share: float = 1 / 500):
+        # A sketch of m items errs by less than 3.5 / m of all events, so here by under share / 4.
+        self._tracked = F.lit(math.ceil(14 / share))
+        self._reported_share = share * 0.75
+        events = decode_events(records, (USER_ID, USER_A))
+        senders = having(events.select(F.coalesce("user_id", "user_a").alias("sender")), "sender")
+        sketch = F.call_function("approx_top_k_accumulate", F.col("sender"), self._tracked)
+        lanes = (
+            senders.withColumn("lane", F.spark_partition_id() % _SKETCH_LANES)
+            .groupBy("lane")
+            .agg(sketch.alias("sketch"), F.count("*").alias("events"))
+        )
+        self._lanes = ChangeFeed("Heavy Hitters", lanes, ["lane"], path)
 
-def _tracked(share: float) -> int:
-    """A sketch of m items errs by less than 3.5 / m of all events, so here by under share / 4."""
-    return math.ceil(14 / share)
+    def flow(self) -> Flow:
+        return self._lanes.flow()
+
+    def read(self) -> DataFrame:
+        combined = F.call_function("approx_top_k_combine", F.col("sketch"), self._tracked)
+        top = F.call_function("approx_top_k_estimate", F.col("sketch"), self._tracked)
+        # Without a grouping key Spark would combine the sketches of empty partitions, and fail.
+        return (
+            self._lanes.read()
+            .groupBy(F.lit("all"))
+            .agg(combined.alias("sketch"), F.sum("events").alias("total_events"))
+            .select(F.inline(top).alias("user_id", "approx_events"), "total_events")
+            .where(F.col("approx_events") >= F.col("total_events") * self._reported_share)
+        )
 
 
 def _described(sessions: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playtally.functions import times
 from playtally.sources.logs import ParquetLog
 from playtally.storage.folder import Folder
+from playtally.streaming.runner import Flow, run_available
 
 
 class Replay:
@@ -24,6 +25,7 @@ class Replay:
         numbered.write.partitionBy("delivery").parquet(self._folder / "waiting")
         self.log = ParquetLog(self._folder / "delivered")
         self.log.create(records.sparkSession)
+        self.checkpoints = self._folder / "checkpoints"
 
     @classmethod
     def hourly(cls, records: DataFrame, path: str) -> Replay:
@@ -38,6 +40,11 @@ class Replay:
         elapsed = times.unix_seconds(F.col("arrived_at")) - first
         return cls(records, F.floor(elapsed * parts / (last - first + 1)), path)
 
+    def play(self, flow: Flow) -> None:
+        """Start a flow that reads ``log`` once per delivery, each time from its saved progress."""
+        for _ in self:
+            run_available([flow], self.checkpoints)
+
     def __iter__(self) -> Iterator[int]:
         waiting = (int(name.removeprefix("delivery=")) for name in self._folder.names("waiting"))
         for number in sorted(waiting):

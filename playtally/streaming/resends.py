@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,31 +32,33 @@ _CHAIN = (
 
 @dataclass(frozen=True)
 class ResendFilter:
-    """Keeps its chains under ``path``. Records need ids, and batches must follow arrival order."""
+    """Writes the first record of each chain to ``kept``, with its payload unchanged.
 
+    The chains are stored under ``path``. Records need ids, and batches must follow arrival order.
+    """
+
+    records: DataFrame
     path: str
+    kept: Log
     gap_seconds: int = 600
 
-    def flow(self, records: DataFrame, kept: Log) -> Flow:
-        """Write the first record of each chain to ``kept``, with its payload unchanged."""
-        table = BatchTable(self.path)
-
-        def keep_firsts(batch: DataFrame, batch_id: int) -> None:
-            spark = batch.sparkSession
-            with cached(batch):
-                earlier = table.read_batches(spark, _CHAIN, [batch_id - 1])
-                table.append(self._extend(earlier, batch), batch_id)
-                firsts = table.read_batches(spark, _CHAIN, [batch_id]).select("first.record_id")
-                kept.append(batch.join(firsts, "record_id", "left_semi"), batch_id)
+    def flow(self) -> Flow:
+        return Flow("Resend Filter", having(self.records, "payload"), self._keep_firsts)
 
-        return Flow("Resend Filter", having(records, "payload"), keep_firsts)
-
-    def copies(self, spark: SparkSession) -> DataFrame:
-        """Each kept record, and how many times its payload came in its chain."""
-        chains = BatchTable(self.path).read(spark, _CHAIN)
+    def read(self) -> DataFrame:
+        """Each kept record, and how many ``copies`` of its payload came in its chain."""
+        chains = BatchTable(self.path).read(self.records.sparkSession, _CHAIN)
         by_first = chains.groupBy("first.record_id", "first.arrived_at")
         return by_first.agg(F.max("copies").alias("copies"))
 
+    def _keep_firsts(self, batch: DataFrame, batch_id: int) -> None:
+        spark, chains = batch.sparkSession, BatchTable(self.path)
+        with cached(batch):
+            earlier = chains.read_batches(spark, _CHAIN, [batch_id - 1])
+            chains.append(self._extend(earlier, batch), batch_id)
+            firsts = chains.read_batches(spark, _CHAIN, [batch_id]).select("first.record_id")
+            self.kept.append(batch.join(firsts, "record_id", "left_semi"), batch_id)
+
     def _extend(self, earlier: DataFrame, batch: DataFrame) -> DataFrame:
         """The chains after a batch, without those that had ended before it began."""
         arrival = F.col("arrived_at")

@@ -10,25 +10,31 @@ from playtally.operators.decode import events_of_type
 from playtally.operators.history import having
 from playtally.schemas import PURCHASE, PURCHASE_SCHEMA
 from playtally.streaming.event_time import Timing, with_guarded_watermark, with_window_bounds
+from playtally.streaming.sinks import ChangeFeed
 
 
 def product_sales(
-    records: DataFrame, timing: Timing = Timing(window="15 minutes"), slide: str = "5 minutes"
-) -> DataFrame:
+    records: DataFrame,
+    path: str,
+    timing: Timing = Timing(window="15 minutes"),
+    slide: str = "5 minutes",
+) -> ChangeFeed:
     """Purchases and revenue per product in sliding windows, to watch an offer take off."""
     purchases = timing.stamp(events_of_type(records, PURCHASE, PURCHASE_SCHEMA))
     products = purchases.groupBy(F.window("event_time", timing.window, slide), "product_id")
     totals = F.count("*").alias("purchases"), money.revenue().alias("revenue")
-    return with_window_bounds(products.agg(*totals))
+    rows = with_window_bounds(products.agg(*totals))
+    return ChangeFeed("Product Sales", rows, ["window_start", "product_id"], path)
 
 
 def purchase_bursts(
     purchases: DataFrame,
+    path: str,
     min_purchases: int = 5,
     window: str = "2 minutes",
     slide: str = "1 minute",
     lateness: str | None = None,
-) -> DataFrame:
+) -> ChangeFeed:
     """Accounts that buy many times within a window, a sign of payment fraud or a client fault.
 
     Takes typed purchases. Those equal in buyer, time, product and amount are one, so resends raise
@@ -51,4 +57,5 @@ def purchase_bursts(
         .agg(F.count("*").alias("purchases"), money.revenue_or_zero().alias("amount"))
     )
     alerts = with_window_bounds(windows.where(F.col("purchases") >= min_purchases))
-    return alerts.select("user_id", "window_start", "window_end", "purchases", "amount")
+    rows = alerts.select("user_id", "window_start", "window_end", "purchases", "amount")
+    return ChangeFeed("Purchase Bursts", rows, ["user_id", "window_start"], path)

@@ -1,10 +1,11 @@
-"""Destinations for the rows that a streaming aggregation changes at each trigger."""
+"""Destinations for the rows that a streaming aggregation emits at each trigger."""
 
 from __future__ import annotations
 
 import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,16 @@ CONSOLE_ROWS = 20
 _console = threading.Lock()
 
 
+class LiveView(Protocol):
+    """A result that a stream keeps current in a folder."""
+
+    def flow(self) -> Flow:
+        """The stream to run."""
+
+    def read(self) -> DataFrame:
+        """The result as of the last finished batch."""
+
+
 @dataclass(frozen=True)
 class ChangeFeed:
     """A keyed streaming aggregation, stored as the rows that each batch changed.
@@ -25,23 +36,39 @@ class ChangeFeed:
     A trigger costs only as much as it changed, however long the history is.
     """
 
+    name: str
     rows: DataFrame
     keys: Sequence[str]
     path: str
 
-    def flow(self, name: str) -> Flow:
-        return Flow(name, self.rows, BatchTable(self.path).append, "update")
-
-    def changes(self) -> DataFrame:
-        """Every emitted row, with its ``batch``."""
-        return BatchTable(self.path).read(self.rows.sparkSession, self.rows.schema)
+    def flow(self) -> Flow:
+        return Flow(self.name, self.rows, BatchTable(self.path).append, "update")
 
-    def current(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """The last row of each key."""
         values = F.struct(*(name for name in self.rows.columns if name not in self.keys))
         latest = self.changes().groupBy(*self.keys).agg(F.max_by(values, BATCH).alias("latest"))
         return latest.select(*self.keys, "latest.*").select(self.rows.columns)
 
+    def changes(self) -> DataFrame:
+        """Every emitted row, with its ``batch``."""
+        return BatchTable(self.path).read(self.rows.sparkSession, self.rows.schema)
+
+
+@dataclass(frozen=True)
+class Archive:
+    """A windowed aggregation whose rows are each written once, when the watermark closes them."""
+
+    name: str
+    rows: DataFrame
+    path: str
+
+    def flow(self) -> Flow:
+        return Flow(self.name, self.rows, BatchTable(self.path).append)
+
+    def read(self) -> DataFrame:
+        return BatchTable(self.path).read(self.rows.sparkSession, self.rows.schema).drop(BATCH)
+
 
 def console(title: str, also: Sink | None = None, max_rows: int = CONSOLE_ROWS) -> Sink:
     """Print the first rows of each non-empty batch untruncated, after passing it to ``also``."""

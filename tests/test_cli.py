@@ -8,6 +8,7 @@ import pytest
 from playtally import cli
 from playtally.jobs.daily_report import StoredDailyReport
 from playtally.jobs.kpi_history import KpiHistory
+from playtally.jobs.live_views import ENRICHED_VIEWS, RAW_VIEWS
 from playtally.jobs.profiles import PlayerProfiles
 from playtally.sources.logs import JsonLinesLog, KafkaTopic
 from playtally.streaming.serving import ServingTable
@@ -68,6 +69,26 @@ def test_commands_that_maintain_tables_from_a_log(spark, command, raw, tmp_path)
     assert StoredDailyReport(spark, f"{tmp_path}/report").read().count() == 1
 
 
+def test_live_views_run_together_and_can_be_shown(command, raw, tmp_path, capsys):
+    rows_by_view = {
+        "active-players": 1,
+        "buyer-context": 2,
+        "heavy-hitters": 1,
+        "line-tally": 2,
+        "match-archive": 0,
+        "play-sessions": 0,
+        "product-sales": 3,
+        "purchase-bursts": 0,
+    }
+    assert rows_by_view.keys() == (RAW_VIEWS | ENRICHED_VIEWS).keys()
+    options = f"--raw {raw} --enriched {raw} --workspace {tmp_path}/work"
+    command(f"watch {' '.join(rows_by_view)} {options} --once")
+    for view, count in rows_by_view.items():
+        command(f"show {view} {options}")
+        header, *rows = (line for line in capsys.readouterr().out.splitlines() if "|" in line)
+        assert len(rows) == count, view
+
+
 def test_commands_over_a_data_folder(spark, command, tmp_path):
     row = {"record_id": 1, "arrived_at": at(0), "event_time": at(0), "user_id": "u"}
     data = write_tables(tmp_path, purchase_events=[row])

@@ -121,7 +121,7 @@ def test_exact_players_count_once_per_minute_until_it_closes(spark, tmp_path):
     for events, counts in steps:
         inbox.deliver(*events)
         run_available([players.flow()], str(tmp_path / "checkpoints"))
-        assert_same_rows(players.current(), [(at(start), *it) for start, it in counts.items()])
+        assert_same_rows(players.read(), [(at(start), *it) for start, it in counts.items()])
 
 
 def test_closed_minutes_leave_the_state(spark, tmp_path):

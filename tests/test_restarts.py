@@ -8,17 +8,15 @@ from playtally.plans import events
 from playtally.sources.files import file_stream
 from playtally.sources.logs import JsonLinesLog, ParquetLog
 from playtally.sources.tables import TABLE_SCHEMAS
-from playtally.storage.batches import BatchTable
 from playtally.streaming import kpis
 from playtally.streaming.buyer_context import BuyerContext
 from playtally.streaming.enrichment import Quarantine, TypedLanding, enrichment_flow, reconcile
 from playtally.streaming.ingest import LineTally
-from playtally.streaming.players import ActivePlayers, PlaySessions, heavy_hitters, sender_sketches
+from playtally.streaming.players import ActivePlayers, HeavyHitters, PlaySessions
 from playtally.streaming.resends import ResendFilter
 from playtally.streaming.runner import Flow, run_available, slug
 from playtally.streaming.sales import purchase_bursts
 from playtally.streaming.serving import ServingTable
-from playtally.streaming.sinks import ChangeFeed
 from tests import by_hand
 from tests.compare import assert_same_rows
 from tests.made_up import Inbox, as_payload, at, init, match, purchase, read_table, records
@@ -96,13 +94,13 @@ def test_the_ledger_notices_lost_and_doubled_records(spark):
 
 
 def test_landing_files_each_record_once_by_day(tmp_path, inbox, stream, quarantine, run, spark):
-    landing = TypedLanding(stream, str(tmp_path / "events"))
+    landing = TypedLanding(stream, str(tmp_path / "events"), quarantine)
     nested = match(86400) | {"user-b-postmatch-info": {"platform": "web", "level-after-match": 4}}
     inbox.deliver(init(0), nested, {"time": "soon"})
-    run(landing.flow(quarantine), crash=True)
-    run(landing.flow(quarantine))
+    run(landing.flow(), crash=True)
+    run(landing.flow())
     assert_same_rows(
-        landing.events().select("country", "platform", "user_b_info"),
+        landing.read().select("country", "platform", "user_b_info"),
         [("United States", "IOS", None), ("United States", None, (None, 4, None, "WEB"))],
     )
     days = sorted(path.name for path in (tmp_path / "events").iterdir())
@@ -111,19 +109,17 @@ def test_landing_files_each_record_once_by_day(tmp_path, inbox, stream, quaranti
     assert_same_rows(rejected, [(b'{"time": "soon"}', "time_out_of_range")])
 
 
-def test_ingest_reads_only_new_files(spark, tmp_path, quarantine, run):
+def test_ingest_reads_only_new_files(spark, tmp_path, run):
     dumps = tmp_path / "dumps"
     dumps.mkdir()
     tally = LineTally(JsonLinesLog(str(dumps)).read_stream(spark), str(tmp_path / "tally"))
     (dumps / "first.jsonl").write_bytes(as_payload(init(5)) + b"\n\xff\n[]\n")
-    run(tally.flow(quarantine))
+    run(tally.flow())
     (dumps / "second.jsonl").write_bytes(as_payload(init(1)) + b"\n{}")
-    run(tally.flow(quarantine), crash=True)
-    assert_same_rows(
-        tally.totals(),
-        [("init", 2, 2, at(1), at(5)), ("other", 1, 0, None, None), ("unreadable", 2, 0, None, None)],
-    )
-    rejected = quarantine.read(spark).select("payload", "reason")
+    run(tally.flow(), crash=True)
+    untimed = [("other", 1, 0, None, None), ("unreadable", 2, 0, None, None)]
+    assert_same_rows(tally.read(), [("init", 2, 2, at(1), at(5)), *untimed])
+    rejected = tally.quarantine.read(spark).select("payload", "reason")
     assert_same_rows(rejected, [(b"\xff", "malformed_json"), (b"[]", "not_an_object")])
 
 
@@ -140,42 +136,42 @@ def test_serving_table_takes_late_corrections(spark, tmp_path, inbox, stream, ru
     )
 
 
-def test_archive_gets_each_closed_minute_once(spark, tmp_path, inbox, stream, run):
-    archive, minutes = BatchTable(str(tmp_path / "archive")), kpis.matches_by_country(stream)
-    flow = Flow("archive", minutes, archive.append)
+def test_archive_gets_each_closed_minute_once(tmp_path, inbox, stream, run):
+    archive = kpis.match_archive(stream, str(tmp_path / "archive"))
+    flow = archive.flow()
     inbox.deliver(match(0), match(60), match(120))
     run(flow)
     inbox.deliver(match(1), match(61), match(180))
     run(flow, crash=True)
-    closed = archive.read(spark, minutes.schema).select("window_start", "total_matches")
+    closed = archive.read().select("window_start", "total_matches")
     assert_same_rows(closed, [(at(0), 1), (at(60), 2)])
 
 
 def test_resend_chains_run_across_restarts(spark, tmp_path, inbox, stream, run):
-    resends, kept = ResendFilter(str(tmp_path / "chains")), ParquetLog(str(tmp_path / "kept"))
+    kept = ParquetLog(str(tmp_path / "kept"))
+    resends = ResendFilter(stream, str(tmp_path / "chains"), kept)
     deliveries = [(0, ["a", "a", "b", None]), (300, ["c"]), (600, ["a"]), (1200, ["a", "b"])]
     for seconds, payloads in deliveries:
         inbox.deliver(*payloads, arrived_at=at(seconds))
-        run(resends.flow(stream, kept), crash=seconds == 600)
+        run(resends.flow(), crash=seconds == 600)
     copies = [(0, at(0), 4), (2, at(0), 1), (4, at(300), 1), (7, at(1200), 1)]
-    assert_same_rows(resends.copies(spark), copies)
+    assert_same_rows(resends.read(), copies)
     firsts = [(0, b"a"), (2, b"b"), (4, b"c"), (7, b"b")]
     assert_same_rows(kept.read(spark).select("record_id", "payload"), firsts)
 
 
-def test_a_repeated_batch_does_not_see_its_own_later_inits(spark, tmp_path, inbox, stream, run):
-    context = BuyerContext(spark, str(tmp_path / "context"))
+def test_a_repeated_batch_does_not_see_its_own_later_inits(tmp_path, inbox, stream, run):
+    context = BuyerContext(stream, str(tmp_path / "context"))
     inbox.deliver(purchase(0), init(0, country="PT"), arrived_at=at(0))
-    run(context.flow(stream))
+    run(context.flow())
     inbox.deliver(purchase(0), init(0, country=None), purchase(0), arrived_at=at(60))
-    run(context.flow(stream), crash=True)
-    assert_same_rows(
-        context.purchases(), [(0, "1", None, None, None), (2, "1", 1, "PT", "ios"), (4, "1", 3, None, "ios")]
-    )
+    run(context.flow(), crash=True)
+    stamped = [(0, "1", None, None, None), (2, "1", 1, "PT", "ios"), (4, "1", 3, None, "ios")]
+    assert_same_rows(context.read(), stamped)
 
 
-def test_inits_are_remembered_across_snapshots(spark, tmp_path, inbox, stream, run):
-    context = BuyerContext(spark, str(tmp_path / "context"), snapshot_every=2)
+def test_inits_are_remembered_across_snapshots(tmp_path, inbox, stream, run):
+    context = BuyerContext(stream, str(tmp_path / "context"), snapshot_every=2)
     deliveries = [
         [init(0, "a", country="PT"), init(0, "b", country="BR")],
         [init(0, "b", country="DE")],
@@ -184,8 +180,8 @@ def test_inits_are_remembered_across_snapshots(spark, tmp_path, inbox, stream, r
     ]
     for minute, payloads in enumerate(deliveries):
         inbox.deliver(*payloads, arrived_at=at(60 * minute))
-        run(context.flow(stream))
-    stamped = context.purchases().select("record_id", "country")
+        run(context.flow())
+    stamped = context.read().select("record_id", "country")
     assert_same_rows(stamped, [(3, "DE"), (4, "PT"), (5, "DE")])
 
 
@@ -197,7 +193,7 @@ def test_a_repeated_batch_counts_its_new_players_once(tmp_path, inbox, stream, r
     run(players.flow(), crash=True)
     inbox.deliver(init(3, "b"))
     run(players.flow())
-    assert_same_rows(players.current(), [(at(0), 2, 2)])
+    assert_same_rows(players.read(), [(at(0), 2, 2)])
 
 
 def test_open_sessions_go_on_after_a_restart(tmp_path, inbox, stream, run):
@@ -209,27 +205,27 @@ def test_open_sessions_go_on_after_a_restart(tmp_path, inbox, stream, run):
     assert sessions.still_open(checkpoints).count() == 2
     inbox.deliver(match(1800, "1", "1"), init(20000), arrived_at=at(20000))
     run(sessions.flow(), crash=True)
-    assert_same_rows(sessions.closed(), [("1", at(0), at(3600), 3, 1, 1)])
+    assert_same_rows(sessions.read(), [("1", at(0), at(3600), 3, 1, 1)])
     assert_same_rows(sessions.still_open(checkpoints), [("1", at(20000), at(20000), 1, 0, 0)])
 
 
 def test_sender_counts_add_up_over_restarts(tmp_path, inbox, stream, run):
-    feed = ChangeFeed(sender_sketches(stream), ["lane"], str(tmp_path / "feed"))
+    senders = HeavyHitters(stream, str(tmp_path / "senders"))
     inbox.deliver(init(0, "a"), init(0, ""), {})
-    run(feed.flow("senders"))
+    run(senders.flow())
     inbox.deliver(match(0, "a"))
-    run(feed.flow("senders"), crash=True)
-    assert_same_rows(heavy_hitters(feed.current()), [("a", 2, 3), ("", 1, 3)])
+    run(senders.flow(), crash=True)
+    assert_same_rows(senders.read(), [("a", 2, 3), ("", 1, 3)])
 
 
 def test_a_burst_split_by_a_restart_alerts_without_its_resends(spark, tmp_path, run):
     columns, folder = TABLE_SCHEMAS["purchase_events"], tmp_path / "purchases"
     folder.mkdir()
-    alerts = purchase_bursts(file_stream(spark, str(folder), "parquet", columns), lateness="1 hour")
-    feed = ChangeFeed(alerts, ["user_id", "window_start"], str(tmp_path / "feed"))
+    purchases = file_stream(spark, str(folder), "parquet", columns)
+    feed = purchase_bursts(purchases, str(tmp_path / "feed"), lateness="1 hour")
     for delivery in ([0, 10, 20, 30], [20, 30], [70]):
         rows = [(second, at(100), at(second), "u", "US", "gems", 1.0) for second in delivery]
         assert feed.changes().isEmpty()
         spark.createDataFrame(rows, columns).write.mode("append").parquet(str(folder))
-        run(feed.flow("bursts"))
-    assert_same_rows(feed.current(), [("u", at(0), at(120), 5, 5.0)])
+        run(feed.flow())
+    assert_same_rows(feed.read(), [("u", at(0), at(120), 5, 5.0)])
