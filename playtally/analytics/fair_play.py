@@ -100,7 +100,8 @@ def dense_opponent_core(
         .agg(F.count("*").alias("core_links"), F.sum("match_count").alias("core_matches"))
     )
     core_share = (F.col("core_matches") / F.col("all_matches")).alias("core_share")
-    return members.join(_matches_per_player(meetings), "user_id").select(*members.columns, core_share)
+    with_totals = members.join(_matches_per_player(meetings), "user_id")
+    return with_totals.select(*members.columns, core_share)
 
 
 def _meetings(matches: DataFrame) -> DataFrame:

@@ -77,7 +77,8 @@ def tier_match_stats(matches: DataFrame) -> DataFrame:
     for part in (reach, exact_percentiles(rows, ["game_tier"], "duration", percents)):
         tiers = join_with_nulls(tiers, part, ["game_tier"], "left")
     players = F.zeroifnull("players").alias("players")
-    return tiers.select("game_tier", "match_count", players, "timed_count", "mean_duration", *percents)
+    durations = "timed_count", "mean_duration", *percents
+    return tiers.select("game_tier", "match_count", players, *durations)
 
 
 def matchmaking_balance(matches: DataFrame, bands: Sequence[int] = LEVEL_GAP_BANDS) -> DataFrame:
@@ -140,10 +141,12 @@ def coin_economy_daily(matches: DataFrame) -> DataFrame:
     # One row per day is left for the running total.
     net = F.col("coins_entered") + F.col("coins_gained") - F.col("coins_lost")
     held = days.withColumn("coins_held", F.sum(net).over(Window.orderBy("date")))
-    return held.withColumns({name: F.col(name).try_cast("bigint") for name in [*flows, "coins_held"]})
+    return held.withColumns({it: F.col(it).try_cast("bigint") for it in [*flows, "coins_held"]})
 
 
-def level_progression(matches: DataFrame, milestones: Sequence[int] = LEVEL_MILESTONES) -> DataFrame:
+def level_progression(
+    matches: DataFrame, milestones: Sequence[int] = LEVEL_MILESTONES
+) -> DataFrame:
     """Of the players first seen below each milestone: how many reach it, and the median effort."""
     numbered = _scan_readings(matches, "level_after_match", position=sum_before(F.lit(1)))
 
@@ -202,7 +205,9 @@ def peak_concurrent_matches(matches: DataFrame) -> DataFrame:
     )
 
     def step(moment: Column, change: int, is_start: Column) -> Column:
-        return F.struct(moment.alias("at"), F.lit(change).alias("change"), is_start.alias("is_start"))
+        return F.struct(
+            moment.alias("at"), F.lit(change).alias("change"), is_start.alias("is_start")
+        )
 
     steps = F.array(
         step(F.greatest(start, hour), 1, start >= hour),

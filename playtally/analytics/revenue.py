@@ -63,9 +63,10 @@ def cohort_lifetime_value(
         spend = F.sum(F.when(counts, F.zeroifnull(money.amount())))
         return F.struct(F.lit(days).alias("horizon_days"), spend.alias("spend"))
 
-    users = joined.groupBy("user_id", "start").agg(F.array(*map(spend_within, horizons)).alias("by"))
+    spends = F.array(*map(spend_within, horizons)).alias("spends")
+    users = joined.groupBy("user_id", "start").agg(spends)
     return (
-        users.select(times.week_of(start).alias("cohort_week"), F.inline("by"))
+        users.select(times.week_of(start).alias("cohort_week"), F.inline("spends"))
         .groupBy("cohort_week", "horizon_days")
         .agg(
             F.count("*").alias("cohort_size"),
@@ -95,7 +96,7 @@ def revenue_by_platform(inits: DataFrame, purchases: DataFrame) -> DataFrame:
 def purchases_after_match(
     matches: DataFrame, purchases: DataFrame, within_seconds: int = 300
 ) -> DataFrame:
-    """Purchases credited to the buyer's latest win or loss just before them, by tier and outcome."""
+    """Purchases credited to the buyer's win or loss just before them, by tier and outcome."""
     played = materialize(
         once(decided(having(matches, "event_time")), "event_time", "game_tier", "winner", "loser")
     )
@@ -103,9 +104,10 @@ def purchases_after_match(
     result = F.struct("record_id", "event_time", "game_tier", outcome)
     timed = having(purchases, "user_id", "event_time")
     bought = once(timed, "user_id", "event_time", "purchase_value")
+    deadline = times.plus_seconds(F.col("result.event_time"), within_seconds)
     credited = (
         as_of(bought, results(played).withColumn("result", result), "user_id", "result")
-        .where(F.col("event_time") <= times.plus_seconds(F.col("result.event_time"), within_seconds))
+        .where(F.col("event_time") <= deadline)
         .groupBy("result.game_tier", "result.outcome")
         .agg(
             F.count_distinct("result.record_id").alias("converted"),
@@ -164,7 +166,8 @@ def spender_concentration(purchases: DataFrame) -> DataFrame:
 
     # Payers with equal spend are one row, which can reach over several percents.
     percents = F.explode(F.sequence(percent_of(below + 1), percent_of(through)))
-    payers = F.least(through, last_place_in(percent)) - F.greatest(below, last_place_in(percent - 1))
+    band_below, band_through = last_place_in(percent - 1), last_place_in(percent)
+    payers = F.least(through, band_through) - F.greatest(below, band_below)
     bands = (
         ranges.withColumn("top_percent", percents)
         .where(payers > 0)

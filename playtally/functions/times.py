@@ -55,6 +55,11 @@ def unix_seconds(time: Column) -> Column:
     return F.floor(seconds_between(moment(EPOCH), time)).cast("bigint")
 
 
+def periods_since(start: datetime, time: Column, period_seconds: int) -> Column:
+    """The number of the period that holds a moment: 0 from the start, -1 just before it."""
+    return F.floor(F.floor(seconds_between(moment(start), time)).cast("bigint") / period_seconds)
+
+
 def to_instant(time: Column) -> Column:
     micros = seconds_between(moment(EPOCH), time) * 1_000_000
     return F.timestamp_micros(micros.cast("bigint"))

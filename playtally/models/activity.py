@@ -36,7 +36,9 @@ def predict_churn(
     churn_rate = training.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
     if 0 < churn_rate < 1:
         # With so few features, Newton steps need a handful of passes where L-BFGS needs dozens.
-        logistic = GeneralizedLinearRegression(family="binomial", regParam=_REGULARIZATION, tol=1e-3)
+        logistic = GeneralizedLinearRegression(
+            family="binomial", regParam=_REGULARIZATION, tol=1e-3
+        )
         current, score = logistic.fit(training).transform(current), F.col("prediction")
     else:
         score = F.lit(churn_rate)
@@ -114,10 +116,9 @@ def _daily_activity(
         ),
         once(paid, time, "user_id", "purchase_value"),
     )
-    seconds = F.floor(times.seconds_between(times.moment(cutoff), time)).cast("bigint")
     return (
         having(events, "user_id", "event_time")
-        .groupBy("user_id", F.floor(seconds / times.DAY).alias("day"))
+        .groupBy("user_id", times.periods_since(cutoff, time, times.DAY).alias("day"))
         .agg(
             F.count("init_time").alias("inits"),
             F.max("init_time").alias("last_init"),

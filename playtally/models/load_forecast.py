@@ -30,10 +30,10 @@ def forecast_hourly_load(
     instead of 168, so even a quiet event type gets a smooth curve.
     """
     hour = F.col("hour")
-    seconds = F.floor(times.seconds_between(times.moment(cutoff), F.col("event_time"))).cast("bigint")
+    hours_on = times.periods_since(cutoff, F.col("event_time"), times.HOUR)
     hours = materialize(
         having(all_events(inits, matches, purchases), "event_time")
-        .groupBy("event_type", F.floor(seconds / times.HOUR).alias("hour"))
+        .groupBy("event_type", hours_on.alias("hour"))
         .agg(F.count_distinct("record_id").alias("actual"))
     )
     history = hours.where(hour < 0).withColumn("age", F.floor((-hour - 1) / _HOURS_PER_WEEK))
@@ -51,7 +51,8 @@ def forecast_hourly_load(
     )
 
     weight = faded_total(_SHAPE_DECAY)
-    share = F.try_divide(weight, F.sum(weight).over(Window.partitionBy("event_type"))).alias("share")
+    all_weights = F.sum(weight).over(Window.partitionBy("event_type"))
+    share = F.try_divide(weight, all_weights).alias("share")
     weekday = F.floor(F.pmod(hour, _HOURS_PER_WEEK) / _HOURS_PER_DAY)
     for season in (weekday, F.pmod(hour, _HOURS_PER_DAY)):
         shares = history.groupBy("event_type", season.alias("season")).agg(share)

@@ -57,7 +57,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in itertools.count():
         links = both_ways(remaining)
         priorities = (
-            F.struct(F.xxhash64(F.lit(f"step {step}"), end), F.col(end).alias("id")) for end in _ENDS
+            F.struct(F.xxhash64(F.lit(f"step {step}"), end), F.col(end).alias("id"))
+            for end in _ENDS
         )
         leader = F.min(F.least(*priorities))["id"].alias("component")
         merges.append(materialize(links.groupBy(F.col("src").alias("id")).agg(leader)))

@@ -45,11 +45,13 @@ def decided(matches: DataFrame) -> DataFrame:
 
 
 def results(decided_matches: DataFrame) -> DataFrame:
-    """Each row twice: for its winner and for its loser, as ``user_id``, ``opponent`` and ``won``."""
+    """Each row for its winner and for its loser, as ``user_id``, ``opponent`` and ``won``."""
 
     def side(player: str, opponent: str, won: bool) -> Column:
         return F.struct(
-            F.col(player).alias("user_id"), F.col(opponent).alias("opponent"), F.lit(won).alias("won")
+            F.col(player).alias("user_id"),
+            F.col(opponent).alias("opponent"),
+            F.lit(won).alias("won"),
         )
 
     sides = F.array(side("winner", "loser", True), side("loser", "winner", False))

@@ -76,9 +76,9 @@ def sum_of_others(value: Column) -> Scan:
 
 @dataclass(frozen=True)
 class Ordering:
-    """Rows grouped by ``keys`` (possibly none) and sorted by ``order``, which must have no ties.
+    """Rows grouped by ``keys`` (possibly none) and sorted by ``order``.
 
-    ``cuts`` are the positions at which the busy keys are sliced.
+    Rows that tie come in any order. ``cuts`` are the positions at which busy keys are sliced.
     """
 
     keys: Sequence[str]
@@ -136,7 +136,8 @@ class Ordering:
         cuts = F.sort_array(constant_array(self.cuts, rows.select(position).schema[0].dataType))
 
         def advance(passed: Column, stride: Column) -> Column:
-            return passed + F.when(F.get(cuts, passed + stride - 1) <= position, stride).otherwise(0)
+            is_passed = F.get(cuts, passed + stride - 1) <= position
+            return F.when(is_passed, passed + stride).otherwise(passed)
 
         strides = [1 << bit for bit in reversed(range(len(self.cuts).bit_length() + 1))]
         binary_search = F.aggregate(F.lit(strides), F.lit(0), advance)
@@ -153,7 +154,8 @@ class Ordering:
             .agg(*(s.summarize(s.value, position).alias(name) for name, s in scans.items()))
         )
         across = Window.partitionBy(*self.keys).orderBy(SLICE)
-        return summaries.withColumns({name: s.over(F.col(name), across) for name, s in scans.items()})
+        carries = {name: s.over(F.col(name), across) for name, s in scans.items()}
+        return summaries.withColumns(carries)
 
 
 def as_of(

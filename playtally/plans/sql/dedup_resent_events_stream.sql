@@ -6,7 +6,8 @@ WITH marked AS (
 ),
 chained AS (
     SELECT *,
-           count(*) FILTER (is_new) OVER (PARTITION BY payload ORDER BY arrived_at, record_id) AS chain
+           count(*) FILTER (is_new) OVER (PARTITION BY payload ORDER BY arrived_at, record_id)
+               AS chain
     FROM marked
 )
 SELECT first(record_id ORDER BY arrived_at, record_id) AS record_id,

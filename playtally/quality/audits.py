@@ -24,7 +24,7 @@ def unmapped_countries(
         all_events(inits, matches, purchases)
         .groupBy("country")
         .agg(
-            *(F.count_if(F.col("event_type") == kind).alias(name) for kind, name in counted.items()),
+            *(F.count_if(F.col("event_type") == it).alias(name) for it, name in counted.items()),
             money.revenue_or_zero().alias("revenue"),
             F.min("arrived_at").alias("first_arrival"),
         )
@@ -44,9 +44,10 @@ def match_integrity(matches: DataFrame, inits: DataFrame) -> DataFrame:
     someone who never opened the game, or sent again under a new ``record_id``.
     """
     user_a, user_b, winner = F.col("user_a"), F.col("user_b"), F.col("winner")
+    winner_played = winner.eqNullSafe(user_a) | winner.eqNullSafe(user_b)
     faults = {
         "self_matches": user_a == user_b,
-        "foreign_winners": winner.isNotNull() & ~winner.eqNullSafe(user_a) & ~winner.eqNullSafe(user_b),
+        "foreign_winners": winner.isNotNull() & ~winner_played,
         "clocks_ahead": times.is_ahead(F.col("event_time"), F.col("arrived_at")),
     }
     dated = matches.withColumn("arrival_date", times.day_of(F.col("arrived_at")))

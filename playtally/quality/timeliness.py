@@ -23,7 +23,9 @@ _LAG_PERCENTS = (50, 95, 99)
 _PERCENTILE_ACCURACY = 10_000
 
 
-def arrival_lag_percentiles(inits: DataFrame, matches: DataFrame, purchases: DataFrame) -> DataFrame:
+def arrival_lag_percentiles(
+    inits: DataFrame, matches: DataFrame, purchases: DataFrame
+) -> DataFrame:
     """Seconds from event to broker, per event type and day of arrival.
 
     The percentiles come from mergeable summaries and are off by about 0.01% in rank.

@@ -51,6 +51,7 @@ def with_guarded_watermark(events: DataFrame, is_ahead: Column, lateness: str |
 def with_window_bounds(windowed: DataFrame) -> DataFrame:
     """Replace the ``window`` struct by the UTC moments ``window_start`` and ``window_end``."""
     bounds = (
-        times.from_instant(F.col("window")[edge]).alias(f"window_{edge}") for edge in ("start", "end")
+        times.from_instant(F.col("window")[edge]).alias(f"window_{edge}")
+        for edge in ("start", "end")
     )
     return windowed.select(*bounds, *(name for name in windowed.columns if name != "window"))

@@ -164,4 +164,5 @@ def dense_core(rows: list[dict]) -> list[tuple]:
     core = set(meetings)
     while weak := {player for player in core if len(links(player)) < 3}:
         core -= weak
-    return [(it, len(links(it)), sum(links(it)), sum(links(it)) / meetings[it].total()) for it in core]
+    totals = {player: sum(links(player)) for player in core}
+    return [(it, len(links(it)), n, n / meetings[it].total()) for it, n in totals.items()]

@@ -8,7 +8,9 @@ from collections.abc import Iterable
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("raw_log", "enriched_log", "init_events", "match_events", "purchase_events", "country_names")
+from playtally.sources.tables import TABLE_SCHEMAS
+
+TABLES = ("raw_log", "enriched_log", *TABLE_SCHEMAS)
 
 
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:

@@ -38,7 +38,8 @@ def medium_data() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory) -> str:
-    return made_up.write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables(seed=1))
+    tables = made_up.awkward_tables(seed=1)
+    return made_up.write_tables(tmp_path_factory.mktemp("awkward"), **tables)
 
 
 @pytest.fixture(scope="session")

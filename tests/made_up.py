@@ -86,8 +86,8 @@ def as_payload(value: dict | str | bytes | None) -> bytes | None:
 
 def log_rows(payloads, arrived_at: datetime = at(3600), first_id: int = 0) -> list[dict]:
     return [
-        {"record_id": number, "partition_no": 0, "arrived_at": arrived_at, "payload": as_payload(it)}
-        for number, it in enumerate(payloads, first_id)
+        {"record_id": n, "partition_no": 0, "arrived_at": arrived_at, "payload": as_payload(it)}
+        for n, it in enumerate(payloads, first_id)
     ]
 
 
@@ -149,6 +149,9 @@ def awkward_tables(seed: int, size: int = 400) -> dict[str, list[dict]]:
         }
         return pick([values, values, values, dict.fromkeys(values), None])
 
+    def an_init() -> dict:
+        return {"user_id": user(), "platform": pick(_PLATFORMS)}
+
     def a_match() -> dict:
         ring = rng.sample(["", "a", "b", "Zoë", "😀"], 2)
         user_a, user_b = pick([(user(), user())] * 10 + [("booster", "victim"), ring, ring])
@@ -167,7 +170,7 @@ def awkward_tables(seed: int, size: int = 400) -> dict[str, list[dict]]:
         return {"user_id": user(), "product_id": pick(_PRODUCTS), "purchase_value": pick(_AMOUNTS)}
 
     return {
-        "init_events": _history(rng, size, lambda: {"user_id": user(), "platform": pick(_PLATFORMS)}),
+        "init_events": _history(rng, size, an_init),
         "match_events": _history(rng, size, a_match),
         "purchase_events": _history(rng, size, a_purchase),
         "raw_log": _log(rng, size, days=3),
@@ -208,7 +211,11 @@ def _log(rng: random.Random, size: int, days: int) -> list[dict]:
 def _payload(rng: random.Random, arrival: int) -> str | bytes | None:
     pick = rng.choice
     seconds = arrival + pick([0, 0, 0, -1, -60, -120, -1800, -4000, 60, 61, 10**8])
-    info = {"coin-balance-after-match": pick([5, -5]), "device": "phone", "platform": pick(_PLATFORMS)}
+    info = {
+        "coin-balance-after-match": pick([5, -5]),
+        "device": "phone",
+        "platform": pick(_PLATFORMS),
+    }
     event = pick(
         [
             init(seconds, pick([*_USERS, 7]), platform=pick(_PLATFORMS)),

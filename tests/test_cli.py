@@ -35,7 +35,8 @@ def test_defaults_are_the_broker_topics_and_one_minute(monkeypatch):
     monkeypatch.setenv("KAFKA_BOOTSTRAP_SERVERS", "broker:9092")
     args = cli.build_parser().parse_args(["dashboard", "--workspace", "anywhere"])
     assert cli.open_log(args.raw, args) == KafkaTopic("broker:9092", "events-raw", "latest")
-    assert cli.open_log(args.enriched, args) == KafkaTopic("broker:9092", "events-enriched", "latest")
+    enriched = cli.open_log(args.enriched, args)
+    assert enriched == KafkaTopic("broker:9092", "events-enriched", "latest")
     assert {args.every, args.window, args.lateness} == {"1 minute"}
 
 

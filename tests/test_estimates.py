@@ -25,7 +25,8 @@ def test_user_sketch_rollup(spark, data_dir):
     for row in read_table(data_dir, "init_events"):
         if row["user_id"] is not None and row["event_time"] is not None:
             day = row["event_time"].date()
-            starts = {"week": day - timedelta(day.weekday()), "month": day.replace(day=1), "all": None}
+            monday = day - timedelta(day.weekday())
+            starts = {"week": monday, "month": day.replace(day=1), "all": None}
             for period in starts.items():
                 groups[(*period, row["country"])].append(row["user_id"])
     rows = audience.user_sketch_rollup(spark, data_dir).collect()
@@ -42,7 +43,7 @@ def test_platform_audience_overlap(spark, data_dir):
         if row["user_id"] is not None and row["platform"] is not None:
             visits[row["platform"].upper()].append(row["user_id"])
     total = sum(map(len, visits.values()))
-    majors = {platform: set(users) for platform, users in visits.items() if len(users) * 100 >= total}
+    majors = {name: set(users) for name, users in visits.items() if len(users) * 100 >= total}
     rows = audience.platform_audience_overlap(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == list(combinations(sorted(majors), 2))
     for platform_a, platform_b, either, both in rows:
@@ -54,7 +55,10 @@ def test_platform_audience_overlap(spark, data_dir):
 def test_sketches_once_they_are_full(spark):
     number = F.col("id")
     inits = spark.range(600_000).select(
-        F.when(number < 300_000, number).otherwise(number - 100_000).cast("string").alias("user_id"),
+        F.when(number < 300_000, number)
+        .otherwise(number - 100_000)
+        .cast("string")
+        .alias("user_id"),
         F.when(number < 300_000, "ios").otherwise("web").alias("platform"),
         F.lit("US").alias("country"),
         times.plus_seconds(times.moment(datetime(2025, 1, 6)), number).alias("event_time"),

@@ -40,7 +40,8 @@ def test_daily_report_corrects_earlier_days_without_rereading_them(spark, tmp_pa
 def test_daily_report_recovers_from_a_crash_between_its_two_tables(spark, tmp_path, monkeypatch):
     inbox = Inbox(tmp_path / "inbox")
     inbox.deliver(init(0, "a"), init(0, "b"))
-    raw, report = ParquetLog(inbox.path).read(spark), StoredDailyReport(spark, str(tmp_path / "out"))
+    raw = ParquetLog(inbox.path).read(spark)
+    report = StoredDailyReport(spark, str(tmp_path / "out"))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(VersionedTable, "merge", lambda *_: 1 / 0)
         report.refresh(raw)
@@ -51,8 +52,8 @@ def test_daily_report_recovers_from_a_crash_between_its_two_tables(spark, tmp_pa
 def test_backfill_replaces_only_the_chosen_days(spark, tmp_path_factory):
     def tables(values_by_day: dict[int, float]) -> tuple:
         rows = [
-            {"record_id": day, "arrived_at": at(0), "event_time": at(day * DAY), "purchase_value": it}
-            for day, it in values_by_day.items()
+            {"record_id": n, "arrived_at": at(0), "event_time": at(n * DAY), "purchase_value": it}
+            for n, it in values_by_day.items()
         ]
         data = Tables(spark, write_tables(tmp_path_factory.mktemp("data"), purchase_events=rows))
         return data.purchases, data.matches, data.country_names

@@ -27,7 +27,8 @@ def test_json_lines_keep_all_bytes_but_line_breaks(spark, tmp_path):
 
 
 def test_kafka_options():
-    topic = KafkaTopic("broker:9092", "events", options={"minPartitions": "64", "kafka.acks": "all"})
+    options = {"minPartitions": "64", "kafka.acks": "all"}
+    topic = KafkaTopic("broker:9092", "events", options=options)
     shared = {"kafka.bootstrap.servers": "broker:9092", "kafka.acks": "all"}
     assert topic.starting_offsets == "latest"
     assert topic.writer_options() == {**shared, "topic": "events"}

@@ -13,7 +13,11 @@ from tests import by_hand
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import read_table, write_tables
 
-EVENT_TABLES = {"init": "init_events", "match": "match_events", "in-app-purchase": "purchase_events"}
+EVENT_TABLES = {
+    "init": "init_events",
+    "match": "match_events",
+    "in-app-purchase": "purchase_events",
+}
 
 RECENT_USERS = """
     SELECT user_id,
@@ -108,7 +112,8 @@ def test_match_outcomes_beat_a_constant_and_ignore_later_winners(spark, medium_d
 
     losers = {row["record_id"]: row["loser"] for row in held_out}
     flipped = [{**row, "winner": losers.get(row["record_id"], row["winner"])} for row in rows]
-    again = predictions.match_outcome_prediction(spark, write_tables(tmp_path, match_events=flipped))
+    flipped_data = write_tables(tmp_path, match_events=flipped)
+    again = predictions.match_outcome_prediction(spark, flipped_data)
     assert_same_rows(again.drop("a_won"), result.drop("a_won"))
 
 
@@ -120,7 +125,8 @@ def test_segments_are_tight_and_settled(spark, request, data):
         for row in read_table(data_dir, table):
             for user in {row.get(column) for column in ("user_id", "user_a", "user_b")} - {None}:
                 records[user][table].add(row["record_id"])
-    counts = [(user, *(len(own[t]) for t in EVENT_TABLES.values())) for user, own in records.items()]
+    tables = EVENT_TABLES.values()
+    counts = [(user, *(len(own[table]) for table in tables)) for user, own in records.items()]
     result = predictions.player_segments(spark, data_dir)
     assert_same_rows(result.drop("segment"), counts)
 
@@ -180,7 +186,8 @@ def test_forecast_beats_last_week_and_ignores_the_future(spark, medium_data, tmp
         times = {row["record_id"]: row["event_time"] for row in read_table(medium_data, table)}
         counts = Counter(time.replace(minute=0, second=0) for time in times.values() if time)
         rows = result.where(result.event_type == event_type).collect()
-        assert sorted((row.hour_start, row.actual) for row in rows) == [(h, counts[h]) for h in week]
+        actual = sorted((row.hour_start, row.actual) for row in rows)
+        assert actual == [(hour, counts[hour]) for hour in week]
         repeating = sum(abs(counts[hour] - counts[hour - timedelta(weeks=1)]) for hour in week)
         assert sum(abs(row.actual - row.forecast) for row in rows) <= 0.95 * repeating
     past = history_until(FORECAST_START, medium_data, tmp_path)

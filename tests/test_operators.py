@@ -28,7 +28,8 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 def skewed(spark):
     """Half of the rows have one key, and most of those one time."""
     rng = random.Random(3)
-    keys, times, values = ["hot"] * 4 + ["a", "m", "z", None], [5] * 9 + [1, 9], [None] * 30 + [1, 2]
+    keys, times = ["hot"] * 4 + ["a", "m", "z", None], [5] * 9 + [1, 9]
+    values = [None] * 30 + [1, 2]
     rows = [(rng.choice(keys), rng.choice(times), i, rng.choice(values)) for i in range(800)]
     return spark.createDataFrame(rows, "key string, time int, id long, sparse int")
 
@@ -61,7 +62,7 @@ def test_no_slice_holds_a_hot_key_whole(skewed):
     slices = ordering.slice(skewed).groupBy("key", SLICE)
     tasks = ordering.scan(skewed, before=sum_before(F.lit(1))).groupBy(F.spark_partition_id())
     assert max(row["count"] for row in slices.count().collect()) < 200
-    assert max(rows for _, rows in tasks.agg(F.count(F.nullif("before", F.lit(-1)))).collect()) < 200
+    assert max(rows for _, rows, _ in tasks.agg(F.count("*"), F.max("before")).collect()) < 200
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -79,7 +80,8 @@ def test_salted_join_spreads_even_identical_rows(spark):
 
 
 def test_percentiles_are_values_at_rounded_up_places(spark):
-    values = [("a", n) for n in range(1, 201)] + [("b", 7)] * 99 + [("b", 8), ("b", None), (None, 3)]
+    values = [("a", n) for n in range(1, 201)]
+    values += [("b", 7)] * 99 + [("b", 8), ("b", None), (None, 3)]
     rows = spark.createDataFrame(values, "key string, value int")
     found = exact_percentiles(rows, ["key"], "value", {"p1": 1, "p50": 50, "p99": 99, "p100": 100})
     assert_same_rows(found, [("a", 2, 100, 198, 200), ("b", 7, 7, 7, 8), (None, 3, 3, 3, 3)])

@@ -154,7 +154,7 @@ def test_decoding(spark, payloads, schema):
 
 def test_type_filter_misses_no_spelling(spark, payloads):
     events = enumerate(map(by_hand.event, payloads))
-    expected = [(number,) for number, event in events if event and event.get("event-type") == "init"]
+    expected = [(n,) for n, event in events if event and event.get("event-type") == "init"]
     assert_same_rows(events_of_type(records(spark, payloads), "init").select("record_id"), expected)
 
 

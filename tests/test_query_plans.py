@@ -39,4 +39,5 @@ def test_only_the_needed_nested_fields_are_read(plan_of):
 
 
 def test_null_checks_reach_the_scan(plan_of):
-    assert "PushedFilters: [IsNotNull(user_id), IsNotNull(event_time)" in plan_of("rolling_active_users")
+    plan = plan_of("rolling_active_users")
+    assert "PushedFilters: [IsNotNull(user_id), IsNotNull(event_time)" in plan

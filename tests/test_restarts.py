@@ -65,7 +65,8 @@ def test_enriched_log_holds_every_accepted_event(spark, medium_data):
             event = by_hand.enriched(by_hand.event(payload))
             holders = [event, *(event.get(key) for key in by_hand.INFO_KEYS)]
             values = [it.get("platform") if isinstance(it, dict) else None for it in holders]
-            strings = [it if isinstance(it, str) else None for it in [event.get("country"), *values]]
+            values = [event.get("country"), *values]
+            strings = [it if isinstance(it, str) else None for it in values]
             expected.append((record_id, json.dumps(event, sort_keys=True), *strings))
     rows = events.enrich_events_stream(spark, medium_data).collect()
     found = [(row[0], json.dumps(json.loads(row[1]), sort_keys=True), *row[2:]) for row in rows]
@@ -80,7 +81,8 @@ def test_enrichment_loses_and_doubles_nothing(spark, tmp_path, inbox, stream, qu
     inbox.deliver(init(0), {"country": []})
     run(flow, crash=True)
     raw = ParquetLog(inbox.path).read(spark)
-    assert_same_rows(reconcile(raw, enriched.read(spark), quarantine.read(spark)), [(0, 4, 2, 2, 0, 0)])
+    ledger = reconcile(raw, enriched.read(spark), quarantine.read(spark))
+    assert_same_rows(ledger, [(0, 4, 2, 2, 0, 0)])
     assert_same_rows(
         quarantine.read(spark).select("payload", "reason"),
         [(b"\xff", "malformed_json"), (b'{"country": []}', "country_not_scalar")],
@@ -132,7 +134,8 @@ def test_serving_table_takes_late_corrections(spark, tmp_path, inbox, stream, ru
     inbox.deliver(purchase(2, 4.0, country=None))
     run(table.flow(stream))
     assert_same_rows(
-        table.read(), [(at(0), None, 3, 9.0, 0), (at(0), "US", 0, None, 1), (at(3000), "US", 0, None, 1)]
+        table.read(),
+        [(at(0), None, 3, 9.0, 0), (at(0), "US", 0, None, 1), (at(3000), "US", 0, None, 1)],
     )
 
 

@@ -68,8 +68,10 @@ def test_emitted_profile_allows_any_country_and_low_tiers(spark):
 
 
 def test_drift_counts_each_field_once_per_event(spark):
-    events = ['{"a":{"b":"x","b":NaN,"c":{"deep":1}},"a.b":2}', "{}", '{"a":[{"b":1}]}', '{"a":null}']
-    census = schema_drift(records(spark, events)).select("field", "json_type", "event_count", "share")
+    nested = '{"a":{"b":"x","b":NaN,"c":{"deep":1}},"a.b":2}'
+    events = [nested, "{}", '{"a":[{"b":1}]}', '{"a":null}']
+    census = schema_drift(records(spark, events))
+    census = census.select("field", "json_type", "event_count", "share")
     assert_same_rows(
         census,
         [
