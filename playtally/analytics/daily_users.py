@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.operators.decode import events_of_type, with_event_time
-from playtally.schemas import INIT, INIT_SCHEMA
+from playtally.functions import times
+from playtally.operators.decode import typed_inits
 
 REPORT_KEYS = ("date", "country", "platform")
 PAGE_ROWS = 50
 
 
 def visits(raw_records: DataFrame) -> DataFrame:
-    """The report keys and ``user_id`` of every init event, as the client sent them."""
-    inits = with_event_time(events_of_type(raw_records, INIT, INIT_SCHEMA))
-    return inits.select(F.col("event_date").alias("date"), "country", "platform", "user_id")
+    """Who opened the game under which report keys, as the clients sent them."""
+    dated = typed_inits(raw_records).withColumn("date", times.day_of(F.col("event_time")))
+    return dated.select(*REPORT_KEYS, "user_id", "arrived_at")
 
 
 def daily_unique_users(raw_records: DataFrame) -> DataFrame:

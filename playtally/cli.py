@@ -13,7 +13,7 @@ import threading
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -118,8 +118,9 @@ def show(spark: SparkSession, args: Namespace) -> None:
 
 
 def refresh_report(spark: SparkSession, args: Namespace) -> None:
-    """Merge the days of raw records that the stored daily report has not seen yet."""
-    StoredDailyReport(spark, args.table).refresh(open_log(args.raw, args).read(spark), args.through)
+    """Merge the raw records that the stored daily report has not seen yet."""
+    raw = open_log(args.raw, args).read_stream(spark)
+    _stream([StoredDailyReport(spark, args.table).flow(raw)], args)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -175,7 +176,7 @@ def build_parser() -> ArgumentParser:
     command(enrich, _log_options, _stream_options)
     for job in (kpis, dashboard, run_all):
         command(job, _log_options, _stream_options, _window_options)
-    for job in (land, serve_kpis):
+    for job in (land, serve_kpis, refresh_report):
         command(job, _log_options, _stream_options, _table_option)
 
     options = command(drop_resends, _log_options, _stream_options)
@@ -186,12 +187,6 @@ def build_parser() -> ArgumentParser:
     options = command(show, _log_options, _workspace_option, _rows_option)
     options.add_argument("view", choices=views)
 
-    options = command(refresh_report, _log_options, _table_option)
-    yesterday = datetime.now(timezone.utc).date() - timedelta(days=1)
-    options.add_argument(
-        "--through", type=date.fromisoformat, default=yesterday, help="last complete arrival day"
-    )
-
     options = command(backfill, _data_option, _table_option)
     options.add_argument("--first-day", type=date.fromisoformat)
     options.add_argument("--last-day", type=date.fromisoformat)

@@ -1,23 +1,22 @@
-"""The daily user report as a job: printed from the whole log, or kept up to date day by day."""
+"""The daily user report as a job: printed from the whole log, or kept up to date load by load."""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.analytics.daily_users import PAGE_ROWS, REPORT_KEYS, daily_unique_users, visits
 from playtally.functions import times
-from playtally.operators.joins import join_with_nulls
 from playtally.sources.logs import Log
 from playtally.storage.batches import BATCH, BatchTable
 from playtally.storage.versioned import VersionedTable
+from playtally.streaming.runner import Flow
 
 _REPORT = (
     "date date, country string, platform string, distinct_users bigint,"
     " first_load date, last_change date"
 )
+_VISITOR_KEYS = (*REPORT_KEYS, "user_id")
 
 
 def print_daily_report(spark: SparkSession, raw: Log, rows: int = PAGE_ROWS) -> None:
@@ -26,48 +25,42 @@ def print_daily_report(spark: SparkSession, raw: Log, rows: int = PAGE_ROWS) ->
 
 
 class StoredDailyReport:
-    """The report under ``path``, refreshed from one day of arrivals at a time.
+    """The report under ``path``, refreshed from the raw records that are new since the last load.
 
-    Distinct counts cannot be added up, so beside the report it keeps who was seen on which date. A
-    late event is then checked against that one date's users, and the log is never read again.
-    ``first_load`` is the arrival day that created a row, ``last_change`` the last that raised it.
+    A load is a batch of a stream, whose checkpoint knows what has been read. Distinct counts cannot
+    be added up, so beside the report it keeps who was seen on which date, and a late event is
+    checked against that one date's users. ``first_load`` is the arrival day that created a row,
+    ``last_change`` the last that raised its count.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._visitors = BatchTable(f"{path}/visitors", split_by="date")
         self._report = VersionedTable(spark, f"{path}/report", _REPORT, split_by="date")
 
+    def flow(self, raw: DataFrame) -> Flow:
+        return Flow("Daily Report", visits(raw), self._load)
+
     def read(self) -> DataFrame:
         return self._report.read()
 
-    def refresh(self, raw_records: DataFrame, through: date | None = None) -> None:
-        """Load, in order, each arrival day after the last finished one.
-
-        A finished day is not read again, so ``through`` should be the last day that is complete.
-        """
-        arrival = F.col("arrived_at")
-        finished = self._report.progress
-        first = None if finished is None else date.fromordinal(finished) + timedelta(days=1)
-        waiting = raw_records.where(times.within_days(arrival, first, through))
-        for (day,) in sorted(waiting.select(times.day_of(arrival)).distinct().collect()):
-            self._load(raw_records.where(times.within_days(arrival, day, day)), day)
-
-    def _load(self, records: DataFrame, day: date) -> None:
-        load = day.toordinal()
-        arrived = visits(records).distinct()
-        dates = self._visitors.append(arrived.hint("rebalance", "date"), load)
-        seen = self._visitors.read(self._spark, arrived.schema, dates)
-        newcomers = join_with_nulls(
-            seen.where(F.col(BATCH) == load),
-            seen.where(F.col(BATCH) < load),
-            [*REPORT_KEYS, "user_id"],
-            "left_anti",
+    def _load(self, new_visits: DataFrame, load: int) -> None:
+        first_day = times.day_of(F.min("arrived_at")).alias("arrival_day")
+        visitors = new_visits.groupBy(*_VISITOR_KEYS).agg(first_day)
+        dates = self._visitors.append(visitors.hint("rebalance", "date"), load)
+        day = F.col("arrival_day")
+        gains = (
+            self._visitors.read(visitors.sparkSession, visitors.schema, dates)
+            .groupBy(*_VISITOR_KEYS)
+            .agg(F.min(BATCH).alias(BATCH), F.min(day).alias("arrival_day"))
+            .where(F.col(BATCH) == load)
+            .groupBy(*REPORT_KEYS)
+            .agg(
+                F.count("user_id").alias("distinct_users"),
+                F.min(day).alias("first_load"),
+                F.max(F.when(F.col("user_id").isNotNull(), day)).alias("last_change"),
+            )
         )
-        gains = newcomers.groupBy(*REPORT_KEYS).agg(F.count("user_id").alias("distinct_users"))
-        last_change = F.when(F.col("distinct_users") > 0, F.lit(day))
-        changes = gains.withColumns({"first_load": F.lit(day), "last_change": last_change})
-        self._report.merge(changes, _add_gains, load)
+        self._report.merge(gains, _add_gains, load)
 
 
 def _add_gains(stored: DataFrame, gains: DataFrame) -> DataFrame:

@@ -6,13 +6,11 @@ edges to vertices are salted, because a hub can touch a large share of all edges
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.history import stack
-from playtally.operators.joins import BusyKeys, salted_join
+from playtally.operators.joins import BusyKeys
 from playtally.storage.scratch import materialize, materialize_measuring
 
 _ENDS = ("src", "dst")
@@ -52,29 +50,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     on any graph, long chains included, so the number of steps is logarithmic (randomised
     contraction; Boegeholz, Brand and Todor, ICDE 2020).
     """
-    merges = []
-    remaining = edges.select("src", "dst")
-    for step in itertools.count():
-        links = both_ways(remaining)
-        priorities = (
-            F.struct(F.xxhash64(F.lit(f"step {step}"), end), F.col(end).alias("id"))
-            for end in _ENDS
-        )
-        leader = F.min(F.least(*priorities))["id"].alias("component")
-        merges.append(materialize(links.groupBy(F.col("src").alias("id")).agg(leader)))
-
-        hubs = BusyKeys.of(links, "src")
-        for end in _ENDS:
-            remaining = hubs.join(remaining, merges[-1].toDF(end, f"new_{end}"), end)
-        across = remaining.where(F.col("new_src") != F.col("new_dst"))
-        merged = across.select(F.least("new_src", "new_dst"), F.greatest("new_src", "new_dst"))
-        remaining, count = materialize_measuring(merged.toDF(*_ENDS).distinct(), F.count("*"))
-        if count == 0:
-            break
-
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        followed = salted_join(earlier, labels.toDF("component", "later"), "component", "left")
+    steps: list[tuple[DataFrame, BusyKeys]] = []
+    remaining = edges.select(*_ENDS)
+    while not steps or not remaining.isEmpty():
+        vertices = materialize(_choose_leaders(remaining, seed=f"step {len(steps)}"))
+        leaders, hubs = vertices.select("id", "component"), BusyKeys.of_counts(vertices, "id")
+        steps.append((leaders, hubs))
+        remaining = materialize(_contract(remaining, leaders, hubs))
+
+    # A leader's followers are among its neighbours, so the same hubs are busy on the way back.
+    labels, _ = steps.pop()
+    for leaders, hubs in reversed(steps):
+        followed = hubs.join(leaders, labels.toDF("component", "later"), "component", "left")
         labels = followed.select("id", F.coalesce("later", "component").alias("component"))
     return materialize(labels)
 
@@ -106,6 +93,23 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(*ends)), *edges.drop("src", "dst").columns)
 
 
+def _choose_leaders(edges: DataFrame, seed: str) -> DataFrame:
+    """Each vertex with its ``count`` of edges and the neighbour, or itself, of least hash."""
+    candidates = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in _ENDS)
+    leader = F.min(F.least(*candidates))["id"]
+    by_vertex = both_ways(edges).groupBy(F.col("src").alias("id"))
+    return by_vertex.agg(leader.alias("component"), F.count("*").alias("count"))
+
+
+def _contract(edges: DataFrame, leaders: DataFrame, hubs: BusyKeys) -> DataFrame:
+    """The edges between different leaders, each once."""
+    for end in _ENDS:
+        edges = hubs.join(edges, leaders.toDF(end, f"new_{end}"), end)
+    across = edges.where(F.col("new_src") != F.col("new_dst"))
+    ordered = across.select(F.least("new_src", "new_dst"), F.greatest("new_src", "new_dst"))
+    return ordered.toDF(*_ENDS).distinct()
+
+
 def _numbered_vertices(edges: DataFrame) -> DataFrame:
     """Each vertex with its weights and a ``number``, which is cheaper to join on than its id."""
     weight = F.col("weight")

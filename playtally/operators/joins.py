@@ -38,10 +38,17 @@ class BusyKeys:
         """Find the busy keys in a sample of the key column."""
         limit = rows_per_salt or skew.busy_key_rows(rows.sparkSession)
         step = skew.sample_step(limit)
-        most = _SALTS_PER_TASK * skew.shuffle_tasks(rows.sparkSession)
-        counts = rows.select(key).sample(1 / step, seed=0).groupBy(F.xxhash64(key)).count()
-        busiest = counts.where(F.col("count") * step > limit).orderBy(F.desc("count")).take(most)
-        return cls({it: min(math.ceil(count * step / limit), most) for it, count in busiest})
+        sampled = rows.select(key).sample(1 / step, seed=0).groupBy(key).count()
+        return cls.of_counts(sampled.withColumn("count", F.col("count") * step), key, limit)
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame, key: str, rows_per_salt: int | None = None) -> BusyKeys:
+        """Pick the busy keys from a table that has each key's ``count`` already."""
+        limit = rows_per_salt or skew.busy_key_rows(counts.sparkSession)
+        most = _SALTS_PER_TASK * skew.shuffle_tasks(counts.sparkSession)
+        busy = counts.where(F.col("count") > limit).select(F.xxhash64(key), "count")
+        busiest = busy.orderBy(F.desc("count")).take(most)
+        return cls({key_hash: min(math.ceil(count / limit), most) for key_hash, count in busiest})
 
     def contains(self, key: str) -> Column:
         return F.xxhash64(key).isin(list(self.salts))

@@ -11,6 +11,7 @@ from playtally.jobs.profiles import PlayerProfiles
 from playtally.operators.history import all_events
 from playtally.sources.tables import Tables
 from playtally.storage.scratch import new_workspace, store
+from playtally.streaming.replay import Replay
 
 
 def daily_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +26,10 @@ def daily_unique_users_first50(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_users_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the stored daily report from one day of arrivals at a time."""
-    report = StoredDailyReport(spark, new_workspace(spark, "daily-report"))
-    report.refresh(Tables(spark, data_dir).raw_log.read(spark))
+    workspace = new_workspace(spark, "daily-report")
+    replay = Replay.daily(Tables(spark, data_dir).raw_log.read(spark), f"{workspace}/replay")
+    report = StoredDailyReport(spark, f"{workspace}/table")
+    replay.play(report.flow(replay.log.read_stream(spark)))
     return report.read()
 
 

@@ -32,6 +32,11 @@ class Replay:
         """One delivery per clock hour of arrival, numbered by the hour's first Unix second."""
         return cls(records, times.unix_seconds(times.hour_start(F.col("arrived_at"))), path)
 
+    @classmethod
+    def daily(cls, records: DataFrame, path: str) -> Replay:
+        """One delivery per UTC day of arrival."""
+        return cls(records, F.unix_date(times.day_of(F.col("arrived_at"))), path)
+
     @classmethod
     def in_parts(cls, records: DataFrame, parts: int, path: str) -> Replay:
         """Deliveries that cover equally long stretches of arrival time."""

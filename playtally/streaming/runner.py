@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.storage.folder import Folder
+from playtally.storage.scratch import is_single_machine
 
 logger = logging.getLogger(__name__)
 
@@ -98,6 +99,9 @@ def _start(flow: Flow, checkpoints: str, every: str | None) -> StreamingQuery:
         settings |= _FOR_UPDATES
     if Folder(spark, checkpoints).is_local():
         settings |= _FOR_LOCAL_DISKS
+    if is_single_machine(spark):
+        # State partitions are never coalesced, and Spark's default of 200 would swamp a few cores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _defaults(spark, settings):
         return (
             flow.rows.writeStream.queryName(flow.name)

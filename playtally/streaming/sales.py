@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +53,7 @@ def purchase_bursts(
         times.is_ahead(time, F.col("arrived_at")).alias("is_ahead"),
     )
     windows = (
-        with_guarded_watermark(bought, F.col("is_ahead"), lateness)
+        with_guarded_watermark(_without_nearby_copies(bought), F.col("is_ahead"), lateness)
         .drop("is_ahead")
         .dropDuplicates()
         .groupBy(F.window(time, window, slide), "user_id")
@@ -59,3 +62,17 @@ def purchase_bursts(
     alerts = with_window_bounds(windows.where(F.col("purchases") >= min_purchases))
     rows = alerts.select("user_id", "window_start", "window_end", "purchases", "amount")
     return ChangeFeed("Purchase Bursts", rows, ["user_id", "window_start"], path)
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Fold equal rows within each Arrow batch.
+
+    A stream's ``dropDuplicates`` shuffles every row, so a flood of copies would land in one task.
+    """
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(fold, rows.schema)

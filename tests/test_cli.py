@@ -66,7 +66,7 @@ def test_commands_that_maintain_tables_from_a_log(spark, command, raw, tmp_path)
     assert spark.read.parquet(f"{tmp_path}/events").count() == 2
     command(f"serve-kpis --enriched {raw} --table {tmp_path}/serving {once}")
     assert ServingTable(spark, f"{tmp_path}/serving").read().first().total_purchases == 2
-    command(f"refresh-report --raw {raw} --table {tmp_path}/report --through 2025-03-17")
+    command(f"refresh-report --raw {raw} --table {tmp_path}/report {once}")
     assert StoredDailyReport(spark, f"{tmp_path}/report").read().count() == 1
 
 

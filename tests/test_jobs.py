@@ -11,6 +11,7 @@ from playtally.plans.sql import statements
 from playtally.sources.logs import ParquetLog
 from playtally.sources.tables import Tables
 from playtally.storage.versioned import VersionedTable
+from playtally.streaming.runner import run_available
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import Inbox, at, init, write_tables
 
@@ -18,35 +19,44 @@ DAY = 86400
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 3, day) for day in (17, 18, 19))
 
 
+def refresh_report(spark, folder) -> StoredDailyReport:
+    report = StoredDailyReport(spark, str(folder / "report"))
+    raw = ParquetLog(str(folder / "inbox")).read_stream(spark)
+    run_available([report.flow(raw)], str(folder / "checkpoints"))
+    return report
+
+
 def test_daily_report_corrects_earlier_days_without_rereading_them(spark, tmp_path):
-    first, later = Inbox(tmp_path / "first"), Inbox(tmp_path / "later")
-    first.deliver(init(0, "a"), arrived_at=at(0))
-    first.deliver(init(0, "not-due-yet"), arrived_at=at(DAY))
-    later.deliver(init(0, "day-already-loaded"), arrived_at=at(0))
-    later.deliver(init(0, "a"), init(0, "late"), init(DAY, None), arrived_at=at(DAY))
-    later.deliver(init(0, "late"), init(0, None), arrived_at=at(2 * DAY))
-    later.deliver("no init on this day", arrived_at=at(3 * DAY))
-
-    path = str(tmp_path / "report")
-    StoredDailyReport(spark, path).refresh(ParquetLog(first.path).read(spark), through=MONDAY)
-    for _ in range(2):
-        StoredDailyReport(spark, path).refresh(ParquetLog(later.path).read(spark))
+    inbox = Inbox(tmp_path / "inbox")
+    inbox.deliver(init(0, "a"), arrived_at=at(0))
+    refresh_report(spark, tmp_path)
+    # Made-up damage, which would fail any load that read the first day again.
+    (tmp_path / "inbox" / "0.parquet").write_bytes(b"no longer Parquet")
+    inbox.deliver(init(0, "a"), init(0, "late"), init(DAY, None), arrived_at=at(DAY))
+    inbox.deliver(init(0, "late"), init(0, None), arrived_at=at(2 * DAY))
+    refresh_report(spark, tmp_path)
+    inbox.deliver("no init on this day", arrived_at=at(3 * DAY))
+    refresh_report(spark, tmp_path)
     assert_same_rows(
-        StoredDailyReport(spark, path).read(),
+        refresh_report(spark, tmp_path).read(),
         [(MONDAY, "US", "ios", 2, MONDAY, TUESDAY), (TUESDAY, "US", "ios", 0, TUESDAY, TUESDAY)],
     )
 
 
-def test_daily_report_recovers_from_a_crash_between_its_two_tables(spark, tmp_path, monkeypatch):
-    inbox = Inbox(tmp_path / "inbox")
-    inbox.deliver(init(0, "a"), init(0, "b"))
-    raw = ParquetLog(inbox.path).read(spark)
-    report = StoredDailyReport(spark, str(tmp_path / "out"))
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(VersionedTable, "merge", lambda *_: 1 / 0)
-        report.refresh(raw)
-    report.refresh(raw)
-    assert [row.distinct_users for row in report.read().collect()] == [2]
+@pytest.mark.parametrize("merged", [False, True], ids=["before the merge", "after the merge"])
+def test_daily_report_recovers_from_a_crash(spark, tmp_path, monkeypatch, merged):
+    Inbox(tmp_path / "inbox").deliver(init(0, "a"), init(0, "b"))
+    merge = VersionedTable.merge
+
+    def crash(*arguments):
+        if merged:
+            merge(*arguments)
+        raise RuntimeError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+        patch.setattr(VersionedTable, "merge", crash)
+        refresh_report(spark, tmp_path)
+    assert [row.distinct_users for row in refresh_report(spark, tmp_path).read().collect()] == [2]
 
 
 def test_backfill_replaces_only_the_chosen_days(spark, tmp_path_factory):
