@@ -30,6 +30,7 @@ from playtally.streaming import runner
 from playtally.streaming.enrichment import Quarantine, TypedLanding, enrichment_flow
 from playtally.streaming.event_time import Timing
 from playtally.streaming.kpis import KpiBoard
+from playtally.streaming.progress import ProgressLogger
 from playtally.streaming.resends import ResendFilter
 from playtally.streaming.serving import ServingTable
 from playtally.streaming.sinks import LiveView
@@ -49,10 +50,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"playtally {args.command}")
     builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    builder = builder.config("spark.ui.showConsoleProgress", "false")
     if args.master:
         builder = builder.master(args.master)
     try:
         with builder.getOrCreate() as spark:
+            spark.streams.addListener(ProgressLogger())
             args.job(spark, args)
     except Exception:
         logger.exception("%s failed", args.command)

@@ -22,7 +22,7 @@ from playtally.operators.joins import join_with_nulls
 
 SLICE = "_slice"
 
-# These bound all that reaches the driver or is broadcast: one row per draw.
+# These bound all that is collected or broadcast: one row per draw.
 _DRAWS_PER_TASK = 64
 _MAX_DRAWS = 100_000
 # Any key can be drawn once or twice by chance.

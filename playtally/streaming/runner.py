@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
@@ -14,8 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from playtally.storage.folder import Folder
 from playtally.storage.scratch import is_single_machine
 
-logger = logging.getLogger(__name__)
-
 Sink = Callable[[DataFrame, int], None]
 
 EVERY_MINUTE = "1 minute"
@@ -92,7 +89,6 @@ def running(
 
 
 def _start(flow: Flow, checkpoints: str, every: str | None) -> StreamingQuery:
-    logger.info("Starting stream %s", flow.name)
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     spark, settings = flow.rows.sparkSession, dict(_FOR_ALL_STREAMS)
     if flow.output_mode == "update":

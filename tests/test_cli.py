@@ -1,6 +1,9 @@
 import json
+import os
 import subprocess
 import sys
+import threading
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -101,14 +104,35 @@ def test_commands_over_a_data_folder(spark, command, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out").first().payers == 1
 
 
-def test_a_failing_job_exits_non_zero(tmp_path):
-    line = f"-m playtally daily-report --master local[1] --raw parquet:{tmp_path}/missing"
-    result = subprocess.run(
-        [sys.executable, *line.split()],
+@contextmanager
+def process(line: str):
+    """The command line in a process of its own, which is killed if it hangs."""
+    with subprocess.Popen(
+        [sys.executable, "-m", "playtally", *line.split(), "--master", "local[1]"],
         cwd=Path(cli.__file__).parent.parent,
-        capture_output=True,
+        env=os.environ | {"PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"},
+        stderr=subprocess.PIPE,
         text=True,
-        timeout=300,
-    )
-    assert result.returncode == 1
-    assert "daily-report failed" in result.stderr
+    ) as started:
+        watchdog = threading.Timer(300, started.kill)
+        watchdog.start()
+        try:
+            yield started
+        finally:
+            watchdog.cancel()
+            started.kill()
+
+
+def test_a_failing_job_exits_non_zero(tmp_path):
+    with process(f"daily-report --raw parquet:{tmp_path}/missing") as job:
+        assert "daily-report failed" in job.stderr.read()
+        assert job.wait() == 1
+
+
+def test_an_endless_job_logs_its_progress_and_stops_cleanly_on_a_signal(raw, tmp_path):
+    options = f"--raw {raw} --enriched parquet:{tmp_path}/enriched --workspace {tmp_path}/work"
+    with process(f"enrich {options}") as job:
+        assert any("Enrichment, batch 0: 3 records" in line for line in job.stderr)
+        job.terminate()
+        assert "failed" not in job.stderr.read()
+        assert job.wait() == 0
