@@ -42,15 +42,18 @@ DEFAULT_SERVERS = "kafka:29092"
 DEFAULT_RAW_LOG = "kafka:events-raw"
 DEFAULT_ENRICHED_LOG = "kafka:events-enriched"
 
+_SESSION = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command in a session of its own, and return the exit code."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"playtally {args.command}")
-    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    builder = builder.config("spark.ui.showConsoleProgress", "false")
+    builder = SparkSession.builder.appName(f"playtally {args.command}").config(map=_SESSION)
     if args.master:
         builder = builder.master(args.master)
     try:
@@ -70,7 +73,7 @@ def daily_report(spark: SparkSession, args: Namespace) -> None:
 
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Stream the raw log into the enriched log, with a quarantine for what cannot be enriched."""
-    raw = open_log(args.raw, args).read_stream(spark)
+    raw = open_log(args.raw, args).in_portions(spark).read_stream(spark)
     _stream([enrichment_flow(raw, open_log(args.enriched, args), _quarantine(args))], args)
 
 
@@ -94,7 +97,7 @@ def run_all(spark: SparkSession, args: Namespace) -> None:
 
 def land(spark: SparkSession, args: Namespace) -> None:
     """Stream the raw log into an enriched, typed table split by day."""
-    raw = open_log(args.raw, args).read_stream(spark)
+    raw = open_log(args.raw, args).in_portions(spark).read_stream(spark)
     _stream([TypedLanding(raw, args.table, _quarantine(args, "landing-quarantine")).flow()], args)
 
 

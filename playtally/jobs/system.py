@@ -34,7 +34,8 @@ class TelemetrySystem:
         self._raw = raw
         self.checkpoints = f"{workspace}/checkpoints"
         self.quarantine = Quarantine(f"{workspace}/quarantine")
-        enrichment = enrichment_flow(raw.read_stream(spark), enriched, self.quarantine)
+        records = raw.in_portions(spark).read_stream(spark)
+        enrichment = enrichment_flow(records, enriched, self.quarantine)
         self.kpis = KpiBoard(enriched.read_stream(spark), f"{workspace}/kpis", timing)
         self.flows = [enrichment, *self.kpis.flows(show)]
 

@@ -74,7 +74,7 @@ def enrich_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log through enrichment, and return the enriched log and its changed values."""
     workspace = new_workspace(spark, "enrichment")
     enriched = ParquetLog(f"{workspace}/enriched")
-    raw = Tables(spark, data_dir).raw_log.read_stream(spark)
+    raw = Tables(spark, data_dir).raw_log.in_portions(spark).read_stream(spark)
     flow = enrichment_flow(raw, enriched, Quarantine(f"{workspace}/quarantine"))
     run_available([flow], f"{workspace}/checkpoints")
     return enrich.enriched_values(enriched.read(spark))
@@ -83,7 +83,7 @@ def enrich_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log into a typed table split by day, and count what landed."""
     workspace = new_workspace(spark, "landing")
-    raw = Tables(spark, data_dir).raw_log.read_stream(spark)
+    raw = Tables(spark, data_dir).raw_log.in_portions(spark).read_stream(spark)
     landing = TypedLanding(raw, f"{workspace}/events", Quarantine(f"{workspace}/quarantine"))
     run_available([landing.flow()], f"{workspace}/checkpoints")
     groups = landing.read().groupBy("event_date", "event_type", "country", "platform")

@@ -6,7 +6,7 @@ All three give and take the same records, so every job runs on any of them.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from playtally.functions import times
 from playtally.sources.files import file_stream
 from playtally.storage.batches import BatchTable, batch_name
 from playtally.storage.folder import Folder
+from playtally.storage.scratch import is_single_machine
 
 RECORD = (
     StructType()
@@ -30,6 +31,10 @@ _MAX_TOPIC_PARTITIONS = 1 << 16
 _MIN_BYTES_PER_TASK = 256 << 10
 _SPLITS_WELL_BYTES = 32 << 20
 
+# The size of a portion: a few minutes of work for each core.
+_PORTION_RECORDS_PER_CORE = 4_000_000
+_PORTION_BYTES_PER_CORE = 256 << 20
+
 
 class Log(Protocol):
     """A growing collection of ``RECORD`` rows, ordered by ``arrived_at``, then ``record_id``."""
@@ -38,7 +43,13 @@ class Log(Protocol):
         """Everything in the log now, from its earliest record."""
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The log as a stream."""
+        """The log as a stream. A batch takes all that has arrived since the one before."""
+
+    def in_portions(self, spark: SparkSession) -> Log:
+        """The same log, streaming a backlog in batches of a size that the cluster can cache.
+
+        Portions do not follow arrival order, so they suit only jobs that take records one by one.
+        """
 
     def append(self, records: DataFrame, batch_id: int) -> None:
         """Add one numbered batch of records."""
@@ -81,6 +92,10 @@ class KafkaTopic:
         options = self.reader_options(self.starting_offsets)
         return kafka_records(spark.readStream.format("kafka").options(**options).load())
 
+    def in_portions(self, spark: SparkSession) -> KafkaTopic:
+        size = _PORTION_RECORDS_PER_CORE * _expected_cores(spark)
+        return replace(self, options={"maxOffsetsPerTrigger": str(size), **self.options})
+
     def append(self, records: DataFrame, batch_id: int) -> None:
         messages = records.select(F.col("payload").alias("value"))
         messages.write.format("kafka").options(**self.writer_options()).save()
@@ -90,12 +105,25 @@ class KafkaTopic:
 
 
 @dataclass(frozen=True)
-class ParquetLog:
-    """A log kept as a Parquet file or folder. Appending the same batch again adds nothing."""
+class _FileLog:
+    """A log kept as files. Appending the same batch again adds nothing."""
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def in_portions(self, spark: SparkSession) -> Log:
+        if "maxFilesPerTrigger" in self.options:
+            return self
+        size = _PORTION_BYTES_PER_CORE * _expected_cores(spark)
+        return replace(self, options={"maxBytesPerTrigger": str(size), **self.options})
+
+    def create(self, spark: SparkSession) -> None:
+        Folder(spark, self.path).create()
+
+
+class ParquetLog(_FileLog):
+    """A log kept as a Parquet file or folder."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         return self._spread(spark.read.schema(RECORD).parquet(self.path).select(RECORD.names))
 
@@ -105,9 +133,6 @@ class ParquetLog:
     def append(self, records: DataFrame, batch_id: int) -> None:
         BatchTable(self.path).append(records.select(RECORD.names), batch_id)
 
-    def create(self, spark: SparkSession) -> None:
-        Folder(spark, self.path).create()
-
     def _spread(self, records: DataFrame) -> DataFrame:
         """Deal one smallish file out to all cores: a single task would have to decode all of it."""
         spark = records.sparkSession
@@ -118,17 +143,12 @@ class ParquetLog:
         return records.repartition(tasks, "record_id")
 
 
-@dataclass(frozen=True)
-class JsonLinesLog:
+class JsonLinesLog(_FileLog):
     """A log kept as text files with one payload per line.
 
     A line has no ``record_id`` or ``partition_no``, and arrives when its file was last modified.
-    Appending the same batch again adds nothing.
     """
 
-    path: str
-    options: Mapping[str, str] = field(default_factory=dict)
-
     def read(self, spark: SparkSession) -> DataFrame:
         return _line_records(spark.read.text(self.path, recursiveFileLookup=True))
 
@@ -145,9 +165,6 @@ class JsonLinesLog:
             records.where(F.length("payload") > 0).select(line).write.text(folder / draft)
             folder.publish(draft, batch_name(batch_id))
 
-    def create(self, spark: SparkSession) -> None:
-        Folder(spark, self.path).create()
-
 
 def kafka_records(messages: DataFrame) -> DataFrame:
     """Log records from the connector's rows. The id is unique and rises within each partition."""
@@ -159,6 +176,14 @@ def kafka_records(messages: DataFrame) -> DataFrame:
     )
 
 
+def _expected_cores(spark: SparkSession) -> int:
+    """A cluster that grows on demand starts with few cores, but its shuffles are sized for all."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_machine(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _line_records(lines: DataFrame) -> DataFrame:
     return lines.select(
         F.lit(None).cast("long").alias("record_id"),

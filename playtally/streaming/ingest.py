@@ -24,7 +24,8 @@ class LineTally:
         event_type, unreadable = F.col("event_type"), ~F.col("is_event")
         kind = F.when(unreadable, "unreadable").when(event_type.isin(*EVENT_TYPES), event_type)
         self._lines = with_event_time(decode_events(records, UNIFIED_SCHEMA)).select(
-            *records.columns,
+            *records.drop("payload").columns,
+            F.when(unreadable, F.col("payload")).alias("payload"),
             kind.otherwise("other").alias("kind"),
             F.when(has_usable_time(), F.col("event_time")).alias("event_time"),
             F.when(unreadable, unreadable_reason()).alias("reason"),

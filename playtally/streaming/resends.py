@@ -18,7 +18,6 @@ from playtally.functions import times
 from playtally.operators.history import having
 from playtally.sources.logs import Log
 from playtally.storage.batches import BatchTable
-from playtally.storage.scratch import cached
 from playtally.streaming.runner import Flow
 
 _CHAIN = (
@@ -53,14 +52,13 @@ class ResendFilter:
 
     def _keep_firsts(self, batch: DataFrame, batch_id: int) -> None:
         spark, chains = batch.sparkSession, BatchTable(self.path)
-        with cached(batch):
-            earlier = chains.read_batches(spark, _CHAIN, [batch_id - 1])
-            chains.append(self._extend(earlier, batch), batch_id)
-            firsts = chains.read_batches(spark, _CHAIN, [batch_id]).select("first.record_id")
-            self.kept.append(batch.join(firsts, "record_id", "left_semi"), batch_id)
+        earlier = chains.read_batches(spark, _CHAIN, [batch_id - 1])
+        chains.append(self._extend(earlier, batch), batch_id)
+        firsts = chains.read_batches(spark, _CHAIN, [batch_id]).select("first.record_id")
+        self.kept.append(batch.join(firsts, "record_id", "left_semi"), batch_id)
 
     def _extend(self, earlier: DataFrame, batch: DataFrame) -> DataFrame:
-        """The chains after a batch, without those that had ended before it began."""
+        """The chains after a batch, without those that the earlier batches saw end."""
         arrival = F.col("arrived_at")
         # Copies within one gap-long slot are always in one chain. Folding them before the shuffle
         # leaves a payload one row per slot, however often it floods the log.
@@ -71,8 +69,8 @@ class ResendFilter:
             F.count("*").alias("copies"),
         )
         reach = times.plus_seconds(F.col("last_arrival"), self.gap_seconds)
-        has_ended = reach < batch.agg(F.min(arrival)).scalar()
-        pieces = pieces.select(_CHAIN.names).union(earlier.where(~has_ended.eqNullSafe(True)))
+        may_go_on = reach >= earlier.agg(F.max("last_arrival")).scalar()
+        pieces = pieces.select(_CHAIN.names).union(earlier.where(may_go_on))
 
         in_order = Window.partitionBy("digest").orderBy("first")
         reached = F.max(reach).over(in_order.rowsBetween(Window.unboundedPreceding, -1))

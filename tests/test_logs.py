@@ -1,8 +1,10 @@
 from datetime import timezone
 
+from playtally.sources import logs
 from playtally.sources.logs import RECORD, JsonLinesLog, KafkaTopic, ParquetLog, kafka_records
+from playtally.streaming.runner import Flow, run_available
 from tests.compare import assert_same_rows
-from tests.made_up import NOON, records
+from tests.made_up import NOON, Inbox, records
 
 # Made-up payloads, two of them not even UTF-8.
 PAYLOADS = [b'{"a":\r\n1}', b"\x1f\x8b\xff\r\xfe", "café".encode("latin-1"), b" ", b"", None]
@@ -26,6 +28,22 @@ def test_json_lines_keep_all_bytes_but_line_breaks(spark, tmp_path):
     assert_same_rows(log.read(spark).select("payload"), [(line,) for line in lines])
 
 
+def test_a_backlog_is_streamed_in_portions_only_on_request(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "_PORTION_BYTES_PER_CORE", 1)
+    inbox = Inbox(tmp_path / "inbox")
+    for _ in range(3):
+        inbox.deliver("a", "b")
+
+    def batch_sizes(log, name: str) -> list[int]:
+        sizes = []
+        flow = Flow(name, log.read_stream(spark), lambda batch, _: sizes.append(batch.count()))
+        run_available([flow], str(tmp_path / "checkpoints"))
+        return sizes
+
+    assert batch_sizes(ParquetLog(inbox.path), "whole") == [6]
+    assert batch_sizes(ParquetLog(inbox.path).in_portions(spark), "portions") == [2, 2, 2]
+
+
 def test_kafka_options():
     options = {"minPartitions": "64", "kafka.acks": "all"}
     topic = KafkaTopic("broker:9092", "events", options=options)
