@@ -20,11 +20,13 @@ JSON null is SQL null. Everything in this module works on such marked values, in
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playtally.functions.binding import using
+
 _MARK = " "
 _MEMBERS = "map<string,string>"
 _END = '{"end":""}'
@@ -65,13 +67,13 @@ def unmark_json(text: Column) -> Column:
 def parse_fields(text: Column, keys: Iterable[str]) -> Column:
     """A struct of some keys' values, indexed by ``marked(key)``; null unless text is one object."""
     document = _parse_with_end(text, _struct_of([*map(marked, keys), "end"]))
-    return _using(document, _whole_object)
+    return using(document, _whole_object)
 
 
 def parse_members(text: Column) -> Column:
     """A map of all marked keys and values; null unless the text is one object."""
-    members = _using(_parse_with_end(text, _MEMBERS), _whole_object)
-    return _using(members, _last_value_per_key)
+    members = using(_parse_with_end(text, _MEMBERS), _whole_object)
+    return using(members, _last_value_per_key)
 
 
 def is_json(text: Column) -> Column:
@@ -87,7 +89,7 @@ def as_fields(value: Column, keys: Iterable[str]) -> Column:
 
 def as_members(value: Column) -> Column:
     """A nested object in the shape of ``parse_members``; null for other values."""
-    return F.when(is_object(value), _using(F.from_json(value, _MEMBERS), _last_value_per_key))
+    return F.when(is_object(value), using(F.from_json(value, _MEMBERS), _last_value_per_key))
 
 
 def render_object(members: Column, needs_escaping: Column) -> Column:
@@ -195,11 +197,6 @@ def _last_value_per_key(members: Column) -> Column:
     return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(members)
 
 
-def _using(costly: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(costly)``, computing ``costly`` once however often the body refers to it."""
-    return F.transform(F.array(costly), body)[0]
-
-
 def _struct_of(names: Iterable[str]) -> str:
     return "struct<" + ",".join(f"`{name}`:string" for name in names) + ">"
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions import times
+from playtally.operators import skew
 from playtally.operators.history import having, once
 from playtally.operators.joins import BusyKeys, salted_join
 from playtally.operators.ordered import Ordering, sum_before
@@ -40,6 +41,8 @@ def recommend_products(
     wishes = (
         model.userFactors.withColumnRenamed("id", "user")
         .join(users, "user")
+        # These rows are about to multiply, which adaptive coalescing cannot foresee.
+        .repartition(skew.shuffle_tasks(owned.sparkSession), "user_id")
         .select("user_id", "rows", F.posexplode("features").alias("taste", "liking"))
         .withColumn("position", F.explode(F.sequence(F.lit(0), depth - 1)))
         .select("user_id", "liking", F.struct("taste", "position").alias("slot"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions import json_values as js
 from playtally.functions import times
+from playtally.functions.binding import using
 from playtally.schemas import (
     COUNTRY,
     INIT,
@@ -89,24 +90,19 @@ def to_columns(
     """Replace ``event`` by the schema's columns. ``edits`` first change marked values, by key."""
     edits = edits or {}
 
-    def typed(holder: Column, field: Field) -> Column:
-        if field.kind is Kind.OBJECT:
-            nested = F.col(field.column)
-            children = (typed(nested, child) for child in field.children)
-            return F.when(nested.isNotNull(), F.struct(*children)).alias(field.column)
-        value = holder[js.marked(field.key)]
+    def typed(holder: Column, fields: Schema) -> list[Column]:
+        return [read(holder[js.marked(field.key)], field).alias(field.column) for field in fields]
+
+    def read(value: Column, field: Field) -> Column:
         if field.key in edits:
             value = edits[field.key](value)
-        return _READERS.get(field.kind, js.as_text)(value).alias(field.column)
-
-    nested_objects = {
-        field.column: js.as_fields(marked_value(field), _keys(field.children))
-        for field in schema
-        if field.kind is Kind.OBJECT
-    }
-    others = [name for name in parsed.columns if name != "event"]
-    fields = (typed(F.col("event"), field) for field in schema)
-    return parsed.withColumns(nested_objects).select(*others, *fields)
+        if field.kind is not Kind.OBJECT:
+            return _READERS.get(field.kind, js.as_text)(value)
+        nested = js.as_fields(value, _keys(field.children))
+        children = using(nested, lambda holder: F.struct(*typed(holder, field.children)))
+        return F.when(js.is_object(value), children)
+
+    return parsed.select("*", *typed(F.col("event"), schema)).drop("event")
 
 
 def with_event_time(events: DataFrame) -> DataFrame:

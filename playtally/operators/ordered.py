@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from playtally.functions.binding import using
 from playtally.functions.constants import constant_array
 from playtally.operators import skew
 from playtally.operators.joins import join_with_nulls
@@ -134,14 +135,16 @@ class Ordering:
         """Add ``SLICE``: for a busy key the number of cuts up to the row, for other keys null."""
         position = _position(self.keys, self.order)
         cuts = F.sort_array(constant_array(self.cuts, rows.select(position).schema[0].dataType))
+        strides = [1 << bit for bit in reversed(range(len(self.cuts).bit_length() or 1))]
 
-        def advance(passed: Column, stride: Column) -> Column:
-            is_passed = F.get(cuts, passed + stride - 1) <= position
-            return F.when(is_passed, passed + stride).otherwise(passed)
+        def binary_search(wanted: Column) -> Column:
+            def advance(passed: Column, stride: Column) -> Column:
+                further = passed + stride
+                return F.when(F.try_element_at(cuts, further) <= wanted, further).otherwise(passed)
 
-        strides = [1 << bit for bit in reversed(range(len(self.cuts).bit_length() + 1))]
-        binary_search = F.aggregate(F.lit(strides), F.lit(0), advance)
-        return rows.withColumn(SLICE, F.when(self._is_busy(), binary_search))
+            return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+        return rows.withColumn(SLICE, F.when(self._is_busy(), using(position, binary_search)))
 
     def _is_busy(self) -> Column:
         return _key_hash(self.keys).isin(list({cut["_key"] for cut in self.cuts}))
