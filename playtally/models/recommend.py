@@ -79,7 +79,8 @@ def _factorise(owned: DataFrame, tastes: int) -> ALSModel:
     # The logarithm keeps an account that buys all day from bending the tastes.
     ratings = materialize(owned.select("user", "item", F.log2(F.col("count") + 1).alias("rating")))
     als = ALS(rank=tastes, implicitPrefs=True, nonnegative=True, alpha=2.0, regParam=0.2, seed=0)
-    return als.setNumBlocks(ratings.rdd.getNumPartitions()).fit(ratings)
+    blocks = max(ratings.rdd.getNumPartitions(), owned.sparkSession.sparkContext.defaultParallelism)
+    return als.setNumBlocks(blocks).fit(ratings)
 
 
 def _taste_lists(model: ALSModel, items: DataFrame) -> DataFrame:

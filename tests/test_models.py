@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from playtally.operators.skew import BUSY_KEY_SETTING
 from playtally.plans import predictions
 from playtally.plans.predictions import FORECAST_START, HOLDOUT_START
 from tests import by_hand
@@ -163,7 +164,14 @@ def recommended_lists(spark, data_dir) -> dict[str, list[str]]:
     return lists
 
 
-def test_recommendations_beat_the_best_sellers(spark, medium_data):
+@pytest.fixture(params=["50000", "50"], ids=["whole products", "sharded best-sellers"])
+def busy_key_rows(spark, request):
+    spark.conf.set(BUSY_KEY_SETTING, request.param)
+    yield
+    spark.conf.unset(BUSY_KEY_SETTING)
+
+
+def test_recommendations_beat_the_best_sellers(spark, medium_data, busy_key_rows):
     owned, later = baskets(medium_data)
     buyers = Counter(product for basket in owned.values() for product in basket)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))

@@ -57,6 +57,15 @@ def test_scans_equal_plain_windows(skewed, keys):
     assert_same_rows(scanned, plain)
 
 
+def test_cuts_from_other_rows_give_the_same_result(skewed):
+    others = skewed.withColumns({"time": F.col("id").cast("int") % 12, "id": -F.col("id")})
+    uncut = Ordering(["key"], ["time", "id"], cuts=[])
+    misfit = Ordering.of(others, ["key"], ["time", "id"])
+    scans = {"last": last_before(F.col("sparse")), "following": next_value(F.col("id"))}
+    assert misfit.cuts
+    assert_same_rows(misfit.scan(skewed, **scans), uncut.scan(skewed, **scans))
+
+
 def test_no_slice_holds_a_hot_key_whole(skewed):
     ordering = Ordering.of(skewed, ["key"], ["time", "id"])
     slices = ordering.slice(skewed).groupBy("key", SLICE)
@@ -71,6 +80,14 @@ def test_salted_join_equals_plain_join(spark, skewed, how):
     assert_same_rows(salted_join(skewed, lookup, "key", how), skewed.join(lookup, "key", how))
 
 
+def test_facts_kept_in_place_survive_losing_their_cache(spark, skewed):
+    lookup = spark.createDataFrame([("hot", 1), ("a", 2)], "key string, n int")
+    with BusyKeys.of(skewed, "key").joining(skewed, "key") as join_to_facts:
+        assert_same_rows(join_to_facts(lookup), skewed.join(lookup, "key"))
+        spark.catalog.clearCache()
+        assert_same_rows(join_to_facts(lookup), skewed.join(lookup, "key"))
+
+
 def test_salted_join_spreads_even_identical_rows(spark):
     copies = spark.range(4000, numPartitions=40).select((F.col("id") < 0).cast("int").alias("key"))
     joined = BusyKeys.of(copies, "key").join(copies, copies.distinct(), "key")

@@ -1,5 +1,7 @@
 """Properties of the physical plans that decide how the queries scale."""
 
+import re
+
 import pytest
 
 from playtally.plans import catalog
@@ -41,3 +43,17 @@ def test_only_the_needed_nested_fields_are_read(plan_of):
 def test_null_checks_reach_the_scan(plan_of):
     plan = plan_of("rolling_active_users")
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(event_time)" in plan
+
+
+def test_validation_shuffles_nothing(plan_of):
+    plan = plan_of("contract_violations")
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 2
+
+
+def test_a_history_without_busy_keys_takes_the_plain_window(plan_of):
+    plan = plan_of("win_streaks")
+    assert plan.count("Window [") == 1 and "Join" not in plan
+
+
+def test_a_history_with_busy_keys_is_shuffled_by_slice(plan_of, as_if_large):
+    assert re.search(r"hashpartitioning\(user_id#\d+, _slice#", plan_of("win_streaks"))

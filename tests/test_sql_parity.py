@@ -1,5 +1,7 @@
 """Every query with a SQL statement gives the same rows in Spark and in DuckDB."""
 
+import re
+
 import pytest
 
 from playtally.plans import catalog
@@ -15,5 +17,8 @@ def test_on_sample_data(spark, small_data, name):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_data(spark, awkward_data, as_if_large, name):
-    assert_matches_sql(catalog()[name](spark, awkward_data), awkward_data, STATEMENTS[name])
+def test_on_awkward_data(spark, awkward_data, as_if_large, capsys, name):
+    result = catalog()[name](spark, awkward_data)
+    assert_matches_sql(result, awkward_data, STATEMENTS[name])
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
