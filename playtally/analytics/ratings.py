@@ -14,7 +14,7 @@ from playtally.operators.graph import page_rank
 from playtally.operators.history import decided, once, results
 from playtally.operators.joins import BusyKeys
 from playtally.storage.folder import Folder
-from playtally.storage.scratch import materialize, new_workspace
+from playtally.storage.scratch import materialize, new_workspace, store_step
 
 # Constants of the Glicko system (Glickman, 1999).
 START_RATING = 1500.0
@@ -42,7 +42,7 @@ def skill_ratings(matches: DataFrame) -> DataFrame:
     players = empty_table(spark, _PLAYERS)
     for name in filed.names():
         monday = date.fromisoformat(name.removeprefix("week="))
-        players = materialize(_rate_week(players, games.where(F.col("week") == monday), busy))
+        players = store_step(_rate_week(players, games.where(F.col("week") == monday), busy))
     return players.drop("last_week")
 
 

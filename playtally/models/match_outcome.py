@@ -13,7 +13,7 @@ from playtally.functions import times
 from playtally.functions.constants import empty_table
 from playtally.operators.history import decided, each_player, once
 from playtally.operators.joins import BusyKeys
-from playtally.storage.scratch import materialize, materialize_measuring
+from playtally.storage.scratch import materialize, store_step
 
 _PLAYERS = "user_id string, strength double, variance double"
 _PRIOR_VARIANCE = 1.0
@@ -77,9 +77,9 @@ class Strengths:
             F.sum("information").alias("information"),
         )
         edge_step = F.zeroifnull(F.sum("surprise") / (F.sum("information") + 1 / _PRIOR_VARIANCE))
-        players, edge_change = materialize_measuring(updated, edge_step)
+        players = store_step(updated)
         moved = players.select("user_id", F.col("moved").alias("strength"), "variance")
-        return Strengths(moved, self.seat_edge + _STEP * edge_change)
+        return Strengths(moved, self.seat_edge + _STEP * players.agg(edge_step).first()[0])
 
     def _attach(self, pairings: DataFrame, busy: BusyKeys) -> DataFrame:
         for seat in "ab":

@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins and aggregations.
 
-Every step is checkpointed, so a lost executor costs one step and plans do not grow. Joins from
-edges to vertices are salted, because a hub can touch a large share of all edges.
+Every step is saved in the shared folder, so a lost executor costs one step and plans do not grow.
+Joins from edges to vertices are salted, because a hub can touch a large share of all edges.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playtally.operators.history import stack
 from playtally.operators.joins import BusyKeys
-from playtally.storage.scratch import materialize, materialize_measuring
+from playtally.storage.scratch import materialize, materialize_measuring, store_step
 
 _ENDS = ("src", "dst")
 
@@ -53,10 +53,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps: list[tuple[DataFrame, BusyKeys]] = []
     remaining = edges.select(*_ENDS)
     while not steps or not remaining.isEmpty():
-        vertices = materialize(_choose_leaders(remaining, seed=f"step {len(steps)}"))
+        vertices = store_step(_choose_leaders(remaining, seed=f"step {len(steps)}"))
         leaders, hubs = vertices.select("id", "component"), BusyKeys.of_counts(vertices, "id")
         steps.append((leaders, hubs))
-        remaining = materialize(_contract(remaining, leaders, hubs))
+        remaining = store_step(_contract(remaining, leaders, hubs))
 
     # A leader's followers are among its neighbours, so the same hubs are busy on the way back.
     labels, _ = steps.pop()

@@ -53,6 +53,15 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return saved, saved.agg(measure).first()[0]
 
 
+def store_step(rows: DataFrame) -> DataFrame:
+    """``materialize`` for a loop that joins the result of its last step more than once.
+
+    A checkpoint inherits the estimated size of its plan, and joins multiply estimates. After a
+    dozen such steps that number has millions of digits and planning stalls. Files have a real size.
+    """
+    return store(rows, new_workspace(rows.sparkSession, "step"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the several actions inside a ``with`` block."""

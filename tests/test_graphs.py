@@ -3,12 +3,13 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtally.operators.graph import connected_components, k_core
 from playtally.plans import gameplay
 from tests import by_hand
 from tests.compare import assert_same_rows
-from tests.made_up import read_table
+from tests.made_up import at, read_table, write_tables
 
 REPORTS = {
     "skill_ratings": by_hand.glicko,
@@ -43,6 +44,27 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert sorted(groups.values()) == [["c"] * 301, ["p"] * 2, ["s"] * 51]
 
 
+def test_components_of_a_chain_that_takes_many_steps(spark):
+    ends = (F.col("id") + offset for offset in (0, 1))
+    edges = spark.range(300_000).select(*ends).toDF("src", "dst")
+    sizes = connected_components(edges).groupBy("component").count()
+    assert_same_rows(sizes.drop("component"), [(300_001,)])
+
+
+def test_ratings_over_half_a_year(spark, tmp_path):
+    rows = [
+        {
+            "record_id": day,
+            "arrived_at": at(day * 86400),
+            "user_a": f"a{day % 5}",
+            "user_b": f"b{day % 11}",
+            "winner": f"a{day % 5}" if day % 3 else f"b{day % 11}",
+        }
+        for day in range(182)
+    ]
+    check(spark, "skill_ratings", write_tables(tmp_path, match_events=rows))
+
+
 def test_core_loses_a_tail_that_unravels_step_by_step(spark):
     clique = [(a, b) for a in "abcd" for b in "abcd" if a < b]
     tail = [("a", "e"), ("b", "e"), ("e", "f"), ("a", "f"), ("f", "g"), ("a", "g")]
