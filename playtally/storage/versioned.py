@@ -48,10 +48,6 @@ class VersionedTable:
         """The number of the last finished change, if any had one."""
         return self._current().progress
 
-    def has_reached(self, progress: int | None) -> bool:
-        reached = self.progress
-        return progress is not None and reached is not None and progress <= reached
-
     def read(self) -> DataFrame:
         manifest = self._current()
         return self._read(manifest, manifest.writes)
@@ -66,9 +62,9 @@ class VersionedTable:
 
         ``clear`` picks further partitions to empty, by their value as text.
         """
-        if self.has_reached(progress):
-            return
         before = self._current()
+        if None not in (progress, before.progress) and progress <= before.progress:
+            return
         write = f"write=w{uuid.uuid4().hex}"
         # Rebalancing gathers a partition into few files, and still splits a large one over tasks.
         arranged = rows.select(self._schema.names).hint("rebalance", self._split_by)

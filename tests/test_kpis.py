@@ -124,12 +124,13 @@ def test_exact_players_count_once_per_minute_until_it_closes(spark, tmp_path):
         assert_same_rows(players.read(), [(at(start), *it) for start, it in counts.items()])
 
 
-def test_closed_minutes_leave_the_state(spark, tmp_path):
+def test_closed_minutes_leave_the_state_without_extra_batches(spark, tmp_path):
     trigger = Triggers(spark, tmp_path, money=kpis.financials)
     trigger(*(purchase(60 * minute) for minute in range(10)))
     trigger(purchase(541))
-    state = spark.read.format("statestore").load(str(tmp_path / "checkpoints" / "money"))
-    assert state.count() == 2
+    checkpoint = tmp_path / "checkpoints" / "money"
+    assert spark.read.format("statestore").load(str(checkpoint)).count() == 2
+    assert len(list(checkpoint.glob("commits/[0-9]*"))) == 2
 
 
 def test_wrong_clocks_and_junk_do_not_silence_the_stream(spark, tmp_path):
