@@ -166,6 +166,12 @@ class JsonLinesLog(_FileLog):
             folder.publish(draft, batch_name(batch_id))
 
 
+def require_ids(records: DataFrame) -> DataFrame:
+    """Fail on a record without an id, for jobs that would be silently wrong without log order."""
+    missing = F.raise_error("this job needs record ids, which a JSON-lines log does not have")
+    return records.withColumn("record_id", F.coalesce("record_id", missing))
+
+
 def kafka_records(messages: DataFrame) -> DataFrame:
     """Log records from the connector's rows. The id is unique and rises within each partition."""
     return messages.select(

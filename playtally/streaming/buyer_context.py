@@ -15,6 +15,7 @@ from playtally.operators.decode import events_of_type
 from playtally.operators.history import having
 from playtally.operators.ordered import as_of
 from playtally.schemas import INIT, INIT_SCHEMA, PURCHASE
+from playtally.sources.logs import require_ids
 from playtally.storage.batches import BATCH, BatchTable
 from playtally.storage.scratch import cached
 from playtally.streaming.runner import Flow
@@ -39,7 +40,7 @@ class BuyerContext:
     """
 
     def __init__(self, records: DataFrame, path: str, snapshot_every: int = 60):
-        events = events_of_type(records, (INIT, PURCHASE), INIT_SCHEMA)
+        events = events_of_type(require_ids(records), (INIT, PURCHASE), INIT_SCHEMA)
         self._events = events.select(*_LOG_ORDER, "event_type", "user_id", "country", "platform")
         self._stamped = BatchTable(f"{path}/purchases")
         self._last_inits = BatchTable(f"{path}/last-inits")

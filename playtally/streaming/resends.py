@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from playtally.functions import times
 from playtally.operators.history import having
-from playtally.sources.logs import Log
+from playtally.sources.logs import Log, require_ids
 from playtally.storage.batches import BatchTable
 from playtally.streaming.runner import Flow
 
@@ -42,7 +42,8 @@ class ResendFilter:
     gap_seconds: int = 600
 
     def flow(self) -> Flow:
-        return Flow("Resend Filter", having(self.records, "payload"), self._keep_firsts)
+        records = require_ids(having(self.records, "payload"))
+        return Flow("Resend Filter", records, self._keep_firsts)
 
     def read(self) -> DataFrame:
         """Each kept record, and how many ``copies`` of its payload came in its chain."""

@@ -163,6 +163,16 @@ def test_resend_chains_run_across_restarts(spark, tmp_path, inbox, stream, run):
     assert_same_rows(kept.read(spark).select("record_id", "payload"), firsts)
 
 
+def test_jobs_that_need_log_order_refuse_lines_without_ids(spark, tmp_path, run):
+    lines = JsonLinesLog(str(tmp_path / "dumps"))
+    lines.append(records(spark, [purchase(0)]), batch_id=0)
+    stream, path = lines.read_stream(spark), str(tmp_path / "view")
+    kept = ParquetLog(str(tmp_path / "kept"))
+    for view in (ResendFilter(stream, path, kept), BuyerContext(stream, path)):
+        with pytest.raises(Exception, match="needs record ids"):
+            run(view.flow())
+
+
 def test_a_repeated_batch_does_not_see_its_own_later_inits(tmp_path, inbox, stream, run):
     context = BuyerContext(stream, str(tmp_path / "context"))
     inbox.deliver(purchase(0), init(0, country="PT"), arrived_at=at(0))
