@@ -33,6 +33,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._locate(name))
 
+    def qualified_path(self) -> str:
+        """The path with its scheme and from the root, which means the same on every machine."""
+        return self._files.makeQualified(self._locate("")).toString()
+
     def is_local(self) -> bool:
         return self._files.getUri().getScheme() == "file"
 
