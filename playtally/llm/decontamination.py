@@ -77,8 +77,9 @@ def _findings(
     # The first window stands in for a document without hits, so one scan also counts its words.
     probed = _document_windows(documents, sorted(lengths) or [window]).join(tests, "hash", "left")
     candidates = probed.where(F.col("test_phrase").isNotNull() | (F.col("start") == 0))
-    verified = F.col("phrase") == F.col("test_phrase")
-    covered = F.sequence("start", F.col("start") + F.col("length") - 1)
+    stop = F.col("start") + F.col("length")
+    verified = (F.col("phrase") == F.col("test_phrase")) & (stop <= F.col("n_words"))
+    covered = F.sequence("start", stop - 1)
     gathered = candidates.groupBy("key").agg(
         F.max("n_words").cast("long").alias("n_words"),
         _sorted_union(F.when(verified, covered)).alias("hit"),
