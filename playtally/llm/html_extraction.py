@@ -50,6 +50,7 @@ _LAYOUT_WORDS = frozenset("category has no tag with without".split())
 # What is left of a score for each step out of the element that holds the path's blocks.
 _DECAY = 0.3
 _MOST_LINKED = 0.6
+_HEADLINE_WEIGHT = 3
 
 
 def with_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -93,6 +94,7 @@ class _Path:
     holders: set[Element | None] = field(default_factory=set)
     chars_below: int = 0
     holds_title: bool = False
+    has_headline: bool = False
     in_article: bool = False
     aside: bool = False
     score: float = 0.0
@@ -105,12 +107,13 @@ class _Path:
         """Plain text, weighted by punctuation: the geometric mean of its total and its ratio.
 
         The ratio is per enclosing element. An article has its paragraphs in one, whereas comments
-        and teasers have one each.
+        and teasers have one each. Text weighs more if that element has the page's headline.
         """
         if not self.blocks or not self.may_be_content():
             return 0.0
         spread = math.sqrt(len(self.holders))
-        return (self.chars - self.link_chars) / spread * math.log(2 + self.punctuation / spread)
+        score = (self.chars - self.link_chars) / spread * math.log(2 + self.punctuation / spread)
+        return score * _HEADLINE_WEIGHT if self.parent and self.parent.has_headline else score
 
 
 def _aggregate(elements: list[Element], blocks: list[Block]) -> dict[Element, _Path]:
@@ -130,6 +133,8 @@ def _aggregate(elements: list[Element], blocks: list[Block]) -> dict[Element, _P
         path.link_chars += block.link_chars
         path.punctuation += len(_PUNCTUATION.findall(block.text))
         path.holders.add(block.element.parent)
+        if path.tag == "h1":
+            path.parent.has_headline = True
     return path_of
 
 
