@@ -7,6 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.binding import using
+from playtally.operators.decode import evaluate_once
 from playtally.storage.scratch import new_workspace, store
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -40,9 +42,9 @@ def join_results(documents: DataFrame, results: DataFrame, how: str = "left") ->
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add the fields of a struct as columns, computing it once."""
+    """Add the fields of a struct as columns, computing it once even if they are filtered on."""
     name = spare_name(rows, "record")
-    extended = rows.withColumn(name, record)
+    extended = evaluate_once(rows, name, record)
     fields = extended.schema[name].dataType.names
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
@@ -70,3 +72,19 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataF
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave all other letters as they are."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, it: so_far + it)
+
+
+def softmax(scores: Column) -> Column:
+    """An array of log odds as probabilities."""
+
+    def exponentials(values: Column) -> Column:
+        return using(F.array_max(values), lambda top: F.transform(values, lambda x: F.exp(x - top)))
+
+    def shares(odds: Column) -> Column:
+        return using(total(odds), lambda whole: F.transform(odds, lambda it: it / whole))
+
+    return using(using(scores, exponentials), shares)

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.constants import constant_table
-from playtally.llm import warc
+from playtally.llm import language_id, mixing, warc
 from playtally.llm.decontamination import find_contamination
 from playtally.llm.html_extraction import with_main_text
+from playtally.llm.jaccard_join import similarity_classes
+from playtally.llm.substring_dedup import remove_repeats
 from playtally.llm.token_counts import length_histogram
 from playtally.llm.top_k_search import top_k_inner_products
 from playtally.llm.url_filter import ALLOW, BLOCK, build_index, judge_urls
@@ -23,6 +25,9 @@ from playtally.storage.scratch import new_workspace
 
 TOKENIZER = "byte_bpe_50k.tiktoken"
 
+# The shares of tokens that the training mix gives to each kind of document.
+DOMAIN_TARGETS = {"prose": 0.92, "junk": 0.06, "toxic": 0.02}
+
 # The crawl's URL policy as (host, path, verdict).
 URL_RULES = (
     ("org", "/", ALLOW),
@@ -45,6 +50,27 @@ def token_length_histogram(
     return length_histogram(read_table(spark, data_dir, "documents"), tokenizer)
 
 
+def quality_domains(labels: DataFrame) -> DataFrame:
+    """Each labelled document's ``domain``; null where a missing label leaves it open."""
+    quality = F.when(F.col("quality") == 1, "prose").when(F.col("quality") == 0, "junk")
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("toxic") == 0, quality)
+    return labels.select("doc_id", domain.alias("domain"))
+
+
+def rate_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``fit_rates`` towards ``DOMAIN_TARGETS``, with domains learned from the quality labels."""
+    model = mixing.train_domain_model(documents, quality_domains(labels), tuple(DOMAIN_TARGETS))
+    return mixing.fit_rates(documents, model, DOMAIN_TARGETS)
+
+
+def domain_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to take each document so that prose, junk and toxic text get their shares."""
+    documents, labels = (read_table(spark, data_dir, it) for it in ("documents", "labels"))
+    posteriors = (F.col("posteriors")[domain].alias(f"p_{domain}") for domain in DOMAIN_TARGETS)
+    rated = rate_documents(documents, labels)
+    return rated.select("doc_id", "source", "n_tokens", *posteriors, "rate", "n_copies")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many of its words repeat benchmark passages, and of which items."""
     documents, benchmark = (read_table(spark, data_dir, it) for it in ("documents", "benchmark"))
@@ -59,6 +85,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how many words repeat an earlier passage, and a digest of the rest."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kept = F.trim(F.regexp_replace(F.ifnull("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page and every document, by a model learned from the latter."""
+    documents, pages = (read_table(spark, data_dir, it) for it in ("documents", "pages"))
+    none = F.lit(None).cast("long")
+    from_pages = language_id.page_evidence(pages, F.struct(none.alias("doc_id"), "page_id"))
+    others = language_id.document_evidence(documents, F.struct("doc_id", none.alias("page_id")))
+    model = language_id.train_text_model(documents)
+    judged = language_id.identify_languages(from_pages.unionByName(others), model)
+    return judged.select("key.*", *judged.drop("key").columns)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents are similar to it."""
+    return similarity_classes(read_table(spark, data_dir, "documents"))
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, without menus, adverts, comments and markup."""
     extracted = with_main_text(read_table(spark, data_dir, "pages"))
