@@ -20,7 +20,7 @@ _COLUMNS_AT_ONCE = 4096
 
 @dataclass(frozen=True)
 class Shingles:
-    """The 64-bit ``hashes`` of some texts' shingles, repeats included, and the ``texts`` they are in.
+    """The 64-bit ``hashes`` of all shingles, repeats included, and the ``texts`` they are in.
 
     Texts with equal ``fingerprints``, which have 128 bits, consist of the same words.
     """
@@ -110,7 +110,8 @@ class Pruner:
         alive = np.ones(matches.shape, bool)
         for number, least in enumerate(self.least_matches):
             values = slice(number * _ROUND_VALUES, (number + 1) * _ROUND_VALUES)
-            agree = left[values].take(rows, 1)[:, :, None] == right[values].take(columns, 1)[:, None]
+            ours, theirs = left[values].take(rows, 1), right[values].take(columns, 1)
+            agree = ours[:, :, None] == theirs[:, None, :]
             matches += agree.view(np.uint8).sum(axis=0, dtype=np.uint8)
             alive &= matches >= least
             live_rows, live_columns = alive.any(axis=1), alive.any(axis=0)

@@ -61,9 +61,9 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut each word from ``text`` that lies in a ``window`` of words that also starts earlier.
 
-    Earlier means in a document with a smaller ``doc_id``, or before it in the same one, so the first
-    copy stays. Words are runs of anything but ASCII white space, compared as they are. A cut word
-    takes the space after it along, and all other spacing stays. Adds ``n_words`` of the input,
+    Earlier means in a document with a smaller ``doc_id``, or before it in the same one, so the
+    first copy stays. Words are runs of anything but ASCII white space, compared as they are. A cut
+    word takes the space after it along, and all other spacing stays. Adds ``n_words`` of the input,
     ``n_removed``, and the removed ``spans`` (``start`` and exclusive ``stop``, in words from 0).
 
     The ``period`` changes only the cost: a longer one gives fewer but shorter anchors, which more

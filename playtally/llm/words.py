@@ -70,7 +70,7 @@ class Words:
 
 
 class StretchHash:
-    """A polynomial hash of any stretch of words in constant time. Variants 0 and 1 are unrelated."""
+    """A polynomial hash of any stretch of words in constant time, in two unrelated variants."""
 
     def __init__(self, word_hashes: np.ndarray, variant: int = 0):
         base = _BASES[variant]

@@ -78,8 +78,9 @@ def test_removing_spans_or_documents(spark):
 
     cut = decon.cut_contaminated_spans(documents, benchmark)
     shortened = [(4, "Start: End")] * 2 + [(6, "gap\n"), (7, "élan vital but "), (None, "an ")]
+    shortened.append((9, f"{prose(9, 60_000)} "))
     assert cut.columns == documents.columns
-    assert_same_rows(cut.select("doc_id", "text"), [*clean, *shortened, (9, f"{prose(9, 60_000)} ")])
+    assert_same_rows(cut.select("doc_id", "text"), [*clean, *shortened])
 
 
 def test_empty_tables(spark):

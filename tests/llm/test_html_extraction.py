@@ -29,7 +29,7 @@ REMARK = "<p>I read this twice, and I still cannot agree with a word of it, hone
         f"<div class=a>{LINKS}</div><div class=b><div class=c>{STORY}</div>"
         f"<div class=d>{f'<div>{REMARK}</div>' * 3}</div></div><div class=e>All rights ours.</div>",
         f"<table><tr><td class=l>{LINKS}<td>{STORY}<tr><td class=f>Written by us.</table>",
-        f"<form><div class='layout-sidebar'><div>{STORY}</div><div class=side>Hi.</div></div></form>",
+        f"<form><div class=layout-sidebar><div>{STORY}</div><div class=side>Hi.</div></div></form>",
         f"<title>T</title><style>p{{}}</style>{STORY}<script>x='</p><p>no'</script><!-- <p>no -->"
         f"<div hidden>{REMARK}</div><p style='display: none'>No.</p><button>Like</button>",
     ],

@@ -35,8 +35,8 @@ def brute_force(rows) -> list[tuple]:
 
 def families() -> list[tuple]:
     chance = random.Random(0)
-    texts = [None, None, "", " ", "two words", "Two\nWORDS", "two words more", "a a a a a", "a " * 9]
-    texts += [prose("copied", 40)] * 60
+    texts = [None, None, "", " ", "two words", "Two\nWORDS", "two words more"]
+    texts += ["a a a a a", "a " * 9] + [prose("copied", 40)] * 60
     for number in range(120):
         edited = words("large family", 150)
         for at in chance.sample(range(150), number % 5):

@@ -50,8 +50,8 @@ def test_pages_offer_declaration_and_host(spark):
         (2, "no address", '<html><meta content="fr" http-equiv="Content-Language">'),
         (3, None, None),
     ]
-    pages = with_clashes(table(spark, pages, "page_id long, url string, html string"), "text", "host")
-    evidence = language_id.page_evidence(pages, F.col("page_id"))
+    pages = table(spark, pages, "page_id long, url string, html string")
+    evidence = language_id.page_evidence(with_clashes(pages, "text", "host"), F.col("page_id"))
     assert_same_rows(
         evidence.select("key", "text", "declared", "host"),
         [(1, "Text.", "de", "www.site.de"), (2, "", "fr", ""), (3, "", None, "")],

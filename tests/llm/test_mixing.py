@@ -72,8 +72,8 @@ def test_without_labels_all_documents_are_alike(spark, rows):
 
 
 def test_held_out_accuracy(spark, medium_data):
-    documents, labels = (queries.read_table(spark, medium_data, it) for it in ("documents", "labels"))
-    labels = queries.quality_domains(labels)
+    documents = queries.read_table(spark, medium_data, "documents")
+    labels = queries.quality_domains(queries.read_table(spark, medium_data, "labels"))
     is_held_out = F.col("doc_id") % 4 == 0
     domains = (*queries.DOMAIN_TARGETS, "without examples")
     model = mixing.train_domain_model(documents, labels.where(~is_held_out), domains)

@@ -49,7 +49,7 @@ def test_covers_are_small_and_give_every_difference():
         assert len(cover) <= 2 * period**0.5 + 2
 
 
-@pytest.mark.parametrize("window, period, letters", [(12, None, "ab"), (7, 7, "abc"), (3, 1, "a-z")])
+@pytest.mark.parametrize("window, period, letters", [(12, None, "ab"), (7, 7, "abc"), (3, 1, "ab")])
 def test_random_texts_full_of_partial_matches(spark, tiny_batches, window, period, letters):
     chance = random.Random(window)
     rows = [(n - 20, " ".join(chance.choices(letters, k=chance.randrange(70)))) for n in range(60)]
@@ -67,7 +67,8 @@ def test_matches_of_just_enough_words_at_every_pair_of_offsets(spark):
 
 
 def test_a_passage_in_most_documents_and_very_long_texts(spark, as_if_large):
-    rows = [(n, f"{prose(n, n % 17)} {prose('hot', 25 + n % 9)} {prose(-n, 5)}") for n in range(400)]
+    texts = (f"{prose(n, n % 17)} {prose('hot', 25 + n % 9)} {prose(-n, 5)}" for n in range(400))
+    rows = list(enumerate(texts))
     rows += [(400, prose("long", 200_000)), (401, prose("long", 250_000)), (402, "same " * 50_000)]
     rows += [(403 + n, f"{'x' * 100}{n // 2} {prose('tail', 19)}") for n in range(4)]
     assert_same_rows(cleaned(spark, rows), brute_force(rows, 20))
@@ -75,8 +76,8 @@ def test_a_passage_in_most_documents_and_very_long_texts(spark, as_if_large):
 
 def test_odd_rows_and_spacing(spark, as_if_large):
     repeat = " one\n\na b\tc\r\nzwei\xa0ü  a b c "
-    rows = [(1, "a b c"), (1, "a b c"), (2, repeat), (2, repeat), (3, None), (4, ""), (None, "a b c")]
-    rows += [(5, "p q a b c"), (5, "x y z")]
+    rows = [(1, "a b c"), (1, "a b c"), (2, repeat), (2, repeat), (3, None), (4, "")]
+    rows += [(None, "a b c"), (5, "p q a b c"), (5, "x y z")]
     documents = with_clashes(table(spark, rows), "context", "edge", "window", "spans", "record")
     result = remove_repeats(documents, window=3)
     assert set(result.columns) == {*documents.columns, "n_words", "n_removed"}
