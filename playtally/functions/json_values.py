@@ -30,7 +30,13 @@ from playtally.functions.binding import using
 _MARK = " "
 _MEMBERS = "map<string,string>"
 _END = '{"end":""}'
-_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
+_ANY_NUMBER = {"maxNumLen": str(2**31 - 1)}
+_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt", **_ANY_NUMBER}
+
+# Spark's reader also takes +INF, -INF and +Infinity. This finds them outside strings.
+_FOREIGN_INFINITY = r"""(?s)^(?:[^"I+]++|"(?:[^"\\]++|\\.)*+"|I(?!NF)|\+(?!I))*+[I+]"""
+_HIGH, _LOW = (rf"[dD][{second}][0-9a-fA-F]{{2}}" for second in ("89abAB", "c-fC-F"))
+_LONE_SURROGATE = rf"\\u({_HIGH}(?!\\u{_LOW})|(?<!\\u{_HIGH}\\u){_LOW})"
 
 
 def marked(string: str) -> str:
@@ -39,13 +45,32 @@ def marked(string: str) -> str:
 
 
 def mark_payload(payload: Column) -> Column:
-    """Marked JSON text from payload bytes; null unless they are UTF-8."""
+    """Marked JSON text from payload bytes; null unless they are UTF-8, or with a foreign number."""
     text = payload.cast("string")
     # A quote inside a string has a second spelling, which needs its space too. Escaped
     # backslashes are respelled first, so that they cannot pass for the start of one.
     one_spelling = _replace(_replace(text, "\\\\", "\\u005c"), "\\u0022", '\\"')
     plain = F.when(text.contains("\\u0022"), one_spelling).otherwise(text)
-    return F.when(F.is_valid_utf8(text), _replace(plain, '"', '"' + _MARK))
+    is_foreign = (text.contains("INF") | text.contains("+I")) & text.rlike(_FOREIGN_INFINITY)
+    return F.when(F.is_valid_utf8(text) & ~is_foreign, _replace(plain, '"', '"' + _MARK))
+
+
+def may_escape_surrogates(text: Column) -> Column:
+    return text.contains("\\ud") | text.contains("\\uD")
+
+
+def hide_lone_surrogates(text: Column) -> Column:
+    """Respell escapes of half a character in marked text, so that they survive as UTF-8.
+
+    They become a quote without its space, which nothing else can be, and the four digits.
+    """
+    hidden = F.regexp_replace(_replace(text, "\\\\", "\\u005c"), _LONE_SURROGATE, r'\\"#$1')
+    return F.when(may_escape_surrogates(text), hidden).otherwise(text)
+
+
+def restore_lone_surrogates(text: Column) -> Column:
+    """Undo ``hide_lone_surrogates`` in marked JSON text."""
+    return _replace(text, '\\"#', "\\u")
 
 
 def escapes_ascii(payload: Column) -> Column:
@@ -84,12 +109,13 @@ def is_json(text: Column) -> Column:
 
 def as_fields(value: Column, keys: Iterable[str]) -> Column:
     """A nested object in the shape of ``parse_fields``; null for other values."""
-    return F.from_json(F.when(is_object(value), value), _struct_of(map(marked, keys)))
+    return F.from_json(F.when(is_object(value), value), _struct_of(map(marked, keys)), _ANY_NUMBER)
 
 
 def as_members(value: Column) -> Column:
     """A nested object in the shape of ``parse_members``; null for other values."""
-    return F.when(is_object(value), using(F.from_json(value, _MEMBERS), _last_value_per_key))
+    members = F.from_json(value, _MEMBERS, _ANY_NUMBER)
+    return F.when(is_object(value), using(members, _last_value_per_key))
 
 
 def render_object(members: Column, needs_escaping: Column) -> Column:
@@ -168,7 +194,7 @@ def as_number(value: Column) -> Column:
 
 def as_array(value: Column) -> Column:
     """The marked elements of an array; null for other values."""
-    return F.from_json(F.when(is_array(value), value), "array<string>")
+    return F.from_json(F.when(is_array(value), value), "array<string>", _ANY_NUMBER)
 
 
 def _parse_with_end(text: Column, item_type: str) -> Column:
@@ -188,12 +214,19 @@ def _whole_object(document: Column) -> Column:
 
 
 def _last_value_per_key(members: Column) -> Column:
-    keys, count = F.map_keys(members), F.size(members)
-    last_entries = F.filter(
-        F.map_entries(members),
-        lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, count), entry["key"]),
-    )
-    has_repeats = F.size(F.array_distinct(keys)) < count
+    """Entries are sorted by key and place, so each has to be compared only with the next."""
+    entries, keys = F.map_entries(members), F.map_keys(members)
+
+    def last_places(by_key: Column) -> Column:
+        def is_last(entry: Column, index: Column) -> Column:
+            return ~F.get(by_key, index + 1)["key"].eqNullSafe(entry["key"])
+
+        return F.sort_array(F.filter(by_key, is_last)["place"])
+
+    placed = F.transform(keys, lambda key, place: F.struct(key.alias("key"), place.alias("place")))
+    places = using(F.sort_array(placed), last_places)
+    last_entries = using(entries, lambda listed: F.transform(places, lambda place: listed[place]))
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(members)
     return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(members)
 
 

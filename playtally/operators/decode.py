@@ -21,6 +21,8 @@ from playtally.schemas import (
     COUNTRY,
     INIT,
     INIT_SCHEMA,
+    MATCH,
+    MATCH_SCHEMA,
     PURCHASE,
     PURCHASE_SCHEMA,
     UNIFIED_SCHEMA,
@@ -56,6 +58,13 @@ def events_of_type(
     return decode_events(candidates, schema).where(F.col("event_type").isin(wanted))
 
 
+def unified_events(records: DataFrame, *event_types: str) -> DataFrame:
+    """The unified fields of all events, or of some types. Records that have them are not parsed."""
+    if all(field.column in records.columns for field in UNIFIED_SCHEMA):
+        return records.where(F.col("event_type").isin(*event_types)) if event_types else records
+    return events_of_type(records, event_types) if event_types else decode_events(records)
+
+
 def typed_inits(records: DataFrame) -> DataFrame:
     """A log's init events in the shape of the typed history, so that its reports apply."""
     inits = with_event_time(events_of_type(records, INIT, INIT_SCHEMA))
@@ -68,6 +77,13 @@ def typed_purchases(records: DataFrame) -> DataFrame:
     return purchases.select(*_HISTORY_COLUMNS, "product_id", "purchase_value")
 
 
+def typed_matches(records: DataFrame) -> DataFrame:
+    """A log's match events in the shape of the typed history, so that its reports apply."""
+    matches = with_event_time(events_of_type(records, MATCH, (*MATCH_SCHEMA, COUNTRY)))
+    _, _, *details = (field.column for field in MATCH_SCHEMA)
+    return matches.select("record_id", "arrived_at", "event_time", "country", *details)
+
+
 def with_fields(records: DataFrame, schema: Schema) -> DataFrame:
     """Add ``event``, a struct of the marked values of the schema's keys; null for non-events."""
     text = js.mark_payload(F.col("payload"))

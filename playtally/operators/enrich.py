@@ -7,11 +7,14 @@ wrong time or a missing field is no reason to hold an event back.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions import json_values as js
+from playtally.functions.binding import using
 from playtally.functions.names import COUNTRY_NAMES, country_name, upper_case
 from playtally.operators.decode import (
     Edit,
@@ -21,7 +24,6 @@ from playtally.operators.decode import (
     to_columns,
     with_event_time,
     with_fields,
-    with_members,
 )
 from playtally.schemas import COUNTRY, FULL_SCHEMA, PLATFORM, POSTMATCH_FIELDS, Field, Schema
 
@@ -37,11 +39,14 @@ TIME_OUT_OF_RANGE = "time_out_of_range"
 _TOUCHED: Schema = (COUNTRY, PLATFORM, *POSTMATCH_FIELDS)
 
 
-def enrich_payloads(records: DataFrame, names: Mapping[str, str] = COUNTRY_NAMES) -> DataFrame:
+def enrich_payloads(
+    records: DataFrame, names: Mapping[str, str] = COUNTRY_NAMES, also_decode: Schema = ()
+) -> DataFrame:
     """Rewrite each accepted ``payload`` as enriched JSON, and add the ``reason`` of the others.
 
     Every other value survives, unknown keys and nulls included, and ``5.0`` does not become the
-    integer ``5``. A rejected record keeps its original bytes.
+    integer ``5``. A rejected record keeps its original bytes. The enriched fields ``also_decode``
+    become columns, from the same parse.
     """
     event, payload = F.col("event"), F.col("payload")
 
@@ -50,13 +55,40 @@ def enrich_payloads(records: DataFrame, names: Mapping[str, str] = COUNTRY_NAMES
         return F.coalesce(rewritten, info)
 
     edits = _value_edits(names) | {field.key: enrich_info for field in POSTMATCH_FIELDS}
-    enriched = js.unmark_json(_rewrite(event, edits)).cast("binary")
-    return (
-        with_members(records)
-        .withColumns({"reason": _reject_reason(event), "has_escapes": js.escapes_ascii(payload)})
+    enriched = _to_payload(_rewrite(event, edits))
+    rewritten = (
+        _for_rewriting(records, payload)
+        .withColumn("reason", _reject_reason(event))
         .withColumn("payload", F.when(F.col("reason").isNull(), enriched).otherwise(payload))
-        .drop("event", "has_escapes")
     )
+    return to_columns(rewritten.drop("has_escapes"), also_decode, _value_edits(names))
+
+
+def repair_payloads(records: DataFrame) -> DataFrame:
+    """Add ``repaired``: a ``payload`` that enrichment accepts, or null if none can be made.
+
+    Bytes that are not UTF-8 are read as Latin-1, and an event wrapped in an array is unwrapped.
+    Broken post-match info is removed. So is a country that is an array or object, unless it holds
+    just one string, which takes its place. Cut-off text stays broken.
+    """
+    payload = F.col("payload")
+    text = F.coalesce(F.try_validate_utf8(payload.cast("string")), F.decode(payload, "ISO-8859-1"))
+    unwrapped = F.regexp_replace(text, r"(?s)\A[ \t\r\n]*\[(.*)\][ \t\r\n]*\z", "$1")
+    parsed = _for_rewriting(evaluate_once(records, "repaired", unwrapped), F.col("repaired"))
+
+    country = marked_value(COUNTRY)
+    held = F.coalesce(js.as_array(country), F.map_values(js.as_members(country)))
+    only_string = F.when((F.size(held) == 1) & js.is_string(F.get(held, 0)), F.get(held, 0))
+    broken = {field: _is_broken_info(field, F.col("event")) for field in POSTMATCH_FIELDS}
+    broken[COUNTRY] = held.isNotNull() & only_string.isNull()
+
+    def is_sound(key: Column, _: Column) -> Column:
+        is_broken = ((key == js.marked(field.key)) & fault for field, fault in broken.items())
+        return ~reduce(or_, is_broken)
+
+    sound = F.map_filter("event", is_sound)
+    mended = _rewrite(sound, {COUNTRY.key: lambda value: F.coalesce(only_string, value)})
+    return parsed.withColumn("repaired", _to_payload(mended)).drop("event", "has_escapes")
 
 
 def enrich_to_columns(records: DataFrame, names: Mapping[str, str] = COUNTRY_NAMES) -> DataFrame:
@@ -142,6 +174,18 @@ def _is_broken_info(field: Field, members: Column) -> Column:
     )
 
 
+def _for_rewriting(records: DataFrame, payload: Column) -> DataFrame:
+    """Add what ``_rewrite`` needs: all members as ``event``, and ``has_escapes``."""
+    members = js.parse_members(using(js.mark_payload(payload), js.hide_lone_surrogates))
+    parsed = evaluate_once(records, "event", members)
+    has_escapes = js.escapes_ascii(payload) | js.may_escape_surrogates(payload.cast("string"))
+    return parsed.withColumn("has_escapes", has_escapes)
+
+
+def _to_payload(marked_json: Column) -> Column:
+    return js.unmark_json(js.restore_lone_surrogates(marked_json)).cast("binary")
+
+
 def _rewrite(members: Column, edits: Mapping[str, Edit]) -> Column:
     """An object as marked JSON text, with the values of some keys edited."""
 

@@ -8,9 +8,19 @@ import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 
-from playtally.functions.names import COUNTRY_NAMES
 from tests.made_up import EPOCH
 
+# The country codes that enrichment must replace, with their names.
+COUNTRY_NAMES = {
+    "US": "United States",
+    "PT": "Portugal",
+    "GB": "United Kingdom",
+    "BR": "Brazil",
+    "FR": "France",
+    "DE": "Germany",
+    "IT": "Italy",
+    "ES": "Spain",
+}
 INFO_KEYS = ("user-a-postmatch-info", "user-b-postmatch-info")
 _MALFORMED = object()
 
@@ -44,7 +54,7 @@ def integer(value) -> int | None:
 
 
 def number(value) -> float | None:
-    return float(value) if type(value) in (int, float) else None
+    return float(str(value)) if type(value) in (int, float) else None
 
 
 def reject_reason(payload: bytes | None) -> str | None:

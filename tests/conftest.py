@@ -27,13 +27,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_data(samples) -> str:
+    return f"{samples}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_data(samples) -> str:
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -105,7 +106,10 @@ class Inbox:
 
     def deliver(self, *payloads, arrived_at: datetime = at(3600)) -> None:
         rows = log_rows(payloads, arrived_at, self._count)
-        pq.write_table(_table("raw_log", rows), f"{self.path}/{self._count}.parquet")
+        file = f"{self.path}/{self._count}.parquet"
+        pq.write_table(_table("raw_log", rows), file)
+        # Streams take files in order of their modification times, which must not tie.
+        os.utime(file, (0, unix(NOON) + self._count))
         self._count += len(rows)
 
 

@@ -1,6 +1,7 @@
 """Decoding and enrichment agree with Python's JSON module on any payload."""
 
 import json
+import time
 from datetime import date, datetime
 
 import pytest
@@ -67,6 +68,12 @@ ODD_PAYLOADS = [
     '{"purchase_value":"NaN"}',
     '{"purchase_value":-Infinity}',
     '{"purchase_value":1e999}',
+    '{"x":+INF}',
+    '{"x":["\\"",-INF]}',
+    "+Infinity",
+    '{"x":"+INF \\" -INF","y":[Infinity,1e+5],"time":1}',
+    '{"user-id":"u","time":1' + "0" * 1100 + "}",
+    '{"user-a-postmatch-info":{"device":"d","level-after-match":1' + "0" * 1100 + "}}",
     '{"user-id":7,"country":true,"platform":{"os": "tv", "n": [1, NaN, "NaN"]}}',
     '{"user-id":NaN,"product-id":"\\"NaN\\""}',
     '{"user-id":" padded ","product-id":""}',
@@ -183,6 +190,25 @@ def test_enriched_payloads_have_no_repeated_keys(spark):
     assert payload == b'{"user-a-postmatch-info":{"a":2},"country":"Germany"}'
 
 
+def test_halves_of_characters_survive_enrichment(spark):
+    halves = ["\ud83d", "\ude00 \ud83d\ud83d\ude00", "\\ud83d\ude00", '"#d83d \\\ud83d']
+    events = [{it: [it], "platform": f"a{it}", "user-a-postmatch-info": {"x": it}} for it in halves]
+    rows = enrich_payloads(records(spark, events)).orderBy("record_id").collect()
+    expected = [by_hand.enriched(json.loads(json.dumps(event))) for event in events]
+    assert [json.loads(row.payload) for row in rows] == expected
+
+
+def test_a_repeated_key_does_not_make_a_wide_payload_slow(spark):
+    def seconds(payload: str) -> float:
+        start = time.perf_counter()
+        assert json.loads(enrich_payloads(records(spark, [payload])).first().payload) == wide
+        return time.perf_counter() - start
+
+    wide = {f"k{number}": number for number in range(40_000)}
+    plain = seconds(json.dumps(wide))
+    assert seconds('{"k7": null, ' + json.dumps(wide)[1:]) < 3 * plain + 5
+
+
 def test_country_names_can_be_supplied(spark):
     enriched = enrich_payloads(records(spark, [{"country": "JP"}, {"country": "US"}]), {"JP": "日本"})
     assert [json.loads(row.payload)["country"] for row in enriched.collect()] == ["日本", "US"]
