@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.recommendation import ALS, ALSModel
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions import times
 from playtally.operators import skew
-from playtally.operators.history import having, once
+from playtally.operators.history import having
 from playtally.operators.joins import BusyKeys, salted_join
 from playtally.operators.ordered import Ordering, sum_before
 from playtally.operators.ranking import top_per_group
-from playtally.storage.scratch import materialize, materialize_measuring
+from playtally.storage.scratch import materialize_measuring, store_step
+
+_ITERATIONS = 8
+_RIDGE = 0.05
 
 
 def recommend_products(
@@ -27,28 +30,25 @@ def recommend_products(
     best new ones among the first n + ``size`` of each taste's list, so the result is exact without
     scoring every buyer against the whole catalogue.
     """
-    owned = materialize(_owned(purchases.where(F.col("event_time") < times.moment(cutoff))))
-    if owned.isEmpty():
-        return owned.select("user_id", F.lit(1).alias("place"), "product_id")
-    users = materialize(_numbered(owned, ["user_id"], "user"))
-    items, catalogue = materialize_measuring(
-        _numbered(owned, ["product_id", "shard"], "item"), F.count_distinct("product_id")
+    bought = having(purchases, "user_id", "product_id")
+    before = bought.where(F.col("event_time") < times.moment(cutoff))
+    owned, catalogue = materialize_measuring(
+        before.select("user_id", "product_id").distinct(), F.count_distinct("product_id")
     )
-    numbered = salted_join(owned, users, "user_id").join(items, ["product_id", "shard"])
-    model = _factorise(numbered, tastes)
+    if not catalogue:
+        return owned.select("user_id", F.lit(1).alias("place"), "product_id")
+    users, products = _factorise(owned, tastes)
 
-    depth = F.least(F.col("rows") + size, F.lit(catalogue))
+    depth = F.least(F.col("count") + size, F.lit(catalogue))
     wishes = (
-        model.userFactors.withColumnRenamed("id", "user")
-        .join(users, "user")
         # These rows are about to multiply, which adaptive coalescing cannot foresee.
-        .repartition(skew.shuffle_tasks(owned.sparkSession), "user_id")
-        .select("user_id", "rows", F.posexplode("features").alias("taste", "liking"))
+        users.repartition(skew.shuffle_tasks(owned.sparkSession), "user_id")
+        .select("user_id", "count", F.posexplode("factors").alias("taste", "liking"))
         .withColumn("position", F.explode(F.sequence(F.lit(0), depth - 1)))
         .select("user_id", "liking", F.struct("taste", "position").alias("slot"))
     )
     scored = (
-        salted_join(wishes, _taste_lists(model, items), "slot")
+        salted_join(wishes, _taste_lists(products), "slot")
         .groupBy("user_id", "product_id")
         .agg(F.max(F.col("liking") * F.col("fit")).alias("score"), F.max("buyers").alias("buyers"))
         .join(owned, ["user_id", "product_id"], "left_anti")
@@ -57,42 +57,46 @@ def recommend_products(
     return top_per_group(scored, ["user_id"], order, size).select("user_id", "place", "product_id")
 
 
-def _owned(purchases: DataFrame) -> DataFrame:
-    """How often each user bought each product, and the product's ``shard`` for that user.
+def _factorise(owned: DataFrame, tastes: int) -> tuple[DataFrame, DataFrame]:
+    """The users and the products, each with non-negative ``factors`` and its ``count`` of pairs.
 
-    The factorisation gathers all buyers of an item in one task. So a best-seller enters it as
-    several items, each with a random part of the buyers, and their factors are added up afterwards.
+    Alternating least squares, cut off at zero. One side's factors are a linear function of the sum
+    of its partners' factors, so a best-seller is added up in parts like any other aggregate, and
+    the model is the same however the work is split.
     """
-    bought = having(purchases, "user_id", "product_id")
-    shard = F.pmod(F.hash("user_id"), BusyKeys.of(bought, "product_id").salt_count("product_id"))
-    counts = once(bought, "user_id", "product_id").groupBy("user_id", "product_id").count()
-    return counts.withColumn("shard", shard)
-
-
-def _numbered(owned: DataFrame, keys: list[str], number: str) -> DataFrame:
-    """Each value of the keys with its ``rows`` and a dense number, as the factorisation needs."""
-    counts = owned.groupBy(*keys).agg(F.count("*").alias("rows"))
-    return Ordering.of(counts, [], keys).scan(counts, **{number: sum_before(F.lit(1))})
-
-
-def _factorise(owned: DataFrame, tastes: int) -> ALSModel:
-    # The logarithm keeps an account that buys all day from bending the tastes.
-    ratings = materialize(owned.select("user", "item", F.log2(F.col("count") + 1).alias("rating")))
-    als = ALS(rank=tastes, implicitPrefs=True, nonnegative=True, alpha=2.0, regParam=0.2, seed=0)
-    blocks = max(ratings.rdd.getNumPartitions(), owned.sparkSession.sparkContext.defaultParallelism)
-    return als.setNumBlocks(blocks).fit(ratings)
-
-
-def _taste_lists(model: ALSModel, items: DataFrame) -> DataFrame:
+    numbers = range(tastes)
+    start = (F.pmod(F.xxhash64("product_id", F.lit(it)), F.lit(1000)) / 1000 for it in numbers)
+    products = owned.select("product_id").distinct().withColumn("factors", F.array(*start))
+    with (
+        BusyKeys.of(owned, "user_id").joining(owned, "user_id") as join_users,
+        BusyKeys.of(owned, "product_id").joining(owned, "product_id") as join_products,
+    ):
+        for _ in range(_ITERATIONS):
+            users = _least_squares(join_products(products), products, "user_id", tastes)
+            products = _least_squares(join_users(users), users, "product_id", tastes)
+    # Single precision hides the order in which the sums were taken, which would break ties.
+    rounded = F.col("factors").cast("array<float>")
+    return users.withColumn("factors", rounded), products.withColumn("factors", rounded)
+
+
+def _least_squares(pairs: DataFrame, partners: DataFrame, key: str, tastes: int) -> DataFrame:
+    numbers = range(tastes)
+    moments = (f"sum(factors[{a}] * factors[{b}])" for a in numbers for b in numbers)
+    gram = np.reshape(partners.selectExpr(*moments).first(), (tastes, tastes))
+    inverse = np.linalg.pinv(gram + _RIDGE * gram.trace() / tastes * np.eye(tastes))
+
+    sums = F.expr(f"array({', '.join(f'sum(factors[{it}])' for it in numbers)})")
+    summed = store_step(pairs.groupBy(key).agg(sums.alias("sums"), F.count("*").alias("count")))
+    solutions = (" + ".join(f"sums[{it}] * {row[it]:.17e}" for it in numbers) for row in inverse)
+    factors = ", ".join(f"greatest({solution}, 0)" for solution in solutions)
+    return summed.selectExpr(key, "count", f"array({factors}) AS factors")
+
+
+def _taste_lists(products: DataFrame) -> DataFrame:
     """Every product's ``fit`` to each taste, and its ``slot`` in that taste's list."""
-    fits = materialize(
-        model.itemFactors.withColumnRenamed("id", "item")
-        .join(items, "item")
-        .select("product_id", "rows", F.posexplode("features").alias("taste", "fit"))
-        .groupBy("taste", "product_id")
-        .agg(F.sum("fit").alias("fit"), F.sum("rows").alias("buyers"))
-        .withColumns({"misfit": -F.col("fit"), "rarity": -F.col("buyers")})
-    )
+    fits = products.select(
+        "product_id", F.col("count").alias("buyers"), F.posexplode("factors").alias("taste", "fit")
+    ).withColumns({"misfit": -F.col("fit"), "rarity": -F.col("buyers")})
     best_first = Ordering.of(fits, ["taste"], ["misfit", "rarity", "product_id"])
     listed = best_first.scan(fits, position=sum_before(F.lit(1)))
     return listed.select(F.struct("taste", "position").alias("slot"), "product_id", "buyers", "fit")

@@ -7,7 +7,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from playtally.operators.skew import BUSY_KEY_SETTING
 from playtally.plans import predictions
 from playtally.plans.predictions import FORECAST_START, HOLDOUT_START
 from tests import by_hand
@@ -164,14 +163,7 @@ def recommended_lists(spark, data_dir) -> dict[str, list[str]]:
     return lists
 
 
-@pytest.fixture(params=["50000", "50"], ids=["whole products", "sharded best-sellers"])
-def busy_key_rows(spark, request):
-    spark.conf.set(BUSY_KEY_SETTING, request.param)
-    yield
-    spark.conf.unset(BUSY_KEY_SETTING)
-
-
-def test_recommendations_beat_the_best_sellers(spark, medium_data, busy_key_rows):
+def test_recommendations_beat_the_best_sellers_however_work_is_split(spark, medium_data, request):
     owned, later = baskets(medium_data)
     buyers = Counter(product for basket in owned.values() for product in basket)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
@@ -180,7 +172,10 @@ def test_recommendations_beat_the_best_sellers(spark, medium_data, busy_key_rows
     def hits(lists: dict) -> int:
         return sum(bool(later[user].intersection(products)) for user, products in lists.items())
 
-    assert hits(recommended_lists(spark, medium_data)) >= 1.2 * hits(popular) > 0
+    lists = recommended_lists(spark, medium_data)
+    assert hits(lists) >= 1.2 * hits(popular) > 0
+    request.getfixturevalue("as_if_large")
+    assert recommended_lists(spark, medium_data) == lists
 
 
 def test_recommendations_when_few_products_are_left(spark, awkward_data, as_if_large):
