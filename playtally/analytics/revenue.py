@@ -135,12 +135,12 @@ def top_products_by_country(purchases: DataFrame, size: int = 5) -> DataFrame:
         "purchase_value",
     )
     products = bought.groupBy("week_start", "country", "product_id").agg(
-        F.sum(money.cents()).alias("cents"),
+        money.total_cents().alias("cents"),
         F.count("*").alias("purchases"),
         F.count_distinct("user_id").alias("buyers"),
     )
     best = top_per_group(products, ["week_start", "country"], [F.desc("cents"), "product_id"], size)
-    revenue_cents = F.col("cents").try_cast("bigint").alias("revenue_cents")
+    revenue_cents = F.col("cents.exact").try_cast("bigint").alias("revenue_cents")
     return best.select(
         "week_start", "country", "place", "product_id", revenue_cents, "purchases", "buyers"
     )
@@ -151,12 +151,13 @@ def spender_concentration(purchases: DataFrame) -> DataFrame:
     spends = (
         once(having(purchases, "user_id"), "user_id", "purchase_value")
         .groupBy("user_id")
-        .agg(F.sum(money.cents()).alias("spend"))
-        .where(F.col("spend") > 0)
+        .agg(money.total_cents().alias("spend"))
+        .where(F.col("spend.size") > 0)
     )
-    ranges = rank_ranges(spends.select((-F.col("spend")).alias("negated")), [], "negated")
+    negated = F.struct(*((-F.col("spend")[part]).alias(part) for part in ("size", "exact")))
+    ranges = rank_ranges(spends.select(negated.alias("negated")), [], "negated")
     below, through, total = F.col("below"), F.col("through"), F.col("total")
-    percent, spend = F.col("top_percent"), -F.col("negated")
+    percent, spend = F.col("top_percent"), -F.col("negated.exact")
 
     def percent_of(place: Column) -> Column:
         return F.call_function("div", place * 100 + total - 1, total).cast("int")
@@ -174,13 +175,14 @@ def spender_concentration(purchases: DataFrame) -> DataFrame:
         .groupBy("top_percent")
         .agg(
             F.sum(payers).alias("payers"),
-            F.sum(payers * spend).alias("cents"),
-            F.min(spend).try_cast("bigint").alias("min_spend_cents"),
+            F.when(F.every(spend.isNotNull()), F.sum(payers * spend)).alias("cents"),
+            F.sum(payers * -F.col("negated.size")).alias("size"),
+            (-F.max("negated")["exact"]).try_cast("bigint").alias("min_spend_cents"),
         )
     )
     # At most 100 rows are left.
-    so_far = F.sum("cents").over(Window.orderBy("top_percent")).cast("double")
-    overall = F.sum("cents").over(Window.partitionBy()).cast("double")
+    so_far = F.sum("size").over(Window.orderBy("top_percent"))
+    overall = F.sum("size").over(Window.partitionBy())
     return bands.select(
         "top_percent",
         "payers",

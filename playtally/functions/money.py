@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SIZE_OF_A_CENT = 2.0**-80
+
 
 def amount() -> Column:
     """``purchase_value`` where it is finite, else null."""
@@ -21,9 +23,14 @@ def revenue_or_zero() -> Column:
     return F.coalesce(revenue(), F.lit(0.0))
 
 
-def cents() -> Column:
-    """The amount in whole cents, halves away from zero, and 0 without one.
+def total_cents() -> Column:
+    """The sum of amounts, each rounded to whole cents with halves away from zero; 0 without any.
 
-    It is a wide decimal, so that sums are exact and an absurd amount cannot overflow them.
+    It is a struct that sorts by value. ``exact`` is a wide decimal, and null if absurd amounts
+    exceed that. ``size`` is proportional to the sum, and cannot overflow whatever the amounts.
     """
-    return F.coalesce((amount() * 100).try_cast("decimal(28,0)"), F.lit(0))
+    cents = (amount() * 100).try_cast("decimal(28,0)")
+    exact = F.zeroifnull(F.sum(cents))
+    excess = F.zeroifnull(F.sum(F.when(cents.isNull(), amount() * _SIZE_OF_A_CENT * 100)))
+    size = excess + exact.cast("double") * _SIZE_OF_A_CENT
+    return F.struct(size.alias("size"), F.when(excess == 0, exact).alias("exact"))
