@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions import times
@@ -11,14 +11,15 @@ from playtally.operators.ordered import Ordering, next_value
 from playtally.storage.scratch import materialize
 
 _MIN_SILENT_SECONDS = 2 * times.MINUTE
+_MINUTES_AROUND = 60
 
 
 def broker_silences(records: DataFrame, stall_records: float = 15.0) -> DataFrame:
     """Each stretch of two minutes or more in which no record arrived.
 
-    ``expected_records`` would have come at the mean rate of the clock hour in which the silence
-    began. That tells a stall from a quiet night: by chance, all of 15 expected records stay away
-    about once in three million times.
+    ``expected_records`` would have come at the rate of the hour before the silence and the hour
+    after it, as far as the log reaches. That tells a stall from a quiet night: by chance, all of 15
+    independent records stay away about once in three million times.
     """
     arrival = F.col("arrived_at")
     minutes = materialize(
@@ -30,17 +31,33 @@ def broker_silences(records: DataFrame, stall_records: float = 15.0) -> DataFram
     )
     in_order = Ordering.of(minutes, [], ["minute"])
     followed = in_order.scan(minutes, resumed_at=next_value(F.col("first_arrival")))
-    seconds = times.seconds_between(F.col("silent_from"), F.col("resumed_at")).cast("double")
-    in_the_hour = F.sum("records").over(Window.partitionBy(times.hour_start(F.col("minute"))))
-    return (
-        followed.select(
-            "silent_from",
-            "resumed_at",
-            seconds.alias("silent_seconds"),
-            (seconds * in_the_hour / times.HOUR).alias("expected_records"),
-        )
-        .where(F.col("silent_seconds") >= _MIN_SILENT_SECONDS)
-        .withColumn("is_stall", F.col("expected_records") >= stall_records)
+    silent_from, resumed_at = F.col("silent_from"), F.col("resumed_at")
+    seconds = times.seconds_between(silent_from, resumed_at).cast("double")
+    silences = followed.select(silent_from, resumed_at).where(seconds >= _MIN_SILENT_SECONDS)
+
+    def beside(edge: Column, offset: Column | int) -> Column:
+        return times.plus_seconds(times.minute_start(edge), offset * times.MINUTE)
+
+    offset = F.col("offset")
+    both_sides = F.array(beside(silent_from, -offset), beside(resumed_at, offset))
+    traffic = (
+        silences.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(_MINUTES_AROUND))))
+        .withColumn("minute", F.explode(both_sides))
+        .join(minutes.select("minute", "records"), "minute")
+        .groupBy(silent_from, resumed_at)
+        .agg(F.sum("records").alias("records"))
+    )
+    first, last = minutes.agg(F.min("first_arrival"), F.max(silent_from)).first()
+    since = F.greatest(beside(silent_from, -_MINUTES_AROUND), times.moment(first or times.EPOCH))
+    until = F.least(beside(resumed_at, _MINUTES_AROUND + 1), times.moment(last or times.EPOCH))
+    live_seconds = times.seconds_between(since, until).cast("double") - seconds
+    expected = seconds * F.col("records") / F.greatest(live_seconds, F.lit(times.MINUTE))
+    return traffic.select(
+        silent_from,
+        resumed_at,
+        seconds.alias("silent_seconds"),
+        expected.alias("expected_records"),
+        (expected >= stall_records).alias("is_stall"),
     )
 
 

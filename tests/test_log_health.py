@@ -1,11 +1,34 @@
+from datetime import datetime
+
 from playtally.plans.quality import broker_silences
 from tests.made_up import at, log_rows, write_tables
 
 
-def test_a_silence_is_a_stall_only_in_a_busy_hour(spark, tmp_path):
+def silences_of(spark, folder, arrivals) -> list[tuple]:
+    rows = [log_rows(["{}"], at(second), second)[0] for second in arrivals]
+    silences = broker_silences(spark, write_tables(folder, raw_log=rows)).orderBy("silent_from")
+    return [(row.silent_from, row.silent_seconds, row.is_stall) for row in silences.collect()]
+
+
+def test_a_silence_is_a_stall_only_amid_busy_traffic(spark, tmp_path):
     busy_hour = [second for second in range(0, 3600, 10) if not 600 < second < 1020]
-    quiet_hour = [3600, 3719, 4139]
-    rows = [log_rows(["{}"], at(second), second)[0] for second in busy_hour + quiet_hour]
-    silences = broker_silences(spark, write_tables(tmp_path, raw_log=rows)).orderBy("silent_from")
-    found = [(row.silent_from, row.silent_seconds, row.is_stall) for row in silences.collect()]
-    assert found == [(at(600), 420, True), (at(3719), 420, False)]
+    quiet_hours = [second for second in range(3600, 18000, 105) if not 10950 < second < 11370]
+    found = silences_of(spark, tmp_path, busy_hour + quiet_hours)
+    assert found == [(at(600), 420, True), (at(10950), 420, False)]
+
+
+def test_a_longer_outage_never_passes_for_a_quiet_spell(spark, tmp_path):
+    outages, arrivals = [420, 58 * 60, 5 * 3600, 3 * 86400], [0]
+    for outage in [10, *outages]:
+        arrivals += range(arrivals[-1] + outage, arrivals[-1] + outage + 3600, 10)
+    found = silences_of(spark, tmp_path, arrivals)
+    assert [row[1:] for row in found] == [(outage, True) for outage in outages]
+
+
+def test_the_samples_show_their_stall_but_not_their_night_lull(spark, samples):
+    def stalled(size: str, moment: datetime) -> bool:
+        stalls = broker_silences(spark, f"{samples}/{size}").where("is_stall").collect()
+        return any(row.silent_from < moment < row.resumed_at for row in stalls)
+
+    assert stalled("sf0.1", datetime(2025, 3, 19, 12))
+    assert not stalled("sf0.01", datetime(2025, 3, 20, 5, 5))
