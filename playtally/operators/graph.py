@@ -69,19 +69,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def k_core(edges: DataFrame, k: int) -> DataFrame:
     """The edges of the largest subgraph in which every vertex has at least ``k`` neighbours.
 
-    ``edges`` holds each undirected (``src``, ``dst``) pair once; other columns are kept.
+    ``edges`` holds each undirected (``src``, ``dst``) pair once; other columns are kept. The edges
+    are shuffled once and stay in place. A round only lowers the degrees of the neighbours of the
+    vertices that it removes.
     """
-    hubs = BusyKeys.of(both_ways(edges), "src")
-    count = edges.count()
-    while True:
-        degrees = both_ways(edges).groupBy("src").count()
-        weak = degrees.where(F.col("count") < k).select("src")
-        for end in _ENDS:
-            edges = hubs.join(edges, weak.toDF(end), end, "left_anti")
-        before = count
-        edges, count = materialize_measuring(edges, F.count("*"))
-        if count in (0, before):
-            return edges
+    neighbours = both_ways(edges.select(*_ENDS))
+    is_weak = F.col("count") < k
+    degrees = store_step(neighbours.groupBy("src").count())
+    hubs = BusyKeys.of_counts(degrees, "src")
+    with hubs.joining(neighbours, "src") as join_to_neighbours:
+        while not degrees.where(is_weak).isEmpty():
+            cut = join_to_neighbours(degrees.where(is_weak).select("src"))
+            losses = cut.select(F.col("dst").alias("src"), F.lit(1).alias("lost"))
+            left = F.sum("count") - F.count("lost")
+            updated = stack(degrees.where(~is_weak), losses).groupBy("src").agg(left.alias("count"))
+            degrees = store_step(updated.dropna(subset="count"))
+    for end in _ENDS:
+        edges = hubs.join(edges, degrees.select("src").toDF(end), end, "left_semi")
+    return edges
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
