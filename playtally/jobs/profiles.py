@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from playtally.functions import money, times
 from playtally.operators.history import each_player, having, once, stack
-from playtally.storage.batches import BatchTable
+from playtally.storage.batches import FoldedTable
 
 _MICROSECOND = timedelta(microseconds=1)
 _TOTALS = ("init_count", "match_count", "purchase_count", "revenue")
@@ -24,18 +24,20 @@ _COLUMNS = (
 
 
 class PlayerProfiles:
-    """The stored profiles: one snapshot per load, numbered by the arrival time that it reaches.
+    """The stored profiles. A load adds partial ones for the players that it saw.
 
+    Loads are numbered by the arrival time that they reach, and merged after ``snapshot_every``.
     Each latest fact is kept with the time of its event, so an old event that arrives late never
     overwrites a newer one, and the result does not depend on where the loads are cut.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, snapshot_every: int = 16):
         self._spark = spark
-        self._snapshots = BatchTable(path)
+        self._table = FoldedTable(spark, path, StructType.fromDDL(_COLUMNS), _combined)
+        self._snapshot_every = snapshot_every
 
     def read(self) -> DataFrame:
-        return self._snapshot(self._last_load()).select(
+        return self._table.read().select(
             "user_id",
             "first_seen",
             "last_seen",
@@ -57,14 +59,12 @@ class PlayerProfiles:
         if previous is not None:
             is_new &= arrival > times.moment(times.EPOCH + previous * _MICROSECOND)
         facts = _facts(inits.where(is_new), matches.where(is_new), purchases.where(is_new))
-        self._snapshots.append(_combined(stack(self._snapshot(previous), facts)), load)
+        self._table.changes.append(_combined(facts), load)
+        if len(self._table.recent()) >= self._snapshot_every:
+            self._table.take_snapshot()
 
     def _last_load(self) -> int | None:
-        return max(self._snapshots.batch_ids(self._spark), default=None)
-
-    def _snapshot(self, load: int | None) -> DataFrame:
-        loads = [] if load is None else [load]
-        return self._snapshots.read_batches(self._spark, StructType.fromDDL(_COLUMNS), loads)
+        return max(self._table.changes.batch_ids(self._spark), default=None)
 
 
 def _facts(inits: DataFrame, matches: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,8 @@ class BatchTable:
 
     A stream that stops between writing a batch and recording its progress writes the same batch
     again. Each piece is drafted aside and renamed into place only if its name is still free, so a
-    repeat completes what is missing, adds nothing twice and never rewrites a file.
+    repeat completes what is missing, adds nothing twice and never rewrites a file. Batches of any
+    other stream than the first are refused.
     """
 
     path: str
@@ -32,6 +33,7 @@ class BatchTable:
     def append(self, rows: DataFrame, batch_id: int) -> list[str]:
         """Add a batch; returns the ``split_by=value`` folders in which it has rows."""
         folder = Folder(rows.sparkSession, self.path)
+        folder.claim()
         with folder.draft() as draft:
             if self.split_by is None:
                 rows.write.parquet(folder / draft)
@@ -61,3 +63,39 @@ class BatchTable:
     def batch_ids(self, spark: SparkSession) -> list[int]:
         """The batches of a table without ``split_by``, in ascending order."""
         return sorted(int(name.partition("=")[2]) for name in Folder(spark, self.path).names())
+
+
+class FoldedTable:
+    """Batches of changes that ``fold`` merges on reading, starting from the latest snapshot.
+
+    ``fold`` takes rows with their ``batch`` and returns rows of ``schema``. Folding some batches
+    first must not change the outcome.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        fold: Callable[[DataFrame], DataFrame],
+    ):
+        self._spark, self._schema, self._fold = spark, schema, fold
+        self.changes = BatchTable(path)
+        self._snapshots = BatchTable(f"{path}/_snapshots")
+
+    def read(self) -> DataFrame:
+        snapshot = self._snapshots.batch_ids(self._spark)[-1:]
+        base, recent = (
+            table.read(self._spark, self._schema, list(map(batch_name, batch_ids)))
+            for table, batch_ids in ((self._snapshots, snapshot), (self.changes, self.recent()))
+        )
+        return self._fold(base.union(recent))
+
+    def recent(self) -> list[int]:
+        """The batches since the latest snapshot."""
+        covered = max(self._snapshots.batch_ids(self._spark), default=float("-inf"))
+        return [it for it in self.changes.batch_ids(self._spark) if it > covered]
+
+    def take_snapshot(self) -> None:
+        if recent := self.recent():
+            self._snapshots.append(self.read(), recent[-1])

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_WRITER = "_writer"
+
 
 def read_partitions(
     spark: SparkSession, schema: StructType, base_path: str, paths: Sequence[str]
@@ -23,6 +25,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._context = spark.sparkContext
         self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         configuration = spark.sparkContext._jsc.hadoopConfiguration()
         self._files = self._hadoop_path(self.path).getFileSystem(configuration)
@@ -91,5 +94,21 @@ class Folder:
                 stream.close()
             return self.publish(draft, name)
 
+    def claim(self) -> None:
+        """Reserve the folder for the stream whose batch is being written, or raise if it is taken.
+
+        A stream with a new checkpoint numbers its batches from 0 again. In another's folder they
+        would pass for repeats, and be discarded.
+        """
+        stream_id = self._context.getLocalProperty("sql.streaming.queryId")
+        writer = f"stream {stream_id}" if stream_id else "a batch job"
+        if not self.exists(_WRITER):
+            self.publish_text(_WRITER, writer)
+        if (owner := self.read_text(_WRITER)) != writer:
+            raise RuntimeError(
+                f"{self.path} holds the batches of {owner}, not of {writer};"
+                " go on from the old workspace, or write to a new folder"
+            )
+
     def _locate(self, name: str):
         return self._hadoop_path(self / name)

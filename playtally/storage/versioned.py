@@ -30,10 +30,11 @@ class _Manifest:
 
 
 class VersionedTable:
-    """A table split by one date column, changed by one writer at a time.
+    """A table split by one date or number column, changed by one writer at a time.
 
     A change may carry a rising ``progress`` number, such as a stream's batch id. It is saved in
-    the same step as the rows, and a change whose number was already reached does nothing.
+    the same step as the rows, and a change whose number was already reached does nothing. Such
+    numbers must all come from one stream.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: str, split_by: str):
@@ -62,6 +63,8 @@ class VersionedTable:
 
         ``clear`` picks further partitions to empty, by their value as text.
         """
+        if progress is not None:
+            self._folder.claim()
         before = self._current()
         if None not in (progress, before.progress) and progress <= before.progress:
             return

@@ -10,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.storage.batches import BATCH, BatchTable
+from playtally.storage.batches import BATCH, BatchTable, FoldedTable
 from playtally.storage.scratch import cached
 from playtally.streaming.runner import Flow, Sink
 
@@ -33,26 +33,41 @@ class LiveView(Protocol):
 class ChangeFeed:
     """A keyed streaming aggregation, stored as the rows that each batch changed.
 
-    A trigger costs only as much as it changed, however long the history is.
+    A trigger costs only as much as it changed, however long the history is. After every
+    ``snapshot_every`` batches the latest rows are saved together, and readers start from there.
     """
 
     name: str
     rows: DataFrame
     keys: Sequence[str]
     path: str
+    snapshot_every: int = 360
 
     def flow(self) -> Flow:
-        return Flow(self.name, self.rows, BatchTable(self.path).append, "update")
+        table = self._table()
+
+        def store(changed: DataFrame, batch_id: int) -> None:
+            table.changes.append(changed, batch_id)
+            if (batch_id + 1) % self.snapshot_every == 0:
+                table.take_snapshot()
+
+        return Flow(self.name, self.rows, store, "update")
 
     def read(self) -> DataFrame:
         """The last row of each key."""
-        values = F.struct(*(name for name in self.rows.columns if name not in self.keys))
-        latest = self.changes().groupBy(*self.keys).agg(F.max_by(values, BATCH).alias("latest"))
-        return latest.select(*self.keys, "latest.*").select(self.rows.columns)
+        return self._table().read()
 
     def changes(self) -> DataFrame:
         """Every emitted row, with its ``batch``."""
-        return BatchTable(self.path).read(self.rows.sparkSession, self.rows.schema)
+        return self._table().changes.read(self.rows.sparkSession, self.rows.schema)
+
+    def _table(self) -> FoldedTable:
+        return FoldedTable(self.rows.sparkSession, self.path, self.rows.schema, self._latest)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in self.rows.columns if name not in self.keys))
+        latest = changes.groupBy(*self.keys).agg(F.max_by(values, BATCH).alias("latest"))
+        return latest.select(*self.keys, "latest.*").select(self.rows.columns)
 
 
 @dataclass(frozen=True)
