@@ -1,8 +1,8 @@
 """Stamp live purchases with the country and platform of the buyer's last init.
 
-The documented purchase event carries neither. Per-key streaming state would pass all events of the
-guest account through one task, so each batch is matched by a sliced as-of join instead, against its
-own inits and a stored table of every user's last one.
+The documented purchase event carries neither. Handling events one by one in per-key state would
+pass all of the guest account's through one task. So each batch is matched by a sliced as-of join,
+and state only supplies the one init of each buyer that came before the batch.
 """
 
 from __future__ import annotations
@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtally.operators import skew
 from playtally.operators.decode import events_of_type
-from playtally.operators.history import having
+from playtally.operators.history import having, stack
 from playtally.operators.ordered import as_of
 from playtally.schemas import INIT, INIT_SCHEMA, PURCHASE
+from playtally.sources.files import file_stream
 from playtally.sources.logs import require_ids
 from playtally.storage.batches import BATCH, BatchTable
+from playtally.storage.folder import Folder
 from playtally.storage.scratch import cached
 from playtally.streaming.runner import Flow
 
@@ -34,40 +37,57 @@ _STAMPED = (
 class BuyerContext:
     """Keeps both its tables under ``path``. "Last" is by log order, not by the client's clock.
 
-    A batch stores only the inits that it saw. Every ``snapshot_every`` batches one stores those of
-    all users, and earlier batches are not read again. Keep that number fixed for a ``path``.
-    Records need ids, and batches must follow arrival order.
+    A batch files the last init of each user that it saw, and the stream reads these files back into
+    its state. That detour keeps a batch's own inits out of the state until the batch is done. A
+    trigger touches only the users in it and in the one before. Records need ids, and batches must
+    follow arrival order.
     """
 
-    def __init__(self, records: DataFrame, path: str, snapshot_every: int = 60):
+    def __init__(self, records: DataFrame, path: str):
         events = events_of_type(require_ids(records), (INIT, PURCHASE), INIT_SCHEMA)
-        self._events = events.select(*_LOG_ORDER, "event_type", "user_id", "country", "platform")
+        init = F.when(F.col("event_type") == INIT, F.struct(*_LOG_ORDER, "country", "platform"))
+        self._events = events.select(*_LOG_ORDER, "event_type", "user_id", init.alias("init"))
+        self._init_schema = self._events.select("user_id", "init").schema
         self._stamped = BatchTable(f"{path}/purchases")
-        self._last_inits = BatchTable(f"{path}/last-inits")
-        self._snapshot_every = snapshot_every
+        self._filed = BatchTable(f"{path}/last-inits")
 
     def flow(self) -> Flow:
-        return Flow("Buyer Context", self._events, self._take_batch)
+        spark = self._events.sparkSession
+        Folder(spark, self._filed.path).create()
+        schema = StructType(list(self._init_schema)).add("filed_by", "long")
+        filed = file_stream(spark, self._filed.path, "parquet", schema)
+        buyers = self._events.where(F.col("event_type") == PURCHASE).select("user_id")
+
+        # Every row also counts for the null user, whose state tells which batches have been read.
+        own_and_null = F.explode(F.array("user_id", F.lit(None)))
+        users = stack(filed, buyers).withColumn("user_id", own_and_null).groupBy("user_id")
+        known = users.agg(F.max("init").alias("init"), F.max("filed_by").alias("filed_by"))
+        return Flow("Buyer Context", stack(self._events, known), self._take_batch, "update")
 
     def read(self) -> DataFrame:
         """Every purchase so far, with its ``init_record_id``, ``country`` and ``platform``."""
         return self._stamped.read(self._events.sparkSession, _STAMPED).drop(BATCH)
 
-    def _take_batch(self, events: DataFrame, batch_id: int) -> None:
-        is_init = F.col("event_type") == INIT
-        init = F.struct(*_LOG_ORDER, "country", "platform").alias("init")
-        last_snapshot = (batch_id - 1) // self._snapshot_every * self._snapshot_every
-        earlier = range(max(last_snapshot, 0), batch_id)
-        with cached(events):
-            inits = having(events, "user_id").where(is_init).select("user_id", init)
-            stored = self._last_inits.read_batches(events.sparkSession, inits.schema, earlier)
-            purchases = events.where(~is_init).select("user_id", *_LOG_ORDER)
-            of_buyers = stored.join(purchases.select("user_id").distinct(), "user_id", "left_semi")
-            self._stamped.append(_stamp(purchases, inits.union(of_buyers)), batch_id)
-
-            kept = inits.union(stored) if batch_id % self._snapshot_every == 0 else inits
-            last = kept.groupBy("user_id").agg(F.max("init").alias("init"))
-            self._last_inits.append(last, batch_id)
+    def _take_batch(self, rows: DataFrame, batch_id: int) -> None:
+        is_init, is_purchase = (F.col("event_type") == kind for kind in (INIT, PURCHASE))
+        # Spark cannot cache a batch without events while it remembers the aggregation's sort order.
+        rows = rows.coalesce(skew.shuffle_tasks(rows.sparkSession))
+        with cached(rows):
+            read_through = F.ifnull(F.max("filed_by"), F.lit(-1))
+            summary = rows.agg(read_through, F.count_if(is_init), F.count_if(is_purchase))
+            in_state, init_count, purchase_count = summary.first()
+            inits = having(rows, "user_id", "init")
+            if purchase_count:
+                # A run that only catches up lists its files once, so it lacks its own.
+                missing = range(in_state + 1, batch_id)
+                unread = self._filed.read_batches(rows.sparkSession, self._init_schema, missing)
+                purchases = rows.where(is_purchase).select("user_id", *_LOG_ORDER)
+                stamped = _stamp(purchases, inits.select("user_id", "init").union(unread))
+                self._stamped.append(stamped, batch_id)
+            if init_count:
+                last = inits.where(is_init).groupBy("user_id").agg(F.max("init").alias("init"))
+                filed_by = F.lit(batch_id).cast("long")
+                self._filed.append(last.withColumn("filed_by", filed_by), batch_id)
 
 
 def _stamp(purchases: DataFrame, inits: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,8 @@ from playtally.operators.history import each_player, having, player_ids
 from playtally.schemas import EVENT_TYPE, MATCH, PURCHASE, TIME, USER_A, USER_B, USER_ID
 from playtally.storage.batches import BatchTable
 from playtally.storage.folder import Folder
-from playtally.streaming.event_time import Timing, with_window_bounds
+from playtally.storage.scratch import cached
+from playtally.streaming.event_time import Timing
 from playtally.streaming.runner import Flow, slug
 from playtally.streaming.sinks import Archive, ChangeFeed
 
@@ -28,35 +29,64 @@ class ActivePlayers:
     the guest account to one task. So an aggregation, which folds repeats before the shuffle,
     remembers the batch in which each id entered a window, and each batch appends the number of its
     newcomers under ``path``. The watermark clears that memory together with the window.
+
+    A window more than a day ahead would stay open for that long. So such *strays* are remembered
+    only for the minute in which they arrive, and are filed by id instead of being counted.
     """
 
     _COUNTS = ("distinct_users", "active_players")
 
     def __init__(self, records: DataFrame, path: str, timing: Timing = Timing()):
         events = timing.stamp(decode_events(records, (TIME, USER_ID, USER_A, USER_B)))
+        arrival = times.to_instant(F.col("arrived_at"))
+        is_stray = F.col("time_seconds") > times.unix_seconds(F.col("arrived_at")) + times.DAY
+        own_window = F.window(F.timestamp_micros(F.unix_micros("event_time")), timing.window)
+        kept_until = F.when(is_stray, arrival).otherwise(F.col("event_time"))
+        ids = F.explode_outer(player_ids("user_id", "user_a", "user_b"))
+        mentions = events.withColumn("player", ids).select(
+            kept_until.alias("event_time", metadata=events.schema["event_time"].metadata),
+            times.from_instant(own_window["start"]).alias("window_start"),
+            is_stray.alias("is_stray"),
+            "user_id",
+            "player",
+        )
         # In a stream the current time is the start of the batch, also if the batch is repeated.
         this_batch, player = F.current_timestamp(), F.col("player")
-        ids = F.explode_outer(player_ids("user_id", "user_a", "user_b"))
-        mentions = events.select("event_time", "user_id", ids.alias("player"))
         is_counted = player == F.col("user_id"), player.isNotNull()
         is_new = (
             (F.min(F.when(counts, F.col("batch"))) == this_batch).alias(name)
             for name, counts in zip(self._COUNTS, is_counted)
         )
         stamped = mentions.withColumn("batch", this_batch)
-        entries = stamped.groupBy(timing.tumble(), player).agg(*is_new)
-        self._entries = with_window_bounds(entries).select("window_start", *self._COUNTS)
-        self._table = BatchTable(path)
+        entries = stamped.groupBy(timing.tumble(), "window_start", "is_stray", player).agg(*is_new)
+        self._entries = entries.drop("window").withColumn("date", F.to_date("window_start"))
+        self._counts = BatchTable(f"{path}/counts")
+        self._strays = BatchTable(f"{path}/strays", split_by="date")
 
     def flow(self) -> Flow:
-        def count_newcomers(entries: DataFrame, batch_id: int) -> None:
-            self._table.append(self._per_window(entries, F.count_if), batch_id)
-
-        return Flow("Active Players", self._entries, count_newcomers, "update")
+        return Flow("Active Players", self._entries, self._count_newcomers, "update")
 
     def read(self) -> DataFrame:
-        schema = self._per_window(self._entries, F.count_if).schema
-        return self._per_window(self._table.read(self._entries.sparkSession, schema), F.sum)
+        strays = self._per_window(self._filed_strays(), F.count_if)
+        counts = self._counts.read(strays.sparkSession, strays.schema).select(strays.columns)
+        return self._per_window(counts.union(strays), F.sum)
+
+    def _count_newcomers(self, entries: DataFrame, batch_id: int) -> None:
+        with cached(entries):
+            days = entries.select("is_stray", F.col("date").cast("string")).distinct().collect()
+            if any(is_stray for is_stray, _ in days):
+                self._strays.append(entries.where("is_stray"), batch_id)
+            # Once real time reaches a stray's window, its id must not count there again.
+            filed = self._filed_strays([f"date={day}" for is_stray, day in days if not is_stray])
+            filed = filed.withColumnsRenamed({name: f"filed_{name}" for name in self._COUNTS})
+            timely = entries.where("NOT is_stray").join(filed, ["window_start", "player"], "left")
+            unseen = {it: F.col(it) & ~F.col(f"filed_{it}").eqNullSafe(True) for it in self._COUNTS}
+            self._counts.append(self._per_window(timely.withColumns(unseen), F.count_if), batch_id)
+
+    def _filed_strays(self, folders: Sequence[str] = ("",)) -> DataFrame:
+        rows = self._strays.read(self._entries.sparkSession, self._entries.schema, folders)
+        by_id = rows.groupBy("window_start", "player")
+        return by_id.agg(*(F.bool_or(name).alias(name) for name in self._COUNTS))
 
     def _per_window(self, rows: DataFrame, total: Callable[[str], Column]) -> DataFrame:
         return rows.groupBy("window_start").agg(*(total(it).alias(it) for it in self._COUNTS))

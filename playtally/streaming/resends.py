@@ -18,6 +18,7 @@ from playtally.functions import times
 from playtally.operators.history import having
 from playtally.sources.logs import Log, require_ids
 from playtally.storage.batches import BatchTable
+from playtally.storage.scratch import cached
 from playtally.streaming.runner import Flow
 
 _CHAIN = (
@@ -54,9 +55,15 @@ class ResendFilter:
     def _keep_firsts(self, batch: DataFrame, batch_id: int) -> None:
         spark, chains = batch.sparkSession, BatchTable(self.path)
         earlier = chains.read_batches(spark, _CHAIN, [batch_id - 1])
-        chains.append(self._extend(earlier, batch), batch_id)
-        firsts = chains.read_batches(spark, _CHAIN, [batch_id]).select("first.record_id")
-        self.kept.append(batch.join(firsts, "record_id", "left_semi"), batch_id)
+        with cached(batch):
+            chains.append(self._extend(earlier, batch), batch_id)
+            firsts = chains.read_batches(spark, _CHAIN, [batch_id]).select("first.record_id")
+            resends = batch.select("record_id").join(firsts, "record_id", "left_anti")
+            # Once the resends are cached Spark knows their size. If they are as few as usual, it
+            # broadcasts them and no payload is shuffled.
+            with cached(resends):
+                kept = batch.join(resends, "record_id", "left_anti") if resends.count() else batch
+                self.kept.append(kept, batch_id)
 
     def _extend(self, earlier: DataFrame, batch: DataFrame) -> DataFrame:
         """The chains after a batch, without those that the earlier batches saw end."""

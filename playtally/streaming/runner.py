@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
@@ -13,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from playtally.storage.folder import Folder
 from playtally.storage.scratch import is_single_machine
 
+logger = logging.getLogger("playtally")
+
 Sink = Callable[[DataFrame, int], None]
 
 EVERY_MINUTE = "1 minute"
@@ -95,6 +98,8 @@ def _start(flow: Flow, checkpoints: str, every: str | None) -> StreamingQuery:
         settings |= _FOR_UPDATES
     if Folder(spark, checkpoints).is_local():
         settings |= _FOR_LOCAL_DISKS
+        if not is_single_machine(spark):
+            logger.warning("%s must be mounted on every machine, or state is lost", checkpoints)
     if is_single_machine(spark):
         # State partitions are never coalesced, and Spark's default of 200 would swamp a few cores.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions import money, times
-from playtally.operators.decode import decode_events
-from playtally.schemas import MATCH, PURCHASE, UNIFIED_SCHEMA
+from playtally.operators.decode import unified_events
+from playtally.schemas import MATCH, PURCHASE
 from playtally.storage.versioned import VersionedTable
 from playtally.streaming.event_time import Timing, with_window_bounds
 from playtally.streaming.runner import Flow
 
 _COLUMNS = (
     "window_start timestamp_ntz, country string, total_purchases bigint, revenue double,"
-    " total_matches bigint, date date"
+    " total_matches bigint, hour bigint"
 )
 
 
 class ServingTable:
-    """Split by day, so a batch rewrites only the days in which it changed a minute."""
+    """Split by hour, so a batch rewrites only the hours in which it changed a minute."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, _COLUMNS, split_by="date")
+        self._table = VersionedTable(spark, path, _COLUMNS, split_by="hour")
 
     def flow(self, enriched: DataFrame, lateness: str | None = None) -> Flow:
         """Without a ``lateness`` any minute can be corrected.
@@ -31,17 +31,18 @@ class ServingTable:
         """
         timing = Timing(lateness=lateness)
         is_purchase, is_match = (F.col("event_type") == kind for kind in (PURCHASE, MATCH))
-        events = timing.stamp(decode_events(enriched, UNIFIED_SCHEMA).where(is_purchase | is_match))
+        events = timing.stamp(unified_events(enriched, PURCHASE, MATCH))
         minutes = events.groupBy(timing.tumble(), "country").agg(
             F.count_if(is_purchase).alias("total_purchases"),
             F.sum(F.when(is_purchase, money.amount())).alias("revenue"),
             F.count_if(is_match).alias("total_matches"),
         )
-        rows = with_window_bounds(minutes).withColumn("date", times.day_of(F.col("window_start")))
+        hour = times.periods_since(times.EPOCH, F.col("window_start"), times.HOUR)
+        rows = with_window_bounds(minutes).withColumn("hour", hour)
         return Flow("KPI Serving", rows.drop("window_end"), self._upsert, "update")
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("date")
+        return self._table.read().drop("hour")
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
         self._table.upsert(changed, ["window_start", "country"], batch_id)
