@@ -1,7 +1,7 @@
 """The command line: one subcommand per job.
 
-A log is named as kafka:TOPIC, parquet:PATH or jsonl:PATH. Streams stop cleanly on SIGINT or
-SIGTERM, and go on from their workspace when started again. Any failure gives exit code 1.
+A log is named as kafka:TOPIC, parquet:PATH, decoded:PATH or jsonl:PATH. Streams stop cleanly on
+SIGINT or SIGTERM, and go on from their workspace when started again. Any failure gives exit code 1.
 """
 
 from __future__ import annotations
@@ -19,21 +19,32 @@ from pyspark.sql import SparkSession
 
 from playtally.analytics.daily_users import PAGE_ROWS
 from playtally.jobs.daily_report import StoredDailyReport, print_daily_report
+from playtally.jobs.erasure import erase_lapsed
 from playtally.jobs.kpi_history import KpiHistory
 from playtally.jobs.live_views import ENRICHED_VIEWS, RAW_VIEWS
+from playtally.jobs.match_history import MatchHistory
 from playtally.jobs.profiles import PlayerProfiles
+from playtally.jobs.raw_archive import RawArchive
 from playtally.jobs.system import TelemetrySystem
 from playtally.plans import catalog
-from playtally.sources.logs import JsonLinesLog, KafkaTopic, Log, ParquetLog
+from playtally.sources.logs import (
+    EARLIEST,
+    LATEST,
+    DecodedLog,
+    JsonLinesLog,
+    KafkaTopic,
+    Log,
+    ParquetLog,
+)
 from playtally.sources.tables import Tables
 from playtally.streaming import runner
-from playtally.streaming.enrichment import Quarantine, TypedLanding, enrichment_flow
+from playtally.streaming.enrichment import Quarantine, TypedLanding, enrichment_flow, replay_flow
 from playtally.streaming.event_time import Timing
 from playtally.streaming.kpis import KpiBoard
 from playtally.streaming.progress import ProgressLogger
 from playtally.streaming.resends import ResendFilter
 from playtally.streaming.serving import ServingTable
-from playtally.streaming.sinks import LiveView
+from playtally.streaming.sinks import CONSOLE_ROWS, LiveView
 
 logger = logging.getLogger("playtally")
 
@@ -42,6 +53,8 @@ DEFAULT_SERVERS = "kafka:29092"
 DEFAULT_RAW_LOG = "kafka:events-raw"
 DEFAULT_ENRICHED_LOG = "kafka:events-enriched"
 
+_FILE_LOGS = {"parquet": ParquetLog, "decoded": DecodedLog, "jsonl": JsonLinesLog}
+
 _SESSION = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.showConsoleProgress": "false",
@@ -73,14 +86,20 @@ def daily_report(spark: SparkSession, args: Namespace) -> None:
 
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Stream the raw log into the enriched log, with a quarantine for what cannot be enriched."""
-    raw = open_log(args.raw, args).in_portions(spark).read_stream(spark)
+    raw = open_log(args.raw, args).read_stream(spark)
     _stream([enrichment_flow(raw, open_log(args.enriched, args), _quarantine(args))], args)
 
 
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Repair what can be saved of enrichment's quarantine, and add it to the enriched log."""
+    enriched, beyond_repair = open_log(args.enriched, args), _quarantine(args, "beyond-repair")
+    _stream([replay_flow(spark, _quarantine(args), enriched, beyond_repair)], args)
+
+
 def kpis(spark: SparkSession, args: Namespace) -> None:
     """Run the four live KPIs over the enriched log, printing and storing their changed rows."""
     enriched = open_log(args.enriched, args).read_stream(spark)
-    _stream(KpiBoard(enriched, f"{args.workspace}/kpis", _timing(args)).flows(show=True), args)
+    _stream(KpiBoard(enriched, f"{args.workspace}/kpis", _timing(args)).flows(args.rows), args)
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -110,7 +129,7 @@ def drop_resends(spark: SparkSession, args: Namespace) -> None:
 def serve_kpis(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of per-minute, per-country KPIs current from the enriched log."""
     enriched = open_log(args.enriched, args).read_stream(spark)
-    _stream([ServingTable(spark, args.table).flow(enriched)], args)
+    _stream([ServingTable(spark, args.table).flow(enriched, args.lateness)], args)
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -129,6 +148,30 @@ def refresh_report(spark: SparkSession, args: Namespace) -> None:
     _stream([StoredDailyReport(spark, args.table).flow(raw)], args)
 
 
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Keep the raw log byte for byte in a table split by day of arrival."""
+    _stream([RawArchive(spark, args.table).flow(open_log(args.raw, args).read_stream(spark))], args)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the archive's finished days, and print the folders now unused."""
+    stored = RawArchive(spark, args.table)
+    stored.compact()
+    print(*stored.superseded_paths(), sep="\n")
+
+
+def extend_matches(spark: SparkSession, args: Namespace) -> None:
+    """Keep a copy of the typed match history up to date from the raw log."""
+    history = MatchHistory(spark, args.table)
+    history.start_from(Tables(spark, args.data).matches)
+    _stream([history.flow(open_log(args.raw, args).read_stream(spark))], args)
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Write the typed history anew, without the ids and devices of long-absent players."""
+    erase_lapsed(Tables(spark, args.data), Tables(spark, args.output), args.cutoff)
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild some or all days of the stored KPI history."""
     tables = Tables(spark, args.data)
@@ -157,12 +200,13 @@ def open_log(name: str, args: Namespace) -> Log:
     kind, _, location = name.partition(":")
     options = dict(option.split("=", 1) for option in args.source_option)
     if kind == "kafka":
-        return KafkaTopic(args.servers, location, args.starting_offsets, options)
-    if kind == "parquet":
-        return ParquetLog(location, options)
-    if kind == "jsonl":
-        return JsonLinesLog(location, options)
-    raise ValueError(f"expected kafka:TOPIC, parquet:PATH or jsonl:PATH, got {name!r}")
+        return KafkaTopic(args.servers, location, args.starting_offsets or LATEST, options)
+    if kind not in _FILE_LOGS:
+        raise ValueError(f"a log's name starts with kafka, {', '.join(_FILE_LOGS)}; got {name!r}")
+    log = _FILE_LOGS[kind](location, options)
+    if "every" not in args:
+        return log
+    return log.starting_at(SparkSession.active(), args.starting_offsets or EARLIEST, args.workspace)
 
 
 def build_parser() -> ArgumentParser:
@@ -179,11 +223,28 @@ def build_parser() -> ArgumentParser:
         return options
 
     command(daily_report, _log_options, _rows_option)
-    command(enrich, _log_options, _stream_options)
-    for job in (kpis, dashboard, run_all):
-        command(job, _log_options, _stream_options, _window_options)
-    for job in (land, serve_kpis, refresh_report):
+    for job in (enrich, replay):
+        command(job, _log_options, _stream_options)
+    for job in (kpis, run_all):
+        command(job, _log_options, _stream_options, _kpi_options)
+    options = command(dashboard, _log_options, _stream_options, _kpi_options)
+    options.set_defaults(starting_offsets=LATEST)
+    for job in (land, archive, refresh_report):
         command(job, _log_options, _stream_options, _table_option)
+    command(compact, _table_option)
+    command(extend_matches, _log_options, _stream_options, _data_option, _table_option)
+
+    options = command(serve_kpis, _log_options, _stream_options, _table_option)
+    options.add_argument("--lateness", help="how long a minute can be corrected; default: for ever")
+
+    options = command(erase, _data_option)
+    options.add_argument("--output", required=True, metavar="PATH", help="a new data folder")
+    options.add_argument(
+        "--cutoff",
+        type=datetime.fromisoformat,
+        required=True,
+        help="UTC time since which a player must have been heard of to stay",
+    )
 
     options = command(drop_resends, _log_options, _stream_options)
     options.add_argument("--kept", required=True, metavar="LOG", help="the log to write")
@@ -219,7 +280,8 @@ def _log_options(options: ArgumentParser) -> None:
     options.add_argument("--enriched", default=DEFAULT_ENRICHED_LOG, metavar="LOG")
     options.add_argument("--servers", default=os.getenv("KAFKA_BOOTSTRAP_SERVERS", DEFAULT_SERVERS))
     options.add_argument(
-        "--starting-offsets", default="latest", help="where a new stream starts in a topic"
+        "--starting-offsets",
+        help="where a new stream starts: latest for topics and the dashboard, else earliest",
     )
     options.add_argument(
         "--source-option",
@@ -252,9 +314,10 @@ def _stream_options(options: ArgumentParser) -> None:
     )
 
 
-def _window_options(options: ArgumentParser) -> None:
+def _kpi_options(options: ArgumentParser) -> None:
     options.add_argument("--window", default=Timing.window)
     options.add_argument("--lateness", default=Timing.lateness)
+    options.add_argument("--rows", type=int, default=CONSOLE_ROWS, help="changed rows to print")
 
 
 def _table_option(options: ArgumentParser) -> None:
@@ -280,7 +343,7 @@ def _view(spark: SparkSession, name: str, args: Namespace) -> LiveView:
 
 def _system(spark: SparkSession, args: Namespace) -> TelemetrySystem:
     raw, enriched = open_log(args.raw, args), open_log(args.enriched, args)
-    return TelemetrySystem(spark, raw, enriched, args.workspace, _timing(args), show=True)
+    return TelemetrySystem(spark, raw, enriched, args.workspace, _timing(args), args.rows)
 
 
 def _stream(flows: Sequence[runner.Flow], args: Namespace) -> None:

@@ -17,8 +17,8 @@ from playtally.streaming.kpis import KpiBoard
 class TelemetrySystem:
     """Wires the jobs between two logs.
 
-    Progress, quarantine and KPI rows go under ``workspace``. With ``show``, the KPIs also print
-    their changed rows.
+    Progress, quarantine and KPI rows go under ``workspace``. The KPIs also print up to
+    ``show_rows`` changed rows. A backlog passes through as one batch, so none of it counts as late.
     """
 
     def __init__(
@@ -28,16 +28,15 @@ class TelemetrySystem:
         enriched: Log,
         workspace: str,
         timing: Timing = Timing(),
-        show: bool = False,
+        show_rows: int = 0,
     ):
         self._spark = spark
         self._raw = raw
         self.checkpoints = f"{workspace}/checkpoints"
         self.quarantine = Quarantine(f"{workspace}/quarantine")
-        records = raw.in_portions(spark).read_stream(spark)
-        enrichment = enrichment_flow(records, enriched, self.quarantine)
+        enrichment = enrichment_flow(raw.read_stream(spark), enriched, self.quarantine)
         self.kpis = KpiBoard(enriched.read_stream(spark), f"{workspace}/kpis", timing)
-        self.flows = [enrichment, *self.kpis.flows(show)]
+        self.flows = [enrichment, *self.kpis.flows(show_rows)]
 
     def run_all(self, every: str | None, stop: threading.Event | None = None) -> None:
         """Print the daily report from the raw log, then run the streams."""
@@ -47,8 +46,9 @@ class TelemetrySystem:
     def run_dashboard(self, every: str | None, stop: threading.Event | None = None) -> None:
         """Run enrichment and the KPIs until stopped, or until one of them fails.
 
-        Without ``every`` they only catch up, and then the KPIs wait for enrichment to finish.
+        Without ``every`` they only catch up. Either way enrichment catches up first, because a
+        topic shows its readers a batch that is only half written.
         """
         enrichment, *kpis = self.flows
-        for stage in [self.flows] if every else [[enrichment], kpis]:
-            runner.run(stage, self.checkpoints, every, stop)
+        runner.run([enrichment], self.checkpoints, None, stop)
+        runner.run(self.flows if every else kpis, self.checkpoints, every, stop)

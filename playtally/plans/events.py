@@ -1,27 +1,44 @@
-"""Decoding, enriching and landing the raw events."""
+"""Decoding, enriching, landing and archiving the raw events, and erasing old ones."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.functions import json_values as js
+from playtally.functions import times
+from playtally.jobs import erasure
+from playtally.jobs.raw_archive import RawArchive
 from playtally.operators import enrich
 from playtally.operators.decode import (
     decode_events,
     events_of_type,
+    marked_value,
     typed_inits,
     typed_purchases,
     with_event_time,
+    with_fields,
 )
-from playtally.schemas import COUNTRY, MATCH, MATCH_SCHEMA, UNIFIED_SCHEMA
+from playtally.schemas import COUNTRY, EVENT_TYPE, MATCH, MATCH_SCHEMA, UNIFIED_SCHEMA, USER_A_INFO
 from playtally.sources.logs import ParquetLog
 from playtally.sources.tables import Tables
 from playtally.storage.scratch import new_workspace
 from playtally.streaming.buyer_context import BuyerContext
-from playtally.streaming.enrichment import Quarantine, TypedLanding, enrichment_flow, reconcile
+from playtally.streaming.enrichment import (
+    RECOVERED,
+    Quarantine,
+    TypedLanding,
+    enrichment_flow,
+    reconcile,
+    replay_flow,
+)
 from playtally.streaming.replay import Replay
 from playtally.streaming.resends import ResendFilter
-from playtally.streaming.runner import run_available
+from playtally.streaming.runner import run_available, running
+
+RETENTION_CUTOFF = datetime(2025, 2, 15)
 
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +91,7 @@ def enrich_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log through enrichment, and return the enriched log and its changed values."""
     workspace = new_workspace(spark, "enrichment")
     enriched = ParquetLog(f"{workspace}/enriched")
-    raw = Tables(spark, data_dir).raw_log.in_portions(spark).read_stream(spark)
+    raw = Tables(spark, data_dir).raw_log.read_stream(spark)
     flow = enrichment_flow(raw, enriched, Quarantine(f"{workspace}/quarantine"))
     run_available([flow], f"{workspace}/checkpoints")
     return enrich.enriched_values(enriched.read(spark))
@@ -118,3 +135,49 @@ def country_from_init_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     context = BuyerContext(replay.log.read_stream(spark), f"{workspace}/context")
     replay.play(context.flow())
     return context.read()
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the raw log, drain its quarantine, and list what became of each rejected record."""
+    workspace = new_workspace(spark, "replay")
+    enriched = ParquetLog(f"{workspace}/enriched")
+    quarantine, beyond_repair = (Quarantine(f"{workspace}/{it}") for it in ("rejected", "broken"))
+    raw = Tables(spark, data_dir).raw_log.read_stream(spark)
+    checkpoints = f"{workspace}/checkpoints"
+    run_available([enrichment_flow(raw, enriched, quarantine)], checkpoints)
+    run_available([replay_flow(spark, quarantine, enriched, beyond_repair)], checkpoints)
+
+    info = js.as_fields(marked_value(USER_A_INFO), ["device"])
+    added = enriched.inlet(RECOVERED).read(spark)
+    recovered = with_fields(added, (EVENT_TYPE, COUNTRY, USER_A_INFO)).select(
+        "record_id",
+        F.lit(True).alias("recovered"),
+        F.col("payload").cast("string"),
+        *(js.as_string(marked_value(it)).alias(it.column) for it in (EVENT_TYPE, COUNTRY)),
+        js.as_string(info[js.marked("device")]).alias("device_a"),
+    )
+    rejected = quarantine.read(spark).select("record_id", "reason")
+    return rejected.join(recovered, "record_id", "left").fillna(False, ["recovered"])
+
+
+def compact_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the raw log a quarter-day at a time, compact the finished days, and list all days."""
+    workspace = new_workspace(spark, "raw-archive")
+    quarter_day = times.periods_since(times.EPOCH, F.col("arrived_at"), times.DAY // 4)
+    replay = Replay(Tables(spark, data_dir).raw_log.read(spark), quarter_day, f"{workspace}/replay")
+    archive = RawArchive(spark, f"{workspace}/archive")
+    flow = archive.flow(replay.log.read_stream(spark))
+    with running([flow], replay.checkpoints, "10 milliseconds") as (stream,):
+        for _ in replay:
+            stream.processAllAvailable()
+    before = archive.inventory().select("arrival_date", F.col("files").alias("files_before"))
+    archive.compact()
+    after = archive.inventory().join(before, "arrival_date")
+    return after.withColumn("files_after", F.col("files")).drop("files")
+
+
+def erase_lapsed_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the typed history without the ids and devices of long-absent players, and list it."""
+    source, target = Tables(spark, data_dir), Tables(spark, new_workspace(spark, "erased"))
+    erasure.erase_lapsed(source, target, RETENTION_CUTOFF)
+    return erasure.erasure_report(source, target)

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.analytics import fair_play, gameplay, ratings
+from playtally.jobs.match_history import MatchHistory
+from playtally.operators.decode import typed_matches
 from playtally.sources.tables import Tables
+from playtally.storage.scratch import new_workspace
+from playtally.streaming.runner import run_available
 
 
 def weekly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +52,22 @@ def peak_concurrent_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return gameplay.peak_concurrent_matches(Tables(spark, data_dir).matches)
 
 
+def fresh_match_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak and mean number of matches running at once in each hour of the raw log."""
+    raw = Tables(spark, data_dir).raw_log.read(spark)
+    return gameplay.peak_concurrent_matches(typed_matches(raw))
+
+
+def extend_match_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the raw log's matches to the stored history, and report the hourly load of both."""
+    tables, workspace = Tables(spark, data_dir), new_workspace(spark, "match-history")
+    history = MatchHistory(spark, f"{workspace}/matches")
+    history.start_from(tables.matches)
+    run_available([history.flow(tables.raw_log.read_stream(spark))], f"{workspace}/checkpoints")
+    gameplay.peak_concurrent_matches(history.for_reports()).write.parquet(f"{workspace}/load")
+    return history.read()
+
+
 def overlapping_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that play several matches at the same time."""
     return fair_play.overlapping_matches(Tables(spark, data_dir).matches)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playtally.functions import times
 from playtally.jobs.live_views import ViewBuilder
 from playtally.jobs.system import TelemetrySystem
-from playtally.sources.logs import ParquetLog
+from playtally.sources.logs import LATEST, DecodedLog
 from playtally.sources.tables import Tables
 from playtally.storage.batches import BATCH
 from playtally.storage.scratch import new_workspace
@@ -20,7 +20,7 @@ from playtally.streaming.event_time import Timing
 from playtally.streaming.replay import Replay
 from playtally.streaming.runner import run_available, running
 from playtally.streaming.serving import ServingTable
-from playtally.streaming.sinks import ChangeFeed
+from playtally.streaming.sinks import CONSOLE_ROWS, ChangeFeed
 
 
 def financials_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def realtime_kpis_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_to_kpis_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print the daily report, enrich the raw log, and run the four KPIs over the result."""
     workspace = new_workspace(spark, "system")
-    enriched = ParquetLog(f"{workspace}/enriched")
+    enriched = DecodedLog(f"{workspace}/enriched")
     system = TelemetrySystem(spark, Tables(spark, data_dir).raw_log, enriched, workspace)
     system.run_all(every=None)
     return system.kpis.read()
@@ -63,15 +63,19 @@ def raw_to_kpis_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_topic_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play the raw log to a running dashboard, and return every KPI row that it emitted.
 
-    Folders stand in for the two topics and the trigger is short. The ``dashboard`` command runs
-    the same five streams between broker topics, without end.
+    The first third of the log is there before the dashboard starts at the newest record, and is
+    skipped. Folders stand in for the two topics and the trigger is short. The ``dashboard`` command
+    runs the same five streams between broker topics, without end.
     """
     workspace = new_workspace(spark, "dashboard")
-    replay = Replay.in_parts(Tables(spark, data_dir).raw_log.read(spark), 2, f"{workspace}/replay")
-    enriched = ParquetLog(f"{workspace}/enriched")
-    system = TelemetrySystem(spark, replay.log, enriched, workspace, show=True)
+    replay = Replay.in_parts(Tables(spark, data_dir).raw_log.read(spark), 3, f"{workspace}/replay")
+    deliveries = iter(replay)
+    next(deliveries, None)
+    raw = replay.log.starting_at(spark, LATEST, workspace)
+    enriched = DecodedLog(f"{workspace}/enriched")
+    system = TelemetrySystem(spark, raw, enriched, workspace, show_rows=CONSOLE_ROWS)
     with running(system.flows, system.checkpoints, "100 milliseconds") as queries:
-        for _ in replay:
+        for _ in deliveries:
             for query in queries:
                 query.processAllAvailable()
     return system.kpis.changes()

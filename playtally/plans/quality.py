@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.quality import audits, drift, log_health, timeliness, validation
+from playtally.quality import audits, drift, log_health, settlement, timeliness, validation
 from playtally.sources.tables import Tables
 
 
@@ -48,6 +48,11 @@ def watermark_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.watermark_losses(Tables(spark, data_dir).enriched_log.read(spark))
 
 
+def live_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's live and settled revenue, and the missed and doubled purchases between them."""
+    return settlement.settle_revenue(Tables(spark, data_dir).raw_log.read(spark))
+
+
 def purchase_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes whose purchase count breaks from the last half hour."""
     return timeliness.purchase_rate_anomalies(Tables(spark, data_dir).enriched_log.read(spark))

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from playtally.storage.folder import Folder
 
+# By default Spark ignores a file that is a week older than the newest, as restored dumps often are.
+_ANY_AGE = {"maxFileAge": "365000d"}
+
 
 def file_stream(
     spark: SparkSession,
@@ -22,5 +25,5 @@ def file_stream(
         # Spark streams only from a folder or a pattern, so the file is named by a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.options(recursiveFileLookup=True, **(options or {}))
+    reader = spark.readStream.options(recursiveFileLookup=True, **{**_ANY_AGE, **(options or {})})
     return reader.format(file_format).schema(schema).load(path)

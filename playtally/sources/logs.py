@@ -5,15 +5,19 @@ All three give and take the same records, so every job runs on any of them.
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from playtally.functions import times
+from playtally.operators.decode import unified_events
+from playtally.schemas import UNIFIED_SCHEMA, Field, Kind
 from playtally.sources.files import file_stream
 from playtally.storage.batches import BatchTable, batch_name
 from playtally.storage.folder import Folder
@@ -27,9 +31,9 @@ RECORD = (
     .add("payload", "binary")
 )
 
+EARLIEST, LATEST = "earliest", "latest"
+
 _MAX_TOPIC_PARTITIONS = 1 << 16
-_MIN_BYTES_PER_TASK = 256 << 10
-_SPLITS_WELL_BYTES = 32 << 20
 
 # The size of a portion: a few minutes of work for each core.
 _PORTION_RECORDS_PER_CORE = 4_000_000
@@ -48,11 +52,15 @@ class Log(Protocol):
     def in_portions(self, spark: SparkSession) -> Log:
         """The same log, streaming a backlog in batches of a size that the cluster can cache.
 
-        Portions do not follow arrival order, so they suit only jobs that take records one by one.
+        Portions do not follow arrival order. They suit only jobs that take records one by one, and
+        whose output feeds no watermark, which would drop all but the first portion as late.
         """
 
     def append(self, records: DataFrame, batch_id: int) -> None:
-        """Add one numbered batch of records."""
+        """Add one numbered batch of records. A log of files takes those of one stream only."""
+
+    def inlet(self, name: str) -> Log:
+        """Where a further stream, with batch numbers of its own, appends to this log."""
 
     def create(self, spark: SparkSession) -> None:
         """Make a log that does not exist yet readable, as an empty one."""
@@ -69,7 +77,7 @@ class KafkaTopic:
 
     servers: str
     topic: str
-    starting_offsets: str = "latest"
+    starting_offsets: str = LATEST
     options: Mapping[str, str] = field(default_factory=dict)
 
     def reader_options(self, starting_offsets: str) -> dict[str, str]:
@@ -85,7 +93,7 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **client}
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.format("kafka").options(**self.reader_options("earliest"))
+        reader = spark.read.format("kafka").options(**self.reader_options(EARLIEST))
         return kafka_records(reader.load())
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
@@ -100,16 +108,39 @@ class KafkaTopic:
         messages = records.select(F.col("payload").alias("value"))
         messages.write.format("kafka").options(**self.writer_options()).save()
 
+    def inlet(self, name: str) -> KafkaTopic:
+        return self
+
     def create(self, spark: SparkSession) -> None:
         """Topics are created on the broker."""
 
 
 @dataclass(frozen=True)
 class _FileLog:
-    """A log kept as files. Appending the same batch again adds nothing."""
+    """A log kept as files. Appending the same batch again adds nothing.
+
+    Its stream skips the records up to ``start_after``, a place in log order.
+    """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
+    start_after: tuple[str, int] | None = None
+
+    def starting_at(self, spark: SparkSession, offsets: str, workspace: str) -> Log:
+        """The log from its ``earliest`` record, or from after its ``latest``.
+
+        As with a topic, only a job's first start counts. The place is kept in its workspace, so
+        what arrives while the job is stopped is not skipped.
+        """
+        if offsets not in (EARLIEST, LATEST):
+            raise ValueError(f"a log of files starts at {EARLIEST} or {LATEST}, not {offsets!r}")
+        starts = Folder(spark, f"{workspace}/starts")
+        name = hashlib.sha256(Folder(spark, self.path).qualified_path().encode()).hexdigest()
+        if not starts.exists(name):
+            skips = offsets == LATEST and Folder(spark, self.path).exists()
+            starts.publish_text(name, json.dumps(_last_place(self.read(spark)) if skips else None))
+        place = json.loads(starts.read_text(name))
+        return replace(self, start_after=place and tuple(place))
 
     def in_portions(self, spark: SparkSession) -> Log:
         if "maxFilesPerTrigger" in self.options:
@@ -117,30 +148,52 @@ class _FileLog:
         size = _PORTION_BYTES_PER_CORE * _expected_cores(spark)
         return replace(self, options={"maxBytesPerTrigger": str(size), **self.options})
 
+    def inlet(self, name: str) -> Log:
+        return replace(self, path=f"{self.path}/{name}")
+
     def create(self, spark: SparkSession) -> None:
         Folder(spark, self.path).create()
 
+    def _from_start(self, records: DataFrame) -> DataFrame:
+        if self.start_after is None:
+            return records
+        moment, record_id = self.start_after
+        arrival, start = F.col("arrived_at"), F.lit(moment).cast("timestamp_ntz")
+        is_later = (arrival > start) | (F.col("record_id") > record_id)
+        return records.where((arrival >= start) & is_later)
+
 
 class ParquetLog(_FileLog):
     """A log kept as a Parquet file or folder."""
 
+    _SCHEMA = RECORD
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._spread(spark.read.schema(RECORD).parquet(self.path).select(RECORD.names))
+        return spark.read.schema(self._SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return self._spread(file_stream(spark, self.path, "parquet", RECORD, self.options))
+        records = file_stream(spark, self.path, "parquet", self._SCHEMA, self.options)
+        return self._from_start(records)
 
     def append(self, records: DataFrame, batch_id: int) -> None:
-        BatchTable(self.path).append(records.select(RECORD.names), batch_id)
-
-    def _spread(self, records: DataFrame) -> DataFrame:
-        """Deal one smallish file out to all cores: a single task would have to decode all of it."""
-        spark = records.sparkSession
-        size = Folder(spark, self.path).file_size() or 0
-        tasks = min(size // _MIN_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-        if tasks < 2 or size > _SPLITS_WELL_BYTES:
-            return records
-        return records.repartition(tasks, "record_id")
+        BatchTable(self.path).append(records.select(self._SCHEMA.names), batch_id)
+
+
+def _typed_column(event_field: Field) -> StructField:
+    types = {Kind.INTEGER: LongType(), Kind.NUMBER: DoubleType()}
+    return StructField(event_field.column, types.get(event_field.kind, StringType()))
+
+
+class DecodedLog(ParquetLog):
+    """A Parquet log that keeps the unified event fields as typed columns beside each payload.
+
+    Readers that need only those fields parse no JSON. Any other reader sees a ``ParquetLog``.
+    """
+
+    _SCHEMA = StructType(RECORD.fields + [_typed_column(it) for it in UNIFIED_SCHEMA])
+
+    def append(self, records: DataFrame, batch_id: int) -> None:
+        super().append(unified_events(records), batch_id)
 
 
 class JsonLinesLog(_FileLog):
@@ -153,7 +206,8 @@ class JsonLinesLog(_FileLog):
         return _line_records(spark.read.text(self.path, recursiveFileLookup=True))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return _line_records(file_stream(spark, self.path, "text", "value string", self.options))
+        lines = file_stream(spark, self.path, "text", "value string", self.options)
+        return self._from_start(_line_records(lines))
 
     def append(self, records: DataFrame, batch_id: int) -> None:
         """Write each non-empty payload byte for byte, except that line breaks become spaces."""
@@ -161,6 +215,7 @@ class JsonLinesLog(_FileLog):
         for line_break in "\r\n":
             line = F.replace(line, F.lit(line_break), F.lit(" "))
         folder = Folder(records.sparkSession, self.path)
+        folder.claim()
         with folder.draft() as draft:
             records.where(F.length("payload") > 0).select(line).write.text(folder / draft)
             folder.publish(draft, batch_name(batch_id))
@@ -182,6 +237,11 @@ def kafka_records(messages: DataFrame) -> DataFrame:
     )
 
 
+def _last_place(records: DataFrame) -> tuple[str, int] | None:
+    last = records.agg(F.max(F.struct("arrived_at", F.zeroifnull("record_id")))).first()[0]
+    return last and (last[0].isoformat(), last[1])
+
+
 def _expected_cores(spark: SparkSession) -> int:
     """A cluster that grows on demand starts with few cores, but its shuffles are sized for all."""
     cores = spark.sparkContext.defaultParallelism

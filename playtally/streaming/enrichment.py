@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.functions.names import COUNTRY_NAMES
-from playtally.operators.enrich import enrich_payloads, enrich_to_columns
+from playtally.operators.enrich import enrich_payloads, enrich_to_columns, repair_payloads
 from playtally.operators.history import stack
-from playtally.sources.logs import RECORD, Log
+from playtally.schemas import UNIFIED_SCHEMA, Schema
+from playtally.sources.files import file_stream
+from playtally.sources.logs import RECORD, DecodedLog, Log
 from playtally.storage.batches import BATCH, BatchTable
+from playtally.storage.folder import Folder
 from playtally.storage.scratch import cached
 from playtally.streaming.runner import Flow, Sink
 
+RECOVERED = "recovered"
+
 _REJECTED = StructType(list(RECORD.fields)).add("reason", "string")
 
 
@@ -54,7 +59,39 @@ def enrichment_flow(
 ) -> Flow:
     """Write each accepted event of a raw stream to the enriched log as JSON."""
     enriched.create(raw.sparkSession)
-    return Flow("Enrichment", enrich_payloads(raw, names), quarantine.guarding(enriched.append))
+    screened = enrich_payloads(raw, names, _stored_fields(enriched))
+    return Flow("Enrichment", screened, quarantine.guarding(enriched.append))
+
+
+def replay_flow(
+    spark: SparkSession,
+    quarantine: Quarantine,
+    enriched: Log,
+    beyond_repair: Quarantine,
+    names: Mapping[str, str] = COUNTRY_NAMES,
+) -> Flow:
+    """Drain a quarantine: what ``repair_payloads`` can save joins the enriched log.
+
+    The rest moves on with its reason and its original bytes. The stream's checkpoint knows which
+    records have been tried, so running it again adds nothing.
+    """
+    inlet = enriched.inlet(RECOVERED)
+    inlet.create(spark)
+
+    def sort_out(records: DataFrame, batch_id: int) -> None:
+        is_saved = F.col("repaired").isNotNull()
+        with cached(records):
+            beyond_repair.append(records.where(~is_saved), batch_id)
+            saved = records.where(is_saved).withColumn("payload", F.col("repaired"))
+            inlet.append(enrich_payloads(saved, names, _stored_fields(enriched)), batch_id)
+
+    Folder(spark, quarantine.path).create()
+    rejected = file_stream(spark, quarantine.path, "parquet", _REJECTED)
+    return Flow("Quarantine Replay", repair_payloads(rejected), sort_out)
+
+
+def _stored_fields(log: Log) -> Schema:
+    return UNIFIED_SCHEMA if isinstance(log, DecodedLog) else ()
 
 
 class TypedLanding:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from playtally.functions import money
 from playtally.functions.sketch_keys import sketch_key
-from playtally.operators.decode import decode_events, events_of_type
+from playtally.operators.decode import unified_events
 from playtally.operators.history import stack
-from playtally.schemas import MATCH, PURCHASE, UNIFIED_SCHEMA
+from playtally.schemas import MATCH, PURCHASE
 from playtally.storage.batches import BATCH
 from playtally.streaming.event_time import Timing, with_window_bounds
 from playtally.streaming.runner import Flow, slug
@@ -27,7 +27,7 @@ _USER_SKETCH_PRECISION = 12
 
 def financials(records: DataFrame, timing: Timing = Timing()) -> DataFrame:
     """The number of purchases and their revenue per window."""
-    purchases = timing.stamp(events_of_type(records, PURCHASE, UNIFIED_SCHEMA))
+    purchases = timing.stamp(unified_events(records, PURCHASE))
     totals = F.count("*").alias("total_purchases"), money.revenue().alias("total_revenue")
     return with_window_bounds(purchases.groupBy(timing.tumble()).agg(*totals))
 
@@ -37,21 +37,21 @@ def distinct_users(records: DataFrame, timing: Timing = Timing()) -> DataFrame:
 
     A match has no ``user-id``, so a window with nothing but matches reports 0.
     """
-    events = timing.stamp(decode_events(records, UNIFIED_SCHEMA))
+    events = timing.stamp(unified_events(records))
     users = F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key("user_id"), _USER_SKETCH_PRECISION))
     return with_window_bounds(events.groupBy(timing.tumble()).agg(users.alias("distinct_users")))
 
 
 def revenue_by_country(records: DataFrame, timing: Timing = Timing()) -> DataFrame:
     """Revenue per window and country."""
-    purchases = timing.stamp(events_of_type(records, PURCHASE, UNIFIED_SCHEMA))
+    purchases = timing.stamp(unified_events(records, PURCHASE))
     countries = purchases.groupBy(timing.tumble(), "country")
     return with_window_bounds(countries.agg(money.revenue().alias("country_revenue")))
 
 
 def matches_by_country(records: DataFrame, timing: Timing = Timing()) -> DataFrame:
     """The number of matches per window and country."""
-    matches = timing.stamp(events_of_type(records, MATCH, UNIFIED_SCHEMA))
+    matches = timing.stamp(unified_events(records, MATCH))
     countries = matches.groupBy(timing.tumble(), "country")
     return with_window_bounds(countries.agg(F.count("*").alias("total_matches")))
 
@@ -91,11 +91,11 @@ class KpiBoard:
     def __init__(self, records: DataFrame, path: str, timing: Timing = Timing()):
         self._feeds = [kpi_feed(name, records, f"{path}/{slug(name)}", timing) for name in KPIS]
 
-    def flows(self, show: bool = False) -> list[Flow]:
-        """One flow per KPI, under its name; with ``show`` they also print their changed rows."""
+    def flows(self, show_rows: int = 0) -> list[Flow]:
+        """One flow per KPI, under its name. Each also prints up to ``show_rows`` changed rows."""
         flows = [feed.flow() for feed in self._feeds]
-        if show:
-            return [replace(flow, sink=console(flow.name, also=flow.sink)) for flow in flows]
+        if show_rows:
+            return [replace(it, sink=console(it.name, it.sink, show_rows)) for it in flows]
         return flows
 
     def read(self) -> DataFrame:

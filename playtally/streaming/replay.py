@@ -12,6 +12,8 @@ from playtally.sources.logs import ParquetLog
 from playtally.storage.folder import Folder
 from playtally.streaming.runner import Flow, run_available
 
+_LOTS_PER_PART = 100
+
 
 class Replay:
     """``log`` starts empty; each step of the iteration adds one delivery and yields its number.
@@ -39,11 +41,18 @@ class Replay:
 
     @classmethod
     def in_parts(cls, records: DataFrame, parts: int, path: str) -> Replay:
-        """Deliveries that cover equally long stretches of arrival time."""
-        bounds = (times.unix_seconds(edge("arrived_at")) for edge in (F.min, F.max))
-        first, last = records.agg(*map(F.zeroifnull, bounds)).first()
-        elapsed = times.unix_seconds(F.col("arrived_at")) - first
-        return cls(records, F.floor(elapsed * parts / (last - first + 1)), path)
+        """So many deliveries of similar size, or one per arrival time if there are fewer of those.
+
+        They are cut at times that occur, drawn by their hash, so none is empty.
+        """
+        arrival = F.col("arrived_at")
+        lot = F.xxhash64(arrival)
+        draws = F.array(F.min_by(arrival, lot), F.max_by(arrival, lot)).alias("draws")
+        lots = records.groupBy(F.pmod(lot, _LOTS_PER_PART * parts)).agg(draws).collect()
+        drawn = sorted({moment for row in lots for moment in row.draws})
+        starts = {drawn[len(drawn) * part // parts] for part in range(1, parts) if drawn}
+        passed = ((arrival >= times.moment(start)).cast("int") for start in starts)
+        return cls(records, sum(passed, F.lit(0)), path)
 
     def play(self, flow: Flow) -> None:
         """Start a flow that reads ``log`` once per delivery, each time from its saved progress."""

@@ -13,6 +13,7 @@ from playtally.jobs.daily_report import StoredDailyReport
 from playtally.jobs.kpi_history import KpiHistory
 from playtally.jobs.live_views import ENRICHED_VIEWS, RAW_VIEWS
 from playtally.jobs.profiles import PlayerProfiles
+from playtally.jobs.raw_archive import RawArchive
 from playtally.sources.logs import JsonLinesLog, KafkaTopic
 from playtally.streaming.serving import ServingTable
 from tests.made_up import Inbox, at, init, purchase, write_tables
@@ -71,6 +72,19 @@ def test_commands_that_maintain_tables_from_a_log(spark, command, raw, tmp_path)
     assert ServingTable(spark, f"{tmp_path}/serving").read().first().total_purchases == 2
     command(f"refresh-report --raw {raw} --table {tmp_path}/report {once}")
     assert StoredDailyReport(spark, f"{tmp_path}/report").read().count() == 1
+    command(f"archive --raw {raw} --table {tmp_path}/archive {once}")
+    command(f"compact --table {tmp_path}/archive")
+    assert RawArchive(spark, f"{tmp_path}/archive").read().count() == 3
+
+
+def test_a_new_dashboard_skips_history_but_not_what_came_during_a_stop(command, tmp_path, capsys):
+    inbox = Inbox(tmp_path / "raw")
+    logs = f"--raw parquet:{inbox.path} --enriched decoded:{tmp_path}/enriched"
+    for country in ("PT", "BR"):
+        inbox.deliver(*(purchase(60 * minute, country=country) for minute in range(25)))
+        command(f"dashboard {logs} --workspace {tmp_path}/work --once --rows 30")
+    printed = capsys.readouterr().out
+    assert printed.count("Brazil") == 25 and "Portugal" not in printed
 
 
 def test_live_views_run_together_and_can_be_shown(command, raw, tmp_path, capsys):
@@ -102,6 +116,8 @@ def test_commands_over_a_data_folder(spark, command, tmp_path):
     assert PlayerProfiles(spark, f"{tmp_path}/profiles").read().count() == 1
     command(f"query daily_monetization --data {data} --output {tmp_path}/out")
     assert spark.read.parquet(f"{tmp_path}/out").first().payers == 1
+    command(f"erase --data {data} --output {tmp_path}/erased --cutoff 2025-03-18")
+    assert spark.read.parquet(f"{tmp_path}/erased/purchase_events.parquet").first().user_id is None
 
 
 @contextmanager

@@ -5,7 +5,9 @@ import pytest
 from playtally.plans import catalog
 
 ROWS_WITHOUT_INPUT = {
+    "broker_silences": 0,
     "churn_prediction": 0,
+    "compact_raw_archive": 0,
     "daily_users_incremental_merge": 0,
     "dense_opponent_core": 0,
     "enrichment_restart_ledger": 0,

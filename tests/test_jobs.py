@@ -1,19 +1,24 @@
 """The jobs that maintain stored tables can be repeated and resumed."""
 
+import zlib
 from datetime import date, datetime
 
 import pytest
 
+from playtally.functions.times import moment
 from playtally.jobs.daily_report import StoredDailyReport
 from playtally.jobs.kpi_history import KpiHistory
 from playtally.jobs.profiles import PlayerProfiles
+from playtally.jobs.raw_archive import RawArchive
+from playtally.plans.events import compact_raw_archive
 from playtally.plans.sql import statements
 from playtally.sources.logs import ParquetLog
 from playtally.sources.tables import Tables
+from playtally.storage.folder import Folder
 from playtally.storage.versioned import VersionedTable
 from playtally.streaming.runner import run_available
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.made_up import Inbox, at, init, write_tables
+from tests.made_up import Inbox, at, init, records, write_tables
 
 DAY = 86400
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 3, day) for day in (17, 18, 19))
@@ -79,6 +84,57 @@ def test_profiles_do_not_depend_on_cuts_or_repeats(spark, awkward_data, tmp_path
     tables = Tables(spark, awkward_data)
     on_an_arrival = datetime(2025, 2, 3, 2)
     for through in (on_an_arrival, on_an_arrival, datetime(2025, 2, 20), at(0), on_an_arrival):
-        profiles = PlayerProfiles(spark, str(tmp_path))
+        profiles = PlayerProfiles(spark, str(tmp_path), snapshot_every=2)
         profiles.load(tables.inits, tables.matches, tables.purchases, through)
     assert_matches_sql(profiles.read(), awkward_data, statements()["player_profile_upsert"])
+
+
+def test_a_small_load_writes_only_its_own_players(spark, tmp_path):
+    rows = [
+        {"record_id": n, "arrived_at": at(n), "event_time": at(n), "user_id": str(n % 100)}
+        for n in range(101)
+    ]
+    tables = Tables(spark, write_tables(tmp_path, init_events=rows))
+    profiles = PlayerProfiles(spark, str(tmp_path / "profiles"))
+    for through in (at(99), at(100)):
+        profiles.load(tables.inits, tables.matches, tables.purchases, through)
+    assert spark.read.parquet(str(tmp_path / "profiles")).count() == 101
+    assert_same_rows(profiles.read().groupBy("init_count").count(), [(1, 99), (2, 1)])
+
+
+def test_finished_days_are_compacted_and_the_open_one_is_not(spark, tmp_path):
+    inbox = Inbox(tmp_path / "raw_log.parquet")
+    for hours in (0, 6, 24, 30):
+        inbox.deliver(b"\xff!", None, arrived_at=at(3600 * hours))
+    contents = (4, 2, 4, 2 * zlib.crc32(b"\xff!"))
+    assert_same_rows(
+        compact_raw_archive(spark, str(tmp_path)),
+        [(MONDAY, True, *contents, 2, 1), (TUESDAY, False, *contents, 2, 2)],
+    )
+
+
+def test_compaction_survives_a_crash_a_rerun_and_a_late_record(spark, tmp_path, monkeypatch):
+    archive = RawArchive(spark, str(tmp_path))
+
+    def deliver(batch_id: int, day: date) -> None:
+        flow = archive.flow(records(spark, [str(batch_id)]).withColumn("arrived_at", moment(day)))
+        flow.sink(flow.rows, batch_id)
+
+    def crash(*_):
+        raise OSError("made-up crash")
+
+    for batch_id, day in enumerate([MONDAY, MONDAY, TUESDAY]):
+        deliver(batch_id, day)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(Folder, "publish", crash)
+        archive.compact()
+    assert archive.read().count() == 3 and not archive.superseded_paths()
+
+    archive.compact()
+    files = sorted(tmp_path.rglob("*"))
+    archive.compact()
+    assert sorted(tmp_path.rglob("*")) == files and len(archive.superseded_paths()) == 2
+    deliver(3, MONDAY)
+    assert archive.read().count() == 4
+    archive.compact()
+    assert_same_rows(archive.read().select("payload"), [(b"0",), (b"1",), (b"2",), (b"3",)])

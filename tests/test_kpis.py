@@ -2,12 +2,15 @@
 
 import threading
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playtally.jobs.system import TelemetrySystem
 from playtally.plans import live
-from playtally.sources.logs import ParquetLog
+from playtally.sources import logs
+from playtally.sources.logs import DecodedLog, ParquetLog
 from playtally.sources.tables import Tables
 from playtally.streaming import kpis
 from playtally.streaming.event_time import Timing
@@ -49,18 +52,55 @@ def test_raw_log_to_kpis(spark, awkward_data, capsys):
     assert "|US " in daily_report and "United States" not in daily_report
 
 
-def test_dashboard_prints_and_ends_on_the_full_counts(spark, tmp_path, capsys):
+def test_dashboard_prints_and_counts_all_that_comes_after_its_start(spark, tmp_path, capsys):
     inbox = Inbox(tmp_path / "raw_log.parquet")
+    inbox.deliver(purchase(0, 100.0, "before the start"), arrived_at=at(5))
     inbox.deliver(purchase(0, 2.0), init(1, "7"), "junk", arrived_at=at(10))
     inbox.deliver(purchase(30, 3.0), match(70), arrived_at=at(80))
     changes = live.live_topic_dashboard(spark, str(tmp_path)).orderBy("batch").collect()
     assert [row.revenue for row in changes if row.kpi == "Financials"] == [2.0, 5.0]
     latest = {row[1:5]: row[1:] for row in changes}
-    assert_kpi_rows(list(latest.values()), enriched_by_hand(str(tmp_path)))
+    assert_kpi_rows(list(latest.values()), enriched_by_hand(str(tmp_path))[1:])
     printed = capsys.readouterr().out
     assert all(name in printed for name in [*kpis.KPIS, "United States"])
 
 
+def test_the_endless_system_loses_nothing_of_a_backlog(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "_PORTION_BYTES_PER_CORE", 1)
+    inbox = Inbox(tmp_path / "raw_log.parquet")
+    for number in range(12):
+        moments = range(number, 5 * 3600, 3600)
+        inbox.deliver(*map(purchase, moments), *map(match, moments), arrived_at=at(5 * 3600))
+    enriched = DecodedLog(str(tmp_path / "enriched"))
+    system = TelemetrySystem(spark, ParquetLog(inbox.path), enriched, str(tmp_path / "work"))
+    with running(system.flows, system.checkpoints, "100 milliseconds") as queries:
+        for query in queries:
+            query.processAllAvailable()
+    rows = system.kpis.read().collect()
+    assert [row.total for row in rows if row.total] == [12] * 10
+    assert_kpi_rows(rows, enriched_by_hand(str(tmp_path)))
+
+
+def test_kpis_parse_no_json_of_a_decoded_log(spark, tmp_path, capsys):
+    log = DecodedLog(str(tmp_path))
+    log.append(records(spark, [purchase(0, 2.0), match(0), "junk"]), 0)
+    assert_same_rows(kpis.financials(log.read(spark)), [(at(0), at(60), 1, 2.0)])
+    kpis.financials(log.read(spark)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "payload" not in plan and "EqualTo(event_type,in-app-purchase)" in plan
+
+
+def test_readers_of_a_feed_start_from_its_last_snapshot(spark, tmp_path):
+    feed = kpis.kpi_feed("Financials", records(spark, []), str(tmp_path))
+    feed = replace(feed, snapshot_every=3)
+    for batch_id, minute in enumerate([0, 1, 0, 1]):
+        changed = [(at(60 * minute), at(60 * minute + 60), batch_id, 1.0)]
+        feed.flow().sink(spark.createDataFrame(changed, feed.rows.schema), batch_id)
+    assert_same_rows(feed.read(), [(at(0), at(60), 2, 1.0), (at(60), at(120), 3, 1.0)])
+    assert {name.split("/")[-2] for name in feed.read().inputFiles()} == {"batch=2", "batch=3"}
+    assert feed.changes().count() == 4
+
+
 class Triggers:
     """Runs streams once per delivery, and reports what each emitted as (minute, *values)."""
 

@@ -2,9 +2,10 @@ from datetime import timezone
 
 from playtally.sources import logs
 from playtally.sources.logs import RECORD, JsonLinesLog, KafkaTopic, ParquetLog, kafka_records
+from playtally.streaming.replay import Replay
 from playtally.streaming.runner import Flow, run_available
 from tests.compare import assert_same_rows
-from tests.made_up import NOON, Inbox, records
+from tests.made_up import NOON, Inbox, at, records
 
 # Made-up payloads, two of them not even UTF-8.
 PAYLOADS = [b'{"a":\r\n1}', b"\x1f\x8b\xff\r\xfe", "café".encode("latin-1"), b" ", b"", None]
@@ -44,6 +45,23 @@ def test_a_backlog_is_streamed_in_portions_only_on_request(spark, tmp_path, monk
     assert batch_sizes(ParquetLog(inbox.path).in_portions(spark), "portions") == [2, 2, 2]
 
 
+def test_only_the_first_start_skips_to_the_latest_record(spark, tmp_path):
+    inbox, copy = Inbox(tmp_path / "inbox"), ParquetLog(str(tmp_path / "copy"))
+    for payloads in (["old", "old"], ["during a stop"], ["during another"]):
+        inbox.deliver(*payloads)
+        log = ParquetLog(inbox.path).starting_at(spark, logs.LATEST, str(tmp_path))
+        run_available([Flow("Copy", log.read_stream(spark), copy.append)], f"{tmp_path}/progress")
+    assert_same_rows(copy.read(spark).select("record_id"), [(2,), (3,)])
+
+
+def test_a_straggler_leaves_no_delivery_empty(spark, tmp_path):
+    inbox = Inbox(tmp_path / "inbox")
+    for seconds in (0, 0, 0.5, 86400):
+        inbox.deliver("a", arrived_at=at(seconds))
+    replay = Replay.in_parts(ParquetLog(inbox.path).read(spark), 3, str(tmp_path / "replay"))
+    assert [replay.log.read(spark).count() for _ in replay] == [2, 3, 4]
+
+
 def test_kafka_options():
     options = {"minPartitions": "64", "kafka.acks": "all"}
     topic = KafkaTopic("broker:9092", "events", options=options)

@@ -1,6 +1,8 @@
 """Streams keep their promises across stops, and across a crash that makes them repeat a batch."""
 
 import json
+import os
+from dataclasses import replace
 
 import pytest
 
@@ -10,7 +12,13 @@ from playtally.sources.logs import JsonLinesLog, ParquetLog
 from playtally.sources.tables import TABLE_SCHEMAS
 from playtally.streaming import kpis
 from playtally.streaming.buyer_context import BuyerContext
-from playtally.streaming.enrichment import Quarantine, TypedLanding, enrichment_flow, reconcile
+from playtally.streaming.enrichment import (
+    Quarantine,
+    TypedLanding,
+    enrichment_flow,
+    reconcile,
+    replay_flow,
+)
 from playtally.streaming.ingest import LineTally
 from playtally.streaming.players import ActivePlayers, HeavyHitters, PlaySessions
 from playtally.streaming.resends import ResendFilter
@@ -89,6 +97,53 @@ def test_enrichment_loses_and_doubles_nothing(spark, tmp_path, inbox, stream, qu
     )
 
 
+@pytest.mark.parametrize("output", [ParquetLog, JsonLinesLog, ServingTable])
+def test_an_output_refuses_a_stream_with_a_new_checkpoint(spark, tmp_path, inbox, stream, output):
+    path = str(tmp_path / "output")
+    if output is ServingTable:
+        flow = ServingTable(spark, path).flow(stream)
+    else:
+        flow = Flow("Copy", stream, output(path).append)
+    inbox.deliver(purchase(0))
+    run_available([flow], str(tmp_path / "first"))
+    with pytest.raises(Exception, match="holds the batches of stream"):
+        run_available([flow], str(tmp_path / "second"))
+
+
+def test_replay_adds_each_repaired_record_once(spark, tmp_path, inbox, stream, quarantine, run):
+    info, other = by_hand.INFO_KEYS
+    # Made-up damage, each with what repair and enrichment must make of it.
+    cases = [
+        (b'{"platform":"t\xe9l\xe9"}', {"platform": "TÉLÉ"}),
+        (' [ {"country":["PT"],"n":NaN,"n":1} ]\n', {"country": "Portugal", "n": 1}),
+        ('{"country":{"code":"XX","code":"BR"}}', {"country": "Brazil"}),
+        ({"country": ["PT", "ES"], info: None, other: {"a": None}}, {other: {"a": None}}),
+        ({"country": [7], info: "kept", other: ["platform"]}, {info: "kept"}),
+        ({"country": None, info: 5}, {"country": None}),
+        ({"country": {}}, {}),
+    ]
+    broken = [None, b"", b'{"cut":', b"[{},{}]", b"[[{}]]", b"[]", b"7", b"\xff"]
+    enriched, beyond_repair = ParquetLog(f"{tmp_path}/enriched"), Quarantine(f"{tmp_path}/broken")
+    inbox.deliver({}, *(payload for payload, _ in cases), *broken)
+    run(enrichment_flow(stream, enriched, quarantine))
+    replay = replay_flow(spark, quarantine, enriched, beyond_repair)
+    run(replay, crash=True)
+    run(replay)
+    stored = enriched.read(spark).orderBy("record_id").collect()
+    assert [json.loads(row.payload) for row in stored] == [{}, *(event for _, event in cases)]
+    kept = beyond_repair.read(spark).select("payload", "reason")
+    assert_same_rows(kept, [(payload, by_hand.reject_reason(payload)) for payload in broken])
+
+
+def test_replay_reports_every_rejected_record(spark, tmp_path):
+    event = {"event-type": "match", "country": "US", "user-a-postmatch-info": {"device": "d"}}
+    Inbox(tmp_path / "raw_log.parquet").deliver(event, json.dumps([event]), "{")
+    recovered, lost = events.replay_quarantine(spark, str(tmp_path)).orderBy("record_id").collect()
+    assert recovered[:3] == (1, "not_an_object", True)
+    assert recovered[4:] == ("match", "United States", "d")
+    assert lost == (2, "malformed_json", False, None, None, None, None)
+
+
 def test_the_ledger_notices_lost_and_doubled_records(spark):
     raw, first_two = records(spark, ["a", "b", "c"]), records(spark, ["a", "b"])
     ledger = reconcile(raw, first_two, first_two).first()
@@ -105,7 +160,7 @@ def test_landing_files_each_record_once_by_day(tmp_path, inbox, stream, quaranti
         landing.read().select("country", "platform", "user_b_info"),
         [("United States", "IOS", None), ("United States", None, (None, 4, None, "WEB"))],
     )
-    days = sorted(path.name for path in (tmp_path / "events").iterdir())
+    days = sorted(path.name for path in (tmp_path / "events").iterdir() if path.is_dir())
     assert days == ["event_date=2025-03-17", "event_date=2025-03-18"]
     rejected = quarantine.read(spark).select("payload", "reason")
     assert_same_rows(rejected, [(b'{"time": "soon"}', "time_out_of_range")])
@@ -118,6 +173,8 @@ def test_ingest_reads_only_new_files(spark, tmp_path, run):
     (dumps / "first.jsonl").write_bytes(as_payload(init(5)) + b"\n\xff\n[]\n")
     run(tally.flow())
     (dumps / "second.jsonl").write_bytes(as_payload(init(1)) + b"\n{}")
+    # A restored dump keeps its old modification time.
+    os.utime(dumps / "second.jsonl", (0, (dumps / "first.jsonl").stat().st_mtime - 8 * 86400))
     run(tally.flow(), crash=True)
     untimed = [("other", 1, 0, None, None), ("unreadable", 2, 0, None, None)]
     assert_same_rows(tally.read(), [("init", 2, 2, at(1), at(5)), *untimed])
@@ -163,6 +220,17 @@ def test_resend_chains_run_across_restarts(spark, tmp_path, inbox, stream, run):
     assert_same_rows(kept.read(spark).select("record_id", "payload"), firsts)
 
 
+def test_a_few_resends_are_removed_without_shuffling_payloads(tmp_path, inbox, stream, run, capsys):
+    class ExplainingLog(ParquetLog):
+        def append(self, records, batch_id):
+            records.explain()
+
+    inbox.deliver("a", "a", *map(str, range(100)))
+    run(ResendFilter(stream, str(tmp_path / "chains"), ExplainingLog("unused")).flow())
+    last_step = capsys.readouterr().out.splitlines()[2]
+    assert "BroadcastHashJoin" in last_step and "LeftAnti" in last_step
+
+
 def test_jobs_that_need_log_order_refuse_lines_without_ids(spark, tmp_path, run):
     lines = JsonLinesLog(str(tmp_path / "dumps"))
     lines.append(records(spark, [purchase(0)]), batch_id=0)
@@ -183,8 +251,10 @@ def test_a_repeated_batch_does_not_see_its_own_later_inits(tmp_path, inbox, stre
     assert_same_rows(context.read(), stamped)
 
 
-def test_inits_are_remembered_across_snapshots(tmp_path, inbox, stream, run):
-    context = BuyerContext(stream, str(tmp_path / "context"), snapshot_every=2)
+@pytest.mark.parametrize("in_one_run", [False, True])
+def test_inits_are_remembered_across_batches(spark, tmp_path, inbox, run, in_one_run):
+    stream = ParquetLog(inbox.path, {"maxFilesPerTrigger": "1"}).read_stream(spark)
+    context = BuyerContext(stream, str(tmp_path / "context"))
     deliveries = [
         [init(0, "a", country="PT"), init(0, "b", country="BR")],
         [init(0, "b", country="DE")],
@@ -193,11 +263,41 @@ def test_inits_are_remembered_across_snapshots(tmp_path, inbox, stream, run):
     ]
     for minute, payloads in enumerate(deliveries):
         inbox.deliver(*payloads, arrived_at=at(60 * minute))
-        run(context.flow())
+        if not in_one_run or minute == 3:
+            run(context.flow())
     stamped = context.read().select("record_id", "country")
     assert_same_rows(stamped, [(3, "DE"), (4, "PT"), (5, "DE")])
 
 
+def test_a_trigger_handles_only_the_inits_of_its_own_buyers(tmp_path, inbox, stream, run):
+    context, sizes = BuyerContext(stream, str(tmp_path / "context")), []
+    flow = context.flow()
+
+    def measured(batch, batch_id):
+        sizes.append(batch.persist().count())
+        flow.sink(batch, batch_id)
+
+    for payloads in ([init(0, str(n)) for n in range(500)], [match(0)], [purchase(0, user="7")]):
+        inbox.deliver(*payloads)
+        run(replace(flow, sink=measured))
+    assert sizes[-1] == 3
+    assert_same_rows(context.read(), [(501, "7", 7, "US", "ios")])
+
+
+def test_clocks_far_ahead_leave_the_state_and_still_count_once(spark, tmp_path, inbox, stream, run):
+    players, year = ActivePlayers(stream, str(tmp_path / "counts")), 365 * 86400
+    inbox.deliver(*(init(year, str(n)) for n in range(100)), arrived_at=at(0))
+    inbox.deliver(init(600), arrived_at=at(600))
+    run(players.flow())
+    inbox.deliver(init(year, "7"), arrived_at=at(610))
+    run(players.flow())
+    state = spark.read.format("statestore").load(f"{tmp_path}/checkpoints/active-players")
+    assert state.count() == 2
+    inbox.deliver(init(year, "7"), match(year, "8", "new"), arrived_at=at(year))
+    run(players.flow())
+    assert_same_rows(players.read(), [(at(600), 1, 1), (at(year), 100, 101)])
+
+
 def test_a_repeated_batch_counts_its_new_players_once(tmp_path, inbox, stream, run):
     players = ActivePlayers(stream, str(tmp_path / "counts"))
     inbox.deliver(init(0, "a"))
