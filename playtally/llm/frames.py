@@ -64,7 +64,10 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataF
     ids, labels and texts are left out, and a repeated label counts once.
     """
     known = labels.select("doc_id", "label").dropna()
-    chosen = known.orderBy(F.xxhash64("doc_id"), "label").limit(size).distinct()
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Without this filter every task would offer its own ``size`` rows to a single one.
+    likely = known.where(lot * known.count() <= 2 * size + 100)
+    chosen = likely.orderBy(lot, "label").limit(size).distinct()
     texts = documents.select("doc_id", "text").dropna()
     return texts.join(F.broadcast(chosen), "doc_id").select("text", "label")
 

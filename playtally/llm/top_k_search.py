@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from playtally.llm.frames import save
 
 # Lengths within a bucket differ by at most this factor. Doubles allow under 8,000 such buckets.
 _BUCKET_RATIO = 1.1
-_BUCKET = "bucket long, longest double, blocks int"
+_BUCKET = "bucket long, longest double, rows long, blocks int"
 
 # From this local cosine on, coordinate ranges are narrow enough to be worth looking up.
 _COORDINATE_COSINE = 0.9
@@ -69,14 +70,18 @@ def top_k_inner_products(
     queries = save(_with_norms(queries), "queries")
 
     blocks = F.ceil(F.count("*") / block_rows).alias("blocks")
-    sizes = vectors.groupBy("bucket").agg(F.max("norm").alias("longest"), blocks)
-    sizes = save(sizes, "buckets")
-    buckets = constant_array((row.asDict() for row in sizes.collect()), StructType.fromDDL(_BUCKET))
-    placed = vectors.join(F.broadcast(sizes), "bucket").withColumn("block", _lot(F.col("blocks")))
+    measures = F.max("norm").alias("longest"), F.count("*").alias("rows"), blocks
+    sizes = sorted(vectors.groupBy("bucket").agg(*measures).collect(), reverse=True)
+    buckets = constant_array((row.asDict() for row in sizes), StructType.fromDDL(_BUCKET))
+    placed = vectors.join(F.broadcast(vectors.sparkSession.tvf.inline(buckets)), "bucket")
+    placed = placed.withColumn("block", _lot(F.col("blocks")))
     query_blocks = max(math.ceil(queries.count() / block_rows), 1)
     queries = queries.withColumn("query_block", _lot(F.lit(query_blocks)))
 
-    longest = vectors.orderBy(F.desc("norm"), "vec_id").limit(max(block_rows, k + 1))
+    # The first blocks of the longest buckets, about one full block in all, set the scores to beat.
+    taken = accumulate((row.rows / row.blocks for row in sizes), initial=0)
+    leading = [row.bucket for row, before in zip(sizes, taken) if before < block_rows / 2]
+    longest = placed.where(F.col("bucket").isin(leading) & (F.col("block") == 0))
     queries = save(_with_scores_to_beat(queries, query_blocks, longest, search), "thresholds")
 
     # A query visits only the buckets whose longest vector could reach its score to beat.
