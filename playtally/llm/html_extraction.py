@@ -3,7 +3,8 @@
 An article's paragraphs share one root-to-leaf tag path, and that path carries long, punctuated
 text (Wu, Li, Hu and Wu, "Web news extraction via path ratios", CIKM 2013). For each page:
 
-1. Text length and punctuation are added up per path. A step of a path is a tag with its class.
+1. Text length and punctuation are added up per path. A step of a path is a tag with its class;
+   the elements around a headline also differ from their otherwise equal siblings.
 2. The totals and their ratios per enclosing element are fused into one score.
 3. Scores are smoothed over the tree of paths, so that a heading, a list or a short quote shares in
    the score of the paragraphs that it stands among.
@@ -39,9 +40,9 @@ _ASIDE_WORDS = frozenset(
     """
     ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies copyright dialog discussion footer gdpr
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget
+    logo masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    related replies reply share sharing side sidebar signup social sponsor sponsored subscribe
+    toolbar topbar widget
     """.split()
 )
 # First words of a class that describes the layout around an element, such as ``has-sidebar``.
@@ -86,106 +87,143 @@ class _Path:
 
     tag: str
     parent: _Path | None
-    marked: bool
+    marks: frozenset[str]
+    holds_headline: bool
+    is_headline: bool = False
+    beside_headline: bool = False
     chars: int = 0
     link_chars: int = 0
     punctuation: int = 0
-    blocks: int = 0
-    holders: set[Element | None] = field(default_factory=set)
-    chars_below: int = 0
-    holds_title: bool = False
-    has_headline: bool = False
+    elements: set[Element] = field(default_factory=set)
     in_article: bool = False
     aside: bool = False
     score: float = 0.0
 
     def may_be_content(self) -> bool:
-        is_headline = self.tag == "h1" and self.in_article
-        return not self.aside and (is_headline or self.link_chars <= _MOST_LINKED * self.chars)
+        return not self.aside and (self.is_headline or self.link_chars <= _MOST_LINKED * self.chars)
+
+    def is_container(self) -> bool:
+        """Whether its text fills an element of the layout, rather than being paragraphs in one."""
+        is_lone = len(self.elements) == 1 and not self.beside_headline
+        is_layout = self.tag in ("div", "section", "td") and (is_lone or not self.parent.parent)
+        return is_layout or self.tag in ("article", "main")
 
     def fused(self) -> float:
         """Plain text, weighted by punctuation: the geometric mean of its total and its ratio.
 
         The ratio is per enclosing element. An article has its paragraphs in one, whereas comments
-        and teasers have one each. Text weighs more if that element has the page's headline.
+        and teasers have one each. Text weighs more beside a headline.
         """
-        if not self.blocks or not self.may_be_content():
+        if not self.elements or not self.may_be_content():
             return 0.0
-        spread = math.sqrt(len(self.holders))
+        spread = math.sqrt(len({element.parent for element in self.elements}))
         score = (self.chars - self.link_chars) / spread * math.log(2 + self.punctuation / spread)
-        return score * _HEADLINE_WEIGHT if self.parent and self.parent.has_headline else score
+        return score * _HEADLINE_WEIGHT if self.beside_headline else score
 
 
 def _aggregate(elements: list[Element], blocks: list[Block]) -> dict[Element, _Path]:
+    headlines = _headlines(blocks)
+    held: dict[Element, Element] = {}
+    for headline in headlines:
+        element = headline
+        while element and element not in held:
+            held[element], element = headline, element.parent
+
     paths: dict[tuple, _Path] = {}
     path_of: dict[Element, _Path] = {}
     for element in elements:
         parent = path_of.get(element.parent)
-        name, marked = _describe(element.attributes) if element.attributes else ("", False)
-        step = (parent, element.tag, name, marked)
+        name, marks = _describe(element.attributes) if element.attributes else ("", frozenset())
+        step = (parent, element.tag, name, marks, held.get(element))
         if step not in paths:
-            paths[step] = _Path(element.tag, parent, marked)
+            paths[step] = _Path(element.tag, parent, marks, element in held)
         path_of[element] = paths[step]
     for block in blocks:
         path = path_of[block.element]
-        path.blocks += 1
         path.chars += len(block.text)
         path.link_chars += block.link_chars
         path.punctuation += len(_PUNCTUATION.findall(block.text))
-        path.holders.add(block.element.parent)
-        if path.tag == "h1":
-            path.parent.has_headline = True
+        path.elements.add(block.element)
+
+    titled = set()
+    for headline in map(path_of.get, headlines):
+        headline.is_headline, holder = True, headline.parent
+        titled.add(holder.parent if _is_header(holder) and holder.parent.parent else holder)
+    for path in paths.values():
+        path.beside_headline = path.parent in titled and not path.is_headline
     return path_of
 
 
-def _describe(attributes: str) -> tuple[str, bool]:
-    """An element's name within a path, without serial numbers, and whether it marks an aside."""
+def _headlines(blocks: list[Block]) -> list[Element]:
+    """The ``h1`` elements that have text, or else the ``h2`` if there is only one."""
+    first, second = ([it.element for it in blocks if it.element.tag == tag] for tag in ("h1", "h2"))
+    return first or (second if len(second) == 1 else [])
+
+
+def _describe(attributes: str) -> tuple[str, frozenset[str]]:
+    """An element's name within a path, without serial numbers, and its telling words."""
     values = {key.lower(): value.strip("\"'") for key, value in _NAMING.findall(attributes)}
-    names = [
-        [part.lower() for part in _NAME_PARTS.findall(name)]
-        for key in ("class", "id", "role")
-        for name in values.get(key, "").split()
-    ]
-    own = (parts for parts in names if parts and parts[0] not in _LAYOUT_WORDS)
-    marked = any(not _ASIDE_WORDS.isdisjoint(parts) for parts in own)
-    name = values.get("class") or re.sub(r"\d+", "", values.get("id", ""))
-    return name, marked or bool(_HIDDEN.search(attributes))
+    marks = {"hidden"} if _HIDDEN.search(attributes) else set()
+    for name in " ".join(values.values()).split():
+        parts = [part.lower() for part in _NAME_PARTS.findall(name)]
+        if parts and parts[0] not in _LAYOUT_WORDS:
+            marks.update(part for part in parts if part in _ASIDE_WORDS or part == "header")
+    return values.get("class") or re.sub(r"\d+", "", values.get("id", "")), frozenset(marks)
+
+
+def _is_header(path: _Path) -> bool:
+    return path.tag == "header" or "header" in path.marks
 
 
 def _rule_out_asides(paths: list[_Path]) -> None:
-    """Believe the page's own marks, unless one wraps the title together with most of the text."""
+    """Believe the page's own marks, unless one wraps the headline together with most of the text.
+
+    A header is the article's own if it lies in one, or has the only headline and is not at the top
+    level. An article within an article is a comment.
+    """
+    chars_below = dict.fromkeys(paths, 0)
+    around_main = set()
     for path in reversed(paths):
-        path.chars_below += path.chars - path.link_chars
-        path.holds_title |= path.tag in ("h1", "main")
+        chars_below[path] += 0 if path.is_headline else path.chars - path.link_chars
         if path.parent:
-            path.parent.chars_below += 0 if path.tag == "h1" else path.chars_below
-            path.parent.holds_title |= path.holds_title
+            chars_below[path.parent] += chars_below[path]
+        if path.tag == "main" or path in around_main:
+            around_main |= {path, path.parent}
+
     root, *others = paths
+    one_headline = sum(path.is_headline for path in paths) == 1
     for path in others:
         path.in_article = path.parent.in_article or path.tag == "article"
-        marked = path.marked or path.tag == "form"
-        wraps_page = path.holds_title and 2 * path.chars_below > root.chars_below
-        by_tag = path.tag in _ASIDE_TAGS or (path.tag == "header" and not path.in_article)
-        path.aside = path.parent.aside or by_tag or (marked and not wraps_page)
+        is_comment = path.tag == "article" and path.parent.in_article
+        marked = bool(path.marks - {"header"}) or path.tag == "form" or is_comment
+        has_most = 2 * chars_below[path] > chars_below[root]
+        wraps_page = has_most and (path.holds_headline or path in around_main)
+        is_title = path.holds_headline and one_headline and path.parent is not root
+        is_site_header = _is_header(path) and not (path.in_article or is_title or wraps_page)
+        is_aside = path.tag in _ASIDE_TAGS or is_site_header or (marked and not wraps_page)
+        path.aside = path.parent.aside or is_aside
 
 
 def _smooth(paths: list[_Path]) -> None:
     """Give each path the best fused score that reaches it through the tree.
 
     A score holds undiminished throughout the element around the path's blocks, and throughout an
-    ``article`` around that. It fades with each further step towards the root.
+    ``article`` around that. It fades with each further step towards the root. A headline has the
+    score of the best text that it stands above.
     """
+    best_below = dict.fromkeys(paths, 0.0)
     for path in reversed(paths):
         own = path.fused()
-        path.score = max(path.score, own)
-        if path.parent:
-            is_container = path.tag in ("article", "main") or (
-                path.tag in ("div", "section", "td") and path.parent.parent is None
-            )
-            fading = 1 if path.parent.in_article else _DECAY
-            passed_on = max(fading * path.score, 0 if is_container else own)
-            path.parent.score = max(path.parent.score, passed_on)
+        path.score, best_below[path] = max(path.score, own), max(best_below[path], own)
+        if parent := path.parent:
+            fading = 1 if parent.in_article else _DECAY
+            parent.score = max(parent.score, fading * path.score, 0 if path.is_container() else own)
+            best_below[parent] = max(best_below[parent], best_below[path])
     for path in paths[1:]:
         path.score = max(path.score, path.parent.score)
+
+    for headline in [path for path in paths if path.is_headline and not path.aside][-1:]:
+        holder = headline.parent.parent if _is_header(headline.parent) else headline.parent
+        headline.score = max(headline.score, best_below[holder])
     for path in paths:
         path.score *= path.may_be_content()

@@ -32,8 +32,11 @@ REMARK = "<p>I read this twice, and I still cannot agree with a word of it, hone
         f"<form><div class=layout-sidebar><div>{STORY}</div><div class=side>Hi.</div></div></form>",
         f"<title>T</title><style>p{{}}</style>{STORY}<script>x='</p><p>no'</script><!-- <p>no -->"
         f"<div hidden>{REMARK}</div><p style='display: none'>No.</p><button>Like</button>",
+        f"<div><h1>Site</h1><a href=/>Home</a></div><div>{STORY}</div><div>{REMARK}</div><div>Bye.",
+        f"<div class=header>Site, news.</div><article>{STORY}<article>{REMARK}</article></article>",
+        f"<div><header>{STORY.replace('</h1>', '</h1></header><div><div>')}</div></div></div>Bye.",
     ],
-    ids=["by tags", "by names", "by ratios alone", "table", "wrapped", "flat"],
+    ids="tags names ratios table wrapped flat nameless nested deep".split(),
 )
 def test_only_the_article_is_kept(page):
     assert main_text(page) == TEXT
@@ -47,6 +50,11 @@ def test_an_article_is_whole_however_it_is_nested():
     assert main_text(page) == f"Title\n{LONG}\nQuote\n1\n2"
 
 
+def test_text_broken_only_by_line_breaks():
+    page = f"<table><tr><td class=a>Our site.<td class=b>{LONG}<br><br>Yes.<tr><td>Bye.</table>"
+    assert main_text(page) == f"{LONG}\nYes."
+
+
 def test_references_spaces_and_inline_markup():
     page = '<p title="a > b"> x &lt;b&gt;\n&amp;amp;&nbsp;&#233; <b>bo<i>ld</b>er 1 < 2<br>next'
     assert main_text(page) == "x <b> &amp; é bolder 1 < 2\nnext"
