@@ -13,6 +13,8 @@ _MARKUP = re.compile(
     r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)",
     re.DOTALL,
 )
+# Python refuses numbers of thousands of digits. Eight are enough to be beyond Unicode.
+_OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Elements whose content is not shown as text, each with the pattern of its end.
 _UNSHOWN = {
@@ -65,7 +67,7 @@ def parse(html: str) -> tuple[list[Element], list[Block]]:
 
     for text, is_end, tag, attributes in _tokens(html):
         if text:
-            pieces.append(unescape(text))
+            pieces.append(unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)))
             link_chars += len(" ".join(pieces[-1].split())) if in_link else 0
         if tag == "a":
             in_link = not is_end and "href" in attributes.lower()

@@ -58,6 +58,7 @@ def test_text_broken_only_by_line_breaks():
 def test_references_spaces_and_inline_markup():
     page = '<p title="a > b"> x &lt;b&gt;\n&amp;amp;&nbsp;&#233; <b>bo<i>ld</b>er 1 < 2<br>next'
     assert main_text(page) == "x <b> &amp; é bolder 1 < 2\nnext"
+    assert main_text(f"&#{'0' * 5000}65;&#{'9' * 5000};") == "A\ufffd"
 
 
 @given(st.lists(st.sampled_from("< > / <p <div <td <a <svg <!-- = \" ' x &# class=ad".split())))
