@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from playtally.functions.constants import constant_table
 from playtally.llm.frames import document_key, join_results, labelled_sample, save, softmax
-from playtally.llm.words import WORD_PATTERN
 
+_WORD = r"[^\x20\x09-\x0D]+"
 _LONGEST_FEATURE = 64
 _REGULARISATION = 1e-4
 _RIDGE = 1e-3
@@ -122,7 +122,7 @@ def resample(rated: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.ifnull("text", F.lit("")), F.lit(WORD_PATTERN), 0)
+    return F.regexp_extract_all(F.ifnull("text", F.lit("")), F.lit(_WORD), 0)
 
 
 def _memberships(documents: DataFrame, model: DomainModel) -> DataFrame:

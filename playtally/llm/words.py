@@ -10,9 +10,6 @@ import xxhash
 
 from playtally.llm.batches import text_bytes
 
-# A word in Spark's regular expressions; ``Words`` finds the same ones.
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _SHORT_WORD_BYTES = 32
 
