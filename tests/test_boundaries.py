@@ -6,7 +6,7 @@ import pytest
 
 from playtally.plans import catalog
 from tests.compare import assert_same_rows
-from tests.made_up import NAN, at, log_rows, purchase, write_tables
+from tests.made_up import NAN, at, init, log_rows, purchase, write_tables
 
 DAY, WEEK = 86400, 7 * 86400
 MONDAY, TUESDAY = date(2025, 3, 17), date(2025, 3, 18)
@@ -24,6 +24,14 @@ def played(seconds, user_a, user_b=None, **more) -> dict:
     return {"event_time": at(seconds), "user_a": user_a, "user_b": user_b, **more}
 
 
+def seats(field: str, a, b) -> dict:
+    return {"user_a_info": {field: a}, "user_b_info": {field: b}}
+
+
+def within(country, *rows: dict) -> list[dict]:
+    return [{**row, "country": country} for row in rows]
+
+
 def loaded(rows) -> list[dict]:
     return [{"record_id": n, "arrived_at": it["event_time"], **it} for n, it in enumerate(rows)]
 
@@ -35,6 +43,7 @@ def report(spark, tmp_path):
     def run(name: str, inits=(), matches=(), purchases=(), log=()):
         typed = {"init_events": inits, "match_events": matches, "purchase_events": purchases}
         tables = {table: loaded(rows) * 2 for table, rows in typed.items()}
+        tables["country_names"] = [{"country_code": "BR", "country_name": "Brazil"}]
         logged = [log_rows([it], at(arrival), n)[0] for n, (arrival, it) in enumerate(log)]
         data_dir = write_tables(tmp_path, raw_log=logged, enriched_log=logged, **tables)
         return catalog()[name](spark, data_dir)
@@ -82,11 +91,9 @@ def test_milestones_take_the_lower_median_and_ignore_later_falls(report):
 
 
 def test_coins_of_inactive_players_stay_in_circulation(report):
-    def balances(a, b) -> dict:
-        field = "coin_balance_after_match"
-        return {"user_a_info": {field: a}, "user_b_info": {field: b}}
-
-    matches = [played(0, "a", "b", **balances(100, -5)), played(DAY, "a", "a", **balances(130, 90))]
+    coins = "coin_balance_after_match"
+    matches = [played(0, "a", "b", **seats(coins, 100, -5))]
+    matches += [played(DAY, "a", "a", **seats(coins, 130, 90))]
     economy = report("coin_economy_daily", matches=matches)
     assert_same_rows(economy, [(MONDAY, 2, 0, 0, 95, 95), (TUESDAY, 1, 30, 40, 0, 85)])
 
@@ -168,3 +175,159 @@ def test_absurd_amounts_keep_their_rank(report):
         report("spender_concentration", purchases=purchases),
         [(34, 1, None, None, 1.0), (67, 1, None, None, 1.0), (100, 1, 26, 26, 1.0)],
     )
+
+
+def test_a_null_group_is_not_a_subtotal(report):
+    inits = within("BR", opened(0, "a", "ios")) + within("Brazil", opened(0, "a", "IOS"))
+    cube = report("active_users_cube", [*inits, opened(0, "a"), opened(0, "b")]).drop("date")
+    details = [(False, False, "Brazil", "IOS", 1), (False, False, None, None, 2)]
+    countries = [(False, True, "Brazil", None, 1), (False, True, None, None, 2)]
+    platforms = [(True, False, None, "IOS", 1), (True, False, None, None, 2)]
+    assert_same_rows(cube, [*details, *countries, *platforms, (True, True, None, None, 2)])
+
+
+def test_ratios_are_null_without_a_divisor(report):
+    inits = within("A", opened(0, "a"), opened(0, "b")) + within("B", opened(0, "a"))
+    purchases = [*within("A", bought(0, "a", NAN), bought(0, None, 4.0)), bought(0, None, -1.0)]
+    assert_same_rows(
+        report("daily_monetization", inits, purchases=purchases).drop("date"),
+        [
+            ("A", 2, 1, 2, 4.0, 2.0, 4.0, 0.5),
+            ("B", 1, 0, 0, 0.0, 0.0, None, 0.0),
+            (None, 0, 0, 1, -1.0, None, None, None),
+        ],
+    )
+
+
+def test_a_bundle_needs_three_common_buyers(report):
+    buyers = {"x": "abcd", "Y": "abcc", "z": "abe"}
+    purchases = [bought(0, user, product=it) for it, users in buyers.items() for user in users]
+    assert_same_rows(report("product_affinity", purchases=purchases), [("Y", "x", 3, 4, 3, 1.25)])
+
+
+def test_equal_wins_rank_by_fewer_matches_and_then_by_id(report):
+    pairs = [(winner, "loser") for winner in "abcdefghij"] + [("k", "a")]
+    matches = [played(0, *pair, winner=pair[0], game_tier=1) for pair in pairs]
+    board = report("weekly_leaderboard", matches=matches).select("place", "user_id")
+    assert_same_rows(board, enumerate("bcdefghijk", start=1))
+
+
+def test_percentiles_are_durations_that_occur(report):
+    matches = [played(0, "a", "b", duration=it, game_tier=1) for it in (0, 10, 20, 30, 100)]
+    stats = report("tier_match_stats", matches=[*matches, played(0, None, duration=-1)])
+    assert_same_rows(stats, [(1, 10, 2, 8, 40.0, 20, 100, 100), (None, 2, 0, 0, *[None] * 4)])
+
+
+def test_a_level_gap_falls_in_the_band_that_starts_at_or_below_it(report):
+    levels = [(0, 0), (2, 0), (0, 3), (5, 0), (-1, 0), (None, 0)]
+    matches = [played(0, "a", "b", winner="a", **seats("level_after_match", *it)) for it in levels]
+    balance = report("matchmaking_balance", matches=matches).drop("game_tier")
+    assert_same_rows(balance, [(0, 2, 0.25, None), (1, 2, 0.25, 1.0), (3, 4, 0.5, 0.5)])
+
+
+def test_matchups_ignore_seats_and_case(report):
+    platforms = [("ios", "web"), ("WEB", "Ios"), ("ß", "ss"), ("ios", None)]
+    matches = [played(0, "a", "b", winner="a", **seats("platform", *it)) for it in platforms]
+    matchups = report("cross_platform_matchups", matches=matches)
+    assert_same_rows(matchups, [("IOS", "WEB", 4, 0.5), ("SS", "SS", 2, None)])
+
+
+def test_only_an_exact_code_is_mapped_but_a_near_one_gets_a_suggestion(report):
+    inits = within("BR", opened(0, "a")) + within(" br ", opened(5, "a"))
+    unmapped = report("unmapped_countries", inits, within("", played(0, "a")), [bought(0, "a")])
+    assert_same_rows(
+        unmapped,
+        [
+            (" br ", 2, 0, 0, 0.0, at(5), "Brazil"),
+            ("", 0, 2, 0, 0.0, at(0), None),
+            (None, 0, 0, 2, 2.0, at(0), None),
+        ],
+    )
+
+
+def test_enriching_a_match_leaves_a_null_struct_null(report):
+    matches = within("BR", played(0, "a", user_a_info={"platform": " groß"}))
+    enriched = report("enrich_match_events", matches=matches)
+    changed = enriched.select("country", "user_a_info.platform", "user_b_info")
+    assert_same_rows(changed, [("Brazil", " GROSS", None)] * 2)
+
+
+def test_a_clock_is_ahead_only_beyond_a_minute_and_a_resend_may_come_next_day(report):
+    matches = [
+        played(60, "a", "a", winner="a", arrived_at=at(0)),
+        played(61, "a", None, winner="b", arrived_at=at(0)),
+        played(0, "a", "stranger"),
+        played(0, "a", "stranger", arrived_at=at(DAY)),
+    ]
+    audit = report("match_integrity_audit", [opened(0, "a")], matches)
+    assert_same_rows(audit, [(MONDAY, 6, 3, 1, 1, 1, 1, 0), (TUESDAY, 2, 1, 0, 0, 0, 1, 1)])
+
+
+def test_a_return_to_earlier_attributes_opens_a_new_version(report):
+    platforms = [(0, "web"), (0, "ios"), (1, "IOS"), (2, None), (3, None), (4, "ios")]
+    history = report("player_attribute_history", [opened(n, "a", it) for n, it in platforms])
+    assert_same_rows(
+        history.drop("user_id", "country"),
+        [(1, "IOS", at(0), at(2)), (2, None, at(2), at(4)), (3, "IOS", at(4), None)],
+    )
+
+
+def test_a_code_and_its_name_merge_at_every_grain(report):
+    matches, purchases = within("BR", played(60, "a")), within("Brazil", bought(59, "a"))
+    assert_same_rows(
+        report("kpi_history_backfill", matches=matches, purchases=purchases),
+        [
+            ("minute", at(0), "Brazil", 1, 1.0, 0),
+            ("minute", at(60), "Brazil", 0, None, 1),
+            ("hour", at(0), "Brazil", 1, 1.0, 1),
+            ("day", at(-DAY // 2), "Brazil", 1, 1.0, 1),
+        ],
+    )
+
+
+def test_drift_opens_one_level_and_sees_the_last_value_of_a_key(report):
+    log = [(0, '{"a":1,"a":{"b":{"c":1}}}'), (5, '{"A":NaN,"a":[{"b":1}]}'), (9, "[]")]
+    drift = report("payload_schema_drift", log=log).select("field", "json_type", "share")
+    kinds = [("a", "object"), ("a.b", "object"), ("a", "array"), ("A", "number")]
+    assert_same_rows(drift, [(*kind, 0.5) for kind in kinds])
+
+
+@pytest.mark.parametrize("count, status", [(4, "normal"), (5, "spike")])
+def test_a_spike_lies_strictly_beyond_three_deviations(report, count, status):
+    minutes = [*range(0, 30, 2)] * 2 + [30] * count
+    log = [(60 * minute, purchase(60 * minute)) for minute in minutes]
+    judged = report("purchase_rate_anomalies", log=log)
+    assert_same_rows(judged, [(at(1800), count, 1.0, 1.0, status)])
+
+
+def test_three_meetings_in_either_seat_make_a_link(report):
+    pairs = ["ab", "ba", "ab", "bC", "bC", "bC", "Cd", "Cd", "ee", "ee", "ee"]
+    groups = report("repeat_opponent_groups", matches=[played(0, *pair) for pair in pairs])
+    assert_same_rows(groups, [("a", "C", 3, 1), ("b", "C", 3, 2), ("C", "C", 3, 1)])
+
+
+def test_a_sale_lies_in_three_windows(report):
+    log = [(300, purchase(299, 1.0)), (300, purchase(300, NAN))]
+    sales = report("product_sales_sliding_stream", log=log)
+    assert_same_rows(
+        sales.select("window_start", "purchases", "revenue"),
+        [(at(-600), 1, 1.0), (at(-300), 2, 1.0), (at(0), 2, 1.0), (at(300), 1, None)],
+    )
+
+
+def test_a_delivery_drops_the_minutes_that_ended_by_its_watermark(report):
+    first = [(120, purchase(120)), (120, purchase(181))]
+    second = [(3600, purchase(59)), (3600, purchase(60)), (3600, purchase(179))]
+    feed = report("late_data_updates_stream", log=first + second).drop("total_revenue")
+    assert_same_rows(feed, [(at(0), at(120), 1), (at(3600), at(60), 1), (at(3600), at(120), 2)])
+
+
+def test_a_number_and_its_text_are_one_user_and_a_null_date_comes_first(report):
+    events = [init(0, 7), init(0, "7"), init(0, " 7"), init(0, None) | {"time": 1.0}]
+    page = report("daily_unique_users_first50", log=enumerate(events))
+    assert_same_rows(page, [(1, None, "US", "ios", 0), (2, MONDAY, "US", "ios", 2)])
+
+
+def test_rejects_are_counted_under_their_first_reason(report):
+    log = [(0, None), (0, "[]"), (0, {"user-a-postmatch-info": 1, "country": []}), (3599, {})]
+    assert_same_rows(report("reject_rates_per_hour", log=log), [(at(0), 4, 1, 1, 1, 0, 0.75)])

@@ -196,6 +196,15 @@ def test_serving_table_takes_late_corrections(spark, tmp_path, inbox, stream, ru
     )
 
 
+def test_a_correction_rewrites_only_its_own_hour(spark, tmp_path, inbox, stream, run):
+    table = ServingTable(spark, str(tmp_path / "table"))
+    for hours in (range(-5, 1), [0]):
+        inbox.deliver(*(match(3600 * hour) for hour in hours))
+        run(table.flow(stream, lateness="1 hour"))
+    writes = (tmp_path / "table" / "data").iterdir()
+    assert sorted(len(list(write.glob("hour=*"))) for write in writes) == [1, 6]
+
+
 def test_archive_gets_each_closed_minute_once(tmp_path, inbox, stream, run):
     archive = kpis.match_archive(stream, str(tmp_path / "archive"))
     flow = archive.flow()
