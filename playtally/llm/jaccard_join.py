@@ -12,7 +12,8 @@ After Satuluri and Parthasarathy, "Bayesian locality sensitive hashing for fast
 Pairs never become rows. Texts are put into blocks of bounded size, likely relatives together, and a
 task compares one block with another. Pruning returns only which blocks a text still has to meet.
 Verifying returns only each text's number of links and its component there. A large group of near
-copies is thus spread over many tasks, and none of its links is skipped.
+copies is thus spread over many tasks, and none of its links is skipped. The tables that meet texts
+or signatures grow with the corpus, so they are joined by a shuffle at every size.
 """
 
 from __future__ import annotations
@@ -140,9 +141,9 @@ def _candidates(different: DataFrame) -> DataFrame:
     # Near copies meet in most bands; one bucket is enough for each set of members.
     alike = buckets.where(F.col("count") > 1).groupBy("leader", "count", "members")
     shared = save(alike.agg(F.min("band").alias("band")).drop("members"), "buckets")
-    members = BusyKeys.of_counts(shared, "band").join(bands, shared, "band").groupBy("doc_id")
+    members = BusyKeys.of_counts(shared, "band").join(bands, shared.hint("merge"), "band")
     own = F.collect_list(F.struct("band", F.col("count").alias("size"))).alias("buckets")
-    listed = members.agg(F.min("leader").alias("leader"), own)
+    listed = members.groupBy("doc_id").agg(F.min("leader").alias("leader"), own).hint("merge")
     return save(different.drop("fingerprint").join(listed, "doc_id"), "candidates")
 
 
@@ -207,7 +208,7 @@ def _verify(texts: DataFrame, meetings: DataFrame, similarity: Similarity) -> Da
             roots = ids[_least_connected(linked, is_left, is_right)]
             yield pa.record_batch({"doc_id": ids, "root": roots, "links": links}).filter(links > 0)
 
-    tiles = texts.join(meetings, ["doc_id", "text_hash"]).select(
+    tiles = texts.join(meetings.hint("merge"), ["doc_id", "text_hash"]).select(
         F.least("block", "partner").alias("low"),
         F.greatest("block", "partner").alias("high"),
         "doc_id",
