@@ -104,7 +104,8 @@ def _least_by(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _lot(parts: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), parts)
+    """A text's part, as a range of hashes, so that a bucket's part overlaps few blocks."""
+    return F.shiftright(F.shiftrightunsigned(F.xxhash64("doc_id"), 32) * parts, 32)
 
 
 def _sketch(texts: DataFrame, similarity: Similarity, pruner: Pruner) -> DataFrame:
@@ -172,9 +173,9 @@ def _prune(candidates: DataFrame, pruner: Pruner, block_texts: int) -> DataFrame
             blocks, block_of = np.unique_inverse(tile["block"].to_numpy())
             meets = np.zeros((len(tile), len(blocks)), bool)
             meets[one, block_of[other]] = meets[other, block_of[one]] = True
-            texts, partners = np.nonzero(meets)
-            travellers = tile.select(_TRAVELLER).take(texts)
-            yield travellers.append_column("partner", pa.array(blocks[partners]))
+            offsets = np.cumulative_sum(meets.sum(axis=1), include_initial=True)
+            partners = pa.ListArray.from_arrays(offsets, blocks[np.nonzero(meets)[1]])
+            yield tile.select(_TRAVELLER).append_column("partners", partners).filter(meets.any(1))
 
     # A large bucket is cut into parts, and a tile is one part against itself or another.
     parts = F.ceil(F.col("size") / block_texts)
@@ -186,8 +187,10 @@ def _prune(candidates: DataFrame, pruner: Pruner, block_texts: int) -> DataFrame
         *_TRAVELLER,
         "signature",
     )
-    columns = ", ".join(f"{name} long" for name in (*_TRAVELLER, "partner"))
-    return _by_group(tiles, "tile").mapInArrow(prune_tiles, columns).distinct()
+    columns = "".join(f"{name} long, " for name in _TRAVELLER) + "partners array<long>"
+    found = _by_group(tiles, "tile").mapInArrow(prune_tiles, columns).groupBy(*_TRAVELLER)
+    merged = found.agg(F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners"))
+    return merged.select(*_TRAVELLER, F.explode("partners").alias("partner"))
 
 
 def _verify(texts: DataFrame, meetings: DataFrame, similarity: Similarity) -> DataFrame:
