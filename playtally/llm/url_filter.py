@@ -10,7 +10,7 @@ are never shuffled.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +19,13 @@ import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
+from playtally.functions.binding import using
+from playtally.functions.constants import constant_array
 from playtally.llm.batches import run_starts
 from playtally.llm.files import publishing
-from playtally.llm.frames import ascii_lower, save, with_fields
+from playtally.llm.frames import ascii_lower, save, spare_name, with_fields
 from playtally.storage.scratch import new_workspace
 
 ALLOW, BLOCK = "allow", "block"
@@ -132,17 +135,29 @@ def judge_urls(rows: DataFrame, index: RuleIndex, default: str = ALLOW) -> DataF
     def best_rule(candidates: pa.Array, digests: pa.Array) -> pa.Array:
         return index.best_rules(candidates, digests)
 
-    possible = [
-        F.concat(F.substring_index("host", ".", -labels), F.substring("path", 1, path_length))
-        for labels, path_length in index.shapes
-    ]
-    candidates = F.array(*possible).cast("array<string>")
-    digests = F.array(*(_digest(rule, index.digest_bits) for rule in possible)).cast("array<long>")
+    name = spare_name(rows, "candidates")
     parsed = rows.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    judged = with_fields(parsed, best_rule(candidates, digests))
+    listed = parsed.withColumn(name, _candidates(index.shapes))
+    digests = F.transform(name, lambda rule: _digest(rule, index.digest_bits))
+    judged = with_fields(listed, best_rule(name, digests)).drop(name)
     return judged.withColumn("verdict", F.ifnull("verdict", F.lit(default)))
 
 
+def _candidates(shapes: Iterable[tuple[int, int]]) -> Column:
+    """For each shape that is no larger than the URL, the one such rule that would fit it."""
+    labels = F.size(F.split("host", r"\."))
+    known = constant_array(shapes, ArrayType(IntegerType()))
+
+    def fitting(size: Column) -> Column:
+        return F.filter(known, lambda shape: (shape[0] <= size[0]) & (shape[1] <= size[1]))
+
+    def rule(shape: Column) -> Column:
+        host = F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0])
+        return F.concat(host, F.left("path", shape[1]))
+
+    return F.transform(using(F.array(labels, F.length("path")), fitting), rule)
+
+
 def _digest(rule: Column, bits: int) -> Column:
     return F.shiftright(F.xxhash64(rule), 64 - bits)
 
