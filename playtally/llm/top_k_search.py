@@ -21,17 +21,21 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from playtally.functions.constants import constant_array
 from playtally.llm.batches import enumerate_ranges
 from playtally.llm.frames import save
+from playtally.operators.skew import shuffle_tasks
 
 # Lengths within a bucket differ by at most this factor. Doubles allow under 8,000 such buckets.
 _BUCKET_RATIO = 1.1
-_BUCKET = "bucket long, longest double, rows long, blocks int"
+_BUCKET = "bucket long, longest double, blocks int"
+
+_MIN_BLOCK_ROWS = 8192
+_MAX_BLOCK_COMPONENTS = 4 << 20
 
 # From this local cosine on, coordinate ranges are narrow enough to be worth looking up.
 _COORDINATE_COSINE = 0.9
@@ -47,7 +51,7 @@ def top_k_inner_products(
     vectors: DataFrame,
     k: int,
     exclude_own: bool = False,
-    block_rows: int = 8192,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """For each query the ``k`` vectors, or all if fewer, with the highest inner product.
 
@@ -55,6 +59,7 @@ def top_k_inner_products(
     ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller ``vec_id``. With integer
     arrays on both sides, scores are exact longs that stop at the ends of that type; otherwise they
     are doubles. ``exclude_own`` keeps a query from finding the vector with its own id.
+    ``block_rows`` only sizes the tasks, and by default grows with the work.
 
     Rows with a null id, a null vector, or a null or non-finite component or length take no part.
     Shorter vectors are padded with zeros. Rows that share an id count once, by their greatest
@@ -69,18 +74,20 @@ def top_k_inner_products(
     vectors = save(_with_norms(vectors).withColumn("bucket", bucket), "vectors")
     queries = save(_with_norms(queries), "queries")
 
-    blocks = F.ceil(F.count("*") / block_rows).alias("blocks")
-    measures = F.max("norm").alias("longest"), F.count("*").alias("rows"), blocks
-    sizes = sorted(vectors.groupBy("bucket").agg(*measures).collect(), reverse=True)
-    buckets = constant_array((row.asDict() for row in sizes), StructType.fromDDL(_BUCKET))
+    measures = F.max("norm"), F.count("*"), F.max(F.size("embedding"))
+    measured = vectors.groupBy("bucket").agg(*measures).toDF("bucket", "longest", "rows", "width")
+    sizes, query_count = sorted(measured.collect(), reverse=True), queries.count()
+    block_rows = block_rows or _block_rows(query_count, sizes, shuffle_tasks(queries.sparkSession))
+    cut = [{**it.asDict(), "blocks": math.ceil(it.rows / block_rows)} for it in sizes]
+    buckets = constant_array(cut, StructType.fromDDL(_BUCKET))
     placed = vectors.join(F.broadcast(vectors.sparkSession.tvf.inline(buckets)), "bucket")
     placed = placed.withColumn("block", _lot(F.col("blocks")))
-    query_blocks = max(math.ceil(queries.count() / block_rows), 1)
+    query_blocks = max(math.ceil(query_count / block_rows), 1)
     queries = queries.withColumn("query_block", _lot(F.lit(query_blocks)))
 
     # The first blocks of the longest buckets, about one full block in all, set the scores to beat.
-    taken = accumulate((row.rows / row.blocks for row in sizes), initial=0)
-    leading = [row.bucket for row, before in zip(sizes, taken) if before < block_rows / 2]
+    taken = accumulate((it["rows"] / it["blocks"] for it in cut), initial=0)
+    leading = [it["bucket"] for it, before in zip(cut, taken) if before < block_rows / 2]
     longest = placed.where(F.col("bucket").isin(leading) & (F.col("block") == 0))
     queries = save(_with_scores_to_beat(queries, query_blocks, longest, search), "thresholds")
 
@@ -99,6 +106,13 @@ def top_k_inner_products(
     return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _block_rows(query_count: int, sizes: list[Row], tasks: int) -> int:
+    """Each block is copied once per tile, so blocks are as large as tasks and memory allow."""
+    products = query_count * sum(it.rows for it in sizes)
+    fitting = math.ceil(_MAX_BLOCK_COMPONENTS / max([64, *(it.width for it in sizes)]))
+    return min(max(math.isqrt(products // (4 * tasks)), _MIN_BLOCK_ROWS), fitting)
+
+
 def _lot(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("vec_id"), blocks).cast("int")
 
