@@ -11,22 +11,25 @@ from playtally.functions.binding import using
 from playtally.operators.decode import evaluate_once
 from playtally.storage.scratch import new_workspace, store
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Nothing needs the shuffles behind a written table, so their disk space is freed at once. Arrow
+# batches are kept small, because each is held several times over outside the executor's heap.
+_WHILE_SAVING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def save(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to the shared folder and continue from there.
-
-    A lost executor then costs only the step at hand. Nothing needs the shuffles behind the table
-    any more, so Spark is told to free their disk space at once.
-    """
+    """Write rows to the shared folder and go on from there, so a lost executor costs one step."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _WHILE_SAVING}
     try:
+        for name, value in _WHILE_SAVING.items():
+            settings.set(name, value)
         return store(rows, new_workspace(rows.sparkSession, label))
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def document_key() -> Column:
