@@ -4,16 +4,18 @@ After Satuluri and Parthasarathy, "Bayesian locality sensitive hashing for fast
 (VLDB 2012):
 
 1. Copies are collapsed, so that each different text takes part once.
-2. Texts that agree in a band of MinHash values are candidates.
+2. Texts that agree in a band of MinHash values are candidates. Where a family of them outgrows a
+   task, those close to its centre form a clique, whose links are counted without any pairing.
 3. Candidates compare their values round by round. A pair is dropped as soon as the posterior
    probability that it reaches the threshold falls below the tolerance.
 4. The rest are verified exactly, on their texts.
 
 Pairs never become rows. Texts are put into blocks of bounded size, likely relatives together, and a
 task compares one block with another. Pruning returns only which blocks a text still has to meet.
-Verifying returns only each text's number of links and its component there. A large group of near
-copies is thus spread over many tasks, and none of its links is skipped. The tables that meet texts
-or signatures grow with the corpus, so they are joined by a shuffle at every size.
+Verifying returns only each text's number of links and its component there. A clique's members meet
+only texts outside it. A large group of near copies is thus spread over many tasks, and none of its
+links is skipped. The tables that meet texts or signatures grow with the corpus, so they are joined
+by a shuffle at every size.
 """
 
 from __future__ import annotations
@@ -27,13 +29,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.llm.batches import sorted_groups, text_chunks
+from playtally.llm.cliques import find_cliques
 from playtally.llm.frames import save, spare_name
 from playtally.llm.shingles import Pruner, Shingles
 from playtally.operators.graph import connected_components
 from playtally.operators.joins import BusyKeys, salted_join
 
 _BLOCK_SHINGLES = 400_000
-_TRAVELLER = ("doc_id", "text_hash", "count", "block")
+_TRAVELLER = ("doc_id", "clique", "count", "block")
 
 
 @dataclass(frozen=True)
@@ -70,9 +73,7 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     sketches = save(_least_by(_sketch(texts, similarity, pruner), "doc_id"), "sketches")
     different = save(_least_by(sketches.drop("count"), "fingerprint"), "different-texts")
 
-    candidates = _in_blocks(_candidates(different), similarity.block_texts)
-    meetings = save(_prune(candidates, pruner, similarity.block_texts), "meetings")
-    linked = _classes(save(_verify(texts, meetings, similarity), "links"))
+    linked = _classes(_links(_candidates(different, texts), similarity, pruner))
 
     copies = F.col("count") - 1
     by_text = different.join(linked, "doc_id", "left").select(
@@ -131,7 +132,7 @@ def _sketch(texts: DataFrame, similarity: Similarity, pruner: Pruner) -> DataFra
     return sketches.withColumn("fingerprint", fingerprint)
 
 
-def _candidates(different: DataFrame) -> DataFrame:
+def _candidates(different: DataFrame, texts: DataFrame) -> DataFrame:
     """The texts that share a band, with these ``buckets`` and their least id as ``leader``."""
     bands = different.select("doc_id", F.explode("signature").alias("band"))
     buckets = bands.groupBy("band").agg(
@@ -145,17 +146,66 @@ def _candidates(different: DataFrame) -> DataFrame:
     members = BusyKeys.of_counts(shared, "band").join(bands, shared.hint("merge"), "band")
     own = F.collect_list(F.struct("band", F.col("count").alias("size"))).alias("buckets")
     listed = members.groupBy("doc_id").agg(F.min("leader").alias("leader"), own).hint("merge")
-    return save(different.drop("fingerprint").join(listed, "doc_id"), "candidates")
+    chosen, key = different.drop("fingerprint").join(listed, "doc_id"), ["doc_id", "text_hash"]
+    return save(texts.join(chosen.hint("merge"), key).dropDuplicates(key), "candidates")
 
 
-def _in_blocks(candidates: DataFrame, block_texts: int) -> DataFrame:
-    """Add a ``block``: the texts with one leader, split until they fit a task."""
+def _links(candidates: DataFrame, similarity: Similarity, pruner: Pruner) -> DataFrame:
+    """For each clique or tile that links a text, its ``links`` there and the least id reached."""
+    large = _in_blocks(candidates, similarity.block_texts, "inner")
+    cliques = save(find_cliques(large, similarity.shingle_words, similarity.threshold), "cliques")
+
+    # A clique gets blocks of its own, and any other text counts as a clique of one.
+    root = F.col("root")
+    marked = candidates.drop("text").join(cliques.drop("links").hint("merge"), "doc_id", "left")
+    leader = F.when(root.isNull(), F.col("leader")).otherwise(F.xxhash64(root))
+    regrouped = marked.withColumns({"clique": F.coalesce(root, "doc_id"), "leader": leader})
+    placed = _in_blocks(save(regrouped, "regrouped"), similarity.block_texts, "left")
+    meetings = save(_prune(placed, pruner, similarity.block_texts), "meetings")
+    verified = _verify(candidates.select("doc_id", "text"), meetings, similarity)
+    return save(verified, "links").unionByName(cliques)
+
+
+def _in_blocks(candidates: DataFrame, block_texts: int, how: str) -> DataFrame:
+    """Add a ``block``: the texts with one leader, or a ``part`` of them that fits a task.
+
+    Joining ``how="inner"`` keeps only the families that have several parts.
+    """
     parts = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("shingles") / _BLOCK_SHINGLES))
     families = candidates.groupBy("leader").agg(F.count("*").alias("count"), parts.alias("parts"))
     large = save(families.where(F.col("parts") > 1), "families")
     busy = BusyKeys.of_counts(large, "leader")
-    placed = busy.join(candidates, large.drop("count"), "leader", "left")
-    return placed.withColumn("block", F.xxhash64("leader", _lot(F.col("parts"))))
+    placed = busy.join(candidates, large.drop("count"), "leader", how)
+    placed = placed.withColumn("part", _lot(F.col("parts")))
+    return placed.withColumn("block", F.xxhash64("leader", "part"))
+
+
+def _in_tiles(candidates: DataFrame, block_texts: int) -> DataFrame:
+    """Each text in each ``tile``: one part of a bucket against itself or, by ``side``, another.
+
+    A large bucket's largest clique fills its last parts, which do not meet each other.
+    """
+    members = candidates.select(*_TRAVELLER, "root", "signature", F.inline("buckets"))
+    is_large = F.col("size") > block_texts
+    large, small = members.where(is_large), members.where(~is_large)
+    shares = large.groupBy("band", "size", "root").agg(F.count("root").alias("inside"))
+    largest = F.max(F.struct("inside", F.col("root").alias("largest"))).alias("clique")
+    crowds = shares.groupBy("band", F.col("size").alias("count")).agg(largest)
+    crowds = save(crowds.select("band", "count", "clique.*"), "crowds")
+    large = BusyKeys.of_counts(crowds, "band").join(large, crowds.drop("count"), "band")
+    members = large.unionByName(small, allowMissingColumns=True)
+
+    is_inside, inside = F.col("root") == F.col("largest"), F.zeroifnull("inside")
+    outer, inner = (F.ceil(texts / block_texts) for texts in (F.col("size") - inside, inside))
+    own = F.when(is_inside, outer + _lot(inner)).otherwise(_lot(outer))
+    parts_met, other = F.when(is_inside, outer).otherwise(outer + inner), F.col("other")
+    others = F.when(parts_met > 0, F.sequence(F.lit(0), parts_met - 1))
+    return members.withColumn("other", F.explode(others)).select(
+        F.xxhash64("band", F.least(own, other), F.greatest(own, other)).alias("tile"),
+        (own - other).alias("side"),
+        *_TRAVELLER,
+        "signature",
+    )
 
 
 def _prune(candidates: DataFrame, pruner: Pruner, block_texts: int) -> DataFrame:
@@ -168,7 +218,9 @@ def _prune(candidates: DataFrame, pruner: Pruner, block_texts: int) -> DataFrame
             signatures = tile["signature"].flatten().to_numpy().reshape(len(tile), -1)
             rows, columns = pruner.survivors(signatures[left], signatures[right])
             one, other = left[rows], right[columns]
-            one, other = one[one != other], other[one != other]
+            cliques = tile["clique"].to_numpy()
+            unsettled = cliques[one] != cliques[other]
+            one, other = one[unsettled], other[unsettled]
 
             blocks, block_of = np.unique_inverse(tile["block"].to_numpy())
             meets = np.zeros((len(tile), len(blocks)), bool)
@@ -177,16 +229,7 @@ def _prune(candidates: DataFrame, pruner: Pruner, block_texts: int) -> DataFrame
             partners = pa.ListArray.from_arrays(offsets, blocks[np.nonzero(meets)[1]])
             yield tile.select(_TRAVELLER).append_column("partners", partners).filter(meets.any(1))
 
-    # A large bucket is cut into parts, and a tile is one part against itself or another.
-    parts = F.ceil(F.col("size") / block_texts)
-    own, other = _lot(parts), F.col("other")
-    members = candidates.select(*_TRAVELLER, "signature", F.inline("buckets"))
-    tiles = members.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1))).select(
-        F.xxhash64("band", F.least(own, other), F.greatest(own, other)).alias("tile"),
-        (own - other).alias("side"),
-        *_TRAVELLER,
-        "signature",
-    )
+    tiles = _in_tiles(candidates, block_texts)
     columns = "".join(f"{name} long, " for name in _TRAVELLER) + "partners array<long>"
     found = _by_group(tiles, "tile").mapInArrow(prune_tiles, columns).groupBy(*_TRAVELLER)
     merged = found.agg(F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners"))
@@ -198,25 +241,22 @@ def _verify(texts: DataFrame, meetings: DataFrame, similarity: Similarity) -> Da
 
     def verify_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in sorted_groups(batches, ["low", "high"]):
-            ids, once = np.unique(tile["doc_id"].to_numpy(), return_index=True)
-            tile = tile.take(once)
-            block, copies = tile["block"].to_numpy(), tile["count"].to_numpy()
+            tile = tile.sort_by("doc_id")
+            ids, cliques, copies, block = (tile[name].to_numpy() for name in _TRAVELLER)
             is_left, is_right = (block == tile[end].to_numpy() for end in ("low", "high"))
             shingles = Shingles.of(tile["text"], similarity.shingle_words)
             linked = shingles.similarities(is_left, is_right) >= similarity.threshold
-            linked &= ids[is_left, None] != ids[is_right]
+            linked &= cliques[is_left, None] != cliques[is_right]
 
             links = np.zeros(len(ids), np.int64)
             links[is_left], links[is_right] = linked @ copies[is_right], copies[is_left] @ linked
             roots = ids[_least_connected(linked, is_left, is_right)]
             yield pa.record_batch({"doc_id": ids, "root": roots, "links": links}).filter(links > 0)
 
-    tiles = texts.join(meetings.hint("merge"), ["doc_id", "text_hash"]).select(
+    tiles = texts.join(meetings.hint("merge"), "doc_id").select(
         F.least("block", "partner").alias("low"),
         F.greatest("block", "partner").alias("high"),
-        "doc_id",
-        "block",
-        "count",
+        *_TRAVELLER,
         "text",
     )
     columns = "doc_id long, root long, links long"

@@ -62,10 +62,7 @@ class Shingles:
         Intersections are the product of two incidence matrices. These have columns only for the
         shingles that several texts share, and are built a slice at a time.
         """
-        order = np.argsort(self.hashes, kind="stable")
-        hashes, texts = self.hashes[order], self.texts[order]
-        once = run_starts(hashes, texts)
-        hashes, texts = hashes[once], texts[once]
+        hashes, texts = self._sets()
         sizes = np.bincount(texts, minlength=len(self.counts))
 
         first = run_starts(hashes)
@@ -80,6 +77,25 @@ class Shingles:
             common += holds[is_left] @ holds[is_right].T
         return common / (sizes[is_left, None] + sizes[is_right] - common)
 
+    def majority(self) -> np.ndarray:
+        """The hashes, ascending, that more than half of the texts have."""
+        hashes, holders = np.unique_counts(self._sets()[0])
+        return np.sort(hashes[2 * holders > len(self.counts)])
+
+    def similarities_to(self, other: np.ndarray) -> np.ndarray:
+        """The exact Jaccard similarity of each text with one set of different hashes."""
+        hashes, texts = self._sets()
+        sizes = np.bincount(texts, minlength=len(self.counts))
+        common = np.bincount(texts[np.isin(hashes, other)], minlength=len(self.counts))
+        return common / (sizes + len(other) - common)
+
+    def _sets(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes in order and the texts they are in, each combination once."""
+        order = np.argsort(self.hashes, kind="stable")
+        hashes, texts = self.hashes[order], self.texts[order]
+        once = run_starts(hashes, texts)
+        return hashes[once], texts[once]
+
 
 @dataclass(frozen=True)
 class Pruner:

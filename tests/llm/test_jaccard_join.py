@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from playtally.llm.cliques import find_cliques
 from playtally.llm.jaccard_join import Similarity, drop_near_duplicates, similarity_classes
 from playtally.llm.shingles import Pruner, Shingles, posterior
 from tests.compare import assert_same_rows
@@ -61,6 +62,31 @@ def test_classes_and_links_equal_brute_force(spark, request, block_texts):
     assert_same_rows(classes, brute_force(families()))
 
 
+def test_families_with_one_centre_form_one_clique_of_the_texts_near_it(spark):
+    original = prose("original", 104)
+    # With 11 more words 100 of 111 shingles are the centre's. With 12 that is under 0.9.
+    added = [1, 1, 1, 11, 12]
+    rows = [
+        (leader + n, f"{original} {prose(leader + n, size)}", 2, leader, n // 3)
+        for leader in (10, 20)
+        for n, size in enumerate(added)
+    ]
+    without_first_part, without_majority = [(30, original, 1, 30, 1)], [(40, "a", 1, 40, 0)]
+    rows += [*without_first_part, *without_majority, (41, "b", 1, 40, 0)]
+    columns = "doc_id long, text string, count long, leader long, part long"
+    cliques = find_cliques(table(spark, rows, columns), shingle_words=5, threshold=0.8)
+    assert_same_rows(cliques, [(leader + n, 10, 14) for leader in (10, 20) for n in range(4)])
+
+
+def test_a_billion_links_are_counted_and_those_to_outsiders_too(spark):
+    original, size = words("original", 104), 45_000
+    rows = [(n, f"{' '.join(original)} copy{n}") for n in range(size)]
+    # The first is similar to every copy but too far out for their clique. The second is only to it.
+    rows += [(size, " ".join(original[:89])), (size + 1, " ".join(original[:76]))]
+    counts = similarity_classes(table(spark, rows)).groupBy("class_id", "n_links").count()
+    assert_same_rows(counts, [(0, size, size), (0, size + 1, 1), (0, 1, 1)])
+
+
 def test_one_row_of_each_class_stays(spark):
     text, longer = prose(0, 50), prose(0, 52)
     rows = [(3, text), (2, longer), (2, longer), (4, None), (5, None), (None, text), (None, text)]
