@@ -16,12 +16,21 @@ _MARKUP = re.compile(
 # Python refuses numbers of thousands of digits. Eight are enough to be beyond Unicode.
 _OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
+# Attributes by which an element is hidden, and by which an inline one is an advert.
+HIDDEN = re.compile(
+    r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display\s*:\s*none|visibility\s*:\s*hidden"""
+)
+_ADVERT = re.compile(
+    r"""\sclass\s*=\s*(?:["'](?:[^"']*[\s_-])?)?(?:ads?|adsbygoogle|advert\w*|sponsored)(?!\w)"""
+)
+_INLINE_WRAPPERS = frozenset("a b em i ins small span strong".split())
+
 # Elements whose content is not shown as text, each with the pattern of its end.
 _UNSHOWN = {
     tag: re.compile(rf"</{tag}\b[^>]*+>?", re.IGNORECASE)
     for tag in """
-        audio button canvas iframe noscript object script select style svg template textarea title
-        video
+        audio button canvas datalist iframe label noscript object script select style svg template
+        textarea title video
     """.split()
 }
 # Elements that start a block of text.
@@ -42,6 +51,8 @@ _ENDED_BY = {
     "tr": ("p", "td", "th", "tr"),
 }
 
+_Token = tuple[str, bool, str, str]
+
 
 @dataclass(eq=False)
 class Element:
@@ -65,7 +76,7 @@ def parse(html: str) -> tuple[list[Element], list[Block]]:
     pieces: list[str] = []
     in_link, link_chars = False, 0
 
-    for text, is_end, tag, attributes in _tokens(html):
+    for text, is_end, tag, attributes in _without_inline_asides(_tokens(html)):
         if text:
             pieces.append(unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)))
             link_chars += len(" ".join(pieces[-1].split())) if in_link else 0
@@ -93,7 +104,21 @@ def parse(html: str) -> tuple[list[Element], list[Block]]:
     return elements, blocks
 
 
-def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
+def _without_inline_asides(tokens: Iterator[_Token]) -> Iterator[_Token]:
+    """Mute hidden text and adverts inside a block. One that is never closed ends with the block."""
+    muted, depth = "", 0
+    for text, is_end, tag, attributes in tokens:
+        yield "" if depth else text, is_end, tag, attributes
+        if tag in _BLOCKS:
+            depth = 0
+        elif depth:
+            depth += (tag == muted) * (-1 if is_end else 1)
+        elif attributes and tag in _INLINE_WRAPPERS and not (is_end or attributes.endswith("/")):
+            if HIDDEN.search(attributes) or _ADVERT.search(attributes):
+                muted, depth = tag, 1
+
+
+def _tokens(html: str) -> Iterator[_Token]:
     """Each tag as (text before it, is an end tag, name, attributes), ending with ``</body>``."""
     position = 1 if html.startswith("\ufeff") else 0
     never_ended: set[str] = set()

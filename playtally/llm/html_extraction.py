@@ -18,20 +18,20 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.batches import decoded
-from playtally.llm.html_blocks import Block, Element, parse
+from playtally.llm.html_blocks import HIDDEN, Block, Element, parse
 
 THRESHOLD = 0.5
 
 # Sentence punctuation of Latin, Arabic, Indic and East Asian scripts.
 _PUNCTUATION = re.compile("[.,;:!?،؛؟।、。，；：！？]")
 _NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display\s*:\s*none""")
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # Tags, and words in classes, ids and roles, by which a page marks what is not its article.
@@ -45,6 +45,13 @@ _ASIDE_WORDS = frozenset(
     toolbar topbar widget
     """.split()
 )
+_REMARK_WORDS = frozenset("comment comments discussion replies".split())
+# Headings that open readers' comments, in English, German, French and Spanish, with any count.
+_REMARKS_HEADING = re.compile(
+    r"[\W\d]*+(?:(?:reader|user)s?'? )?(?:comments?|replies|kommentare?|commentaires?|comentarios?)"
+    r"[\W\d]*+",
+    re.IGNORECASE,
+)
 # First words of a class that describes the layout around an element, such as ``has-sidebar``.
 _LAYOUT_WORDS = frozenset("category has no tag with without".split())
 
@@ -52,6 +59,8 @@ _LAYOUT_WORDS = frozenset("category has no tag with without".split())
 _DECAY = 0.3
 _MOST_LINKED = 0.6
 _HEADLINE_WEIGHT = 3
+# How much more text weighs in an article that holds the headline, and again in such a main element.
+_DECLARED_WEIGHT = 100
 
 
 def with_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -95,6 +104,7 @@ class _Path:
     link_chars: int = 0
     punctuation: int = 0
     elements: set[Element] = field(default_factory=set)
+    declared_by: frozenset[str] = frozenset()
     in_article: bool = False
     aside: bool = False
     score: float = 0.0
@@ -112,12 +122,14 @@ class _Path:
         """Plain text, weighted by punctuation: the geometric mean of its total and its ratio.
 
         The ratio is per enclosing element. An article has its paragraphs in one, whereas comments
-        and teasers have one each. Text weighs more beside a headline.
+        and teasers have one each. Text weighs more beside a headline, and far more where the page
+        declares that headline's element to be its article.
         """
         if not self.elements or not self.may_be_content():
             return 0.0
         spread = math.sqrt(len({element.parent for element in self.elements}))
         score = (self.chars - self.link_chars) / spread * math.log(2 + self.punctuation / spread)
+        score *= _DECLARED_WEIGHT ** len(self.declared_by)
         return score * _HEADLINE_WEIGHT if self.beside_headline else score
 
 
@@ -129,14 +141,17 @@ def _aggregate(elements: list[Element], blocks: list[Block]) -> dict[Element, _P
         while element and element not in held:
             held[element], element = headline, element.parent
 
+    remarks = _headed_as_remarks(elements, blocks) - held.keys()
     paths: dict[tuple, _Path] = {}
     path_of: dict[Element, _Path] = {}
     for element in elements:
         parent = path_of.get(element.parent)
         name, marks = _describe(element.attributes) if element.attributes else ("", frozenset())
-        step = (parent, element.tag, name, marks, held.get(element))
+        marks = marks | {"comments"} if element in remarks else marks
+        tag = "main" if "main" in marks else element.tag
+        step = (parent, tag, name, marks, held.get(element))
         if step not in paths:
-            paths[step] = _Path(element.tag, parent, marks, element in held)
+            paths[step] = _Path(tag, parent, marks - {"main"}, element in held)
         path_of[element] = paths[step]
     for block in blocks:
         path = path_of[block.element]
@@ -151,9 +166,22 @@ def _aggregate(elements: list[Element], blocks: list[Block]) -> dict[Element, _P
         titled.add(holder.parent if _is_header(holder) and holder.parent.parent else holder)
     for path in paths.values():
         path.beside_headline = path.parent in titled and not path.is_headline
+        if path.parent:
+            declares = path.holds_headline and path.tag in ("article", "main")
+            path.declared_by = path.parent.declared_by | ({path.tag} if declares else set())
     return path_of
 
 
+def _headed_as_remarks(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The elements that start with a heading such as "3 comments"."""
+    headings = {
+        block.element
+        for block in blocks
+        if block.element.tag in ("h2", "h3", "h4", "h5") and _REMARKS_HEADING.fullmatch(block.text)
+    }
+    return {it for it, after in pairwise(elements) if after in headings and after.parent is it}
+
+
 def _headlines(blocks: list[Block]) -> list[Element]:
     """The ``h1`` elements that have text, or else the ``h2`` if there is only one."""
     first, second = ([it.element for it in blocks if it.element.tag == tag] for tag in ("h1", "h2"))
@@ -163,7 +191,9 @@ def _headlines(blocks: list[Block]) -> list[Element]:
 def _describe(attributes: str) -> tuple[str, frozenset[str]]:
     """An element's name within a path, without serial numbers, and its telling words."""
     values = {key.lower(): value.strip("\"'") for key, value in _NAMING.findall(attributes)}
-    marks = {"hidden"} if _HIDDEN.search(attributes) else set()
+    marks = {"hidden"} if HIDDEN.search(attributes) else set()
+    if values.get("role") == "main":
+        marks.add("main")
     for name in " ".join(values.values()).split():
         parts = [part.lower() for part in _NAME_PARTS.findall(name)]
         if parts and parts[0] not in _LAYOUT_WORDS:
@@ -179,13 +209,15 @@ def _rule_out_asides(paths: list[_Path]) -> None:
     """Believe the page's own marks, unless one wraps the headline together with most of the text.
 
     A header is the article's own if it lies in one, or has the only headline and is not at the top
-    level. An article within an article is a comment.
+    level. An article within an article is a comment. Comments, of which there may be any number, do
+    not count towards the text.
     """
     chars_below = dict.fromkeys(paths, 0)
     around_main = set()
     for path in reversed(paths):
         chars_below[path] += 0 if path.is_headline else path.chars - path.link_chars
-        if path.parent:
+        wraps_article = path.holds_headline or path in around_main
+        if path.parent and (wraps_article or not path.marks & _REMARK_WORDS):
             chars_below[path.parent] += chars_below[path]
         if path.tag == "main" or path in around_main:
             around_main |= {path, path.parent}
@@ -208,15 +240,16 @@ def _smooth(paths: list[_Path]) -> None:
     """Give each path the best fused score that reaches it through the tree.
 
     A score holds undiminished throughout the element around the path's blocks, and throughout an
-    ``article`` around that. It fades with each further step towards the root. A headline has the
-    score of the best text that it stands above.
+    ``article`` around that, or the sections under one headline. It fades with each further step
+    towards the root. A headline has the score of the best text that it stands above.
     """
     best_below = dict.fromkeys(paths, 0.0)
     for path in reversed(paths):
         own = path.fused()
         path.score, best_below[path] = max(path.score, own), max(best_below[path], own)
         if parent := path.parent:
-            fading = 1 if parent.in_article else _DECAY
+            is_chapter = path.tag == "section" and path.beside_headline and parent.parent
+            fading = 1 if parent.in_article or is_chapter else _DECAY
             parent.score = max(parent.score, fading * path.score, 0 if path.is_container() else own)
             best_below[parent] = max(best_below[parent], best_below[path])
     for path in paths[1:]:

@@ -42,6 +42,35 @@ def test_only_the_article_is_kept(page):
     assert main_text(page) == TEXT
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article>{STORY}</article><div class=a>{REMARK * 40}</div>",
+        f"<div class=a>{REMARK * 40}</div><div role=main>{STORY}</div>",
+        f"<main><article>{STORY}</article>{f'<article>{REMARK * 4}</article>' * 40}</main>",
+        f"<div class='post comments-open'>{STORY}</div><div id=comments>{REMARK * 40}</div>",
+        f"<div>{STORY}</div><div><h3>Kommentare (40)</h3>{REMARK * 40}</div>",
+        f"<article>{STORY}<div><h2>40 comments</h2>{f'<div>{REMARK}</div>' * 40}</div></article>",
+    ],
+    ids="article role siblings named headed inside".split(),
+)
+def test_an_article_is_found_beside_far_more_other_text(page):
+    assert main_text(page) == TEXT
+
+
+def test_a_short_section_stays_with_the_long_one():
+    page = f"<div><h1>Title</h1><section>{f'<p>{LONG}' * 6}</section><section class=z><p>End."
+    assert main_text(page) == "\n".join(["Title", *[LONG] * 6, "End."])
+
+
+def test_adverts_hidden_text_and_labels_inside_a_block_go():
+    page = (
+        "<p>One <span class='top ad'>Buy <span>it</span> now</span><span class=lead>two</span>"
+        "<i hidden>no</i><label>Mail <input></label>.<ins class=ad>Never closed<p>Three."
+    )
+    assert main_text(page) == "One two.\nThree."
+
+
 def test_an_article_is_whole_however_it_is_nested():
     page = (
         f"<article><header><h1><a href=/>Title</a></h1></header><div class=body><section><p>{LONG}"
