@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -25,8 +26,10 @@ from playtally.llm.frames import save
 # How byte-level BPE splits a text into pieces before merging. Rank files do not carry it.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# tiktoken's pattern matcher runs out of stack on a piece of about a million characters.
+# tiktoken's pattern matcher runs out of stack on a piece of about a million characters. Longer
+# texts than this are split beforehand, and merged under a pattern that needs no backtracking.
 _SAFE_CHARACTERS = 400_000
+_ONE_PIECE = "(?s).+"
 
 _LENGTHS_PER_RANGE = 1024
 
@@ -124,13 +127,16 @@ def _with_suffix_sums(counts: DataFrame) -> DataFrame:
 def _rank_file_counter(content: bytes) -> Callable[[str], int]:
     lines = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding("ranks", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+
+    @cache
+    def encoding(pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
     def count(text: str) -> int:
         if len(text) <= _SAFE_CHARACTERS:
-            return len(encoding.encode_ordinary(text))
+            return len(encoding(_PIECES).encode_ordinary(text))
         pieces = regex.finditer(_PIECES, text)
-        return sum(len(encoding._encode_single_piece(piece[0])) for piece in pieces)
+        return sum(len(encoding(_ONE_PIECE).encode_ordinary(piece[0])) for piece in pieces)
 
     return count
 
