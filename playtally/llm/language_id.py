@@ -38,6 +38,10 @@ _SPACE = 0x20
 # Before the corpus says otherwise, this share of declarations is taken to be right.
 _DECLARATIONS_RIGHT = 0.9
 
+# Hosts whose suffix has two labels: a generic one under a country code, such as ``co.uk``.
+_TWO_LABEL_SUFFIX = r"\.(ac|co|com|edu|go|gob|gouv|gov|ne|net|or|org)\.[a-z]{2}$"
+_NUMERIC_ADDRESS = r"^\d+\.\d+\.\d+\.\d+$"
+
 # Where markup declares a language: on the root element, or in a meta element.
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]+)""",
@@ -112,6 +116,14 @@ def document_evidence(documents: DataFrame, key: Column) -> DataFrame:
     return documents.select(key.alias("key"), "text", declared, host)
 
 
+def address_levels(host: Column) -> tuple[Column, Column]:
+    """A host's suffix and domain. A numeric address has no suffix, and is its own domain."""
+    one, two, three = (F.substring_index(host, ".", -labels) for labels in (1, 2, 3))
+    is_numeric, has_two = host.rlike(_NUMERIC_ADDRESS), host.rlike(_TWO_LABEL_SUFFIX)
+    suffix = F.when(is_numeric, "").when(has_two, two).otherwise(one)
+    return suffix, F.when(is_numeric, host).when(has_two, three).otherwise(two)
+
+
 def identify_languages(
     evidence: DataFrame,
     model: TextModel,
@@ -215,7 +227,7 @@ def _with_group_totals(rows: DataFrame, languages: int) -> DataFrame:
         return table.groupBy(*keys).agg(sums.alias("own"), F.count("*").alias("count"))
 
     host = F.col("site.host")
-    suffix, domain = (F.substring_index(host, ".", -labels) for labels in (1, 2))
+    suffix, domain = address_levels(host)
     # Each group's name, and the name at which it would say nothing new.
     levels = {
         "suffix": (suffix, F.lit("")),

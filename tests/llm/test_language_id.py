@@ -58,6 +58,20 @@ def test_pages_offer_declaration_and_host(spark):
     )
 
 
+def test_hosts_are_grouped_by_their_registered_domain(spark):
+    cases = [
+        ("news.site.co.uk", "co.uk", "site.co.uk"),
+        ("news.site.de", "de", "site.de"),
+        ("www.co.com", "com", "co.com"),
+        ("10.0.0.1", "", "10.0.0.1"),
+        ("books", "books", "books"),
+        ("", "", ""),
+    ]
+    hosts = table(spark, [case[:1] for case in cases], "host string")
+    suffix, domain = language_id.address_levels(F.col("host"))
+    assert_same_rows(hosts.select("host", suffix.alias("suffix"), domain.alias("domain")), cases)
+
+
 def test_rejected_documents_go_and_the_others_are_unchanged(spark, model):
     good = [(1, XX, "xx", "a"), (1, XX, "xx", "a"), (None, YY, None, None), (2, YY, "xx", "a")]
     bad = [(3, None, "xx", "a"), (None, "", None, None), (2, "完全不同的语言" * 9, "xx", "a")]
