@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.operators.skew import spread
 from playtally.schemas import INIT, MATCH, PURCHASE
 
 
@@ -14,9 +15,11 @@ def once(events: DataFrame, *columns: Column | str) -> DataFrame:
     """``record_id`` and the given columns, with one row per record.
 
     Rows that share a ``record_id`` are copies, so a plain ``distinct`` is enough. It shuffles only
-    these columns, and folds copies before the shuffle.
+    these columns. A task holds all its records in memory, beside the groups of any aggregation
+    that follows, so the events are counted first to size the tasks. Save them beforehand if they
+    are costly to compute.
     """
-    return events.select("record_id", *columns).distinct()
+    return spread(events.select("record_id", *columns), "record_id").distinct()
 
 
 def having(events: DataFrame, *columns: str) -> DataFrame:

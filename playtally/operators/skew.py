@@ -1,12 +1,17 @@
-"""When a key has too many rows for one task."""
+"""When a key or a table has too many rows for one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 
 BUSY_KEY_SETTING = "spark.playtally.busyKeyRows"
 _DEFAULT_BUSY_KEY_ROWS = "50000"
 
+TASK_ROWS_SETTING = "spark.playtally.taskRows"
+_DEFAULT_TASK_ROWS = "250000"
+
 # A sample that holds this many rows of a key tells its size to within about 7%.
 _SAMPLED_ROWS = 200
 
@@ -23,3 +28,16 @@ def sample_step(busy_rows: int) -> int:
 
 def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle by a nearly unique key into tasks whose size does not grow with the table.
+
+    Left to itself, Spark fills tasks by compressed bytes, which can mean millions of narrow rows
+    and many times those bytes in a hash table. Rows that fit one task are returned as they are.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(rows.count() / int(spark.conf.get(TASK_ROWS_SETTING, _DEFAULT_TASK_ROWS)))
+    if tasks <= 1:
+        return rows
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), key)

@@ -8,7 +8,7 @@ from playtally.analytics import fair_play, gameplay, ratings
 from playtally.jobs.match_history import MatchHistory
 from playtally.operators.decode import typed_matches
 from playtally.sources.tables import Tables
-from playtally.storage.scratch import new_workspace
+from playtally.storage.scratch import materialize, new_workspace
 from playtally.streaming.runner import run_available
 
 
@@ -55,7 +55,9 @@ def peak_concurrent_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def fresh_match_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peak and mean number of matches running at once in each hour of the raw log."""
     raw = Tables(spark, data_dir).raw_log.read(spark)
-    return gameplay.peak_concurrent_matches(typed_matches(raw))
+    # The report reads its matches twice, and payloads should be decoded only once.
+    matches = materialize(typed_matches(raw).select("record_id", "event_time", "duration"))
+    return gameplay.peak_concurrent_matches(matches)
 
 
 def extend_match_history(spark: SparkSession, data_dir: str) -> DataFrame:

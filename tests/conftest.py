@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from playtally.operators.skew import BUSY_KEY_SETTING
+from playtally.operators.skew import BUSY_KEY_SETTING, TASK_ROWS_SETTING
 from tests import made_up
 
 
@@ -62,6 +62,7 @@ def as_if_large(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         BUSY_KEY_SETTING: "10",
+        TASK_ROWS_SETTING: "100",
     }
     for key, value in settings.items():
         spark.conf.set(key, value)
