benchmark_contamination: split words on a list of separators

Symptom: Searching documents for benchmark passages took 268 CPU seconds per GB, nearly all in the stage that reads and probes the texts.
Evidence: That stage used 131 s of JVM CPU on 0.51 GB. Its dearest step was extracting words with a negated class of four ranges, which Java tests one after another for every character.
Fix: Split on the same separators listed singly, which Java looks up in a table, and drop the empty pieces. The words are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 456 -> 250 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 3329 -> 1492 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 74 -> 44 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 244 -> 200 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -21,7 +21,8 @@ from playtally.llm.frames import ascii_lower, document_key, join_results, save,
 WINDOW_WORDS = 10
 BROADCAST_BYTES = 128 << 20
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one: Java looks single characters up in a table, but tests ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _ENTRY_BYTES = 96
 
@@ -96,7 +97,8 @@ def _findings(
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(F.ifnull("text", F.lit(""))), F.lit(_WORD), 0)
+    pieces = F.split(ascii_lower(F.ifnull("text", F.lit(""))), f"[{_SEPARATORS}]+")
+    return F.array_remove(pieces, "")
 
 
 def _window_starts(length: int) -> Column:

@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtally.llm import decontamination as decon
 from tests.compare import assert_same_rows
@@ -70,6 +71,31 @@ def test_findings_equal_brute_force_with_either_join(spark, broadcast_bytes):
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
+def test_only_ascii_punctuation_and_spacing_part_words(spark):
+    marks = [*map(chr, range(256)), "\u2028", "\u212a", "\U0001f600"]
+    texts = [None, "", *marks, *(f"{it}Élan{it}{it}VITAL{it}" for it in marks)]
+    rows = [(doc_id, text) for text in texts for doc_id in (None, 1, 1)]
+    found = decon.find_contamination(table(spark, rows), table(spark, ITEMS, ITEM_COLUMNS))
+    results = found.select("text", *found.drop("text").columns)
+    assert_same_rows(results, [(text, *brute_force(doc_id, text)) for doc_id, text in rows])
+
+
+def test_bytes_that_are_not_utf8_belong_to_words(spark):
+    # Made-up corrupted texts.
+    rows = [(1, b"\xff item without id \xc3"), (2, b"item\xe2 without id")]
+    documents = table(spark, rows, "doc_id long, text binary")
+    documents = documents.withColumn("text", F.col("text").cast("string"))
+    found = decon.find_contamination(documents, table(spark, ITEMS, ITEM_COLUMNS))
+    assert_same_rows(found.select("doc_id", "n_words", "n_hit"), [(1, 5, 3), (2, 3, 0)])
+
+
+def test_a_text_is_split_once_and_without_character_ranges(spark):
+    found = decon.find_contamination(table(spark, DOCUMENTS), table(spark, ITEMS, ITEM_COLUMNS))
+    plan = executed_plan(found)
+    (separators,) = re.findall(r"split\(translate\(.*?\), \[(.*?)\]\+", plan)
+    assert "-" not in separators and "regexp_extract_all" not in plan
+
+
 def test_removing_spans_or_documents(spark):
     documents = with_clashes(table(spark, DOCUMENTS), "spans", "key")
     benchmark = table(spark, ITEMS, ITEM_COLUMNS)
