benchmark_contamination: hash each word once for all its windows

Symptom: Searching documents for benchmark passages still took 194 CPU seconds per GB.
Evidence: The probing stage used 91 s of JVM CPU on 0.51 GB. A word lies in ten windows, and the plan fetched and hashed its bytes again for each.
Fix: Hash the words of a text once and build each window's hash from those numbers. Every window is still probed, and every hit is verified on the words.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 456 -> 250 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 3329 -> 1492 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 74 -> 44 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 244 -> 200 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -101,13 +101,18 @@ def _words() -> Column:
     return F.array_remove(pieces, "")
 
 
+def _word_hashes() -> Column:
+    """A word lies in many windows, so its bytes are hashed once for all of them."""
+    return F.transform("words", lambda word: F.xxhash64(word))
+
+
 def _window_starts(length: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - length, F.lit(0))))
 
 
 def _window_hash(longest: int) -> Column:
     """The hash of ``length`` words from ``start``, without copying them. Nulls are not hashed."""
-    words = (F.get("words", F.col("start") + offset) for offset in range(longest))
+    words = (F.get("word_hashes", F.col("start") + offset) for offset in range(longest))
     return F.xxhash64(*(F.when(F.col("length") > at, word) for at, word in enumerate(words)))
 
 
@@ -118,8 +123,9 @@ def _window_phrase() -> Column:
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Each different window once, with the ``items`` that hold it."""
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
+    hashed = items.withColumn("word_hashes", _word_hashes())
     length = F.least(F.size("words"), F.lit(window))
-    windows = items.select("*", length.alias("length"), _window_starts(window).alias("start"))
+    windows = hashed.select("*", length.alias("length"), _window_starts(window).alias("start"))
     phrases = windows.groupBy(
         _window_hash(window).alias("hash"), _window_phrase().alias("test_phrase"), "length"
     )
@@ -129,7 +135,8 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 def _document_windows(documents: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """Windows of each length. Generated code builds a ``phrase`` only once its hash has hit."""
     texts = documents.select(document_key().alias("key"), _words().alias("words"))
-    starts = texts.withColumn("start", _window_starts(min(lengths)))
+    hashed = texts.withColumn("word_hashes", _word_hashes())
+    starts = hashed.withColumn("start", _window_starts(min(lengths)))
     windows = starts.withColumn("length", F.explode(F.lit(list(lengths))))
     return windows.select(
         "key",

@@ -96,6 +96,13 @@ def test_a_text_is_split_once_and_without_character_ranges(spark):
     assert "-" not in separators and "regexp_extract_all" not in plan
 
 
+def test_a_word_is_hashed_once_for_all_its_windows(spark):
+    found = decon.find_contamination(table(spark, DOCUMENTS), table(spark, ITEMS, ITEM_COLUMNS))
+    per_window, _, per_text = executed_plan(found).partition("Generate explode(sequence")
+    assert "word_hashes#" in per_window and "transform(words#" not in per_window
+    assert per_text.count("transform(words#") == 1
+
+
 def test_removing_spans_or_documents(spark):
     documents = with_clashes(table(spark, DOCUMENTS), "spans", "key")
     benchmark = table(spark, ITEMS, ITEM_COLUMNS)
