@@ -20,7 +20,7 @@ JSON null is SQL null. Everything in this module works on such marked values, in
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -95,6 +95,19 @@ def parse_fields(text: Column, keys: Iterable[str]) -> Column:
     return using(document, _whole_object)
 
 
+def parse_two_levels(
+    text: Column, keys: Iterable[str], nested: Mapping[str, Iterable[str]]
+) -> Column:
+    """``parse_fields`` that also reads some keys of ``nested`` objects, as ``as_fields`` would.
+
+    It is null as well if one of those objects is some other value than an object or null.
+    """
+    types = dict.fromkeys([*map(marked, keys), "end"], "string")
+    types |= {marked(key): _struct_of(map(marked, inner)) for key, inner in nested.items()}
+    fields = ",".join(f"`{name}`:{kind}" for name, kind in types.items())
+    return using(_parse_with_end(text, f"struct<{fields}>"), _whole_object)
+
+
 def parse_members(text: Column) -> Column:
     """A map of all marked keys and values; null unless the text is one object."""
     members = using(_parse_with_end(text, _MEMBERS), _whole_object)

@@ -113,14 +113,24 @@ def unreadable_reason() -> Column:
 
 
 def enriched_values(records: DataFrame) -> DataFrame:
-    """Each payload as text, beside the four values that enrichment changes if they are strings."""
-    values = {"country": marked_value(COUNTRY), "platform": marked_value(PLATFORM)}
+    """Each payload as text, beside the four values that enrichment changes if they are strings.
+
+    One parse reads the root and both post-match objects. Only a payload of another shape is read
+    again, a level at a time.
+    """
+    payload, whole, roots = F.col("payload"), F.col("whole"), (COUNTRY, PLATFORM)
+    nested = {field.key: [PLATFORM.key] for field in POSTMATCH_FIELDS}
+    at_once = js.parse_two_levels(js.mark_payload(payload), [it.key for it in roots], nested)
+    tried = records.withColumns({"text": payload.cast("string"), "whole": at_once})
+    parsed = with_fields(tried.withColumn("payload", F.when(whole.isNull(), payload)), _TOUCHED)
+
+    values = {it.column: F.coalesce(whole[js.marked(it.key)], marked_value(it)) for it in roots}
     for seat, field in zip("ab", POSTMATCH_FIELDS):
-        info = js.as_fields(marked_value(field), [PLATFORM.key])
+        read_again = js.as_fields(marked_value(field), [PLATFORM.key])
+        info = F.coalesce(whole[js.marked(field.key)], read_again)
         values[f"platform_{seat}"] = info[js.marked(PLATFORM.key)]
     strings = (js.as_string(F.col(name)).alias(name) for name in values)
-    parsed = with_fields(records, _TOUCHED).withColumns(values)
-    return parsed.select("record_id", F.col("payload").cast("string"), *strings)
+    return parsed.withColumns(values).select("record_id", F.col("text").alias("payload"), *strings)
 
 
 def upper_case_platforms(events: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ from datetime import date, datetime
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from playtally.functions import json_values as js
 from playtally.operators.decode import decode_events, events_of_type, with_event_time
-from playtally.operators.enrich import enrich_payloads, enrich_to_columns
+from playtally.operators.enrich import enrich_payloads, enrich_to_columns, enriched_values
 from playtally.schemas import FULL_SCHEMA, POSTMATCH_SCHEMA, UNIFIED_SCHEMA, Kind
 from tests import by_hand
 from tests.compare import assert_same_rows
@@ -184,6 +186,38 @@ def test_typed_enrichment_equals_decoding_the_enriched_payload(spark, payloads):
     assert_same_rows(typed, expected)
 
 
+def test_enriched_values_of_any_payload(spark, payloads):
+    # Made-up post-match info of every JSON type, also under a repeated key.
+    odd = [None, "", "ios", 7, True, float("nan"), {}, [], [{"platform": "x"}], 'a"\ud83d😀']
+    infos = [json.dumps(it) for it in (*odd, *({"platform": it} for it in odd))]
+    events = [
+        f'{{"country":"PT","{by_hand.INFO_KEYS[0]}":{first},"{key}":{second},"platform":"WEB"}}'
+        for first in infos
+        for second in infos
+        for key in by_hand.INFO_KEYS
+    ]
+    every = [*payloads, *map(as_payload, events)]
+    expected = []
+    for number, payload in enumerate(every):
+        event = json.loads(payload) if by_hand.event(payload) else {}
+        holders = [event, *(event.get(key) for key in by_hand.INFO_KEYS)]
+        platforms = [it.get("platform") if isinstance(it, dict) else None for it in holders]
+        strings = [
+            it.encode(errors="replace").decode() if isinstance(it, str) else None
+            for it in (event.get("country"), *platforms)
+        ]
+        expected.append((number or None, *strings))
+    log = records(spark, every).replace(0, None, "record_id")
+    assert_same_rows(enriched_values(log.union(log)).drop("payload"), expected * 2)
+
+
+def test_ordinary_events_are_read_by_one_parse(spark):
+    events = [{}, {"info": None}, {"a": 1, "info": {"b": "x", "c": []}}, {"info": "text"}]
+    parsed = js.parse_two_levels(js.mark_payload(F.col("payload")), ["a"], {"info": ["b"]})
+    is_read = records(spark, events).select("record_id", parsed.isNotNull())
+    assert_same_rows(is_read, [(0, True), (1, True), (2, True), (3, False)])
+
+
 def test_enriched_payloads_have_no_repeated_keys(spark):
     repeated = '{"country":"ZZ","user-a-postmatch-info":{"a":1,"a":2},"country":"DE"}'
     payload = enrich_payloads(records(spark, [repeated])).first().payload

@@ -26,6 +26,12 @@ def test_daily_report_reads_only_payloads_and_never_parses_in_a_filter(plan_of):
     assert "Python" not in plan
 
 
+def test_enriched_log_is_read_back_with_both_levels_in_one_parse(plan_of):
+    plan = plan_of("enrich_events_stream")
+    assert plan.count("FileScan") == 1
+    assert plan.count("user-a-postmatch-info,StructType(StructField( platform") == 1
+
+
 def test_first_page_needs_no_full_sort(plan_of):
     plan = plan_of("daily_unique_users_first50")
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
